@@ -7,7 +7,9 @@ parse each text only once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -17,35 +19,36 @@ _KEYED_NUMBER = r'"(?<![\\:,\[{\s]")[ \t\r\n]*+:[ \t\r\n]*+(-?(?:0|[1-9][0-9]*+)
 _STRING = r'"((?:[^"\\]++|\\.)*+)("?)'
 
 
-def _members(text: Column) -> Column:
-    """The top-level members as a map, repeated keys kept; null unless ``text`` is one object.
+def _with_members(rows: DataFrame, column: str, text: Column) -> DataFrame:
+    """Add the top-level ``members`` of ``text``, repeated keys kept; null unless it is one object.
 
     The text is parsed as the first of two array elements. The second one, a seal, is only reached
     if nothing else follows the object.
     """
-    seal = F.xxhash64(text).cast("string")
+    seal = F.xxhash64(column).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, "array<map<string,string>>", _STRICT)
-    return F.get(parsed, F.when(F.get(parsed, 1)["seal"] == seal, 0))
+    # Spark moves no expression through a generator, so later steps cannot make it parse a text again.
+    parsed = rows.withColumn("members", F.explode(F.array(F.from_json(sealed, "array<map<string,string>>", _STRICT))))
+    return parsed.withColumn("members", F.when(F.get("members", 1)["seal"] == seal, F.get("members", 0)))
 
 
-def json_members(text: Column) -> Column:
-    """Map each top-level key to its value as text, numbers exactly as written."""
-    return _members(F.regexp_replace(text, _KEYED_NUMBER, '":"$1"'))
+def with_json_members(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``members``, which maps each top-level key to its value as text, numbers exactly as written."""
+    return _with_members(rows, column, F.regexp_replace(column, _KEYED_NUMBER, '":"$1"'))
 
 
-def tagged_members(text: Column) -> Column:
-    """Like ``json_members``, but every key and string value starts with an extra ``s``."""
-    return _members(F.regexp_replace(text, _STRING, '"s$1$2'))
+def with_tagged_members(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``with_json_members``, but every key and string value starts with an extra ``s``."""
+    return _with_members(rows, column, F.regexp_replace(column, _STRING, '"s$1$2'))
 
 
 def tagged_key(key: Column) -> Column:
-    """The real name of a key from ``tagged_members``."""
+    """The real name of a key from ``with_tagged_members``."""
     return F.substr(key, F.lit(2))
 
 
 def tagged_type(value: Column) -> Column:
-    """The JSON type of a value from ``tagged_members``."""
+    """The JSON type of a value from ``with_tagged_members``."""
     initial = F.substring(value, 1, 1)
     return (
         F.when(value.isNull(), "null")
@@ -62,11 +65,15 @@ def is_well_formed(members: Column) -> Column:
     return members.isNotNull() & (F.size(F.array_distinct(F.map_keys(members))) == F.size(members))
 
 
-def member_text(member: Column, text: Column, key: str) -> Column:
-    """A member's value for a text column.
+def member_values(members: Column, text: Column, keys: Sequence[str]) -> Column:
+    """An array with the value of each key, null where it is missing.
 
-    ``json_members`` quotes the numbers inside nested values too, so those rare values are read
-    again from the untouched text.
+    ``with_json_members`` quotes the numbers inside nested values too, so those rare values are read
+    again from the untouched ``text``.
     """
-    nested = F.substring(member, 1, 1).isin("{", "[")
-    return F.coalesce(F.when(nested, F.get_json_object(text, f"$['{key}']")), member)
+
+    def value(key: Column) -> Column:
+        nested = F.call_function("get_json_object", text, F.concat(F.lit("$['"), key, F.lit("']")))
+        return F.coalesce(F.when(F.substring(members[key], 1, 1).isin("{", "["), nested), members[key])
+
+    return F.transform(F.lit(list(keys)), value)

@@ -1,4 +1,4 @@
-"""Read numbers from text exactly as they were written."""
+"""Read numbers from text exactly as they were written. Arguments are column names."""
 
 from __future__ import annotations
 
@@ -9,32 +9,31 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))?\z"
 
 
-def parse_integer(text: Column, data_type: str) -> Column:
+def parse_integer(text: str, data_type: str) -> Column:
     """Digits as an integer of the given type; null for a point, an exponent or an overflow."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    return F.expr(f"IF(`{text}` RLIKE r'{_INTEGER}', try_cast(`{text}` AS {data_type}), NULL)")
 
 
-def truncate_decimal(text: Column, precision: int = 18, scale: int = 0) -> Column:
+def truncate_decimal(text: str, precision: int = 18, scale: int = 0) -> Column:
     """A written number as a decimal, cut toward zero; null if it is no number or too large.
 
     A cast would take 218.93 to 219 and a double loses digits after the fifteenth, so the surplus
     digits are cut from the text before anything is converted.
     """
-    data_type = f"decimal({precision},{scale})"
-    plain = F.regexp_extract(text, rf"\A([+-]?[0-9]++(?:\.[0-9]{{0,{scale}}})?+)[0-9]*+\z", 1)
-    return (
-        F.when(plain != "", plain)
-        .when(text.rlike(_NUMBER), _cut_scientific(text, precision, scale))
-        .try_cast(data_type)
-    )
-
-
-def _cut_scientific(text: Column, precision: int, scale: int) -> Column:
-    """Rewrite any number as ``<digits>E-<scale>``, without the digits beyond the scale."""
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3, 4))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.coalesce(exponent.try_cast("double"), F.lit(0))
-    kept = F.length(digits) - F.length(fraction) + shift + scale
-    return F.when((digits == "") | (kept <= 0), "0").when(
-        kept <= precision, F.concat(sign, F.rpad(digits, kept.try_cast("int"), "0"), F.lit(f"E-{scale}"))
-    )
+    plain = rf"regexp_substr(`{text}`, r'\A[+-]?[0-9]++(?:\.[0-9]{{0,{scale}}})?+(?=[0-9]*+\z)')"
+    cut = f"coalesce({plain}, {_cut_any_form(text, precision, scale)})"
+    return F.expr(f"try_cast({cut} AS decimal({precision},{scale}))")
+
+
+def _cut_any_form(text: str, precision: int, scale: int) -> str:
+    """SQL that rewrites a number as ``<digits>E-<scale>``, without the digits beyond the scale."""
+    sign, whole, fraction, exponent = (f"regexp_extract(`{text}`, r'{_NUMBER}', {group})" for group in (1, 2, 3, 4))
+    digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
+    shift = f"zeroifnull(try_cast({exponent} AS double)) - length({fraction}) + {scale}"
+    cut = f"""CASE
+        WHEN n.digits = '' OR length(n.digits) + n.shift <= 0 THEN '0'
+        WHEN length(n.digits) + n.shift <= {precision}
+            THEN {sign} || rpad(n.digits, int(length(n.digits) + n.shift), '0') || 'E-{scale}'
+    END"""
+    parts = f"array(struct({digits} AS digits, {shift} AS shift))"
+    return f"IF(`{text}` RLIKE r'{_NUMBER}', transform({parts}, n -> {cut})[0], NULL)"

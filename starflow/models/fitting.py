@@ -17,9 +17,10 @@ def assign_clusters(points: DataFrame, column: str, clusters: int, name: str, re
     K-means can settle on a poor division, so the tightest of several ``restarts`` is kept.
     """
     vectors = points.withColumn("features", array_to_vector(column))
+    # The block solver fails when there are fewer distinct points than clusters.
     models = concurrently(
         points.sparkSession,
-        lambda seed: KMeans(k=clusters, seed=seed, maxIter=max_steps, predictionCol=name).fit(vectors),
+        lambda seed: KMeans(k=clusters, seed=seed, maxIter=max_steps, solver="row", predictionCol=name).fit(vectors),
         range(restarts),
     )
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")

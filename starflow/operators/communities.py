@@ -10,28 +10,41 @@ result a function of the graph alone.
 from __future__ import annotations
 
 import itertools
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starflow.operators.joins import join_replicated
 from starflow.storage.scratch import materialize
 
-_MOVER_SHARE = 0.8
-_MAX_SETBACKS = 4
+# The share of the nodes that may move in a step, by the number of setbacks before it.
+_MOVER_SHARES = (0.8, 0.4, 0.1, 0.0)
 
 
-def modularity_communities(links: DataFrame, tolerance: float = 0.03) -> DataFrame:
+@dataclass(frozen=True)
+class _Division:
+    """Nodes with their ``community`` and the ``best`` one to move to.
+
+    ``promise`` sums what each node would gain by moving alone, and ``leader`` gains the most.
+    """
+
+    nodes: DataFrame
+    modularity: float
+    promise: float
+    leader: Row
+
+
+def modularity_communities(links: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Give each ``node`` its ``strength`` and the smallest node of its ``community``.
 
     Args:
         links: One row per linked pair of different nodes: ``a``, ``b`` and an integer ``weight``.
-        tolerance: Moves stop once they promise less than this share of the modularity reached.
+        tolerance: Moves stop once they add less than this share to the modularity reached.
     """
-    links = materialize(links)
-    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (name, other)", "weight")
+    both_ways = materialize(links).selectExpr("stack(2, a, b, b, a) AS (name, other)", "weight")
     members = both_ways.groupBy("name").agg(F.sum("weight").alias("strength")).withColumn("node", F.xxhash64("name"))
-    edges = materialize(both_ways.selectExpr("xxhash64(name) AS node", "xxhash64(other) AS neighbour", "weight"))
+    edges = both_ways.selectExpr("xxhash64(name) AS node", "xxhash64(other) AS neighbour", "weight")
     total = edges.agg(F.sum("weight")).first()[0]
 
     while total and (labels := _move_nodes(edges, total, tolerance)) is not None:
@@ -55,30 +68,33 @@ def _move_nodes(edges: DataFrame, total: int, tolerance: float) -> DataFrame | N
     # A loop without weight makes every node's own community one of its options.
     loops = nodes.selectExpr("node", "node AS neighbour", "0L AS weight", "strength")
     edges = materialize(join_replicated(edges, nodes, ["node"]).unionByName(loops))
-    state, modularity, promise = _assess(edges, nodes.withColumn("community", F.col("node")), total)
-    improved, setbacks = None, 0
+    start = division = _assess(edges, nodes.withColumn("community", F.col("node")), total)
+    setbacks = 0
     for step in itertools.count():
-        if promise <= tolerance * max(modularity, 0) or setbacks > _MAX_SETBACKS:
-            return improved
-        trial, trial_modularity, trial_promise = _assess(edges, _step(state, step, setbacks), total)
-        if trial_modularity <= modularity:
+        worthwhile = tolerance * max(division.modularity, 0)
+        if division.promise <= worthwhile or setbacks == len(_MOVER_SHARES):
+            break
+        trial = _assess(edges, _step(division, step, _MOVER_SHARES[setbacks]), total)
+        gain = trial.modularity - division.modularity
+        if gain <= 0:
             setbacks += 1
-        else:
-            state, modularity, promise = trial, trial_modularity, trial_promise
-            improved, setbacks = state, max(setbacks - 1, 0)
+            continue
+        division, setbacks = trial, max(setbacks - 1, 0)
+        if gain <= worthwhile:
+            break
+    return None if division is start else division.nodes
 
 
-def _step(state: DataFrame, step: int, setbacks: int) -> DataFrame:
-    """Let some nodes move: fewer after each setback, and at last only the one that gains most."""
-    if setbacks < _MAX_SETBACKS:
-        moves = F.xxhash64("node", F.lit(step)) / 2.0**64 + 0.5 < _MOVER_SHARE / 2**setbacks
-    else:
-        moves = F.col("node") == state.orderBy(F.desc("gain"), "node").first().node
-    return state.select("node", "strength", F.when(moves, F.col("best")).otherwise(F.col("community")).alias("community"))
+def _step(division: _Division, step: int, mover_share: float) -> DataFrame:
+    """Move the leader and a share of the others. Those whom the leader joins stay, lest they swap places."""
+    drawn = F.xxhash64("node", F.lit(step)) / 2.0**64 + 0.5 < mover_share
+    moves = (F.col("node") == division.leader.node) | (drawn & (F.col("community") != division.leader.best))
+    community = F.when(moves, F.col("best")).otherwise(F.col("community"))
+    return division.nodes.select("node", "strength", community.alias("community"))
 
 
-def _assess(edges: DataFrame, labels: DataFrame, total: int) -> tuple[DataFrame, float, float]:
-    """The labels with each node's ``best`` community, their modularity, and the gains of all single moves."""
+def _assess(edges: DataFrame, labels: DataFrame, total: int) -> _Division:
+    """Measure the division that ``labels`` describe, and find each node's best move."""
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
     neighbours = join_replicated(labels, volumes, ["community"]).selectExpr("node AS neighbour", "community", "volume")
     options = (
@@ -109,5 +125,5 @@ def _assess(edges: DataFrame, labels: DataFrame, total: int) -> tuple[DataFrame,
             f"CAST(2 * (best.pull - own.pull) / {total} AS decimal(20,18)) AS gain",
         )
     )
-    modularity, promise = state.agg(F.sum("modularity"), F.sum("gain")).first()
-    return state, float(modularity), float(promise)
+    modularity, promise, leader = state.selectExpr("sum(modularity)", "sum(gain)", "max(struct(gain, node, best))").first()
+    return _Division(state, float(modularity), float(promise), leader)

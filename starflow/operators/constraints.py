@@ -32,8 +32,8 @@ class ConstraintError(ValueError):
         self.violating_rows = violating_rows
 
 
-def coerce_number(text: Column, data_type: str) -> Column:
-    """Text as a value of a numeric column; null if it does not fit the declared type."""
+def coerce_number(text: str, data_type: str) -> Column:
+    """The named text column as a number; null if it does not fit the declared type."""
     if decimal := re.fullmatch(r"decimal\((\d+),(\d+)\)", data_type):
         return truncate_decimal(text, int(decimal[1]), int(decimal[2]))
     if data_type in ("int", "bigint"):
@@ -56,14 +56,12 @@ def first_fault(checks: list[Check], origin: str = "NULL, NULL, NULL") -> Column
 
     ``origin`` lists SQL expressions for the file, line and raw text that the row came from.
     """
-    branches = " ".join(f"WHEN {condition} THEN {number}" for number, (condition, _, _) in enumerate(checks))
-    if not branches:
+    if not checks:
         return F.lit(None).cast(FAULT_TYPE)
-    failed = f"CASE {branches} END"
-    reasons = ", ".join(f"'{reason}'" for _, reason, _ in checks)
-    columns = ", ".join(f"'{column}'" if column else "NULL" for _, _, column in checks)
-    fault = f"struct(get(array({reasons}), {failed}), get(array({columns}), {failed}), {origin})"
-    return F.expr(f"CAST(CASE WHEN {failed} IS NOT NULL THEN {fault} END AS {FAULT_TYPE})")
+    branches = " ".join(f"WHEN {condition} THEN array('{reason}', '{column or ''}')" for condition, reason, column in checks)
+    fault = f"IF(failed IS NULL, NULL, struct(failed[0], nullif(failed[1], ''), {origin}))"
+    # Inlined, a wide table's checks would make a generated method too long for the JVM to compile.
+    return F.expr(f"CAST(transform(array(CASE {branches} END), failed -> {fault})[0] AS {FAULT_TYPE})")
 
 
 def coerce_to_schema(rows: DataFrame, table: Table) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starflow.functions.time import HOUR_MS, floor_divide
+from starflow.operators.joins import join_null_safe
 from starflow.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -45,7 +46,7 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str)
     ranged = _in_ranges(rows, groups, order)
     pieces = ranged.groupBy(*groups, "_range").agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
     offsets = pieces.select(*groups, "_range", (_total_before("_rows", groups) - F.col("_first") + 1).alias("_offset"))
-    numbered = ranged.join(offsets, [*groups, "_range"])
+    numbered = join_null_safe(ranged, offsets, [*groups, "_range"], "inner")
     return numbered.select(*rows.columns, (F.col("_position") + F.col("_offset")).alias(name))
 
 
@@ -61,7 +62,7 @@ def running_total(rows: DataFrame, groups: Sequence[str], order: Order, value: s
     pieces = ranged.groupBy(*groups, "_range").agg(F.sum(value).alias("_subtotal"))
     offsets = pieces.select(*groups, "_range", _total_before("_subtotal", groups).alias("_offset"))
     so_far = F.sum(value).over(Window.partitionBy(*groups, "_range").orderBy("_position"))
-    return ranged.join(offsets, [*groups, "_range"]).select(*rows.columns, (so_far + F.col("_offset")).alias(name))
+    return join_null_safe(ranged, offsets, [*groups, "_range"], "inner").select(*rows.columns, (so_far + F.col("_offset")).alias(name))
 
 
 def with_neighbour(

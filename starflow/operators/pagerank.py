@@ -1,4 +1,9 @@
-"""Weighted PageRank with a fixed number of steps."""
+"""Weighted PageRank with a fixed number of steps.
+
+In each step, part of the score is spread evenly over all nodes: what the damping holds back, and all
+of a node without successors. Summing that part would end every step with a job of its own. Here it
+is the score of an extra node, the pool, so a step is one join and one sum and steps can be chained.
+"""
 
 from __future__ import annotations
 
@@ -8,36 +13,61 @@ from pyspark.sql import functions as F
 from starflow.operators.joins import join_replicated
 from starflow.storage.scratch import RollingCopy, cached, materialize
 
+_POOL = -1
+_STEPS_PER_COPY = 7
+
 
 def pagerank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float, shard_size: int = 4096) -> DataFrame:
     """Add each node's ``score`` after ``steps`` simultaneous updates from an even start.
 
     Args:
-        nodes: One row per ``node``, cheap to read.
-        edges: ``source``, ``target`` and a positive ``weight``, cheap to read. A node without
-            successors spreads its score over all nodes.
+        nodes: One row per ``node``, a number from 0 up.
+        edges: ``source``, ``target`` and a positive ``weight``. Both tables are read several times.
         shard_size: A node's edges are packed into lists of about this many, which spreads a hub.
     """
-    count = max(nodes.count(), 1)
-    # A score is what the node received along edges, plus an even share of all the rest.
-    received, even_share = nodes.selectExpr("node", "0D AS received").limit(0), 1 / count
     keep = RollingCopy()
-    with cached(_successor_lists(edges, shard_size)) as successors:
-        for _ in range(steps):
-            sent = successors.join(received, "node", "left").selectExpr(
-                f"{damping!r}D * (zeroifnull(received) + {even_share!r}D) AS outflow", "inline(targets)"
-            )
-            received = keep(sent.groupBy(F.col("target").alias("node")).agg(F.expr("sum(outflow * share) AS received")))
-            even_share = (1 - received.selectExpr("zeroifnull(sum(received))").first()[0]) / count
-    scored = nodes.join(received, "node", "left")
-    return scored.select(*nodes.columns, (F.zeroifnull("received") + even_share).alias("score"))
-
-
-def _successor_lists(edges: DataFrame, shard_size: int) -> DataFrame:
-    sources = edges.groupBy("source").agg(F.sum("weight").alias("total"), F.ceil(F.count("*") / shard_size).alias("shards"))
-    lists = (
-        join_replicated(edges, sources, ["source"])
-        .groupBy(F.col("source").alias("node"), F.expr("pmod(xxhash64(target), shards) AS shard"))
-        .agg(F.expr("collect_list(struct(target, weight / total AS share)) AS targets"))
+    with cached(_successor_lists(materialize(_flows(nodes, edges, damping)), shard_size)) as successors:
+        # Spark relies on the partitioning of a cached table only once the cache is filled.
+        successors.count()
+        # All score starts in the pool, so one extra step gives the even start.
+        scores = successors.selectExpr("node", "shard", f"double(node = {_POOL}) AS score")
+        for steps_left in range(steps, -1, -1):
+            sent = successors.join(scores.hint("shuffle_hash"), ["node", "shard"]).selectExpr("score", "inline(targets)")
+            totals = sent.groupBy("target").agg(F.expr("sum(score * share) AS score"), F.expr("max(shards) AS shards"))
+            scores = totals.selectExpr("target AS node", "explode(sequence(0, shards - 1)) AS shard", "score")
+            if steps_left % _STEPS_PER_COPY == 0:
+                scores = keep(scores)
+    return nodes.join(scores.where("shard = 0"), "node").select(*nodes.columns, "score")
+
+
+def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``source`` gives to each ``target`` in a step."""
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    along_edges = join_replicated(edges, totals, ["source"]).select(
+        "source", "target", (F.col("weight") / F.col("total") * damping).alias("share")
+    )
+    to_nodes = along_edges.union(nodes.select(F.lit(_POOL), "node", F.lit(1 / max(nodes.count(), 1))))
+    # The pool is filled a step ahead, with the part of each flow that its target will not pass along edges.
+    passed_on = totals.select(F.col("source").alias("target"), F.lit(damping).alias("passed_on"))
+    to_pool = (
+        join_replicated(to_nodes, passed_on, ["target"], "left", keys_from=edges)
+        .groupBy("source", F.lit(_POOL).alias("target"))
+        .agg(F.expr("sum(share * (1 - zeroifnull(passed_on))) AS share"))
+    )
+    return to_nodes.union(to_pool)
+
+
+def _successor_lists(flows: DataFrame, shard_size: int) -> DataFrame:
+    """The flows by source ``node`` and ``shard``, partitioned so that no step moves them again.
+
+    Each list also sends nothing to its own node, which tells that node how many shards to supply.
+    """
+    sources = flows.groupBy("source").agg(F.expr(f"int(ceil(count(*) / {shard_size})) AS shards"))
+    to_others = "collect_list(struct(target, share, 1 AS shards))"
+    to_itself = "struct(node AS target, 0D AS share, max(shards) AS shards)"
+    return (
+        join_replicated(flows, sources, ["source"])
+        .selectExpr("*", "source AS node", "pmod(hash(target), shards) AS shard")
+        .groupBy("node", "shard")
+        .agg(F.expr(f"array_append({to_others}, {to_itself}) AS targets"))
     )
-    return materialize(lists.drop("shard"))

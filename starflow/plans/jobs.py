@@ -11,6 +11,7 @@ import dataclasses
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starflow.functions.time import from_epoch_millis
 from starflow.operators import ordering
 from starflow.operators.concurrency import concurrently
 from starflow.operators.constraints import ConstraintError
@@ -35,6 +36,17 @@ from starflow.tables import (
 )
 
 
+def filter_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the song plays from the log, each with the second in which it started."""
+    return star.filter_plays(staged_events(spark, data_dir)).withColumn("start_time", from_epoch_millis("ts"))
+
+
+def match_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every play with each song that it matches, to trace a fact back to its events."""
+    events, songs = staged(spark, data_dir)
+    return star.match_songs(star.filter_plays(events).select(*star.PLAY_COLUMNS), songs)
+
+
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table: plays matched to the catalog by artist name and title."""
     return store_and_read(SONGPLAYS, star.build_songplays(*staged(spark, data_dir)))
@@ -67,7 +79,8 @@ def build_time_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the facts densely in the order of their columns, so that a rebuild gives the same ids."""
-    return ordering.assign_identity(star.play_facts(*staged(spark, data_dir)), SONGPLAYS.identity, SONGPLAYS.supplied)
+    facts = star.accepted_rows(SONGPLAYS, *staged(spark, data_dir))
+    return ordering.assign_identity(facts, SONGPLAYS.identity, SONGPLAYS.supplied)
 
 
 def preview_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +90,10 @@ def preview_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the fact to its dimensions, giving analysts one wide table."""
-    events, songs = staged(spark, data_dir)
-    facts = materialize(star.play_facts(events, songs).drop("location", "user_agent"))
-    return star.join_star(facts, *(star.accepted_rows(table, events, songs) for table in (USERS, SONGS, ARTISTS)))
+    staging = staged(spark, data_dir)
+    facts = star.play_facts(*staging).drop("location")
+    dimension_rows = [star.accepted_rows(table, *staging) for table in (USERS, SONGS, ARTISTS)]
+    return star.join_star(*concurrently(spark, materialize, [facts, *dimension_rows]))
 
 
 def populate_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starflow.functions.time import MAX_EPOCH_SECONDS, calendar_parts, from_epoch_millis, from_epoch_seconds
 from starflow.operators.constraints import complete_rows
-from starflow.operators.joins import join_replicated
+from starflow.operators.joins import fits_broadcast, join_replicated
 from starflow.operators.relational import distinct_rows
 from starflow.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
 
@@ -122,8 +122,11 @@ def accepted_rows(table: Table, events: DataFrame, songs: DataFrame) -> DataFram
 
 
 def play_facts(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The accepted fact rows. Reports take these or the stored ``songplays`` alike."""
-    return accepted_rows(SONGPLAYS, events, songs)
+    """The accepted facts without ``user_agent``. Reports take these or the stored ``songplays`` alike.
+
+    Here the agent only tells apart plays that agree in all else, so a hash stands in for its long text.
+    """
+    return accepted_rows(SONGPLAYS, events.withColumn("useragent", F.xxhash64("useragent")), songs).drop("user_agent")
 
 
 def join_star(facts: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -140,8 +143,9 @@ def join_star(facts: DataFrame, users: DataFrame, songs: DataFrame, artists: Dat
     }
     columns = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id"]
     wide = facts.select(*columns)
-    for key, dimension in attributes.items():
-        wide = join_replicated(wide, dimension, [key], keys_from=facts)
-        columns += dimension.columns[1:]
+    # Broadcast dimensions come last, so the rows that they multiply are never shuffled.
+    for key in sorted(attributes, key=lambda key: fits_broadcast(attributes[key])):
+        wide = join_replicated(wide, attributes[key], [key], keys_from=facts)
+    columns += [name for dimension in attributes.values() for name in dimension.columns[1:]]
     parts = calendar_parts("start_time")
     return wide.select(*columns, *(parts[name].alias(name) for name in ("hour", "week", "weekday")))

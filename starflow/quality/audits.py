@@ -91,19 +91,23 @@ def audit_star_references(facts: DataFrame, dimensions: Sequence[tuple[Table, Da
 
     Both sides are counted per key, so the join itself is never run.
     """
-    keys = ", ".join(f"'{table.name}', CAST({table.key} AS string)" for table, _ in dimensions)
-    uses = facts.selectExpr(f"stack({len(dimensions)}, {keys}) AS (dimension, key)", "1 AS uses", "0 AS listings")
-    listings = (
-        rows.selectExpr(f"'{table.name}' AS dimension", f"CAST({table.key} AS string) AS key", "0 AS uses", "1 AS listings")
-        for table, rows in dimensions
-    )
+    keys = [table.key for table, _ in dimensions]
+
+    def only_key_of(table: Table) -> list[str]:
+        return [f"'{table.name}' AS dimension", *(key if key == table.key else f"NULL AS {key}" for key in keys)]
+
+    references = ", ".join(f"struct({', '.join(only_key_of(table))})" for table, _ in dimensions)
+    parts = [facts.selectExpr(f"inline(array({references}))", "1 AS uses", "0 AS listings")]
+    for table, rows in dimensions:
+        parts.append(rows.selectExpr(*only_key_of(table), "0 AS uses", "1 AS listings"))
     # These rows count for nothing, but give an empty dimension its line in the report.
-    blanks = [(table.name, "", 0, 0) for table, _ in dimensions]
-    every_dimension = summary_rows(facts.sparkSession, blanks, "dimension string, key string, uses int, listings int")
+    blanks = [(table.name, 0, 0) for table, _ in dimensions]
     per_key = (
-        union_all([uses, *listings, every_dimension])
-        .groupBy("dimension", "key")
+        union_all(parts)
+        .groupBy("dimension", *keys)
         .agg(F.sum("uses").alias("uses"), F.sum("listings").alias("listings"))
+        .drop(*keys)
+        .union(summary_rows(facts.sparkSession, blanks, "dimension string, uses bigint, listings bigint"))
     )
     return per_key.groupBy("dimension").agg(
         F.expr("sum(listings) AS dimension_rows"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.functions.json import is_well_formed, tagged_key, tagged_members, tagged_type
+from starflow.functions.json import is_well_formed, tagged_key, tagged_type, with_tagged_members
 from starflow.functions.time import utc_day
 from starflow.operators.constraints import FAULT
 from starflow.operators.joins import join_null_safe
@@ -31,9 +31,8 @@ LOAD_ERRORS = Table(
 def rejected_records(delivery: Delivery) -> DataFrame:
     """Every record that a load would reject, with its place, the reason and the column to blame."""
     sources = {"log": delivery.checked_events, "song": delivery.checked_songs}
-    # Unlike a filter, the generator evaluates the checks only once per record.
     return union_all(
-        checked.selectExpr(f"'{source}' AS source", f"inline(array({FAULT}))").where("reason IS NOT NULL")
+        checked.where(F.isnotnull(FAULT)).selectExpr(f"'{source}' AS source", f"{FAULT}.*")
         for source, checked in sources.items()
     )
 
@@ -48,8 +47,7 @@ def json_key_drift(delivery: Delivery) -> DataFrame:
 
 def _key_counts(source: str, raw: DataFrame, loaded_keys: list[str]) -> DataFrame:
     members = F.col("members")
-    objects = raw.select("file_path", F.explode(F.array(tagged_members(F.col("raw_text")))).alias("members"))
-    keys = objects.where(is_well_formed(members)).select("file_path", F.explode(members))
+    keys = with_tagged_members(raw, "raw_text").where(is_well_formed(members)).select("file_path", F.explode(members))
     counts = keys.groupBy(tagged_key(F.col("key")).alias("json_key"), tagged_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("records"), F.count_distinct("file_path").alias("files"), F.expr("min(DISTINCT file_path) AS first_file")
     )

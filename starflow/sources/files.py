@@ -7,7 +7,6 @@ the prefix's last name on, as in ``log_data/2021/02/events.json``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -100,8 +99,7 @@ def list_source_files(spark: SparkSession, prefix: str) -> DataFrame:
     Executors list one level of folders at a time, so the listing is never held in one place.
     """
     parent, name = _split_prefix(spark, prefix)
-    scheme, authority, base = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", parent, re.DOTALL).groups("")
-    store_uri = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+    store_uri, base = FileSystem(spark, prefix).arrow_location(f"{parent}/")
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs

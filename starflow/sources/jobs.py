@@ -6,6 +6,7 @@ import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starflow.operators.relational import preview
 from starflow.sources import records
 from starflow.sources.archive import SONG_ARCHIVE, archived_sizes, pack_song_files
 from starflow.sources.delivery import Delivery
@@ -24,6 +25,11 @@ def load_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_and_read(STAGING_SONGS, Delivery.archived_in(spark, data_dir).checked_songs)
 
 
+def preview_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the song files and show the five with the smallest ids, to check the load by eye."""
+    return preview(load_song_files(spark, data_dir), order=[STAGING_SONGS.key, *STAGING_SONGS.columns])
+
+
 def load_event_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the logs with event and sign-up times as timestamps that keep their milliseconds."""
     times = ("ts", "registration")

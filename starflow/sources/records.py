@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.functions.json import is_well_formed, json_members, member_text
+from starflow.functions.json import is_well_formed, member_values, with_json_members
 from starflow.functions.text import is_blank
 from starflow.functions.time import DAY_MS, exact_time, midnight_millis
 from starflow.operators.constraints import FAULT, coerce_number, first_fault, not_null_checks, text_limit_checks
@@ -65,17 +65,19 @@ def skip_blank(raw: DataFrame) -> DataFrame:
 
 def check_records(raw: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
     """Add the table's columns, filled from ``keys``, and a ``fault`` to every raw row."""
-    text, members = F.col("raw_text"), F.col("_members")
     numeric = {name: data_type for name, data_type in table.columns.items() if data_type != "string"}
-
-    # Spark cannot push a filter through a generator, so later filters do not parse the text again.
-    parsed = raw.withColumn("_members", F.explode(F.array(json_members(text))))
-    values = [
-        F.trim(members[key]).alias(f"_{name}") if name in numeric else member_text(members[key], text, key).alias(name)
-        for name, key in zip(table.columns, keys)
-    ]
-    written = parsed.select(*raw.columns, is_well_formed(members).alias("_well_formed"), *values)
-    typed = written.withColumns({name: coerce_number(F.col(f"_{name}"), numeric[name]) for name in numeric})
+    members = F.col("members")
+    parsed = with_json_members(raw, "raw_text").select(
+        *raw.columns,
+        is_well_formed(members).alias("_well_formed"),
+        member_values(members, F.col("raw_text"), keys).alias("_values"),
+    )
+    values = (
+        f"trim(_values[{number}]) AS `_{name}`" if name in numeric else f"_values[{number}] AS `{name}`"
+        for number, name in enumerate(table.columns)
+    )
+    written = parsed.selectExpr(*raw.columns, "_well_formed", *values)
+    typed = written.withColumns({name: coerce_number(f"_{name}", numeric[name]) for name in numeric})
 
     checks = [
         ("NOT _well_formed", "malformed", None),
@@ -83,7 +85,9 @@ def check_records(raw: DataFrame, table: Table, keys: Sequence[str]) -> DataFram
         *not_null_checks(table),
         *text_limit_checks(table),
     ]
-    return typed.select(*table.columns, *raw.columns, first_fault(checks, _ORIGIN).alias(FAULT))
+    # Behind a generator, a filter on the fault cannot be expanded into a copy of all the steps above.
+    fault = F.explode(F.array(first_fault(checks, _ORIGIN)))
+    return typed.select(*table.columns, *raw.columns, fault.alias(FAULT))
 
 
 def with_timestamps(table: Table, *names: str) -> Table:

@@ -24,6 +24,11 @@ class FileSystem:
         """The absolute form of a path, scheme included."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def arrow_location(self, path: str) -> tuple[str, str]:
+        """The URI by which Arrow opens this file system inside a task, and the path within it."""
+        scheme, authority, rest = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", self.qualify(path)).groups("")
+        return f"{'s3' if scheme == 's3a' else scheme}://{authority}/", rest.rstrip("/")
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass, field
 
@@ -48,6 +49,7 @@ class Draft:
     write_id: str
     folders: list[str]
     quarantine: list[str]
+    next_id: int
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,7 @@ class _Manifest:
     folders: list[str] = field(default_factory=list)
     quarantine: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
+    next_id: int = 0
 
     @property
     def write_ids(self) -> set[str]:
@@ -79,6 +82,15 @@ def _partition_name(table: Table) -> Column:
     return F.coalesce(F.expr(table.partition_by).cast("string"), F.lit("unknown"))
 
 
+def _arranged(rows: DataFrame, table: Table) -> DataFrame:
+    """Spread the rows over tasks as the table's files should hold them. A large partition is split."""
+    if table.partition_by:
+        return rows.withColumn(_PART, _partition_name(table)).hint("rebalance", _PART)
+    if table.sort_key:
+        return rows.repartitionByRange(table.sort_key).sortWithinPartitions(_SOUND, table.sort_key)
+    return rows
+
+
 def partitions_of(table: Table, rows: DataFrame) -> list[str] | None:
     """The partitions of ``table`` in which ``rows`` belong; None if it is not partitioned."""
     if table.partition_by is None:
@@ -157,12 +169,8 @@ class Warehouse:
         return self._existing(table.name).marks.get(writer)
 
     def next_id(self, table: Table) -> int:
-        """An id above all stored ones. Ids rise from write to write, so only the last is read."""
-        folders = self._existing(table.name).folders
-        if not folders:
-            return 0
-        newest = [folder for folder in folders if _write_id_of(folder) == _write_id_of(folders[-1])]
-        return self._scan(table.name, newest, table.ddl).agg(F.max(table.identity)).first()[0] + 1
+        """An id above all that the table has given out."""
+        return self._existing(table.name).next_id
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name, as of now."""
@@ -189,17 +197,21 @@ class Warehouse:
         draft = self.draft(table, rows)
         self.publish(draft, superseded={_partition_of(folder) for folder in draft.folders})
 
+    def compact(self, table: Table) -> None:
+        """Rewrite as few files the partitions that several writes have added to. Ids stay the same."""
+        base = self._declared(table)
+        counts = Counter(_partition_of(folder) for folder in base.folders)
+        scattered = [partition for partition, folders in counts.items() if folders > 1]
+        rows = self.read(table, scattered).withColumn(_SOUND, F.lit(True)).hint("rebalance")
+        self.publish(self._write(table, base, _arranged(rows, table)), superseded=scattered)
+
     def draft(self, table: Table, rows: DataFrame) -> Draft:
         """Write sound and faulty rows in one pass, without publishing them."""
-        if self.describe(table.name) != table:
-            raise ValueError(f"table {table.name} is stored with another declaration; reset it first")
-        version = self._latest(table.name).version
-        write_id = uuid.uuid4().hex
-        path = f"{self.location}/{table.name}/{write_id}"
-        levels = [_SOUND, _PART] if table.partition_by else [_SOUND]
-        self._lay_out(table, rows).write.partitionBy(*levels).parquet(path)
-        sound, faulty = (self._leaves(table, f"{write_id}/{_SOUND}={value}") for value in ("true", "false"))
-        return Draft(table, version, write_id, sound, faulty)
+        base = self._declared(table)
+        rows = _arranged(coerce_to_schema(rows, table).withColumn(_SOUND, F.isnull(FAULT)), table)
+        if table.identity:
+            rows = rows.withColumn(table.identity, F.monotonically_increasing_id() + base.next_id)
+        return self._write(table, base, rows)
 
     def publish(
         self, draft: Draft, *, strict: bool = False, superseded: Collection[str] = (), mark: Mark | None = None
@@ -220,6 +232,7 @@ class Warehouse:
             [folder for folder in before.folders if _partition_of(folder) not in superseded] + draft.folders,
             before.quarantine + draft.quarantine,
             before.marks | dict([mark] if mark else []),
+            draft.next_id,
         )
         self._commit(name, after)
         self._own_writes.setdefault(name, set()).add(draft.write_id)
@@ -231,16 +244,15 @@ class Warehouse:
         if draft.write_id not in self._latest(draft.table.name).write_ids:
             self._files.remove(f"{self.location}/{draft.table.name}/{draft.write_id}")
 
-    def _lay_out(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Check the rows and arrange them as the table's files should hold them."""
-        rows = coerce_to_schema(rows, table).withColumn(_SOUND, F.isnull(FAULT))
-        if table.partition_by:
-            rows = rows.withColumn(_PART, _partition_name(table)).hint("rebalance", _PART)
-        elif table.sort_key:
-            rows = rows.repartitionByRange(table.sort_key).sortWithinPartitions(_SOUND, table.sort_key)
-        if table.identity:
-            rows = rows.withColumn(table.identity, F.monotonically_increasing_id() + self.next_id(table))
-        return rows
+    def _write(self, table: Table, base: _Manifest, rows: DataFrame) -> Draft:
+        write_id = uuid.uuid4().hex
+        levels = [_SOUND, _PART] if table.partition_by else [_SOUND]
+        rows.write.partitionBy(*levels).parquet(f"{self.location}/{table.name}/{write_id}")
+        sound, faulty = (self._leaves(table, f"{write_id}/{_SOUND}={value}") for value in ("true", "false"))
+        next_id = base.next_id
+        if table.identity and sound:
+            next_id = max(next_id, self._scan(table.name, sound, table.ddl).agg(F.max(table.identity)).first()[0] + 1)
+        return Draft(table, base.version, write_id, sound, faulty, next_id)
 
     def _leaves(self, table: Table, folder: str) -> list[str]:
         """The folders at or below ``folder`` that hold data files."""
@@ -258,10 +270,9 @@ class Warehouse:
         return self._scan(table.name, folders, f"{table.ddl}, {FAULT} {FAULT_TYPE}")
 
     def _scan(self, name: str, folders: list[str], ddl: str) -> DataFrame:
-        paths = [escape_glob(f"{self.location}/{name}/{folder}") for folder in folders]
-        if not paths:
-            return self.spark.range(0).select(F.from_json(F.lit("{}"), ddl).alias("row")).select("row.*").limit(0)
-        return self.spark.read.schema(ddl).option("recursiveFileLookup", True).parquet(*paths)
+        # An empty table is read from the one folder that it is sure to have, where no file matches.
+        paths = [escape_glob(f"{self.location}/{name}/{folder}") for folder in folders or ["manifests"]]
+        return self.spark.read.schema(ddl).parquet(*paths, recursiveFileLookup=True, pathGlobFilter="*.parquet")
 
     def _manifest_path(self, name: str, version: int) -> str:
         return f"{self.location}/{name}/manifests/{version:012d}.json"
@@ -285,6 +296,11 @@ class Warehouse:
             raise MissingTableError(f"no table {name} in {self.location}")
         return manifest
 
+    def _declared(self, table: Table) -> _Manifest:
+        if self.describe(table.name) != table:
+            raise ValueError(f"table {table.name} is stored with another declaration; drop it first")
+        return self._existing(table.name)
+
     def _commit(self, name: str, manifest: _Manifest) -> None:
         self._files.publish_text(self._manifest_path(name, manifest.version), json.dumps(dataclasses.asdict(manifest)))
         self._manifests[name] = manifest
