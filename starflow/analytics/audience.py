@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starflow.functions.time import extract_weekday, month_start, utc_day, week_start
 from starflow.operators.joins import join_replicated
-from starflow.plans.star import PLAY_PAGE, filter_plays
+from starflow.plans.star import PLAY_PAGE, distinct_events, filter_plays
 from starflow.storage.scratch import materialize
 
 WEEK_DAYS = 7
@@ -43,9 +43,12 @@ def audience_cube(events: DataFrame) -> DataFrame:
     ``rolled_up`` adds 4, 2 and 1 for each of these three that a row sums over.
     """
     dimensions = ("month_start", "level", "gender")
-    plays = filter_plays(events).distinct().withColumn("month_start", month_start(utc_day("ts")))
+    month = month_start(utc_day("ts")).alias("month_start")
+    plays = distinct_events(filter_plays(events), month, "level", "gender", "userid", "sessionid", "length")
     # The cube copies each input row many times, so it is fed sessions rather than plays.
-    visits = plays.groupBy(*dimensions, "userid", "sessionid").agg(F.count("*").alias("plays"), F.sum("length").alias("seconds"))
+    visits = plays.groupBy(*dimensions, "userid", "sessionid").agg(
+        F.count("*").alias("plays"), F.sum("length").alias("seconds")
+    )
     totals = visits.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("plays").alias("plays"),
@@ -73,7 +76,8 @@ def listener_profiles(facts: DataFrame) -> DataFrame:
     )
     by_day = Window.partitionBy("user_id").orderBy("day")
     follows_on = F.datediff("day", F.lag("day").over(by_day)).eqNullSafe(1)
-    streaks = days.withColumn("start", F.when(~follows_on, F.col("day"))).withColumn("start", F.max("start").over(by_day))
+    starts = days.withColumn("start", F.when(~follows_on, F.col("day")))
+    streaks = starts.withColumn("start", F.max("start").over(by_day))
     rhythm = streaks.groupBy("user_id").agg(
         F.sum("plays").alias("plays"),
         F.min("first_play").alias("first_play"),
@@ -117,8 +121,9 @@ def cohort_retention(events: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("weeks_since", "count"))).alias("users"),
         F.expr("cohort_week + 7 * max(weeks_since) AS last_week"),
     )
-    horizon = curves.withColumn("last_week", F.max("last_week").over(Window.partitionBy()))
-    return horizon.selectExpr("*", "explode(sequence(0, int(datediff(last_week, cohort_week) div 7))) AS weeks_since").selectExpr(
+    # There is one row per calendar week here, so the window over all of them is small.
+    horizon = curves.selectExpr("*", "int(datediff(max(last_week) OVER (), cohort_week) div 7) AS weeks")
+    return horizon.selectExpr("*", "explode(sequence(0, weeks)) AS weeks_since").selectExpr(
         "cohort_week",
         "weeks_since",
         "users[0] AS cohort_size",
@@ -144,8 +149,9 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
 def platform_usage(events: DataFrame) -> DataFrame:
     """Weekly traffic and errors per client platform: the word after the user agent's first bracket."""
     word = F.lower(F.regexp_extract("useragent", r"^[^(]*+\(([A-Za-z]+)", 1))
-    platform = F.coalesce(F.nullif(word, F.lit("")), F.lit("unknown"))
-    usage = events.distinct().groupBy(week_start(utc_day("ts")).alias("week_start"), platform.alias("platform")).agg(
+    requests = distinct_events(events, word.alias("word"), "page", "userid", "status")
+    platform = F.expr("coalesce(nullif(word, ''), 'unknown') AS platform")
+    usage = requests.groupBy(week_start(utc_day("ts")).alias("week_start"), platform).agg(
         F.count("*").alias("events"),
         F.count_if(F.col("page") == PLAY_PAGE).alias("plays"),
         F.count_distinct("userid").alias("users"),

@@ -78,6 +78,7 @@ def artist_play_share(facts: DataFrame) -> DataFrame:
         .agg(F.sum("plays").alias("plays"), F.expr("sum(plays / user_plays) AS attention"))
     )
     accumulated = running_total(artists, ["month_start"], [F.desc("plays"), "artist_id"], "plays", "plays_so_far")
+    # The broadcast has one row per calendar month.
     return accumulated.join(F.broadcast(months), "month_start").selectExpr(
         "month_start",
         "artist_id",

@@ -23,7 +23,9 @@ def song_flow_rank(events: DataFrame, steps: int = 20, damping: float = 0.85) ->
     )
     songs = materialize(moves.select(*SONG_NAME).distinct().withColumn("node", F.monotonically_increasing_id()))
     edges = join_replicated(moves.dropna(), songs.toDF(*SONG_NAME, "source"), SONG_NAME)
-    edges = join_replicated(edges, songs.toDF("to_artist", "to_song", "target"), ["to_artist", "to_song"], keys_from=moves)
+    edges = join_replicated(
+        edges, songs.toDF("to_artist", "to_song", "target"), ["to_artist", "to_song"], keys_from=moves
+    )
     edges = materialize(edges.where("source != target").select("source", "target", "weight"))
     return pagerank(songs, edges, steps, damping).drop("node")
 

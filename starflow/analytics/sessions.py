@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starflow.functions.time import SECOND_MS, exact_time, floor_divide, from_epoch_seconds
 from starflow.operators.joins import join_replicated
 from starflow.operators.ordering import with_neighbour
-from starflow.plans.star import PLAY_PAGE, SONG_NAME, filter_plays
+from starflow.plans.star import PLAY_PAGE, SONG_NAME, distinct_events, filter_plays
 from starflow.storage.scratch import materialize
 
 HOUR_SECONDS = 3600
@@ -18,7 +18,8 @@ MAX_PLAY_SECONDS = 86400
 def session_summary(events: DataFrame) -> DataFrame:
     """One row per session: its user, start, length, plays, and first and last page."""
     step = F.struct("ts", "iteminsession", "page")
-    return events.distinct().groupBy(F.col("sessionid").alias("session_id")).agg(
+    requests = distinct_events(events, "sessionid", "userid", "iteminsession", "page")
+    return requests.groupBy(F.col("sessionid").alias("session_id")).agg(
         F.min("userid").alias("user_id"),
         exact_time(F.min("ts")).alias("started_at"),
         (F.max("ts") - F.min("ts")).alias("duration_ms"),
@@ -44,7 +45,9 @@ def song_transitions(events: DataFrame) -> DataFrame:
     counts = materialize(steps.groupBy(*steps.columns).agg(F.count("*").alias("transitions")))
     source = ["from_artist", "from_song"]
     departures = counts.groupBy(*source).agg(F.sum("transitions").alias("departures"))
-    return join_replicated(counts, departures, source).selectExpr(*counts.columns, "transitions / departures AS probability")
+    return join_replicated(counts, departures, source).selectExpr(
+        *counts.columns, "transitions / departures AS probability"
+    )
 
 
 def song_skip_rates(events: DataFrame) -> DataFrame:
@@ -86,5 +89,8 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
         F.expr("sum(change * (hour - second)) AS play_seconds"),
     )
     return peaks.select(
-        from_epoch_seconds("hour").alias("hour_start"), "peak_plays", from_epoch_seconds("second").alias("peak_at"), "play_seconds"
+        from_epoch_seconds("hour").alias("hour_start"),
+        "peak_plays",
+        from_epoch_seconds("second").alias("peak_at"),
+        "play_seconds",
     )

@@ -45,7 +45,7 @@ def session_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.count("*").alias("sessions"), F.percentile_approx("duration_ms", fractions, accuracy).alias("durations")
     )
     estimates = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "durations")).alias("percentile", "duration_ms")
-    return weeks.select("week_start", "sessions", estimates).select("week_start", "percentile", "sessions", "duration_ms")
+    return weeks.select("*", estimates).select("week_start", "percentile", "sessions", "duration_ms")
 
 
 def heavy_songs(events: DataFrame, share: float = 0.002) -> DataFrame:
@@ -57,6 +57,8 @@ def heavy_songs(events: DataFrame, share: float = 0.002) -> DataFrame:
     plays = filter_plays(events, *SONG_NAME).select(*SONG_NAME, F.xxhash64(*SONG_NAME).alias("key"))
     candidates = plays.stat.freqItems(["key"], support=share / 2).first()[0]
     is_candidate = F.expr(f"key IN ({', '.join(map(str, candidates)) or 'NULL'})")
-    counts = plays.groupBy(*(F.when(is_candidate, F.col(name)).alias(name) for name in SONG_NAME)).agg(F.count("*").alias("plays"))
+    # All other songs fall into one nameless row, which only adds to the total.
+    names = (F.when(is_candidate, F.col(name)).alias(name) for name in SONG_NAME)
+    counts = plays.groupBy(*names).agg(F.count("*").alias("plays"))
     totals = counts.selectExpr("*", "sum(plays) OVER () AS total_plays")
     return totals.where(F.isnotnull("artist") & (F.col("plays") / F.col("total_plays") >= share))

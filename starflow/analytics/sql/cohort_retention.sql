@@ -1,7 +1,9 @@
 -- uses: staged_plays
 WITH visits AS (
     SELECT *, min(week) OVER (PARTITION BY userid) AS cohort_week, max(week) OVER () AS last_week
-    FROM (SELECT DISTINCT userid, date_trunc('week', played_at)::DATE AS week FROM staged_plays WHERE userid IS NOT NULL)
+    FROM (
+        SELECT DISTINCT userid, date_trunc('week', played_at)::DATE AS week FROM staged_plays WHERE userid IS NOT NULL
+    )
 )
 SELECT
     cohort_week, n::INTEGER AS weeks_since, count(DISTINCT userid) AS cohort_size,

@@ -1,6 +1,8 @@
 -- uses: play_facts
 WITH visits AS (
-    SELECT *, count(*) OVER (PARTITION BY song_id) AS sessions FROM (SELECT DISTINCT song_id, session_id FROM play_facts)
+    SELECT *, count(*) OVER (PARTITION BY song_id) AS sessions FROM (
+        SELECT DISTINCT song_id, session_id FROM play_facts
+    )
 ), pairs AS (
     SELECT
         a.song_id, b.song_id AS other_song_id, count(*) AS shared_sessions,

@@ -50,7 +50,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the files that are new since the checkpoint into staging and the fact table."""
     arrivals = stream_log_files(spark, args.logs), stream_song_files(spark, args.songs)
     runner = Runner(args.checkpoint, args.interval)
-    load_star(Warehouse(spark, args.warehouse), read_json_paths(spark, args.mapping), *arrivals, runner).awaitTermination()
+    query = load_star(Warehouse(spark, args.warehouse), read_json_paths(spark, args.mapping), *arrivals, runner)
+    query.awaitTermination()
     return status(spark, args)
 
 
@@ -122,7 +123,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(command: Command, *parents: argparse.ArgumentParser, **options) -> argparse.ArgumentParser:
         summary = command.__doc__
-        added = commands.add_parser(command.__name__, help=summary, description=summary, parents=[*parents, result], **options)
+        added = commands.add_parser(
+            command.__name__, help=summary, description=summary, parents=[*parents, result], **options
+        )
         added.set_defaults(command=command)
         return added
 

@@ -34,6 +34,6 @@ def folder_of(path: Column | str) -> Column:
     return F.regexp_extract(path, "(?s)^(.*)/", 1)
 
 
-def row_digest(*columns: str) -> Column:
-    """A SHA-256 digest of the given columns that tells nulls from empty strings."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+def fingerprint(*columns: str) -> Column:
+    """A 64-bit hash of the given columns. Unlike a plain ``xxhash64``, it does not skip nulls."""
+    return F.expr("xxhash64(" + ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns) + ")")

@@ -46,8 +46,11 @@ def song_embeddings(facts: DataFrame, dimensions: int = 12, steps: int = 5) -> D
         return contexts.selectExpr("song_id", "array(0F) AS embedding")
     songs = materialize(assign_identity(contexts.select("song_id").distinct(), "id", ["song_id"]))
     blocks = min(1 + cells // _CELLS_PER_BLOCK, facts.sparkSession.sparkContext.defaultParallelism)
-    als = ALS(rank=dimensions, maxIter=steps, implicitPrefs=True, alpha=40, regParam=1, userCol="id", itemCol="context", seed=0)
-    model = als.setNumBlocks(blocks).fit(join_replicated(contexts, songs, ["song_id"]).withColumn("rating", F.log1p("times")))
+    als = ALS(rank=dimensions, maxIter=steps, implicitPrefs=True, alpha=40, regParam=1, seed=0)
+    ratings = join_replicated(contexts, songs, ["song_id"]).selectExpr(
+        "id AS user", "context AS item", "log1p(times) AS rating"
+    )
+    model = als.setNumBlocks(blocks).fit(ratings)
     factors = model.userFactors.selectExpr("*", "sqrt(aggregate(features, 0D, (total, x) -> total + x * x)) AS norm")
     unit = factors.selectExpr("id", "transform(features, x -> float(zeroifnull(try_divide(x, norm)))) AS embedding")
     return materialize(songs.join(unit, "id").drop("id"))

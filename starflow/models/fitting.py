@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from starflow.operators.concurrency import concurrently
 
 
-def assign_clusters(points: DataFrame, column: str, clusters: int, name: str, restarts: int = 1, max_steps: int = 100) -> DataFrame:
+def assign_clusters(
+    points: DataFrame, column: str, clusters: int, name: str, restarts: int = 1, max_steps: int = 100
+) -> DataFrame:
     """Add the number of each row's cluster. ``points`` is not empty and ``column`` holds arrays.
 
     K-means can settle on a poor division, so the tightest of several ``restarts`` is kept.
@@ -38,4 +40,6 @@ def predict_chance(examples: DataFrame, cases: DataFrame, outcome: str, name: st
     model = LogisticRegression(featuresCol="vector", regParam=penalty, maxIter=30, tol=1e-4).fit(
         examples.select(vector, F.col(outcome).cast("double").alias("label"))
     )
-    return model.transform(cases.select("*", vector)).select(*cases.columns, vector_to_array("probability")[1].alias(name))
+    return model.transform(cases.select("*", vector)).select(
+        *cases.columns, vector_to_array("probability")[1].alias(name)
+    )

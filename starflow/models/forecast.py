@@ -16,18 +16,23 @@ from starflow.plans.star import filter_plays
 from starflow.storage.scratch import materialize
 
 
-def forecast_daily_plays(events: DataFrame, cutoff: datetime.date, days: int = 14, half_life_days: float = 28) -> DataFrame:
+def forecast_daily_plays(
+    events: DataFrame, cutoff: datetime.date, days: int = 14, half_life_days: float = 28
+) -> DataFrame:
     """Forecast and actual plays of each area on the ``days`` from the cutoff on, learned before it."""
-    offset = floor_divide("ts", DAY_MS) - midnight_millis(cutoff) // DAY_MS
-    daily = materialize(filter_plays(events, "location").groupBy("location", offset.alias("offset")).agg(F.count("*").alias("plays")))
+    offset = (floor_divide("ts", DAY_MS) - midnight_millis(cutoff) // DAY_MS).alias("offset")
+    daily = materialize(filter_plays(events, "location").groupBy("location", offset).agg(F.count("*").alias("plays")))
     decay = 0.5 ** (1 / half_life_days)
     history = daily.where("offset < 0").withColumn("weighted", F.col("plays") * F.pow(decay, -F.col("offset")))
 
-    by_weekday = history.groupBy(F.pmod("offset", 7)).agg(F.sum("weighted"), F.min("offset")).collect()
-    rates = _weekday_rates({slot: plays for slot, plays, _ in by_weekday}, -min((first for _, _, first in by_weekday), default=0), decay)
+    weekdays = history.groupBy(F.pmod("offset", 7)).agg(F.sum("weighted"), -F.min("offset")).collect()
+    history_days = max((age for _, _, age in weekdays), default=0)
+    rates = _weekday_rates({slot: plays for slot, plays, _ in weekdays}, history_days, decay)
+
     areas = history.groupBy("location").agg(F.sum("weighted").alias("weighted"))
-    forecasts = areas.select("*", F.posexplode(F.lit([rates[day % 7] for day in range(days)])).alias("offset", "rate"))
-    return forecasts.join(daily, ["location", "offset"], "left").select(
+    each_day = F.posexplode(F.lit([rates[day % 7] for day in range(days)])).alias("offset", "rate")
+    forecasts = areas.select("*", each_day).join(daily, ["location", "offset"], "left")
+    return forecasts.select(
         "location",
         F.date_add(F.lit(cutoff), F.col("offset").cast("int")).alias("day"),
         (F.col("weighted") * F.col("rate")).alias("forecast_plays"),

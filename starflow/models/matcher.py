@@ -20,44 +20,48 @@ from starflow.storage.scratch import materialize
 
 MAX_EDITS = 2
 
+# What the model knows of a played name, the probe, and a candidate from the catalog.
 _FEATURES = (
     "levenshtein(plain_song, listed_song) / greatest(length(plain_song), length(listed_song), 1)",
     "levenshtein(plain_artist, listed_artist) / greatest(length(plain_artist), length(listed_artist), 1)",
     "zeroifnull(log1p(abs(length - duration)))",
     "double(length + duration IS NULL)",
-    "context",
+    "zeroifnull(context)",
 )
 
 
 def link_plays(events: DataFrame, songs: DataFrame, min_confidence: float = 0.5) -> DataFrame:
-    """One row per unmatched name and length, with its ``plays`` and the likeliest catalog song.
+    """One row per unmatched name and length, with its distinct ``plays`` and the likeliest song.
 
     ``confidence`` is the modelled chance of the best candidate, null without any. ``song_id`` is
     null unless it reaches ``min_confidence``.
     """
-    order = ("ts", *SONG_NAME, "length")
-    listens = with_neighbour(filter_plays(events, *SONG_NAME).select("sessionid", *order).distinct(), "sessionid", order, "next")
-    successions = materialize(
-        listens.groupBy(*SONG_NAME, "length", F.col("next.artist").alias("next_artist")).agg(
-            F.count("*").alias("plays"), F.max("ts").alias("last_ts")
-        )
-    )
-    catalog = materialize(
-        _with_plain_names(catalog_names(songs, "duration", "song_id").groupBy(*SONG_NAME, "duration").agg(F.min("song_id").alias("song_id")))
-    )
+    successions = materialize(_successions(events))
+    catalog = materialize(_catalog(songs))
     probes = materialize(_probes(successions, catalog))
     candidates = materialize(_candidates(probes, catalog))
-    pairs = materialize(
-        candidates.join(_context(candidates, successions), ["probe_id", "song_id", "listing"], "left")
-        .fillna(0, "context")
-        .selectExpr("probe_id", "song_id", "is_matched", "is_true", f"array({', '.join(_FEATURES)}) AS features")
-    )
-    scored = predict_chance(pairs.where("is_matched"), pairs.where("NOT is_matched"), "is_true", "confidence", penalty=0.001)
+
+    described = candidates.join(_context(candidates, successions), ["probe_id", "song_id", "listing"], "left")
+    features = f"array({', '.join(_FEATURES)}) AS features"
+    pairs = materialize(described.selectExpr("probe_id", "song_id", "is_matched", "is_true", features))
+    scored = predict_chance(pairs.where("is_matched"), pairs.where("NOT is_matched"), "is_true", "chance", 0.001)
+
     best = scored.groupBy("probe_id").agg(
-        F.max("confidence").alias("confidence"), F.expr("min(struct(-confidence, song_id)).song_id AS song_id")
+        F.expr("max(chance) AS confidence"), F.expr("min(struct(-chance, song_id)).song_id AS song_id")
     )
-    return probes.where("NOT is_matched").join(best, "probe_id", "left").select(
-        *SONG_NAME, "length", "plays", F.when(F.col("confidence") >= min_confidence, F.col("song_id")).alias("song_id"), "confidence"
+    link = F.when(F.col("confidence") >= min_confidence, F.col("song_id")).alias("song_id")
+    misses = probes.where("NOT is_matched").join(best, "probe_id", "left")
+    return misses.select(*SONG_NAME, "length", "plays", link, "confidence")
+
+
+def _successions(events: DataFrame) -> DataFrame:
+    """The distinct plays of each name and length, counted by the artist who is played next."""
+    order = ("ts", *SONG_NAME, "length")
+    listens = filter_plays(events, *SONG_NAME).select("sessionid", *order).distinct()
+    return (
+        with_neighbour(listens, "sessionid", order, "next")
+        .groupBy(*SONG_NAME, "length", F.col("next.artist").alias("next_artist"))
+        .agg(F.count("*").alias("plays"), F.max("ts").alias("last_ts"))
     )
 
 
@@ -65,44 +69,57 @@ def _with_plain_names(rows: DataFrame) -> DataFrame:
     return rows.withColumns({f"plain_{name}": normalize_name(F.col(name)) for name in SONG_NAME})
 
 
+def _catalog(songs: DataFrame) -> DataFrame:
+    """One song for each listed name and duration."""
+    listings = catalog_names(songs, "duration", "song_id").groupBy(*SONG_NAME, "duration")
+    return _with_plain_names(listings.agg(F.min("song_id").alias("song_id")))
+
+
 def _probes(successions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each played name and length once. In the matched ones, up to two characters are mistyped."""
+    """Each played name and length once. The matched ones are mistyped, one in four in the artist."""
     played = successions.groupBy(*SONG_NAME, "length").agg(
-        F.sum("plays").alias("plays"), F.expr("max(struct(last_ts, next_artist)).next_artist AS last_next_artist")
+        F.expr("sum(plays) AS plays"), F.expr("max(struct(last_ts, next_artist)).next_artist AS last_next_artist")
     )
     listed = catalog.selectExpr(*SONG_NAME, "true AS is_matched").distinct()
     probes = _with_plain_names(played.join(listed, list(SONG_NAME), "left").fillna(False, "is_matched"))
+    in_artist = _roll("which name", F.lit(4)) == 0
+    slips = {
+        "plain_artist": _mistype("plain_artist", F.col("is_matched") & in_artist),
+        "plain_song": _mistype("plain_song", F.col("is_matched") & ~in_artist),
+    }
+    return probes.withColumns({**slips, "probe_id": F.monotonically_increasing_id()})
 
-    def dice(number: int, sides: str | int) -> str:
-        return f"int(pmod(xxhash64({number}, artist, song), {sides}))"
 
-    def slip(name: str, when: str) -> Column:
-        typed = f"overlay(plain_{name}, repeat('q', {dice(1, 2)}), 1 + {dice(2, f'length(plain_{name}) + 1')}, {dice(3, MAX_EDITS + 1)})"
-        return F.expr(f"IF(is_matched AND {dice(0, 4)} {when}, {typed}, plain_{name})")
+def _roll(purpose: str, sides: Column) -> Column:
+    """A throw of a die that always gives the same for the same name and purpose."""
+    return F.pmod(F.hash(F.lit(purpose), *SONG_NAME), sides)
 
-    return probes.withColumns(
-        {"plain_artist": slip("artist", "= 0"), "plain_song": slip("song", "> 0"), "probe_id": F.monotonically_increasing_id()}
-    )
+
+def _mistype(name: str, condition: Column) -> Column:
+    """Replace up to ``MAX_EDITS`` characters somewhere in the name by one letter or none."""
+    letters = F.repeat(F.lit("q"), _roll("inserted", F.lit(2)))
+    mistyped = F.overlay(name, letters, _roll("place", F.length(name) + 1) + 1, _roll("removed", F.lit(MAX_EDITS + 1)))
+    return F.when(condition, mistyped).otherwise(F.col(name))
 
 
 def _candidates(probes: DataFrame, catalog: DataFrame) -> DataFrame:
     """The catalog songs that agree with a probe in one plain name and nearly in the other."""
     listings = catalog.selectExpr(
-        "song_id", "duration", "array(artist, song) AS listing", "plain_artist AS listed_artist", "plain_song AS listed_song"
+        "song_id",
+        "duration",
+        "array(artist, song) AS listing",
+        "plain_artist AS listed_artist",
+        "plain_song AS listed_song",
     )
-
-    def both_ways(rows: DataFrame, artist: str, song: str, text: str) -> DataFrame:
-        return rows.selectExpr("*", f"stack(2, xxhash64(0, {artist}), {song}, xxhash64(1, {song}), {artist}) AS (agreed, {text})")
-
-    near = near_matches(
-        both_ways(probes, "plain_artist", "plain_song", "typed"),
-        both_ways(listings, "listed_artist", "listed_song", "listed"),
-        "agreed",
-        "typed",
-        "listed",
-        MAX_EDITS,
+    either_name = "stack(2, xxhash64(0, plain_artist), plain_song, xxhash64(1, plain_song), plain_artist)"
+    typed = probes.selectExpr("probe_id", f"{either_name} AS (agreed, typed)")
+    listed = catalog.selectExpr("xxhash64(plain_artist, plain_song) AS name_id", f"{either_name} AS (agreed, listed)")
+    near = near_matches(typed, listed, "agreed", "typed", "listed", MAX_EDITS).select("probe_id", "name_id").distinct()
+    return (
+        near.join(probes, "probe_id")
+        .join(listings.withColumn("name_id", F.xxhash64("listed_artist", "listed_song")), "name_id")
+        .withColumn("is_true", F.col("listing") == F.array(*SONG_NAME))
     )
-    return near.select(*probes.columns, *listings.columns).distinct().withColumn("is_true", F.expr("listing = array(artist, song)"))
 
 
 def _context(candidates: DataFrame, successions: DataFrame) -> DataFrame:
@@ -112,9 +129,10 @@ def _context(candidates: DataFrame, successions: DataFrame) -> DataFrame:
     """
     known = successions.groupBy(F.array(*SONG_NAME).alias("listing"), "next_artist").agg(F.sum("plays").alias("seen"))
     own_plays = successions.selectExpr(*SONG_NAME, "length AS played_length", "next_artist", "plays AS weight")
-    steps = (
+    return (
         join_replicated(own_plays, candidates, SONG_NAME)
         .where("length <=> played_length AND (NOT is_matched OR next_artist <=> last_next_artist)")
         .join(known, ["listing", "next_artist"], "left")
+        .groupBy("probe_id", "song_id", "listing")
+        .agg(F.expr("sum(IF(seen > int(is_true), weight, 0)) / sum(weight) AS context"))
     )
-    return steps.groupBy("probe_id", "song_id", "listing").agg(F.expr("sum(IF(seen > int(is_true), weight, 0)) / sum(weight) AS context"))

@@ -41,7 +41,8 @@ def recommend_songs(facts: DataFrame, count: int = 10, tastes: int = 16, landmar
         .repartition("user_id", "page")
         .selectExpr("user_id", "taste", f"explode(sequence(page, least(depth, page + {_PAGE_SIZE - 1}))) AS position")
     )
-    unheard = join_replicated(positions, ranking, ["taste", "position"]).join(credited, ["user_id", "song_id"], "left_anti")
+    offered = join_replicated(positions, ranking, ["taste", "position"])
+    unheard = offered.join(credited, ["user_id", "song_id"], "left_anti")
     return top_per_group(unheard, ["user_id"], ["position"], count).select("user_id", "rank", "song_id", "score")
 
 
@@ -69,13 +70,17 @@ def _song_scores(credited: DataFrame, habits: DataFrame, users: DataFrame) -> Da
         .groupBy("artist_id", "taste")
         .agg(F.sum("listens").alias("listens"))
         .groupBy("artist_id")
-        .agg(F.expr("sum(listens) AS overall"), F.expr("map_from_entries(collect_list(struct(taste, listens))) AS per_group"))
+        .agg(
+            F.expr("sum(listens) AS overall"),
+            F.expr("map_from_entries(collect_list(struct(taste, listens))) AS per_group"),
+        )
     )
     group_totals = dict(users.groupBy("taste").agg(F.sum("heard")).collect())
     groups = ", ".join(f"{taste}, {total + _PRIOR_LISTENS}L" for taste, total in group_totals.items())
     prior = _PRIOR_LISTENS / sum(group_totals.values())
+    score = f"listeners * (zeroifnull(per_group[taste]) / overall + {prior!r}D) / total AS score"
     return (
         join_replicated(songs, artists, ["artist_id"], keys_from=credited, sized_like=habits)
         .selectExpr("*", f"explode(map({groups})) AS (taste, total)")
-        .selectExpr("taste", "song_id", f"listeners * (zeroifnull(per_group[taste]) / overall + {prior!r}D) / total AS score")
+        .selectExpr("taste", "song_id", score)
     )

@@ -19,11 +19,8 @@ def impute_release_year(songs: DataFrame) -> DataFrame:
     stands in. A song's own year is taken out of every mean, so the error on known years is an
     honest measure of the error on unknown ones.
     """
-    catalog = materialize(
-        songs.groupBy("song_id").agg(
-            F.expr("max(year) FILTER (WHERE year > 0) AS known_year"), *(F.min(name).alias(name) for name in _PEER_GROUPS)
-        )
-    )
+    known_year = F.expr("max(year) FILTER (WHERE year > 0) AS known_year")
+    catalog = materialize(songs.groupBy("song_id").agg(known_year, *(F.min(name).alias(name) for name in _PEER_GROUPS)))
     totals = F.struct(F.sum("known_year").alias("years"), F.count("known_year").alias("songs"))
     with_peers = catalog
     for group in _PEER_GROUPS:

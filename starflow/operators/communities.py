@@ -59,7 +59,11 @@ def modularity_communities(links: DataFrame, tolerance: float = 0.02) -> DataFra
 def _relabel(rows: DataFrame, labels: DataFrame, column: str, keys_from: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their communities."""
     lookup = labels.selectExpr(f"node AS {column}", "community")
-    return join_replicated(rows, lookup, [column], keys_from=keys_from).drop(column).withColumnRenamed("community", column)
+    return (
+        join_replicated(rows, lookup, [column], keys_from=keys_from)
+        .drop(column)
+        .withColumnRenamed("community", column)
+    )
 
 
 def _move_nodes(edges: DataFrame, total: int, tolerance: float) -> DataFrame | None:
@@ -125,5 +129,7 @@ def _assess(edges: DataFrame, labels: DataFrame, total: int) -> _Division:
             f"CAST(2 * (best.pull - own.pull) / {total} AS decimal(20,18)) AS gain",
         )
     )
-    modularity, promise, leader = state.selectExpr("sum(modularity)", "sum(gain)", "max(struct(gain, node, best))").first()
+    modularity, promise, leader = state.selectExpr(
+        "sum(modularity)", "sum(gain)", "max(struct(gain, node, best))"
+    ).first()
     return _Division(state, float(modularity), float(promise), leader)

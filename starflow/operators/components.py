@@ -24,7 +24,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    return pairs.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low").where("high != low").distinct()
+    return (
+        pairs.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low")
+        .where("high != low")
+        .distinct()
+    )
 
 
 def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:

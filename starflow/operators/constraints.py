@@ -58,7 +58,9 @@ def first_fault(checks: list[Check], origin: str = "NULL, NULL, NULL") -> Column
     """
     if not checks:
         return F.lit(None).cast(FAULT_TYPE)
-    branches = " ".join(f"WHEN {condition} THEN array('{reason}', '{column or ''}')" for condition, reason, column in checks)
+    branches = " ".join(
+        f"WHEN {condition} THEN array('{reason}', '{column or ''}')" for condition, reason, column in checks
+    )
     fault = f"IF(failed IS NULL, NULL, struct(failed[0], nullif(failed[1], ''), {origin}))"
     # Inlined, a wide table's checks would make a generated method too long for the JVM to compile.
     return F.expr(f"CAST(transform(array(CASE {branches} END), failed -> {fault})[0] AS {FAULT_TYPE})")
@@ -70,7 +72,9 @@ def coerce_to_schema(rows: DataFrame, table: Table) -> DataFrame:
     A fault that the rows already carry is kept.
     """
     earlier = FAULT if FAULT in rows.columns else f"CAST(NULL AS {FAULT_TYPE}) AS {FAULT}"
-    typed = rows.selectExpr(*(f"CAST(`{name}` AS {table.columns[name]}) AS `{name}`" for name in table.supplied), earlier)
+    typed = rows.selectExpr(
+        *(f"CAST(`{name}` AS {table.columns[name]}) AS `{name}`" for name in table.supplied), earlier
+    )
     return typed.withColumn(FAULT, F.coalesce(FAULT, first_fault(not_null_checks(table))))
 
 

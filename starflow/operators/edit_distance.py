@@ -15,7 +15,9 @@ from starflow.operators.joins import join_replicated
 from starflow.storage.scratch import materialize
 
 
-def near_matches(probes: DataFrame, targets: DataFrame, group: str, probe: str, target: str, max_distance: int) -> DataFrame:
+def near_matches(
+    probes: DataFrame, targets: DataFrame, group: str, probe: str, target: str, max_distance: int
+) -> DataFrame:
     """Pair the rows of one ``group`` whose texts are at most ``max_distance`` edits apart.
 
     ``probe`` and ``target`` name the text columns. The result has the columns of both sides and
@@ -33,7 +35,9 @@ def near_matches(probes: DataFrame, targets: DataFrame, group: str, probe: str,
     probe_keys = materialize(_segment_keys(probes, group, probe, places))
     target_keys = materialize(_segment_keys(targets, group, target, [(segment, 0, 0) for segment in segments]))
 
-    sides = probe_keys.selectExpr("_key", "_length", "1 AS probes").union(target_keys.selectExpr("_key", "_length", "0"))
+    sides = probe_keys.selectExpr("_key", "_length", "1 AS probes").union(
+        target_keys.selectExpr("_key", "_length", "0")
+    )
     counts = sides.groupBy("_key", "_length").agg(F.sum("probes").alias("probes"), F.count("*").alias("texts"))
     deletions_per_text = F.pow(F.col("_length") + 1, max_distance) / F.factorial(F.lit(max_distance))
     pairs_per_text = F.col("probes") * (1 - F.col("probes") / F.col("texts"))

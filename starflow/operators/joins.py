@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_HOT_KEYS = 1000
+# Hot keys are cut into about this many pieces per shuffle task, judged from this share of the rows.
+_PIECES_PER_TASK = 4
+_PROBED_SHARE = 0.02
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -44,17 +47,28 @@ def join_replicated(
     if fits_broadcast(lookup if sized_like is None else sized_like):
         return rows.join(F.broadcast(lookup), list(on), how)
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64(*on)
-    keys = (rows if keys_from is None else keys_from).select(key.alias("key"))
-    hot_keys = keys.stat.freqItems(["key"], support=1 / min(4 * tasks, _MAX_HOT_KEYS)).first()[0]
-    salts = F.when(key.isin(hot_keys), 4 * tasks).otherwise(1)
+    salts = _salts_per_key(rows if keys_from is None else keys_from, on)
     # The salt follows from the row's values, so a task that is run again sends each row the same way.
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Into how many pieces to cut each key. The estimate affects the balance, never the result."""
+    pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+    counts = rows.select(*on).sample(_PROBED_SHARE, seed=0).selectExpr(f"{key} AS key").rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key").take(pieces + 1))
+    piece_size = max(largest.pop(None, 0) / pieces, 1)
+    hot = {value: math.ceil(count / piece_size) for value, count in largest.items() if count > piece_size}
+    if not hot:
+        return F.lit(1)
+    listed = ", ".join(f"{value}L" for value in hot)
+    entries = ", ".join(f"{value}L, {salts}" for value, salts in hot.items())
+    return F.expr(f"IF({key} IN ({listed}), map({entries})[{key}], 1)")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on equal columns, taking two nulls as equal. Keeps the left side's copy of them."""
     renamed = {name: f"_right_{name}" for name in on}

@@ -33,10 +33,12 @@ def _in_ranges(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFram
     The result is stored because the range bounds are estimated anew whenever they are computed.
     """
     ranges = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    return materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}))
+    places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return materialize(ranges.withColumns(places))
 
 
 def _total_before(subtotal: str, groups: Sequence[str]) -> Column:
+    """The sum over a group's earlier ranges. The window sees one row per range."""
     earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(subtotal).over(earlier), F.lit(0))
 
@@ -62,7 +64,8 @@ def running_total(rows: DataFrame, groups: Sequence[str], order: Order, value: s
     pieces = ranged.groupBy(*groups, "_range").agg(F.sum(value).alias("_subtotal"))
     offsets = pieces.select(*groups, "_range", _total_before("_subtotal", groups).alias("_offset"))
     so_far = F.sum(value).over(Window.partitionBy(*groups, "_range").orderBy("_position"))
-    return join_null_safe(ranged, offsets, [*groups, "_range"], "inner").select(*rows.columns, (so_far + F.col("_offset")).alias(name))
+    joined = join_null_safe(ranged, offsets, [*groups, "_range"], "inner")
+    return joined.select(*rows.columns, (so_far + F.col("_offset")).alias(name))
 
 
 def with_neighbour(

@@ -8,135 +8,138 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflow.operators.joins import join_replicated
 from starflow.operators.ordering import top_per_group
 from starflow.storage.scratch import materialize
 
-_SIMILARITY = "shared / (size + other_size - shared) AS similarity"
 _PAIR = ("owner", "size", "other_owner", "other_size")
+_SIMILARITY = "shared / (size + other_size - shared) AS similarity"
 
-
-def _with_count(rows: DataFrame, key: str, name: str, at_least: int = 1) -> DataFrame:
-    """Add the number of rows that have the same ``key``, and drop keys with too few."""
-    counts = rows.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) >= at_least)
-    return join_replicated(rows, counts, [key])
-
-
-def _other_side(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"owner": "other_owner", "size": "other_size"})
-
-
-def _meetings(rows: DataFrame, tile_size: int = 512) -> DataFrame:
-    """Bring together the owners of each ``member``, given how many ``holders`` it has.
-
-    The work for a member is cut into tiles, so no task meets more than ``tile_size`` with as many.
-    """
-    tiles = f"int(ceil(holders / {tile_size}))"
-    own_tile, every_tile = f"pmod(hash(owner), {tiles})", f"explode(sequence(0, {tiles} - 1))"
-    left = rows.selectExpr("member", "owner", "size", f"{own_tile} AS tile_row", f"{every_tile} AS tile_column")
-    right = rows.selectExpr("member", "owner", "size", f"{own_tile} AS tile_column", f"{every_tile} AS tile_row")
-    return left.join(_other_side(right), ["member", "tile_row", "tile_column"]).select(*_PAIR)
-
-
-def _count_shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The exact overlap of each given pair that has any. Only the smaller set is walked."""
-    oriented = pairs.selectExpr(
-        *_PAIR, "IF(size <= other_size, owner, other_owner) AS smaller", "IF(size <= other_size, other_owner, owner) AS larger"
-    )
-    walked = oriented.join(sets.selectExpr("owner AS smaller", "member"), "smaller")
-    found = walked.join(sets.selectExpr("owner AS larger", "member"), ["larger", "member"], "left_semi")
-    return found.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+# An aggregate of 128 bits that identifies a set of members, in whatever order they come.
+_CONTENT = "concat(bit_xor(xxhash64(1, member)), '/', bit_xor(xxhash64(2, member)))"
 
 
 def nearest_sets(sets: DataFrame, limit: int, crowd: int = 256) -> DataFrame:
     """For each owner, exactly the ``limit`` most similar among those sharing two or more members.
 
-    A member with up to ``crowd`` owners adds one to the overlap of each two of them, which bounds
-    the work per input row. Owners of more crowded members are never paired up one by one; see
-    ``_add_crowds``.
+    A member with up to ``crowd`` owners adds one to the overlap of each two of them, so an input row
+    causes a bounded amount of work. The owners of more crowded members are not paired up; an exact
+    shortcut, ``_add_crowds``, accounts for them.
 
     Returns ``owner``, ``rank``, ``other_owner``, ``shared`` and ``similarity``.
     """
-    sized = materialize(_with_count(materialize(sets), "owner", "size", at_least=2))
-    held = materialize(_with_count(sized, "member", "holders", at_least=2))
+    sized = materialize(_repeated(materialize(sets), "owner", "size"))
+    held = materialize(_repeated(sized, "member", "holders"))
     meetings = _meetings(held.where(F.col("holders") <= crowd)).where("owner < other_owner")
-    overlaps = meetings.groupBy(*_PAIR).agg(F.count("*").alias("shared")).selectExpr(
-        f"stack(2, {', '.join(_PAIR)}, other_owner, other_size, owner, size) AS ({', '.join(_PAIR)})", "shared"
+    pair, reverse = ", ".join(_PAIR), ", ".join(_PAIR[2:] + _PAIR[:2])
+    overlaps = (
+        meetings.groupBy(*_PAIR)
+        .count()
+        .selectExpr(f"stack(2, {pair}, {reverse}) AS ({pair})", "count AS shared")
     )
+
     crowds = held.where(F.col("holders") > crowd)
     if not crowds.isEmpty():
-        overlaps = _add_crowds(overlaps, crowds, limit)
+        overlaps = _add_crowds(materialize(overlaps), crowds, limit)
     scored = overlaps.where("shared >= 2").selectExpr("owner", "other_owner", "shared", _SIMILARITY)
     nearest = top_per_group(scored, ["owner"], [F.desc("similarity"), "other_owner"], limit)
     return nearest.select("owner", "rank", "other_owner", "shared", "similarity")
 
 
 def _add_crowds(overlaps: DataFrame, crowds: DataFrame, limit: int) -> DataFrame:
-    """Complete the overlaps with the crowded members, and add the pairs that share only those.
+    """Complete the overlaps with the crowded members, and add the best pairs that share only those.
 
-    Owners who have the same crowded members form a circle, and overlaps are counted between
-    circles. Among the owners with whom a circle shares equally many, the smallest sets are the most
-    similar, so the first few of them stand for all the rest.
+    Owners who have the same crowded members form a ``circle``, whose ``width`` counts these members.
+    Overlaps are then counted between circles instead of between owners.
     """
-    circles = materialize(crowds.groupBy("owner", "size").agg(_fingerprint().alias("circle"), F.count("*").alias("width")))
-    circle_sets = materialize(
-        join_replicated(crowds.select("owner", "member"), circles, ["owner"])
-        .selectExpr("circle AS owner", "width AS size", "member")
-        .distinct()
+    circles = materialize(
+        crowds.groupBy("owner", "size").agg(F.expr(_CONTENT).alias("circle"), F.count("*").alias("width"))
     )
-    own, other = circles.drop("size"), circles.drop("size").toDF("other_owner", "other_circle", "other_width")
-    known = materialize(overlaps)
-    known = materialize(join_replicated(join_replicated(known, own, ["owner"], "left"), other, ["other_owner"], "left", keys_from=known))
+    own = circles.drop("size")
+    other = own.toDF("other_owner", "other_circle", "other_width")
+    known = join_replicated(overlaps, own, ["owner"], "left")
+    known = materialize(join_replicated(known, other, ["other_owner"], "left", keys_from=overlaps))
+
+    between = materialize(_circle_overlaps(crowds, circles, known))
+    completed = join_replicated(known, between, ["circle", "other_circle"], "left")
+    return (
+        completed.selectExpr(*_PAIR, "shared + zeroifnull(in_crowds) AS shared")
+        .union(_best_in_crowds(circles, between, limit))
+        .groupBy(*_PAIR)
+        .agg(F.max("shared").alias("shared"))
+    )
+
 
+def _circle_overlaps(crowds: DataFrame, circles: DataFrame, known: DataFrame) -> DataFrame:
+    """The overlap ``in_crowds`` of the circles that share two members or have a ``known`` pair."""
+    members = join_replicated(crowds.select("owner", "member"), circles, ["owner"])
+    circle_sets = materialize(members.selectExpr("circle AS owner", "width AS size", "member").distinct())
     # Circles that share two members also share one that is the most crowded of neither.
-    held = _with_count(circle_sets, "member", "holders")
+    held = _repeated(circle_sets, "member", "holders")
     most_crowded = held.groupBy("owner").agg(F.expr("max(struct(holders, member)).member AS member"))
-    wanted = _meetings(held.join(most_crowded, ["owner", "member"], "left_anti")).union(
-        known.select("circle", "width", "other_circle", "other_width").dropna()
-    )
-    between = materialize(
-        _count_shared(wanted.distinct(), circle_sets).selectExpr("owner AS circle", "other_owner AS other_circle", "shared AS in_crowds")
-    )
-    completed = join_replicated(known, between, ["circle", "other_circle"], "left").selectExpr(
-        *_PAIR, "shared + zeroifnull(in_crowds) AS shared"
-    )
+    close = _meetings(held.join(most_crowded, ["owner", "member"], "left_anti"))
+    wanted = close.union(known.select("circle", "width", "other_circle", "other_width").dropna()).distinct()
+    counted = _count_shared(wanted, circle_sets)
+    return counted.selectExpr("owner AS circle", "other_owner AS other_circle", "shared AS in_crowds")
 
-    # One more than the limit is kept, as an owner may be among its own circle's best.
+
+def _best_in_crowds(circles: DataFrame, between: DataFrame, limit: int) -> DataFrame:
+    """For each owner, the partners that crowded members alone could put among its nearest.
+
+    Of the partners with the same overlap the smallest sets are the most similar, so the first few
+    outrank all the rest. One more than ``limit`` is kept, as the owner itself may be among them.
+    """
     smallest_first = ["other_size", "other_owner"]
-    members = circles.selectExpr("circle AS other_circle", "owner AS other_owner", "size AS other_size")
-    leaders = top_per_group(members, ["other_circle"], smallest_first, limit + 1).drop("rank")
+    partners = circles.selectExpr("circle AS other_circle", "owner AS other_owner", "size AS other_size")
+    leaders = top_per_group(partners, ["other_circle"], smallest_first, limit + 1).drop("rank")
     offered = join_replicated(between.where("in_crowds >= 2"), leaders, ["other_circle"])
     best = top_per_group(offered, ["circle", "in_crowds"], smallest_first, limit + 1)
-    added = join_replicated(circles, best, ["circle"]).where("owner != other_owner").select(*_PAIR, "in_crowds")
-    return completed.union(added).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
-
-
-def _fingerprint() -> Column:
-    """An aggregate of 128 bits that identifies a set of members in any order."""
-    return F.expr("concat(bit_xor(xxhash64(1, member)), '/', bit_xor(xxhash64(2, member)))")
+    return join_replicated(circles, best, ["circle"]).where("owner != other_owner").select(*_PAIR, "in_crowds")
 
 
 def similar_sets(
-    sets: DataFrame, threshold: float, min_size: int = 1, *, band_width: int = 4, miss_rate: float = 0.02
+    sets: DataFrame, threshold: float, min_size: int = 1, *, band_width: int = 4, miss_rate: float = 0.01
 ) -> DataFrame:
     """Pairs of owners whose similarity reaches ``threshold``, found by MinHash and measured exactly.
 
     A pair right at the threshold is missed with chance ``miss_rate``, and a more similar one far
-    less often. A greater ``band_width`` yields fewer false candidates for more hashing.
+    less often. A greater ``band_width`` yields fewer false candidates for more hashing. Equal sets
+    are compared only once, through the ``delegate`` among their owners.
 
     Returns ``owner`` (the smaller), ``other_owner``, ``shared`` and ``similarity``.
     """
-    sized = materialize(_with_count(materialize(sets), "owner", "size", at_least=min_size))
+    sets = materialize(sets)
+    contents = sets.groupBy("owner").agg(F.count("*").alias("size"), F.expr(_CONTENT).alias("content"))
+    contents = materialize(contents.where(F.col("size") >= min_size))
+    kinds = contents.groupBy("content", "size").agg(F.min("owner").alias("delegate"))
+    sized = materialize(join_replicated(sets, kinds.selectExpr("delegate AS owner", "size"), ["owner"]))
+
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(min(threshold, 0.99) ** band_width)))
-    buckets = materialize(_band_keys(sized, bands, band_width))
-    shared_buckets = materialize(_with_count(buckets, "member", "holders", at_least=2))
+    buckets = materialize(_repeated(materialize(_band_keys(sized, bands, band_width)), "member", "holders"))
     sizes_allow_it = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
-    candidates = _meetings(shared_buckets).where("owner < other_owner").where(sizes_allow_it).distinct()
+    candidates = _meetings(buckets).where("owner < other_owner").where(sizes_allow_it).distinct()
     measured = _count_shared(candidates, sized).selectExpr("owner", "other_owner", "shared", _SIMILARITY)
-    return measured.where(F.col("similarity") >= threshold)
+    matches = measured.where(F.col("similarity") >= threshold).union(
+        kinds.selectExpr("delegate", "delegate", "size", "1D")
+    )
+    return _for_all_owners(matches, join_replicated(contents, kinds, ["content"]).select("delegate", "owner"))
+
+
+def _for_all_owners(matches: DataFrame, delegates: DataFrame) -> DataFrame:
+    """Turn the matches between delegates into matches between the owners for whom they stand."""
+    delegates = materialize(delegates)
+    pairs = matches.toDF("delegate", "other_delegate", "shared", "similarity").join(delegates, "delegate")
+    others = delegates.toDF("other_delegate", "other_owner")
+    pairs = join_replicated(pairs.repartition("owner"), others, ["other_delegate"], keys_from=others)
+    return pairs.where("delegate != other_delegate OR owner < other_owner").select(
+        F.least("owner", "other_owner").alias("owner"),
+        F.greatest("owner", "other_owner").alias("other_owner"),
+        "shared",
+        "similarity",
+    )
 
 
 def _band_keys(sized: DataFrame, bands: int, band_width: int, piece_size: int = 1024) -> DataFrame:
@@ -144,6 +147,41 @@ def _band_keys(sized: DataFrame, bands: int, band_width: int, piece_size: int =
     piece = F.expr(f"pmod(hash(member), int(ceil(size / {piece_size})))")
     # With a set's rows together, in pieces if it is large, the minima are taken before the bands are shuffled.
     together = sized.repartition("owner", piece).sortWithinPartitions("owner")
-    hashed = together.selectExpr("owner", "size", "xxhash64(member) AS code", f"explode(sequence(1, {bands})) AS band")
+    hashed = together.selectExpr("owner", "size", "xxhash64(member) AS code")
     minima = ", ".join(f"min(xxhash64(code, band * {band_width} + {row}))" for row in range(band_width))
-    return hashed.groupBy("owner", "size", "band").agg(F.expr(f"xxhash64({minima}) AS member")).drop("band")
+    return (
+        hashed.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+        .groupBy("owner", "size", "band")
+        .agg(F.expr(f"xxhash64({minima}) AS member"))
+        .drop("band")
+    )
+
+
+def _repeated(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, with the number of times as ``name``."""
+    counts = rows.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+    return join_replicated(rows, counts, [key])
+
+
+def _meetings(rows: DataFrame, tile_size: int = 512) -> DataFrame:
+    """Bring together the owners of each ``member``, given how many ``holders`` it has.
+
+    The work for a member is cut into tiles, so no task meets more than ``tile_size`` with as many.
+    """
+    tiles = f"int(ceil(holders / {tile_size}))"
+    own_tile, every_tile = f"pmod(hash(owner), {tiles})", f"explode(sequence(0, {tiles} - 1))"
+    left = rows.selectExpr("member", "owner", "size", f"{own_tile} AS tile_row", f"{every_tile} AS tile_column")
+    right = left.toDF("member", "other_owner", "other_size", "tile_column", "tile_row")
+    return left.join(right, ["member", "tile_row", "tile_column"]).select(*_PAIR)
+
+
+def _count_shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The exact overlap of each given pair that has any. Only the smaller set is walked."""
+    oriented = pairs.selectExpr(
+        *_PAIR,
+        "IF(size <= other_size, owner, other_owner) AS smaller",
+        "IF(size <= other_size, other_owner, owner) AS larger",
+    )
+    walked = oriented.join(sets.selectExpr("owner AS smaller", "member"), "smaller")
+    found = walked.join(sets.selectExpr("owner AS larger", "member"), ["larger", "member"], "left_semi")
+    return found.groupBy(*_PAIR).agg(F.count("*").alias("shared"))

@@ -32,7 +32,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float, sha
         # All score starts in the pool, so one extra step gives the even start.
         scores = successors.selectExpr("node", "shard", f"double(node = {_POOL}) AS score")
         for steps_left in range(steps, -1, -1):
-            sent = successors.join(scores.hint("shuffle_hash"), ["node", "shard"]).selectExpr("score", "inline(targets)")
+            sent = successors.join(scores.hint("shuffle_hash"), ["node", "shard"]).selectExpr(
+                "score", "inline(targets)"
+            )
             totals = sent.groupBy("target").agg(F.expr("sum(score * share) AS score"), F.expr("max(shards) AS shards"))
             scores = totals.selectExpr("target AS node", "explode(sequence(0, shards - 1)) AS shard", "score")
             if steps_left % _STEPS_PER_COPY == 0:

@@ -33,11 +33,17 @@ def preview(rows: DataFrame, count: int = 5, order: Sequence[Column | str] = ())
     return (rows.orderBy(*order) if order else rows).limit(count)
 
 
+def spread(rows: DataFrame, *keys: str, most_per_task: int = 8) -> DataFrame:
+    """Deal out a scan with fewer tasks than the cluster has cores, ahead of costly work on each row."""
+    tasks, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, tasks * most_per_task), *keys) if 0 < 2 * tasks <= cores else rows
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
 def summary_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A job's few summary rows as a DataFrame. ``columns`` reads like ``"name string, n bigint"``."""
-    row_type = f"struct<{columns}>"
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*(F.struct(*map(F.lit, row)).cast(row_type) for row in rows))))
+    structs = [F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))

@@ -33,7 +33,9 @@ def latest_users(events: DataFrame) -> DataFrame:
 
 def upsert_users(warehouse: Warehouse, events: DataFrame) -> None:
     """Merge plays into ``current_users``. A late, older play never overwrites a newer one."""
-    _merge_versions(warehouse, CURRENT_USERS, latest_users(events), _USER_ORDER, _USER_ATTRIBUTES, F.greatest("old", "new"))
+    _merge_versions(
+        warehouse, CURRENT_USERS, latest_users(events), _USER_ORDER, _USER_ATTRIBUTES, F.greatest("old", "new")
+    )
 
 
 def merge_staged_songs(warehouse: Warehouse, songs: DataFrame) -> None:

@@ -158,7 +158,9 @@ def _judge_batches(checked: DataFrame, table: Table, batch: Column) -> tuple[Dat
     parsed = materialize(checked.select(*table.columns, *flags))
     refused = parsed.where("is_bad").select("batch").distinct()
     accepted = join_replicated(parsed.where("is_record"), refused, ["batch"], "left_anti")
-    counts = parsed.groupBy("batch").agg(F.count_if("is_record").alias("records"), F.count_if("is_bad").alias("bad_records"))
+    counts = parsed.groupBy("batch").agg(
+        F.count_if("is_record").alias("records"), F.count_if("is_bad").alias("bad_records")
+    )
     report = counts.selectExpr(
         f"'{table.name}' AS target",
         "*",

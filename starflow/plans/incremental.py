@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from starflow.functions.time import DAY_MS, floor_divide, utc_day
 from starflow.plans.etl import append_in_order
-from starflow.plans.star import PLAY_COLUMNS, build_songplays, facts_of_plays, filter_plays, miss_catalog
+from starflow.plans.star import (
+    PLAY_COLUMNS,
+    build_songplays,
+    distinct_events,
+    facts_of_plays,
+    filter_plays,
+    miss_catalog,
+)
 from starflow.storage.merge import append_missing
 from starflow.storage.warehouse import Warehouse
 from starflow.tables import SONGPLAYS, STAGING_EVENTS, Table
@@ -59,7 +66,7 @@ def backfill_late_songs(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame
 
 def daily_totals(events: DataFrame) -> DataFrame:
     """Plays, listeners and song seconds per UTC day. An event that was sent twice counts once."""
-    plays = filter_plays(events).select(*STAGING_EVENTS.columns).distinct()
+    plays = distinct_events(filter_plays(events), "userid", "length")
     return plays.groupBy(utc_day("ts").alias("day")).agg(
         F.count("*").alias("plays"),
         F.count_distinct("userid").alias("listeners"),

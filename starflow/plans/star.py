@@ -7,9 +7,10 @@ for the write to quarantine or refuse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starflow.functions.text import fingerprint
 from starflow.functions.time import MAX_EPOCH_SECONDS, calendar_parts, from_epoch_millis, from_epoch_seconds
 from starflow.operators.constraints import complete_rows
 from starflow.operators.joins import fits_broadcast, join_replicated
@@ -30,6 +31,14 @@ def filter_plays(events: DataFrame, *required: str) -> DataFrame:
     return events.where(" AND ".join([f"page = '{PLAY_PAGE}'", *(f"{name} IS NOT NULL" for name in required)]))
 
 
+def distinct_events(events: DataFrame, *columns: Column | str) -> DataFrame:
+    """``ts`` and the given columns of each event, once for events that are equal in all columns.
+
+    The other columns are not shuffled. A fingerprint tells apart the events of one millisecond.
+    """
+    return events.select("ts", *columns, fingerprint(*events.columns).alias("_rest")).distinct().drop("_rest")
+
+
 def catalog_names(songs: DataFrame, *columns: str) -> DataFrame:
     """The catalog rows that a play can name, as ``artist``, ``song`` and the given columns."""
     return songs.selectExpr("artist_name AS artist", "title AS song", *columns).dropna(subset=SONG_NAME)

@@ -17,8 +17,9 @@ from starflow.tables import Table
 def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Nulls, exact distinct values, ranges and text sizes of every column, from one scan."""
     is_text = {name: data_type == "string" for name, data_type in table.columns.items()}
+    as_text, as_number = "`{}`, bigint(NULL)", "string(NULL), bigint(`{}`)"
     cells = ", ".join(
-        f"{number}, `{name}`, CAST(NULL AS bigint)" if text else f"{number}, CAST(NULL AS string), CAST(`{name}` AS bigint)"
+        f"{number}, {(as_text if text else as_number).format(name)}"
         for number, (name, text) in enumerate(is_text.items())
     )
     values = rows.selectExpr(f"stack({len(is_text)}, {cells}) AS (column_no, text, number)")
@@ -51,7 +52,7 @@ def profile_columns(rows: DataFrame, table: Table) -> DataFrame:
 
 def audit_session_items(events: DataFrame) -> DataFrame:
     """The sessions whose item numbers do not run 0, 1, 2 and so on, or that have several users."""
-    items = events.selectExpr("sessionid", "userid", "IF(iteminsession >= 0, CAST(iteminsession AS bigint), NULL) AS item")
+    items = events.selectExpr("sessionid", "userid", "IF(iteminsession >= 0, bigint(iteminsession), NULL) AS item")
     sessions = items.groupBy(F.col("sessionid").alias("session_id")).agg(
         F.expr("count(*) AS events"),
         F.expr("count(*) - count(item) AS unnumbered"),
@@ -69,7 +70,9 @@ def reconcile_plays_to_facts(events: DataFrame, songs: DataFrame) -> DataFrame:
     """
     start_time = from_epoch_millis("ts")
     day = start_time.cast("date").alias("day")
-    traffic = events.groupBy(day).agg(F.count("*").alias("events"), F.count_if(F.col("page") == PLAY_PAGE).alias("plays"))
+    traffic = events.groupBy(day).agg(
+        F.count("*").alias("events"), F.count_if(F.col("page") == PLAY_PAGE).alias("plays")
+    )
 
     listings = catalog_names(songs, "song_id", "artist_id").groupBy(*SONG_NAME, "song_id", "artist_id").count()
     pairs = join_replicated(filter_plays(events).select(*PLAY_COLUMNS), listings, SONG_NAME, "left")

@@ -43,7 +43,9 @@ def ambiguous_song_names(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.size(F.collect_set("artist_id")).cast("bigint").alias("artist_ids"),
     )
     ambiguous = listings.where(F.size("song_ids") > 1).join(_plays_per_name(events), list(SONG_NAME), "left")
-    return ambiguous.selectExpr("artist AS artist_name", "song AS title", "song_ids", "artist_ids", "zeroifnull(plays) AS plays")
+    return ambiguous.selectExpr(
+        "artist AS artist_name", "song AS title", "song_ids", "artist_ids", "zeroifnull(plays) AS plays"
+    )
 
 
 def _under_both_spellings(rows: DataFrame) -> DataFrame:
@@ -53,6 +55,12 @@ def _under_both_spellings(rows: DataFrame) -> DataFrame:
     return normalized.selectExpr(*rows.columns, f"{spellings} AS (match_kind, spelling)")
 
 
+def _gap_to(listing: str) -> Column:
+    """How far a listing's duration is from the row's length, and its song; null if either is unknown."""
+    gap = F.abs(F.col(f"{listing}.length") - F.col("length"))
+    return F.when(gap.isNotNull(), F.struct(gap.alias("gap"), f"{listing}.song_id"))
+
+
 def match_songs_normalized(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Choose one song for each played name and length, forgiving case, spacing and Unicode form.
 
@@ -70,28 +78,30 @@ def match_songs_normalized(events: DataFrame, songs: DataFrame) -> DataFrame:
 
     name = Window.partitionBy("match_kind", "spelling")
     timed = F.when(F.isnotnull("song_id") & F.isnotnull("length"), F.struct("length", "song_id"))
-    sides = {
-        "shorter": F.max(timed).over(name.orderBy("length")),
-        "longer": F.min(timed).over(name.orderBy(F.desc("length"))),
-    }
-    gaps = (f"IF(length + {side}.length IS NULL, NULL, struct(abs({side}.length - length), {side}.song_id))" for side in sides)
+    shorter = F.max(timed).over(name.orderBy("length"))
+    longer = F.min(timed).over(name.orderBy(F.desc("length")))
+    closest = F.least(_gap_to("shorter"), _gap_to("longer"))["song_id"]
     options = (
-        points.withColumns({**sides, "any_song": F.min("song_id").over(name)})
+        points.withColumns({"shorter": shorter, "longer": longer, "any_song": F.min("song_id").over(name)})
         .where("plays IS NOT NULL")
-        .withColumn("song_id", F.expr(f"coalesce(least({', '.join(gaps)}).song_id, any_song)"))
+        .withColumn("song_id", F.coalesce(closest, "any_song"))
     )
     chosen = options.groupBy(*SONG_NAME, "length", "plays").agg(
         F.expr("min(struct(match_kind, song_id)) FILTER (WHERE song_id IS NOT NULL) AS best")
     )
-    return chosen.selectExpr(*SONG_NAME, "length", "plays", "best.song_id", "coalesce(best.match_kind, 'none') AS match_kind")
+    return chosen.selectExpr(
+        *SONG_NAME, "length", "plays", "best.song_id", "coalesce(best.match_kind, 'none') AS match_kind"
+    )
 
 
 def suggest_title_fixes(events: DataFrame, songs: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each played title that misses the catalog, the same artist's nearest listed title."""
     titles = catalog_names(songs, "song_id").groupBy(*SONG_NAME).agg(F.min("song_id").alias("song_id"))
     misses = _plays_per_name(events).join(titles, list(SONG_NAME), "left_anti")
-    near = near_matches(misses, titles.withColumnRenamed("song", "suggested_title"), "artist", "song", "suggested_title", max_distance)
-    nearest = near.groupBy(*SONG_NAME, "plays").agg(F.min(F.struct("distance", "suggested_title", "song_id")).alias("best"))
+    suggestions = titles.withColumnRenamed("song", "suggested_title")
+    near = near_matches(misses, suggestions, "artist", "song", "suggested_title", max_distance)
+    best = F.min(F.struct("distance", "suggested_title", "song_id")).alias("best")
+    nearest = near.groupBy(*SONG_NAME, "plays").agg(best)
     return nearest.select(*SONG_NAME, "best.suggested_title", "best.song_id", "best.distance", "plays")
 
 

@@ -48,8 +48,12 @@ def json_key_drift(delivery: Delivery) -> DataFrame:
 def _key_counts(source: str, raw: DataFrame, loaded_keys: list[str]) -> DataFrame:
     members = F.col("members")
     keys = with_tagged_members(raw, "raw_text").where(is_well_formed(members)).select("file_path", F.explode(members))
-    counts = keys.groupBy(tagged_key(F.col("key")).alias("json_key"), tagged_type(F.col("value")).alias("json_type")).agg(
-        F.count("*").alias("records"), F.count_distinct("file_path").alias("files"), F.expr("min(DISTINCT file_path) AS first_file")
+    json_key, json_type = tagged_key(F.col("key")), tagged_type(F.col("value"))
+    counts = (
+        keys.groupBy(json_key.alias("json_key"), json_type.alias("json_type"), "file_path")
+        .count()
+        .groupBy("json_key", "json_type")
+        .agg(F.sum("count").alias("records"), F.count("*").alias("files"), F.min("file_path").alias("first_file"))
     )
     return counts.select(F.lit(source).alias("source"), "*", F.col("json_key").isin(loaded_keys).alias("mapped"))
 

@@ -17,7 +17,9 @@ SELECT
     name AS dimension,
     (SELECT count(*) FROM listed WHERE dimension = name) AS dimension_rows,
     (SELECT count(DISTINCT key) FROM listed WHERE dimension = name) AS distinct_keys,
-    (SELECT count(DISTINCT key) FROM listed ANTI JOIN used USING (dimension, key) WHERE dimension = name) AS unused_keys,
+    (
+        SELECT count(DISTINCT key) FROM listed ANTI JOIN used USING (dimension, key) WHERE dimension = name
+    ) AS unused_keys,
     (SELECT count(*) FROM used WHERE dimension = name) AS facts,
     (SELECT count(*) FROM used WHERE dimension = name AND matches = 0) AS orphan_facts,
     (SELECT count(*) FROM used WHERE dimension = name AND matches > 1) AS multiplied_facts,

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starflow.operators.relational import spread
 from starflow.storage.warehouse import Warehouse
 from starflow.tables import Table
 
@@ -32,8 +33,8 @@ def read_archive(spark: SparkSession, location: str, archive: Table) -> DataFram
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
-    """The rows of a log archive as raw records."""
-    return archive.selectExpr("file_path", "line_no", "line_text AS raw_text")
+    """The rows of a log archive as raw records. They compress so well that few tasks would parse them all."""
+    return spread(archive.selectExpr("file_path", "line_no", "line_text AS raw_text"), "file_path", "line_no")
 
 
 def archived_files(archive: DataFrame) -> DataFrame:

@@ -126,4 +126,6 @@ def list_source_files(spark: SparkSession, prefix: str) -> DataFrame:
 def describe_listing(sizes: DataFrame, prefix: str) -> DataFrame:
     """The files of a (``file_path``, ``size_bytes``) table that lie under a prefix, with their folders."""
     listed = sizes.where(F.col("file_path").startswith(prefix))
-    return listed.select(F.lit(prefix).alias("prefix"), "file_path", folder_of("file_path").alias("folder"), "size_bytes")
+    return listed.select(
+        F.lit(prefix).alias("prefix"), "file_path", folder_of("file_path").alias("folder"), "size_bytes"
+    )

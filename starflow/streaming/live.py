@@ -1,8 +1,8 @@
 """Live tables over a stream of staged events.
 
-To count a redelivered event once however late it comes, a query keeps a digest of every event in
-its state. Pass ``forget_after``, such as ``"10 days"``, to bound that state; events later than that
-are then dropped.
+To count a redelivered event once however late it comes, a query keeps the time and a fingerprint of
+every event in its state. Pass ``forget_after``, such as ``"10 days"``, to bound that state; events
+later than that are then dropped.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starflow.functions.text import row_digest
+from starflow.functions.text import fingerprint
 from starflow.functions.time import HOUR_MS, MINUTE_MS, exact_time, floor_divide, to_epoch_millis
 from starflow.operators.ordering import top_per_group
 from starflow.plans.dimensions import latest_users
@@ -51,20 +51,24 @@ LISTENING_SPELLS = Table(
 
 def first_arrivals(events: DataFrame, columns: Sequence[str], forget_after: str | None) -> DataFrame:
     """Pass on each distinct combination of ``columns``, which include ``ts``, only once."""
-    keyed = events.select(*columns, row_digest(*columns).alias("digest"))
+    keyed = events.select(*columns, fingerprint(*columns).alias("_rest"))
     if forget_after is None:
-        return keyed.dropDuplicates(["digest"]).drop("digest")
-    timed = keyed.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", forget_after)
-    return timed.dropDuplicates(["digest", "event_time"]).drop("digest", "event_time")
+        return keyed.dropDuplicates(["ts", "_rest"]).select(*columns)
+    timed = keyed.withColumn("_time", F.timestamp_millis("ts")).withWatermark("_time", forget_after)
+    return timed.dropDuplicates(["_time", "_rest"]).select(*columns)
 
 
 def current_users(warehouse: Warehouse, events: DataFrame, runner: Runner) -> StreamingQuery:
     """Keep one row per user, with the details from their latest play."""
     warehouse.create(LIVE_USERS)
-    return runner.start(latest_users(events), lambda changes, _: upsert(warehouse, LIVE_USERS, changes, ["user_id"]), "update")
+    return runner.start(
+        latest_users(events), lambda changes, _: upsert(warehouse, LIVE_USERS, changes, ["user_id"]), "update"
+    )
 
 
-def hourly_plays(warehouse: Warehouse, events: DataFrame, runner: Runner, forget_after: str | None = None) -> StreamingQuery:
+def hourly_plays(
+    warehouse: Warehouse, events: DataFrame, runner: Runner, forget_after: str | None = None
+) -> StreamingQuery:
     """Keep the plays and song seconds of each UTC hour and subscription level."""
     warehouse.create(HOURLY_PLAYS)
     key = ["hour_start", "level"]
@@ -101,7 +105,9 @@ def trending_songs(
     return runner.start(counts, lambda changes, _: merge(warehouse, TRENDING_SONGS, changes, rank_again), "update")
 
 
-def listening_spells(warehouse: Warehouse, events: DataFrame, runner: Runner, forget_after: str | None = None) -> StreamingQuery:
+def listening_spells(
+    warehouse: Warehouse, events: DataFrame, runner: Runner, forget_after: str | None = None
+) -> StreamingQuery:
     """Keep each user's spells of listening, which end after 30 minutes without a play.
 
     A late play can lengthen a spell or join two. Weeks whose spells all ended too early for that
@@ -114,8 +120,8 @@ def listening_spells(warehouse: Warehouse, events: DataFrame, runner: Runner, fo
             earliest = plays.agg(F.min("ts")).first()[0]
             if earliest is None or warehouse.mark(LISTENING_SPELLS, runner.checkpoint) == batch_id:
                 return
-            within_reach = warehouse.read(LISTENING_SPELLS).where(F.col("ended_at") >= exact_time(F.lit(earliest - IDLE_MS)))
-            touched = partitions_of(LISTENING_SPELLS, within_reach)
+            within_reach = F.col("ended_at") >= exact_time(F.lit(earliest - IDLE_MS))
+            touched = partitions_of(LISTENING_SPELLS, warehouse.read(LISTENING_SPELLS).where(within_reach))
             spells = extend_spells(warehouse.read(LISTENING_SPELLS, touched), plays)
             warehouse.replace(LISTENING_SPELLS, spells, touched, mark=(runner.checkpoint, batch_id))
 
@@ -128,7 +134,9 @@ def extend_spells(spells: DataFrame, plays: DataFrame) -> DataFrame:
     Whatever starts in the same half hour belongs together and is summed first, so the window sees
     at most 48 rows per user and day.
     """
-    old = spells.select("user_id", to_epoch_millis("started_at").alias("first"), to_epoch_millis("ended_at").alias("last"), "plays")
+    old = spells.select(
+        "user_id", to_epoch_millis("started_at").alias("first"), to_epoch_millis("ended_at").alias("last"), "plays"
+    )
     pieces = old.union(plays.selectExpr("userid", "ts", "ts", "1L"))
     extent = (F.min("first").alias("first"), F.max("last").alias("last"), F.sum("plays").alias("plays"))
     blocks = pieces.groupBy("user_id", floor_divide("first", IDLE_MS)).agg(*extent)
@@ -137,4 +145,6 @@ def extend_spells(spells: DataFrame, plays: DataFrame) -> DataFrame:
     idle = F.col("first") - F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     numbered = blocks.withColumn("opens", idle > IDLE_MS).withColumn("spell", F.count_if("opens").over(in_time))
     joined = numbered.groupBy("user_id", "spell").agg(*extent)
-    return joined.select("user_id", exact_time("first").alias("started_at"), exact_time("last").alias("ended_at"), "plays")
+    return joined.select(
+        "user_id", exact_time("first").alias("started_at"), exact_time("last").alias("ended_at"), "plays"
+    )

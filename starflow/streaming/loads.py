@@ -23,7 +23,9 @@ from starflow.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TA
 
 _LINE_COUNTS = ("lines", "blank_lines", "loaded", "quarantined")
 
-LOG_LEDGER = Table("log_ledger", {"file_path": "string", **dict.fromkeys((*_LINE_COUNTS, "first_ts", "last_ts"), "bigint")})
+LOG_LEDGER = Table(
+    "log_ledger", {"file_path": "string", **dict.fromkeys((*_LINE_COUNTS, "first_ts", "last_ts"), "bigint")}
+)
 """One entry per log file and batch. ``read_ledger`` sums them per file."""
 
 
@@ -48,7 +50,8 @@ def load_logs(warehouse: Warehouse, json_paths: Sequence[str], lines: DataFrame,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         checked = check_records(_numbered(batch), STAGING_EVENTS, keys)
         with cached(checked.withColumn("blank", is_blank("raw_text")).drop("raw_text")) as rows:
-            _append_once(warehouse, runner, batch_id, (STAGING_EVENTS, rows.where("NOT blank")), (LOG_LEDGER, _ledger_entries(rows)))
+            writes = (STAGING_EVENTS, rows.where("NOT blank")), (LOG_LEDGER, _ledger_entries(rows))
+            _append_once(warehouse, runner, batch_id, *writes)
 
     return runner.start(lines, write_batch)
 

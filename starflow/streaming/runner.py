@@ -15,6 +15,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,7 +43,9 @@ class Runner:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, rows: DataFrame, write_batch: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, write_batch: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
         with _state_defaults(rows.sparkSession):

@@ -17,7 +17,9 @@ def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, at any depth."""
     return _reader(spark, batch_bytes).schema(schema).parquet(escape_glob(folder))
 

@@ -13,11 +13,31 @@ from pathlib import Path
 from starflow.tables import STAGING_EVENTS
 from tests.support import LOG_KEYS, at, millis, write_data_folder
 
-ARTISTS = ["Alpha", "alpha ", "Béta", "Béta", "ГАММА", "гамма", "🎵 Delta", "ｚ", ""]
-TITLES = ["First", "Firts", "Fist", " first", "Second  Wind", "Second Wind", "🎵", "ｚ", "a", "", "[Intro]", 'Say "Hi" \\']
+ARTISTS = ["Alpha", "alpha ", "Béta", "Be\u0301ta", "ГАММА", "гамма", "🎵 Delta", "ｚ", ""]
+TITLES = [
+    "First",
+    "Firts",
+    "Fist",
+    " first",
+    "Second  Wind",
+    "Second Wind",
+    "🎵",
+    "ｚ",
+    "a",
+    "",
+    "[Intro]",
+    'Say "Hi" \\',
+]
 PAGES = ["NextSong"] * 12 + ["Home", "nextsong", "Upgrade", "ConfirmUpgrade", "CloseAccount"]
 AGENTS = ['"App/1 (Desk 2) (Other)"', "App (9) (Pad)", "App/2 (PHONE;)", "App", ""]
-STARTS = ["1969-12-31 23:59:58", "2020-12-31 23:30", "2021-01-03 23:59:59", "2021-01-04 06:00", "2021-01-20", "2021-02-09"]
+STARTS = [
+    "1969-12-31 23:59:58",
+    "2020-12-31 23:30",
+    "2021-01-03 23:59:59",
+    "2021-01-04 06:00",
+    "2021-01-20",
+    "2021-02-09",
+]
 DELAYS_MS = [0, 0, 1, 999, 1000, 1500, 99_999, 100_000, 1_800_000, 1_800_001, 3_600_001, 86_400_000]
 BROKEN = ["", " \t", "timed out", "{}", "null", '{"ts": 1, "sessionId"', '{"ts": 1, "ts": 2, "sessionId": 3}']
 
@@ -74,7 +94,12 @@ def write_awkward_data(folder: Path, seed: int = 0) -> str:
     events = [new_event() for _ in range(700)]
     songs = [new_song() for _ in range(90)]
     keys = dict(zip(STAGING_EVENTS.columns, LOG_KEYS))
-    log_paths = ["log_data/2021/01/2021-01-04-events.json", "log_data/2021-02-30-events.json", "log_data2.json", "x/y.json"]
+    log_paths = [
+        "log_data/2021/01/2021-01-04-events.json",
+        "log_data/2021-02-30-events.json",
+        "log_data2.json",
+        "x/y.json",
+    ]
     log_lines = [
         {
             "file_path": dice.choice([*log_paths, f"log_data/2021/02/2021-02-{dice.randrange(1, 29):02}.json"]),

@@ -29,14 +29,17 @@ def test_listener_estimates_are_close_and_plays_exact(spark, data_dir, ask):
 
 
 def test_daily_summaries_stay_small_for_a_large_audience(spark):
-    events = spark.range(600_000).selectExpr("'NextSong' AS page", "'Alpha' AS artist", "id % 400000 AS userid", "id * 1000 AS ts")
+    events = spark.range(600_000).selectExpr(
+        "'NextSong' AS page", "'Alpha' AS artist", "id % 400000 AS userid", "id * 1000 AS ts"
+    )
     summaries = summarize_artist_days(events)
     assert all(len(row.listeners) < 10_000 for row in summaries.collect())
     assert [row.listeners for row in artist_listeners(summaries).collect()] == pytest.approx([400_000] * 2, rel=0.03)
 
 
 def test_session_percentiles_are_within_half_a_percent_in_rank(spark, data_dir, ask):
-    sessions = "SELECT date_trunc('week', epoch_ms(min(ts)))::DATE w, max(ts) - min(ts) d FROM staging_events GROUP BY sessionid"
+    sessions = """SELECT date_trunc('week', epoch_ms(min(ts)))::DATE AS w, max(ts) - min(ts) AS d
+        FROM staging_events GROUP BY sessionid"""
     weeks = dict(ask(f"SELECT w, list(d) FROM ({sessions}) GROUP BY w"))
     rows = jobs.approx_session_quantiles(spark, data_dir).collect()
     assert len(rows) == 5 * len(weeks)

@@ -124,7 +124,9 @@ def test_a_bad_record_fails_a_strict_load_and_is_otherwise_quarantined(spark, wa
     assert sizes(warehouse) == sizes_after(0)
     etl.run_etl(warehouse, delivery)
     assert sizes(warehouse) == SIZES
-    assert bag(warehouse.quarantined(STAGING_EVENTS), "fault.*") == Counter([("malformed", None, "log_data/c.json", 2, '{"ts": 1')])
+    assert bag(warehouse.quarantined(STAGING_EVENTS), "fault.*") == Counter(
+        [("malformed", None, "log_data/c.json", 2, '{"ts": 1')]
+    )
 
 
 def test_a_play_without_a_user_fails_a_strict_load_at_the_user_dimension(spark, warehouse, tmp_path):

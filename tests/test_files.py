@@ -11,7 +11,12 @@ from starflow.sources.delivery import Delivery, read_json_paths
 from starflow.sources.files import list_source_files, read_files, read_lines
 from tests.support import at, bag, settings, write_data_folder, write_files
 
-SONG_FILES = {"songs/A/B/a b+c%20é.json": " {\r\n}\n", "songs/B/c.json": "{}", "songs_old/d.json": "é", "songs.json": "x"}
+SONG_FILES = {
+    "songs/A/B/a b+c%20é.json": " {\r\n}\n",
+    "songs/B/c.json": "{}",
+    "songs_old/d.json": "é",
+    "songs.json": "x",
+}
 
 
 @pytest.fixture

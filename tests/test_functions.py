@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starflow.functions import time
 from starflow.functions.numbers import parse_integer, truncate_decimal
-from starflow.functions.text import folder_of, is_blank, normalize_name, row_digest
+from starflow.functions.text import fingerprint, folder_of, is_blank, normalize_name
 from tests.support import at, frame, millis
 
 
@@ -74,23 +74,27 @@ def test_decimals_are_cut_as_written(spark, scale):
 
 
 def test_words_and_huge_exponents_in_decimals(spark):
-    expected = dict.fromkeys(["", ".", "-", "e5", "1e", "1.2.3", "1 2", "NaN", "Infinity", "0x10", "٣", "5\n", "1e" + "9" * 400])
+    expected = dict.fromkeys(
+        ["", ".", "-", "e5", "1e", "1.2.3", "1 2", "NaN", "Infinity", "0x10", "٣", "5\n", "1e" + "9" * 400]
+    )
     expected |= {"0e" + "9" * 400: 0, "1e-" + "9" * 400: 0}
     assert evaluate(spark, "string", truncate_decimal("x"), expected) == expected
 
 
 def test_integers_take_only_digits_within_their_type(spark):
-    expected = {"-2147483648": -(2**31), "+7": 7, "007": 7} | dict.fromkeys(["2147483648", "2.0", "2e2", "2\t", "", "2L"])
+    expected = {"-2147483648": -(2**31), "+7": 7, "007": 7} | dict.fromkeys(
+        ["2147483648", "2.0", "2e2", "2\t", "", "2L"]
+    )
     assert evaluate(spark, "string", parse_integer("x", "int"), expected) == expected
 
 
 def test_names_are_normalized_but_keep_accents(spark):
-    expected = {"  The  BAND ": "the band", "BÉTA": "béta", "ГАММА\t": "гамма\t", "": "", None: None}
+    expected = {"  The  BAND ": "the band", "BE\u0301TA": "béta", "ГАММА\t": "гамма\t", "": "", None: None}
     assert evaluate(spark, "string", normalize_name(F.col("x")), expected) == expected
 
 
 def test_only_ascii_white_space_is_blank(spark):
-    expected = {"": True, " \t\r\n\v\f": True, " ": False, " x": False}
+    expected = {"": True, " \t\r\n\v\f": True, "\u00a0": False, " x": False}
     assert evaluate(spark, "string", is_blank("x"), expected) == expected
 
 
@@ -99,6 +103,6 @@ def test_folder_of_a_path(spark):
     assert evaluate(spark, "string", folder_of("x"), expected) == expected
 
 
-def test_digests_tell_nulls_and_column_borders_apart(spark):
+def test_fingerprints_tell_nulls_and_column_borders_apart(spark):
     rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("null", None)]
-    assert frame(spark, "x string, y string", rows * 2).select(row_digest("x", "y")).distinct().count() == len(rows)
+    assert frame(spark, "x string, y string", rows * 2).select(fingerprint("x", "y")).distinct().count() == len(rows)

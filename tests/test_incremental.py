@@ -40,7 +40,9 @@ def test_untouched_days_are_not_rewritten(spark, warehouse):
     totals = incremental.DAILY_TOTALS
     warehouse.create(totals)
     staged = events_frame(spark, [event(ts=millis(f"2021-01-0{day}")) for day in (1, 2, 3)])
-    delivered = events_frame(spark, [event(ts=millis("2021-01-01")), event(ts=millis("2021-01-03"), userid=2, length=None)])
+    delivered = events_frame(
+        spark, [event(ts=millis("2021-01-01")), event(ts=millis("2021-01-03"), userid=2, length=None)]
+    )
     incremental.store_daily_totals(warehouse, staged)
     untouched = warehouse.read(totals, ["2021-01-02"]).inputFiles()
     for _ in range(2):
@@ -61,8 +63,18 @@ def test_an_older_play_never_overwrites_a_user(spark, warehouse):
         return sorted(bag(warehouse.read(dimensions.CURRENT_USERS), "user_id", "level", "last_ts", "action"))
 
     merge(event(ts=5), event(userid=2, ts=5), event(userid=3, ts=5))
-    delivered = [event(ts=4, level="paid"), event(userid=2, ts=6, level=None), event(userid=3, ts=6), event(userid=4, ts=1)]
-    expected = [(1, "free", 5, "unchanged"), (2, None, 6, "updated"), (3, "free", 6, "unchanged"), (4, "free", 1, "inserted")]
+    delivered = [
+        event(ts=4, level="paid"),
+        event(userid=2, ts=6, level=None),
+        event(userid=3, ts=6),
+        event(userid=4, ts=1),
+    ]
+    expected = [
+        (1, "free", 5, "unchanged"),
+        (2, None, 6, "updated"),
+        (3, "free", 6, "unchanged"),
+        (4, "free", 1, "inserted"),
+    ]
     assert merge(*delivered) == expected
     assert merge(*delivered) == [(*row[:3], "unchanged") for row in expected]
 

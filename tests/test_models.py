@@ -48,7 +48,9 @@ def test_recommendations_are_unheard_and_beat_popularity(spark, data_dir):
 
 def test_a_user_who_has_heard_nearly_everything_gets_the_rest(spark):
     rows = [(1, f"SO{number}", "AR1") for number in range(30)] + [(2, "SO0", "AR2"), (2, "rare", "AR2")]
-    advised = recommender.recommend_songs(frame(spark, "user_id bigint, song_id string, artist_id string", rows)).collect()
+    advised = recommender.recommend_songs(
+        frame(spark, "user_id bigint, song_id string, artist_id string", rows)
+    ).collect()
     assert [row.song_id for row in advised if row.user_id == 1] == ["rare"]
     assert len({row.song_id for row in advised if row.user_id == 2} - {"SO0", "rare"}) == 10
 
@@ -85,13 +87,17 @@ def test_the_forecast_beats_repeating_last_week_without_seeing_the_future(spark,
     assert np.linalg.norm(predicted - truth) < 0.85 * np.linalg.norm(naive - truth)
     assert predicted.sum() == pytest.approx(truth.sum(), rel=0.15)
     blind = forecast.forecast_daily_plays(earlier_events, jobs.DEFAULT_CUTOFF).collect()
-    assert {row[:2]: row.forecast_plays for row in blind} == pytest.approx({row[:2]: row.forecast_plays for row in rows})
+    assert {row[:2]: row.forecast_plays for row in blind} == pytest.approx(
+        {row[:2]: row.forecast_plays for row in rows}
+    )
 
 
 @pytest.mark.parametrize("history_days", [7, 10, 30])
 def test_a_steady_weekly_rhythm_is_forecast_exactly(spark, history_days):
     days = [jobs.DEFAULT_CUTOFF + datetime.timedelta(offset) for offset in range(-history_days, 14)]
-    events = events_frame(spark, [event(ts=millis(str(day)), location="A") for day in days for _ in range(day.isoweekday())])
+    events = events_frame(
+        spark, [event(ts=millis(str(day)), location="A") for day in days for _ in range(day.isoweekday())]
+    )
     rows = forecast.forecast_daily_plays(events, jobs.DEFAULT_CUTOFF).collect()
     assert len(rows) == 14 and [row.forecast_plays for row in rows] == pytest.approx([row.actual_plays for row in rows])
 
@@ -104,7 +110,8 @@ def test_segments_are_tight_and_distances_exact(spark, data_dir):
     rows = jobs.segment_listeners(spark, data_dir).collect()
     assert {row.user_id: row.plays for row in rows} == {user: counts.sum() for user, counts in profiles.items()}
 
-    points, labels = np.array([profiles[row.user_id] / row.plays for row in rows]), np.array([row.segment for row in rows])
+    points = np.array([profiles[row.user_id] / row.plays for row in rows])
+    labels = np.array([row.segment for row in rows])
     distances = np.stack([np.linalg.norm(points - points[labels == label].mean(axis=0), axis=1) for label in range(4)])
     own = distances[labels, np.arange(len(rows))]
     assert [row.distance for row in rows] == pytest.approx(own)
@@ -126,7 +133,9 @@ def test_release_years_are_far_closer_than_the_median(spark, data_dir):
 
 def test_a_song_never_predicts_its_own_year(spark):
     def predict(*songs) -> dict:
-        return dict(bag(release_year.impute_release_year(songs_frame(spark, list(songs))), "song_id", "predicted_year").keys())
+        return dict(
+            bag(release_year.impute_release_year(songs_frame(spark, list(songs))), "song_id", "predicted_year").keys()
+        )
 
     assert predict(song(year=1990), song(year=1980), song(song_id="SO2", year=0)) == {"SO1": None, "SO2": 1990}
     assert predict(
@@ -145,7 +154,9 @@ def test_songs_that_follow_each_other_later_have_closer_vectors(spark, data_dir)
     assert set(vectors) == {song_id for (song_id,) in bag(facts.where(is_earlier), "song_id")}
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-5)
 
-    later = [row for row in sorted(bag(facts.where(~is_earlier), "session_id", "start_time", "song_id")) if row[2] in vectors]
+    later = [
+        row for row in sorted(bag(facts.where(~is_earlier), "session_id", "start_time", "song_id")) if row[2] in vectors
+    ]
     first, second = zip(*((a[2], b[2]) for a, b in zip(later, later[1:]) if a[0] == b[0] and a[1] != b[1]))
 
     def cosines(others) -> list[float]:
@@ -161,12 +172,18 @@ def test_the_matcher_links_mistyped_plays_and_leaves_unlisted_ones(spark, data_d
     ids = defaultdict(set)
     for artist, title, song_id in bag(songs, "artist_name", "title", "song_id"):
         ids[artist, title].add(song_id)
-    played = sorted(name for name in bag(events.where("page = 'NextSong'"), "artist", "song") if name in ids and all(name))
+    played = sorted(
+        name for name in bag(events.where("page = 'NextSong'"), "artist", "song") if name in ids and all(name)
+    )
     held_out = random.Random(0).sample(played, 300)
 
     # Made up for the test: some titles get two letters swapped, and some songs leave the catalog.
-    typos = {(artist, title[1] + title[0] + title[2:]): (artist, title) for artist, title in held_out[:200] if len(title) > 1}
-    renames = frame(spark, "artist string, song string, typo string", [(*name, typo) for (_, typo), name in typos.items()])
+    typos = {
+        (artist, title[1] + title[0] + title[2:]): (artist, title) for artist, title in held_out[:200] if len(title) > 1
+    }
+    renames = frame(
+        spark, "artist string, song string, typo string", [(*name, typo) for (_, typo), name in typos.items()]
+    )
     unlisted = frame(spark, "artist_name string, title string", held_out[200:])
     links = matcher.link_plays(
         events.join(renames, ["artist", "song"], "left").withColumn("song", F.coalesce("typo", "song")),

@@ -53,9 +53,15 @@ def test_numbers_and_totals_run_across_ranges(spark, large_data_plans):
     def ahead(group, position):
         return [value for g, x, value in rows if g == group and x >= position]
 
-    assert bag(number_rows(table, ["g"], [F.desc("x")], "n")) == Counter((g, x, v, len(ahead(g, x))) for g, x, v in rows)
-    assert bag(running_total(table, ["g"], [F.desc("x")], "v", "t")) == Counter((g, x, v, sum(ahead(g, x))) for g, x, v in rows)
-    assert bag(assign_identity(table, "id", ["x"], seed=10, step=5), "id", "x") == Counter((10 + 5 * x, x) for _, x, _ in rows)
+    assert bag(number_rows(table, ["g"], [F.desc("x")], "n")) == Counter(
+        (g, x, v, len(ahead(g, x))) for g, x, v in rows
+    )
+    assert bag(running_total(table, ["g"], [F.desc("x")], "v", "t")) == Counter(
+        (g, x, v, sum(ahead(g, x))) for g, x, v in rows
+    )
+    assert bag(assign_identity(table, "id", ["x"], seed=10, step=5), "id", "x") == Counter(
+        (10 + 5 * x, x) for _, x, _ in rows
+    )
 
 
 @pytest.mark.parametrize("previous", [False, True])
@@ -67,7 +73,9 @@ def test_neighbours_are_found_across_slices(spark, large_data_plans, order, prev
     def neighbour(group, *place):
         places = [tuple(other[: len(order)]) for g, *other in rows if g == group]
         own = place[: len(order)]
-        return max((p for p in places if p < own), default=None) if previous else min((p for p in places if p > own), default=None)
+        if previous:
+            return max((other for other in places if other < own), default=None)
+        return min((other for other in places if other > own), default=None)
 
     table = frame(spark, "g bigint, ts bigint, name string", rows)
     linked = with_neighbour(table, "g", order, "other", previous=previous, slice_ms=5)
@@ -94,16 +102,20 @@ def test_near_matches_are_all_pairs_within_the_distance(spark, max_distance):
 
     probes, targets = texts(), texts()
     distances = [(g, a, b, edit_distance(a, b)) for (g, a), (h, b) in itertools.product(probes, targets) if g == h]
-    found = near_matches(
-        frame(spark, "g string, a string", list(probes)), frame(spark, "g string, b string", list(targets)), "g", "a", "b", max_distance
-    )
+    sides = frame(spark, "g string, a string", list(probes)), frame(spark, "g string, b string", list(targets))
+    found = near_matches(*sides, "g", "a", "b", max_distance)
     assert bag(found, "g", "a", "b", "distance") == Counter(pair for pair in distances if pair[3] <= max_distance)
 
 
 def test_components_follow_long_chains_cycles_and_hubs(spark):
     nodes = random.Random(2).sample(range(1000), 400)
     chain, hub, cycle = nodes[:250], nodes[250:380], nodes[380:]
-    links = [*itertools.pairwise(chain), *((hub[0], node) for node in hub), *itertools.pairwise(cycle + cycle), (-1, -1)]
+    links = [
+        *itertools.pairwise(chain),
+        *((hub[0], node) for node in hub),
+        *itertools.pairwise(cycle + cycle),
+        (-1, -1),
+    ]
     expected = [(node, min(group)) for group in (chain, hub, cycle) for node in group if node != min(group)]
     assert bag(connected_components(frame(spark, "a bigint, b bigint", links))) == Counter(expected)
 
@@ -157,7 +169,11 @@ def test_nearest_sets_are_exact_however_many_members_are_crowded(spark, crowd):
 
 def test_similar_sets_are_exact_and_nearly_complete(spark):
     dice = random.Random(5)
-    pairs = {(owner, member) for owner in range(300) for member in dice.sample(range(owner // 5 * 18, owner // 5 * 18 + 18), 12)}
+    pairs = {
+        (owner, member)
+        for owner in range(300)
+        for member in dice.sample(range(owner // 5 * 18, owner // 5 * 18 + 18), 12)
+    }
     pairs |= {(owner, member) for owner in (-1, -2) for member in range(2000 + owner)}
     pairs |= {(owner, member) for owner in range(400, 420) for member in range(5000, 5012)}
     thin = {(owner, 9000) for owner in (-3, -4)}

@@ -6,10 +6,11 @@ import re
 
 from starflow.analytics import jobs as analytics
 from starflow.operators.constraints import sound_rows
+from starflow.operators.relational import spread
 from starflow.plans import star
 from starflow.sources.delivery import Delivery
 from starflow.sources.staged import staged
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 
 def test_the_fact_reads_only_plays_and_only_the_columns_it_needs(spark, data_dir):
@@ -25,11 +26,18 @@ def test_a_large_catalog_is_joined_on_a_salt(spark, data_dir, large_data_plans):
 
 
 def test_each_record_is_parsed_once_and_without_python(spark, data_dir):
-    plan = plan_of(star.filter_plays(sound_rows(Delivery.archived_in(spark, data_dir).checked_events)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        plan = plan_of(star.filter_plays(sound_rows(Delivery.archived_in(spark, data_dir).checked_events)))
     assert plan.count("from_json") == 1
     assert "Python" not in plan and "Exchange" not in plan
 
 
+def test_only_a_scan_that_would_leave_cores_idle_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 99, 1, 1), "id").rdd.getNumPartitions() == min(cores, 8)
+    assert "Exchange" not in plan_of(spread(spark.range(0, 99, 1, cores), "id"))
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, data_dir):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(analytics.top_artists_by_location(spark, data_dir)))
 

@@ -15,7 +15,9 @@ from tests.support import JSON_PATHS, at, frame, log_line
 
 
 def raw(spark, texts):
-    return frame(spark, "file_path string, line_no bigint, raw_text string", [("f", *line) for line in enumerate(texts)])
+    return frame(
+        spark, "file_path string, line_no bigint, raw_text string", [("f", *line) for line in enumerate(texts)]
+    )
 
 
 def load_songs(spark, texts, table=STAGING_SONGS):
@@ -64,7 +66,13 @@ def test_text_columns_keep_what_was_written(spark):
 
 
 def test_numbers_may_be_quoted_and_are_cut_exactly(spark):
-    expected = {'" 218.93 "': 218, '""': None, "-0.9": 0, "0.99999999999999999999": 0, "123456789012345678.9": 123456789012345678}
+    expected = {
+        '" 218.93 "': 218,
+        '""': None,
+        "-0.9": 0,
+        "0.99999999999999999999": 0,
+        "123456789012345678.9": 123456789012345678,
+    }
     rows = load_songs(spark, [f'{{"song_id": "S", "duration": {value}}}' for value in expected])
     assert [(row.duration, row.fault) for row in rows] == [(duration, None) for duration in expected.values()]
 
@@ -115,10 +123,14 @@ def test_a_mapping_needs_one_well_formed_path_per_column(first_paths):
 
 
 def test_load_times_keep_milliseconds_within_the_years_1_to_9999(spark):
-    lines = [log_line(ts=-1, registration="1.9999e3"), log_line(registration=""), log_line(registration=253402300800000)]
+    lines = [
+        log_line(ts=-1, registration="1.9999e3"),
+        log_line(registration=""),
+        log_line(registration=253402300800000),
+    ]
     checked = records.load_json_paths(raw(spark, lines), STAGING_EVENTS, JSON_PATHS)
-    exact, empty, late = records.parse_load_times(checked, "ts", "registration").orderBy("line_no").toArrow().select(
-        ["ts", "fault"]
-    ).to_pylist()
-    assert (exact["ts"], exact["fault"], empty["fault"]) == (at("1969-12-31 23:59:59.999"), None, None)
+    timed = records.parse_load_times(checked, "ts", "registration").orderBy("line_no")
+    exact, empty, late = timed.selectExpr("ts", "string(registration)", "fault").collect()
+    assert exact == (at("1969-12-31 23:59:59.999"), "1970-01-01 00:00:01.999", None)
+    assert empty[1:] == (None, None)
     assert (late["fault"]["reason"], late["fault"]["column_name"]) == ("bad_time", "registration")

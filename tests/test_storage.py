@@ -42,7 +42,9 @@ def test_faulty_rows_go_to_quarantine(spark, warehouse):
     warehouse.create(NOTES)
     warehouse.append(NOTES, notes(spark, (1, None), (None, "b")))
     assert bag(warehouse.read(NOTES)) == Counter([(1, None)])
-    assert bag(warehouse.quarantined(NOTES), "text", "fault.reason", "fault.column_name") == Counter([("b", "missing_required", "n")])
+    assert bag(
+        warehouse.quarantined(NOTES), "text", "fault.reason", "fault.column_name"
+    ) == Counter([("b", "missing_required", "n")])
 
 
 def test_a_strict_write_is_refused_whole(spark, warehouse):

@@ -54,12 +54,16 @@ def feed(spark, tmp_path):
 
     def deliver(start, *events) -> None:
         events_frame(spark, list(events)).write.mode("append").parquet(f"{tmp_path}/inbox")
-        start(stream_parquet(spark, f"{tmp_path}/inbox", STAGING_EVENTS.ddl), Runner(f"{tmp_path}/progress")).awaitTermination()
+        start(
+            stream_parquet(spark, f"{tmp_path}/inbox", STAGING_EVENTS.ddl), Runner(f"{tmp_path}/progress")
+        ).awaitTermination()
 
     return deliver
 
 
-@pytest.mark.parametrize("name", ["load_logs", "etl", "songplays", "current_users", "trending_songs", "listening_spells"])
+@pytest.mark.parametrize(
+    "name", ["load_logs", "etl", "songplays", "current_users", "trending_songs", "listening_spells"]
+)
 def test_a_batch_that_is_run_again_is_not_stored_twice(spark, tmp_path, name):
     data_dir = write_awkward_data(tmp_path, seed=1)
     warehouse = FailingWarehouse(spark, f"{tmp_path}/warehouse")
@@ -83,7 +87,9 @@ def test_a_batch_that_is_run_again_is_not_stored_twice(spark, tmp_path, name):
 
     def expect(rows, statement):
         check = crosschecks()[statement]
-        assert_same_rows(rows.drop(*check.open_columns).toArrow(), duckdb_over(data_dir).sql(check.sql).to_arrow_table())
+        assert_same_rows(
+            rows.drop(*check.open_columns).toArrow(), duckdb_over(data_dir).sql(check.sql).to_arrow_table()
+        )
 
     replay(start, inputs, waves=2)
     expect(warehouse.read(table) if table else loads.read_ledger(warehouse), f"stream_{name}")
@@ -104,7 +110,9 @@ def test_raw_files_become_facts_whichever_arrives_first(spark, warehouse, tmp_pa
     facts = arrive({"2021/b.json": [log_line(), log_line(userid=2)]}, {"B/2.json": song(song_id="SO2")})
     assert facts == Counter(itertools.product(["SO1", "SO2"], [1, 2]))
     assert row_counts(warehouse, STAGING_TABLES) == {"staging_events": 3, "staging_songs": 2}
-    assert bag(warehouse.quarantined(STAGING_EVENTS), "fault.file_path", "fault.line_no") == Counter([("log_data/2021/a.json", 3)])
+    assert bag(
+        warehouse.quarantined(STAGING_EVENTS), "fault.file_path", "fault.line_no"
+    ) == Counter([("log_data/2021/a.json", 3)])
 
 
 def test_a_late_play_joins_two_spells_across_a_week_border(warehouse, feed):
@@ -116,7 +124,9 @@ def test_a_late_play_joins_two_spells_across_a_week_border(warehouse, feed):
 
     feed(start, event(ts=millis("2021-01-04 00:10")), event(ts=millis(times[0])))
     old, first, last, apart = map(at, times)
-    assert bag(warehouse.read(live.LISTENING_SPELLS)) == Counter([(1, old, old, 1), (1, first, last, 3), (1, apart, apart, 1)])
+    assert bag(warehouse.read(live.LISTENING_SPELLS)) == Counter(
+        [(1, old, old, 1), (1, first, last, 3), (1, apart, apart, 1)]
+    )
     assert warehouse.read(live.LISTENING_SPELLS, ["2020-11-30"]).inputFiles() == old_files
 
 
