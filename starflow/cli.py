@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starflow.operators.constraints import ConstraintError
-from starflow.plans import etl, inspection
+from starflow.plans import etl, incremental, inspection
 from starflow.quality.deliveries import rejected_records
 from starflow.registry import all_jobs
 from starflow.sources.archive import pack_song_files
@@ -46,8 +46,14 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return status(spark, args)
 
 
+def update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append a delivery to staging, and add to the star only the rows that it lacks."""
+    incremental.load_increment(Warehouse(spark, args.warehouse), _delivery(spark, args), args.load_id)
+    return status(spark, args)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load the files that are new since the checkpoint into staging and the fact table."""
+    """Load the files that are new since the checkpoint into staging and the star."""
     arrivals = stream_log_files(spark, args.logs), stream_song_files(spark, args.songs)
     runner = Runner(args.checkpoint, args.interval)
     query = load_star(Warehouse(spark, args.warehouse), read_json_paths(spark, args.mapping), *arrivals, runner)
@@ -57,7 +63,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report the records of a delivery that a load would reject."""
-    return rejected_records(_delivery(spark, args))
+    return rejected_records(Delivery(spark, args.logs, args.mapping, args.songs, line_numbers=True))
 
 
 def files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -132,6 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(reset, warehouse)
     add(load, warehouse, delivery, strict).add_argument("--load-id", help="a name that makes the load safe to restart")
     add(refresh, warehouse, delivery, strict)
+    add(update, warehouse, delivery).add_argument("--load-id", required=True, help="a name for this delivery")
     streaming = add(stream, warehouse, delivery)
     streaming.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
     streaming.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")

@@ -21,3 +21,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Sequ
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps at once and wait for all of them."""
+    concurrently(spark, lambda step: step(), steps)

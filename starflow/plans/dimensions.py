@@ -12,11 +12,19 @@ from starflow.operators.ordering import number_rows, with_neighbour
 from starflow.operators.relational import greatest_per_key
 from starflow.plans.star import filter_plays
 from starflow.storage.warehouse import Warehouse
-from starflow.tables import SONGS, USERS, Table
+from starflow.tables import SONGS, STAGING_SONGS, USERS, Table
 
 CURRENT_USERS = Table("current_users", {**USERS.columns, "last_ts": "bigint", "action": "string"}, key="user_id")
 CURRENT_SONGS = Table("current_songs", {**SONGS.columns, "action": "string"}, key="song_id")
 
+SONG_VERSIONS = Table(
+    "song_versions",
+    {**STAGING_SONGS.columns, "file_path": "string", "modified_at": "timestamp_ntz"},
+    key="file_path",
+    required=STAGING_SONGS.required,
+)
+"""Staged songs that keep the file and upload time by which a song's versions are ordered."""
+
 # Of a key's rows the greatest in this order wins, so the choice never depends on arrival order.
 _USER_ATTRIBUTES = ("level", "first_name", "last_name", "gender")
 _USER_ORDER = ("last_ts", *_USER_ATTRIBUTES)

@@ -7,7 +7,7 @@ to make it safe to restart, or use ``full_refresh`` to start from empty tables.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,12 @@ class WritePolicy:
     completed: Sequence[Table] = ()
     stop_before: Callable[[Table], bool] | None = None
 
+    def resuming(self, warehouse: Warehouse, load_id: str) -> WritePolicy:
+        """This policy for the next attempt at a load: it marks its writes and skips the marked ones."""
+        completed = [table for table in ALL_TABLES if warehouse.mark(table, load_id) is not None]
+        attempt = 1 + max((warehouse.mark(table, load_id) for table in completed), default=0)
+        return replace(self, mark=(load_id, attempt), completed=completed)
+
 
 def append_in_order(
     warehouse: Warehouse,
@@ -82,11 +88,7 @@ def reset_warehouse(warehouse: Warehouse) -> None:
 
 def load_staging(warehouse: Warehouse, delivery: Delivery, policy: WritePolicy = WritePolicy()) -> list[Table]:
     """Append the delivery's events, then its songs, to staging."""
-
-    def records(table: Table) -> DataFrame:
-        return delivery.checked_events if table is STAGING_EVENTS else delivery.checked_songs
-
-    return append_in_order(warehouse, STAGING_TABLES, records, policy)
+    return append_in_order(warehouse, STAGING_TABLES, delivery.checked, policy)
 
 
 def populate_star(
@@ -110,11 +112,9 @@ def run_etl(
     makes only the writes that are still missing. Returns the tables that this call wrote.
     """
     warehouse.create(*ALL_TABLES)
-    mark, completed = None, []
+    policy = WritePolicy(strict, stop_before=stop_before)
     if load_id is not None:
-        completed = [table for table in ALL_TABLES if warehouse.mark(table, load_id) is not None]
-        mark = (load_id, 1 + max((warehouse.mark(table, load_id) for table in completed), default=0))
-    policy = WritePolicy(strict, mark, completed, stop_before)
+        policy = policy.resuming(warehouse, load_id)
     written = load_staging(warehouse, delivery, policy)
     return written + populate_star(warehouse, warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS), policy)
 
@@ -123,7 +123,7 @@ def full_refresh(
     warehouse: Warehouse, delivery: Delivery, *, strict: bool = False, after_reset: Callable[[], None] | None = None
 ) -> None:
     """Rebuild the warehouse from a delivery. Missing files or a bad mapping fail before the reset."""
-    concurrently(warehouse.spark, lambda part: getattr(delivery, part), ("checked_events", "checked_songs"))
+    concurrently(warehouse.spark, delivery.checked, STAGING_TABLES)
     reset_warehouse(warehouse)
     if after_reset:
         after_reset()

@@ -6,12 +6,15 @@ Each step can be repeated without harm, so a failed run is simply started again.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflow.functions.time import DAY_MS, floor_divide, utc_day
-from starflow.plans.etl import append_in_order
+from starflow.operators.concurrency import concurrently
+from starflow.operators.constraints import FAULT, sound_rows
+from starflow.plans.etl import WritePolicy, append_in_order
 from starflow.plans.star import (
     PLAY_COLUMNS,
     build_songplays,
@@ -19,10 +22,13 @@ from starflow.plans.star import (
     facts_of_plays,
     filter_plays,
     miss_catalog,
+    offered_rows,
 )
+from starflow.sources.delivery import Delivery
 from starflow.storage.merge import append_missing
+from starflow.storage.scratch import materialize
 from starflow.storage.warehouse import Warehouse
-from starflow.tables import SONGPLAYS, STAGING_EVENTS, Table
+from starflow.tables import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, Table
 
 NUMBERED_SONGPLAYS = dataclasses.replace(SONGPLAYS, columns={**SONGPLAYS.columns, "load_no": "int"})
 """A fact table that also tells which load stored each row."""
@@ -37,6 +43,39 @@ DAILY_TOTALS = Table(
 )
 
 
+def load_increment(warehouse: Warehouse, delivery: Delivery, load_id: str) -> None:
+    """Stage a delivery, once per ``load_id``, and add to the star only the rows that it lacks."""
+    warehouse.create(*ALL_TABLES)
+    events, songs = concurrently(
+        warehouse.spark, lambda table: materialize(
+            delivery.checked(table).select(*table.columns, FAULT)
+        ), STAGING_TABLES
+    )
+    policy = WritePolicy().resuming(warehouse, load_id)
+    append_in_order(warehouse, STAGING_TABLES, lambda table: events if table is STAGING_EVENTS else songs, policy)
+    extend_star(warehouse, sound_rows(events), sound_rows(songs))
+
+
+def extend_star(
+    warehouse: Warehouse, new_events: DataFrame, new_songs: DataFrame, tables: Sequence[Table] = STAR_TABLES
+) -> None:
+    """Bring star tables up to date with rows that were just staged, as if they were rebuilt.
+
+    New plays meet the whole catalog, and new songs meet all staged plays.
+    """
+
+    def extend(table: Table) -> None:
+        if table is not SONGPLAYS:
+            rows = offered_rows(table, new_events, new_songs)
+        else:
+            rows = build_songplays(new_events, warehouse.read(STAGING_SONGS))
+            if not new_songs.isEmpty():
+                rows = rows.union(build_songplays(warehouse.read(STAGING_EVENTS), new_songs)).distinct()
+        append_missing(warehouse, table, rows, table.supplied)
+
+    concurrently(warehouse.spark, extend, tables)
+
+
 def append_new_facts(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load_no: int | None = None) -> None:
     """Store the facts of ``events`` that the fact table lacks. Only the weeks they lie in are read.
 

@@ -6,14 +6,15 @@ Each works on a warehouse of its own in scratch space and returns what that ware
 from __future__ import annotations
 
 import contextlib
-import dataclasses
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.functions.time import from_epoch_millis
 from starflow.operators import ordering
-from starflow.operators.concurrency import concurrently
+from starflow.operators.concurrency import concurrently, together
 from starflow.operators.constraints import ConstraintError
 from starflow.operators.relational import preview, summary_rows, union_all
 from starflow.plans import dimensions, etl, incremental, inspection, sampling, star
@@ -136,6 +137,13 @@ def _with_staging_copies(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _filled_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = _with_staging_copies(spark, data_dir)
+    warehouse.create(*STAR_TABLES)
+    etl.populate_star(warehouse, warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
+    return warehouse
+
+
 def _per_table(values: dict[str, int]) -> Column:
     """Look up each row's ``table_name`` in counts that were taken earlier."""
     return F.expr("map(" + ", ".join(f"'{name}', {value}L" for name, value in values.items()) + ")[table_name]")
@@ -162,9 +170,7 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a filled warehouse from the delivery, counting rows before, between and after."""
-    warehouse = _with_staging_copies(spark, data_dir)
-    warehouse.create(*STAR_TABLES)
-    etl.populate_star(warehouse, warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
+    warehouse = _filled_warehouse(spark, data_dir)
     before, between = inspection.row_counts(warehouse, ALL_TABLES), {}
     etl.full_refresh(
         warehouse,
@@ -209,12 +215,28 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_rows(spark, rows, columns)
 
 
+def load_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the delivery to a filled warehouse, so that it equals a rebuild, and count the added rows."""
+    warehouse = _filled_warehouse(spark, data_dir)
+    before = _per_table(inspection.row_counts(warehouse, ALL_TABLES))
+    incremental.load_increment(warehouse, Delivery.archived_in(spark, data_dir), "delivery")
+    return inspection.table_sizes(warehouse, ALL_TABLES).select(
+        "table_name", before.alias("rows_before"), (F.col("row_count") - before).alias("rows_added")
+    )
+
+
+def _stage_while(warehouse: Warehouse, data_dir: str, tables: Sequence[Table], first_fill: Callable[[], None]) -> None:
+    """Stage the delivery in ``tables`` while another table is filled for the first time."""
+    delivery = Delivery.archived_in(warehouse.spark, data_dir)
+    warehouse.create(*tables)
+    together(warehouse.spark, first_fill, lambda: etl.append_in_order(warehouse, tables, delivery.checked))
+
+
 def append_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivery's facts to a filled fact table, skipping those that it holds already."""
-    warehouse = Warehouse.temporary(spark, *STAGING_TABLES, incremental.NUMBERED_SONGPLAYS)
+    warehouse = Warehouse.temporary(spark, incremental.NUMBERED_SONGPLAYS)
     events, songs = staged(spark, data_dir)
-    incremental.append_new_facts(warehouse, events, songs, load_no=1)
-    etl.load_staging(warehouse, Delivery.archived_in(spark, data_dir))
+    _stage_while(warehouse, data_dir, STAGING_TABLES, lambda: incremental.append_new_facts(warehouse, events, songs, 1))
     catalog = songs.unionByName(warehouse.read(STAGING_SONGS))
     incremental.append_new_facts(warehouse, warehouse.read(STAGING_EVENTS), catalog, load_no=2)
     return warehouse.read(incremental.NUMBERED_SONGPLAYS)
@@ -222,39 +244,35 @@ def append_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the facts of earlier plays whose songs only came with the delivery."""
-    warehouse = Warehouse.temporary(spark, STAGING_SONGS, SONGPLAYS, incremental.WAITING_PLAYS)
-    incremental.store_facts_and_waiting_plays(warehouse, *staged(spark, data_dir))
-    warehouse.append(STAGING_SONGS, Delivery.archived_in(spark, data_dir).checked_songs)
+    warehouse = Warehouse.temporary(spark, SONGPLAYS, incremental.WAITING_PLAYS)
+    first_fill = partial(incremental.store_facts_and_waiting_plays, warehouse, *staged(spark, data_dir))
+    _stage_while(warehouse, data_dir, [STAGING_SONGS], first_fill)
     return incremental.backfill_late_songs(warehouse, warehouse.read(STAGING_SONGS))
 
 
 def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily play totals, counting anew only the days that the delivery touches."""
-    warehouse = Warehouse.temporary(spark, STAGING_EVENTS, incremental.DAILY_TOTALS)
-    events = staged_events(spark, data_dir)
-    incremental.store_daily_totals(warehouse, events)
-    warehouse.append(STAGING_EVENTS, Delivery.archived_in(spark, data_dir).checked_events)
+    warehouse, events = Warehouse.temporary(spark, incremental.DAILY_TOTALS), staged_events(spark, data_dir)
+    _stage_while(warehouse, data_dir, [STAGING_EVENTS], lambda: incremental.store_daily_totals(warehouse, events))
     incremental.refresh_daily_totals(warehouse, events, warehouse.read(STAGING_EVENTS))
     return warehouse.read(incremental.DAILY_TOTALS)
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per user and merge the delivered logs into it, the latest play winning."""
-    warehouse = Warehouse.temporary(spark, STAGING_EVENTS, dimensions.CURRENT_USERS)
-    dimensions.upsert_users(warehouse, staged_events(spark, data_dir))
-    warehouse.append(STAGING_EVENTS, Delivery.archived_in(spark, data_dir).checked_events)
+    warehouse, events = Warehouse.temporary(spark, dimensions.CURRENT_USERS), staged_events(spark, data_dir)
+    _stage_while(warehouse, data_dir, [STAGING_EVENTS], lambda: dimensions.upsert_users(warehouse, events))
     dimensions.upsert_users(warehouse, warehouse.read(STAGING_EVENTS))
     return warehouse.read(dimensions.CURRENT_USERS)
 
 
 def merge_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per song and merge the delivered song files into it, the latest file winning."""
-    file_columns = {"file_path": "string", "modified_at": "timestamp_ntz"}
-    delivered = dataclasses.replace(STAGING_SONGS, columns=STAGING_SONGS.columns | file_columns)
-    warehouse = Warehouse.temporary(spark, delivered, dimensions.CURRENT_SONGS)
-    dimensions.merge_staged_songs(warehouse, staged_songs(spark, data_dir))
-    warehouse.append(delivered, Delivery.archived_in(spark, data_dir).checked_songs)
-    dimensions.merge_song_files(warehouse, warehouse.read(delivered))
+    warehouse, songs = Warehouse.temporary(spark, dimensions.CURRENT_SONGS), staged_songs(spark, data_dir)
+    _stage_while(
+        warehouse, data_dir, [dimensions.SONG_VERSIONS], lambda: dimensions.merge_staged_songs(warehouse, songs)
+    )
+    dimensions.merge_song_files(warehouse, warehouse.read(dimensions.SONG_VERSIONS))
     return warehouse.read(dimensions.CURRENT_SONGS)
 
 

@@ -23,7 +23,7 @@ from starflow.sources.archive import (
 from starflow.sources.files import read_files, read_lines
 from starflow.sources.records import load_json_auto, load_json_paths
 from starflow.storage.filesystem import FileSystem
-from starflow.tables import STAGING_EVENTS, STAGING_SONGS
+from starflow.tables import STAGING_EVENTS, STAGING_SONGS, Table
 
 
 def read_json_paths(spark: SparkSession, location: str) -> list[str]:
@@ -42,12 +42,17 @@ def read_json_paths(spark: SparkSession, location: str) -> list[str]:
 
 @dataclass
 class Delivery:
-    """The three locations from which a load reads."""
+    """The three locations from which a load reads.
+
+    With ``line_numbers``, a bad record in a log file is reported with its line, at the cost of a
+    scratch copy of the logs. An archive has them anyway.
+    """
 
     spark: SparkSession
     logs: str
     mapping: str
     songs: str
+    line_numbers: bool = False
 
     @classmethod
     def archived_in(cls, spark: SparkSession, folder: str) -> Delivery:
@@ -62,7 +67,9 @@ class Delivery:
     def raw_logs(self) -> DataFrame:
         """One raw record per log line, blank ones included."""
         archive = read_archive(self.spark, self.logs, LOG_ARCHIVE)
-        return read_lines(self.spark, self.logs) if archive is None else archived_lines(archive)
+        if archive is None:
+            return read_lines(self.spark, self.logs, numbered=self.line_numbers)
+        return archived_lines(archive)
 
     @cached_property
     def raw_songs(self) -> DataFrame:
@@ -79,3 +86,7 @@ class Delivery:
     def checked_songs(self) -> DataFrame:
         """The song files as rows for ``staging_songs``, each with its ``fault``."""
         return load_json_auto(self.raw_songs, STAGING_SONGS)
+
+    def checked(self, table: Table) -> DataFrame:
+        """The checked records for one of the two staging tables. Fails if their files are missing."""
+        return self.checked_events if table == STAGING_EVENTS else self.checked_songs

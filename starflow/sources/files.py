@@ -27,17 +27,26 @@ def _split_prefix(spark: SparkSession, prefix: str) -> tuple[str, str]:
     return parent, name + "/" * prefix.endswith("/")
 
 
-def relative_path(spark: SparkSession, prefix: str) -> Column:
+def _relative_path(spark: SparkSession, prefix: str) -> Column:
     """The reported path of the file that a row of a file source came from."""
     parent, _ = _split_prefix(spark, prefix)
     decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return F.substr(F.regexp_replace(decoded, "^file:/+", "file:/"), F.lit(len(parent) + 2))
 
 
-def whole_files(texts: DataFrame, prefix: str) -> DataFrame:
+def lines_as_records(lines: DataFrame, prefix: str) -> DataFrame:
+    """Describe the rows of a text file source as raw records without line numbers."""
+    return lines.select(
+        _relative_path(lines.sparkSession, prefix).alias("file_path"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("raw_text"),
+    )
+
+
+def files_as_records(texts: DataFrame, prefix: str) -> DataFrame:
     """Describe the rows of a whole-text file source as raw records."""
     return texts.select(
-        relative_path(texts.sparkSession, prefix).alias("file_path"),
+        _relative_path(texts.sparkSession, prefix).alias("file_path"),
         F.lit(1).cast("bigint").alias("line_no"),
         F.col("value").alias("raw_text"),
         exact_time(F.unix_millis("_metadata.file_modification_time")).alias("modified_at"),
@@ -62,35 +71,35 @@ def scan_prefix(spark: SparkSession, prefix: str, *, whole: bool = False) -> Dat
 
 def read_files(spark: SparkSession, prefix: str) -> DataFrame:
     """One raw record per file: ``file_path``, ``line_no`` (1), ``raw_text`` and ``modified_at``."""
-    return whole_files(scan_prefix(spark, prefix, whole=True), prefix)
-
-
-def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
-    """One raw record per line: ``file_path``, ``line_no`` (from 1) and ``raw_text``."""
-    return number_lines(locate_lines(scan_prefix(spark, prefix), prefix))
+    return files_as_records(scan_prefix(spark, prefix, whole=True), prefix)
 
 
-def locate_lines(lines: DataFrame, prefix: str) -> DataFrame:
-    """Note the file and the block of it that each row of a text file source came from."""
-    return lines.select(
-        relative_path(lines.sparkSession, prefix).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("raw_text"),
-    )
-
+def read_lines(spark: SparkSession, prefix: str, *, numbered: bool = False) -> DataFrame:
+    """One raw record per line: ``file_path``, ``line_no`` and ``raw_text``.
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Give the rows of ``locate_lines``, not yet shuffled, their ``line_no``.
-
-    A large file is read in blocks by many tasks. A first pass counts the lines of each block, so no
-    file has to go through a single task.
+    A large file is read in blocks by many tasks, none of which knows how many lines come before
+    its own. So ``line_no`` is null unless ``numbered``, which costs a copy of the lines.
     """
-    ordered = located.withColumn("_position", F.monotonically_increasing_id())
-    blocks = ordered.groupBy("file_path", "block").agg(F.count("*").alias("lines"), F.min("_position").alias("first"))
+    lines = scan_prefix(spark, prefix)
+    return _numbered_lines(lines, prefix) if numbered else lines_as_records(lines, prefix)
+
+
+def _numbered_lines(lines: DataFrame, prefix: str) -> DataFrame:
+    # A second scan would not do: Spark may cut other blocks once executors have come or gone.
+    located = materialize(
+        lines.select(
+            _relative_path(lines.sparkSession, prefix).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("raw_text"),
+        )
+    )
+    blocks = located.groupBy("file_path", "block").agg(F.count("*").alias("lines"), F.min("position").alias("first"))
     lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block")) - F.col("lines")
-    offsets = materialize(blocks.select("file_path", "block", (lines_before - F.col("first") + 1).alias("_offset")))
-    numbered = ordered.join(offsets, ["file_path", "block"])
-    return numbered.select("file_path", (F.col("_position") + F.col("_offset")).alias("line_no"), "raw_text")
+    offsets = blocks.select("file_path", "block", (lines_before - F.col("first") + 1).alias("offset"))
+    return located.join(offsets, ["file_path", "block"]).selectExpr(
+        "file_path", "position + offset AS line_no", "raw_text"
+    )
 
 
 def list_source_files(spark: SparkSession, prefix: str) -> DataFrame:

@@ -63,10 +63,22 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"cannot move {source} to {target}")
 
-    def remove(self, folder: str) -> None:
-        """Delete a folder. Callers pass only folders that they made in this run."""
-        self._fs.delete(self._path(folder), True)
 
-    def remove_at_exit(self, folder: str) -> None:
+class FreshFolder:
+    """A new, empty folder with a random name inside ``parent``.
+
+    The library can delete nothing but these, so it never removes a path that it was given.
+    """
+
+    def __init__(self, files: FileSystem, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._fs, self._handle = files._fs, files._path(self.path)
+        self._fs.mkdirs(self._handle)
+
+    def remove(self) -> None:
+        self._fs.delete(self._handle, True)
+
+    def remove_at_exit(self) -> None:
         """Like ``remove``, once the Spark application ends."""
-        self._fs.deleteOnExit(self._path(folder))
+        self._fs.deleteOnExit(self._handle)

@@ -14,6 +14,9 @@ from starflow.tables import Table
 
 def append_missing(warehouse: Warehouse, table: Table, rows: DataFrame, on: Sequence[str]) -> None:
     """Append the rows that are neither stored nor in quarantine yet. Repeating it adds nothing."""
+    if warehouse.is_empty(table):
+        warehouse.append(table, rows)
+        return
     with cached(rows):
         touched = partitions_of(table, rows)
         known = warehouse.read(table, touched).select(*on).union(warehouse.quarantined(table, touched).select(*on))
@@ -26,7 +29,8 @@ def merge(
     """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``."""
     with cached(changes):
         touched = partitions_of(table, changes)
-        warehouse.replace(table, combine(warehouse.read(table, touched), changes), touched)
+        if touched or not changes.isEmpty():
+            warehouse.replace(table, combine(warehouse.read(table, touched), changes), touched)
 
 
 def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

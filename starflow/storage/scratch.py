@@ -7,13 +7,12 @@ has a fresh name and is removed when the application ends.
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starflow.storage.filesystem import FileSystem, escape_glob
+from starflow.storage.filesystem import FileSystem, FreshFolder, escape_glob
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,13 +26,16 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _fresh_folder(spark: SparkSession, label: str) -> FreshFolder:
+    shared = _shared_folder(spark)
+    folder = FreshFolder(FileSystem(spark, shared), shared, label)
+    folder.remove_at_exit()
+    return folder
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder that every executor can reach."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    files = FileSystem(spark, folder)
-    files.make_folder(folder)
-    files.remove_at_exit(folder)
-    return folder
+    return _fresh_folder(spark, label).path
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
@@ -53,15 +55,13 @@ class RollingCopy:
     """Materializes the successive states of an iteration and keeps only the latest two."""
 
     def __init__(self) -> None:
-        self._folders: list[str] = []
+        self._folders: list[FreshFolder] = []
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        spark = rows.sparkSession
-        self._folders.append(scratch_folder(spark, "state"))
-        copy = _write_and_read(rows, self._folders[-1])
+        self._folders.append(_fresh_folder(rows.sparkSession, "state"))
+        copy = _write_and_read(rows, self._folders[-1].path)
         if len(self._folders) > 2:
-            oldest = self._folders.pop(0)
-            FileSystem(spark, oldest).remove(oldest)
+            self._folders.pop(0).remove()
         return copy
 
 

@@ -4,8 +4,8 @@ A write follows the write-audit-publish pattern. Spark writes the rows to a new
 is checked, and only then a small manifest is published that lists the table's folders::
 
     <warehouse>/users/manifests/000000000002.json
-    <warehouse>/users/<write id>/sound=true/...     rows of the table
-    <warehouse>/users/<write id>/sound=false/...    rows in quarantine
+    <warehouse>/users/write-<id>/sound=true/...     rows of the table
+    <warehouse>/users/write-<id>/sound=false/...    rows in quarantine
 
 Readers follow the latest manifest, so they never see half a write. A manifest also carries the
 marks by which a restarted load or stream recognizes the writes it has completed. Each table may
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import dataclasses
 import json
-import uuid
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass, field
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.operators.constraints import FAULT, FAULT_TYPE, ConstraintError, coerce_to_schema
-from starflow.storage.filesystem import FileSystem, escape_glob
+from starflow.storage.filesystem import FileSystem, FreshFolder, escape_glob
 from starflow.storage.scratch import scratch_folder
 from starflow.tables import Table
 
@@ -46,7 +45,7 @@ class Draft:
 
     table: Table
     version: int
-    write_id: str
+    written: FreshFolder
     folders: list[str]
     quarantine: list[str]
     next_id: int
@@ -106,7 +105,7 @@ class Warehouse:
         self._files = FileSystem(spark, location)
         self.location = self._files.qualify(location)
         self._manifests: dict[str, _Manifest] = {}
-        self._own_writes: dict[str, set[str]] = {}
+        self._own_writes: dict[str, list[FreshFolder]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession, *tables: Table) -> Warehouse:
@@ -160,6 +159,10 @@ class Warehouse:
         folders = _within(self._existing(table.name).quarantine, partitions)
         return self._scan_faults(self.describe(table.name), folders)
 
+    def is_empty(self, table: Table) -> bool:
+        """Whether the table has no rows, not even in quarantine."""
+        return not self._existing(table.name).write_ids
+
     def partitions(self, table: Table) -> list[str]:
         """The names of the partitions that hold rows, sorted."""
         return sorted({_partition_of(folder) for folder in self._existing(table.name).folders})
@@ -235,24 +238,28 @@ class Warehouse:
             draft.next_id,
         )
         self._commit(name, after)
-        self._own_writes.setdefault(name, set()).add(draft.write_id)
+        self._own_writes.setdefault(name, []).append(draft.written)
         # The version before stays readable, so that a caller can still compare the two.
         self._remove_own_writes(name, keep=before.write_ids | after.write_ids)
 
     def discard(self, draft: Draft) -> None:
         """Delete the files of a draft, unless it has been published."""
-        if draft.write_id not in self._latest(draft.table.name).write_ids:
-            self._files.remove(f"{self.location}/{draft.table.name}/{draft.write_id}")
+        if draft.written.name not in self._latest(draft.table.name).write_ids:
+            draft.written.remove()
 
     def _write(self, table: Table, base: _Manifest, rows: DataFrame) -> Draft:
-        write_id = uuid.uuid4().hex
+        written = FreshFolder(self._files, f"{self.location}/{table.name}", "write")
         levels = [_SOUND, _PART] if table.partition_by else [_SOUND]
-        rows.write.partitionBy(*levels).parquet(f"{self.location}/{table.name}/{write_id}")
-        sound, faulty = (self._leaves(table, f"{write_id}/{_SOUND}={value}") for value in ("true", "false"))
+        try:
+            rows.write.partitionBy(*levels).parquet(written.path, mode="append")
+        except Exception:
+            written.remove()
+            raise
+        sound, faulty = (self._leaves(table, f"{written.name}/{_SOUND}={value}") for value in ("true", "false"))
         next_id = base.next_id
         if table.identity and sound:
             next_id = max(next_id, self._scan(table.name, sound, table.ddl).agg(F.max(table.identity)).first()[0] + 1)
-        return Draft(table, base.version, write_id, sound, faulty, next_id)
+        return Draft(table, base.version, written, sound, faulty, next_id)
 
     def _leaves(self, table: Table, folder: str) -> list[str]:
         """The folders at or below ``folder`` that hold data files."""
@@ -306,10 +313,11 @@ class Warehouse:
         self._manifests[name] = manifest
 
     def _remove_own_writes(self, name: str, keep: set[str]) -> None:
-        own = self._own_writes.get(name, set())
-        for write_id in own - keep:
-            self._files.remove(f"{self.location}/{name}/{write_id}")
-        own &= keep
+        own = self._own_writes.get(name, [])
+        for folder in own:
+            if folder.name not in keep:
+                folder.remove()
+        self._own_writes[name] = [folder for folder in own if folder.name in keep]
 
 
 def store_and_read(table: Table, rows: DataFrame) -> DataFrame:

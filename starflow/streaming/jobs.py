@@ -34,7 +34,8 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact from streams of raw logs and song files, matching plays to late songs too."""
     warehouse, delivery = Warehouse.temporary(spark), Delivery.archived_in(spark, data_dir)
-    replay(partial(loads.load_star, warehouse, delivery.json_paths), [delivery.raw_logs, delivery.raw_songs])
+    start = partial(loads.load_star, warehouse, delivery.json_paths, tables=[SONGPLAYS])
+    replay(start, [delivery.raw_logs, delivery.raw_songs])
     return warehouse.read(SONGPLAYS)
 
 

@@ -1,4 +1,4 @@
-"""The load as a stream: raw files into staging, and events into the fact table."""
+"""The load as a stream: raw files into staging, and staged rows into the star."""
 
 from __future__ import annotations
 
@@ -11,15 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from starflow.functions.text import is_blank
 from starflow.operators.constraints import FAULT, sound_rows
 from starflow.plans.etl import WritePolicy, append_in_order
-from starflow.plans.incremental import append_new_facts
-from starflow.plans.star import build_songplays
-from starflow.sources.files import number_lines
+from starflow.plans.incremental import append_new_facts, extend_star
 from starflow.sources.records import check_records, load_json_auto, mapped_keys, skip_blank
-from starflow.storage.merge import append_missing
 from starflow.storage.scratch import cached
 from starflow.storage.warehouse import Warehouse
 from starflow.streaming.runner import Runner
-from starflow.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, Table
+from starflow.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, Table
 
 _LINE_COUNTS = ("lines", "blank_lines", "loaded", "quarantined")
 
@@ -38,17 +35,13 @@ def _append_once(warehouse: Warehouse, runner: Runner, batch_id: int, *writes: t
     append_in_order(warehouse, tables, lambda table: rows[table.name], policy)
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    return lines if "line_no" in lines.columns else number_lines(lines)
-
-
 def load_logs(warehouse: Warehouse, json_paths: Sequence[str], lines: DataFrame, runner: Runner) -> StreamingQuery:
     """Stage arriving log lines, quarantine the bad ones, and account for every line in the ledger."""
     keys = mapped_keys(json_paths, STAGING_EVENTS)
     warehouse.create(STAGING_EVENTS, LOG_LEDGER)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = check_records(_numbered(batch), STAGING_EVENTS, keys)
+        checked = check_records(batch, STAGING_EVENTS, keys)
         with cached(checked.withColumn("blank", is_blank("raw_text")).drop("raw_text")) as rows:
             writes = (STAGING_EVENTS, rows.where("NOT blank")), (LOG_LEDGER, _ledger_entries(rows))
             _append_once(warehouse, runner, batch_id, *writes)
@@ -83,28 +76,28 @@ def load_facts(warehouse: Warehouse, catalog: DataFrame, events: DataFrame, runn
 
 
 def load_star(
-    warehouse: Warehouse, json_paths: Sequence[str], lines: DataFrame, song_files: DataFrame, runner: Runner
+    warehouse: Warehouse,
+    json_paths: Sequence[str],
+    lines: DataFrame,
+    song_files: DataFrame,
+    runner: Runner,
+    tables: Sequence[Table] = STAR_TABLES,
 ) -> StreamingQuery:
-    """Build the fact from raw logs and raw song files, whichever of a play and its song comes first.
+    """Fill star tables from raw logs and raw song files, whichever of a play and its song comes first.
 
-    Plays wait in staging. New plays meet the whole catalog and new songs meet all staged plays. A
-    join of the two streams would instead keep all plays of a hit song in one task's state.
+    Plays wait for their songs in staging. A join of the two streams would instead keep all plays of
+    a hit song in one task's state.
     """
     keys = mapped_keys(json_paths, STAGING_EVENTS)
-    warehouse.create(*STAGING_TABLES, SONGPLAYS)
+    warehouse.create(*STAGING_TABLES, *tables)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        raw_lines = _numbered(batch.where("is_log").select(*lines.columns))
-        raw_songs = batch.where("NOT is_log").select(*song_files.columns)
-        with (
-            cached(check_records(skip_blank(raw_lines), STAGING_EVENTS, keys).drop("raw_text")) as events,
-            cached(load_json_auto(raw_songs, STAGING_SONGS).drop("raw_text")) as songs,
-        ):
+        events = check_records(skip_blank(batch.where("is_log")), STAGING_EVENTS, keys).drop("raw_text")
+        songs = load_json_auto(batch.where("NOT is_log"), STAGING_SONGS).drop("raw_text")
+        with cached(events), cached(songs):
             _append_once(warehouse, runner, batch_id, (STAGING_EVENTS, events), (STAGING_SONGS, songs))
-            facts = build_songplays(sound_rows(events), warehouse.read(STAGING_SONGS))
-            if not sound_rows(songs).isEmpty():
-                facts = facts.union(build_songplays(warehouse.read(STAGING_EVENTS), sound_rows(songs))).distinct()
-            append_missing(warehouse, SONGPLAYS, facts, SONGPLAYS.supplied)
+            extend_star(warehouse, sound_rows(events), sound_rows(songs), tables)
 
-    tagged = lines.withColumn("is_log", F.lit(True)), song_files.withColumn("is_log", F.lit(False))
-    return runner.start(DataFrame.unionByName(*tagged, allowMissingColumns=True), write_batch)
+    record = ("file_path", "line_no", "raw_text")
+    arrivals = lines.selectExpr(*record, "true AS is_log").union(song_files.selectExpr(*record, "false"))
+    return runner.start(arrivals, write_batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,26 +10,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# State is kept on disk, since it can outgrow memory. Settings of the session take precedence.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STORE = "spark.sql.streaming.stateStore"
+_STARTING = threading.Lock()
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
+    """Fill in the settings that the session leaves open, just while a query starts and copies them.
+
+    State is kept on disk, since it can outgrow memory, and in one partition per core, since every
+    partition is committed in every batch.
+    """
+    defaults = {
+        f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": True,
+        f"{_STORE}.rocksdb.trackTotalNumberOfRows": False,
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+    }
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from starflow.sources.files import locate_lines, whole_files
+from starflow.sources.files import files_as_records, lines_as_records
 from starflow.storage.filesystem import escape_glob
 
 # A backlog is worked off in batches of about this many bytes.
@@ -25,10 +25,10 @@ def stream_parquet(
 
 
 def stream_log_files(spark: SparkSession, prefix: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The lines of the log files that arrive under a prefix. Each batch numbers its own lines."""
-    return locate_lines(_reader(spark, batch_bytes).text(escape_glob(prefix) + "*", lineSep="\n"), prefix)
+    """The lines of the log files that arrive under a prefix, as raw records."""
+    return lines_as_records(_reader(spark, batch_bytes).text(escape_glob(prefix) + "*", lineSep="\n"), prefix)
 
 
 def stream_song_files(spark: SparkSession, prefix: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The song files that arrive under a prefix, as raw records."""
-    return whole_files(_reader(spark, batch_bytes).text(escape_glob(prefix) + "*", wholetext=True), prefix)
+    return files_as_records(_reader(spark, batch_bytes).text(escape_glob(prefix) + "*", wholetext=True), prefix)

@@ -10,6 +10,7 @@ import pytest
 from starflow.cli import main
 from starflow.operators.constraints import ConstraintError
 from starflow.plans import etl, inspection, jobs
+from starflow.plans.incremental import load_increment
 from starflow.sources.delivery import Delivery
 from starflow.storage.warehouse import Warehouse
 from starflow.tables import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_TABLES, TIME, USERS, Table
@@ -117,8 +118,20 @@ def test_a_stopped_load_is_finished_by_the_next_attempt(spark, warehouse, locati
     assert sizes(warehouse) == SIZES
 
 
+def test_deliveries_added_one_by_one_equal_one_load_of_all(spark, warehouse, locations, tmp_path):
+    rebuilt = Warehouse(spark, f"{tmp_path}/rebuilt")
+    etl.run_etl(rebuilt, Delivery(spark, *locations))
+    logs, songs = list(LOG_FILES.items()), list(SONG_FILES.items())
+    parts = {"first": (logs[:1], songs[:1]), "second": (logs[1:], songs[1:])}
+    for name in ("first", "second", "second"):
+        load_increment(warehouse, Delivery(spark, *write_delivery(tmp_path / name, *map(dict, parts[name]))), name)
+    for table in ALL_TABLES:
+        assert bag(warehouse.read(table), *table.supplied) == bag(rebuilt.read(table), *table.supplied)
+
+
 def test_a_bad_record_fails_a_strict_load_and_is_otherwise_quarantined(spark, warehouse, tmp_path):
-    delivery = Delivery(spark, *write_delivery(tmp_path, {**LOG_FILES, "c.json": ["", '{"ts": 1']}, SONG_FILES))
+    logs = {**LOG_FILES, "c.json": ["", '{"ts": 1']}
+    delivery = Delivery(spark, *write_delivery(tmp_path, logs, SONG_FILES), line_numbers=True)
     with pytest.raises(ConstraintError, match="malformed, file_path=log_data/c.json, line_no=2"):
         etl.run_etl(warehouse, delivery, strict=True)
     assert sizes(warehouse) == sizes_after(0)

@@ -58,7 +58,9 @@ def test_lines_are_numbered_across_the_tasks_that_share_a_file(spark, tmp_path,
     write_files(tmp_path, {"logs/big.json": "\n".join(lines) + "\n", "logs/1/small.json": "a\nb"})
     (tmp_path / "logs/packed.json.gz").write_bytes(gzip.compress(b"z\n"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000, "spark.sql.files.openCostInBytes": 1}):
-        found = bag(read_lines(spark, f"{tmp_path}/logs"))
+        numbered = read_lines(spark, f"{tmp_path}/logs", numbered=True)
+    found = bag(numbered)
+    assert bag(read_lines(spark, f"{tmp_path}/logs"), "file_path", "raw_text") == bag(numbered, "file_path", "raw_text")
     others = [("logs/1/small.json", 1, "a"), ("logs/1/small.json", 2, "b"), ("logs/packed.json.gz", 1, "z")]
     assert found == Counter([("logs/big.json", *line) for line in enumerate(lines, start=1)] + others)
 

@@ -18,7 +18,7 @@ from starflow.streaming import live, loads
 from starflow.streaming.replay import replay
 from starflow.streaming.runner import Runner
 from starflow.streaming.sources import stream_log_files, stream_parquet, stream_song_files
-from starflow.tables import SONGPLAYS, STAGING_EVENTS, STAGING_TABLES
+from starflow.tables import ALL_TABLES, SONGPLAYS, STAGING_EVENTS
 from tests.awkward_data import write_awkward_data
 from tests.support import (
     JSON_PATHS,
@@ -109,10 +109,9 @@ def test_raw_files_become_facts_whichever_arrives_first(spark, warehouse, tmp_pa
     assert arrive({}, {"A/1.json": song()}) == Counter([("SO1", 1)])
     facts = arrive({"2021/b.json": [log_line(), log_line(userid=2)]}, {"B/2.json": song(song_id="SO2")})
     assert facts == Counter(itertools.product(["SO1", "SO2"], [1, 2]))
-    assert row_counts(warehouse, STAGING_TABLES) == {"staging_events": 3, "staging_songs": 2}
-    assert bag(
-        warehouse.quarantined(STAGING_EVENTS), "fault.file_path", "fault.line_no"
-    ) == Counter([("log_data/2021/a.json", 3)])
+    assert list(row_counts(warehouse, ALL_TABLES).values()) == [3, 2, 4, 2, 2, 1, 1]
+    faults = bag(warehouse.quarantined(STAGING_EVENTS), "fault.file_path", "fault.raw_text")
+    assert faults == Counter([("log_data/2021/a.json", "{oops")])
 
 
 def test_a_late_play_joins_two_spells_across_a_week_border(warehouse, feed):
