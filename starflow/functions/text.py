@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def is_blank(text: Column | str) -> Column:
     """Whether a text holds nothing but ASCII white space."""
-    return F.ltrim(text, F.lit(" \t\n\v\f\r")) == ""
+    return F.btrim(text, F.lit(" \t\n\v\f\r")) == ""
 
 
 def normalize_name(name: Column) -> Column:

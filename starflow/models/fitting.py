@@ -1,45 +1,60 @@
-"""The two MLlib estimators that several models share, over columns of plain arrays."""
+"""The two MLlib estimators that several models share, over a ``features`` column of plain arrays."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflow.operators.concurrency import concurrently
 
+_ROWS_PER_TASK = 20_000
+_MAX_TASKS = 10_000
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("vector", array_to_vector("features"))
+
+
+def _in_fixed_order(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Lay out training rows by their key. MLlib's results would otherwise follow the files' layout."""
+    return rows.repartition(min(1 + count // _ROWS_PER_TASK, _MAX_TASKS), *key).sortWithinPartitions(*key)
+
 
 def assign_clusters(
-    points: DataFrame, column: str, clusters: int, name: str, restarts: int = 1, max_steps: int = 100
+    points: DataFrame, key: Sequence[str], clusters: int, name: str, restarts: int = 1, max_steps: int = 100
 ) -> DataFrame:
-    """Add the number of each row's cluster. ``points`` is not empty and ``column`` holds arrays.
+    """Add the number of each point's k-means cluster. There must be at least one point.
 
     K-means can settle on a poor division, so the tightest of several ``restarts`` is kept.
     """
-    vectors = points.withColumn("features", array_to_vector(column))
-    # The block solver fails when there are fewer distinct points than clusters.
-    models = concurrently(
-        points.sparkSession,
-        lambda seed: KMeans(k=clusters, seed=seed, maxIter=max_steps, solver="row", predictionCol=name).fit(vectors),
-        range(restarts),
-    )
-    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
+    training = _with_vector(_in_fixed_order(points, key, points.count()))
+
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer distinct points than clusters.
+        kmeans = KMeans(featuresCol="vector", predictionCol=name, k=clusters, seed=seed, solver="row")
+        return kmeans.setMaxIter(max_steps).fit(training)
 
+    models = concurrently(points.sparkSession, fit, range(restarts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(_with_vector(points)).drop("vector")
 
-def predict_chance(examples: DataFrame, cases: DataFrame, outcome: str, name: str, penalty: float) -> DataFrame:
-    """Fit a logistic regression of ``outcome`` on ``features`` and add its chance to the cases.
+
+def predict_chance(
+    examples: DataFrame, key: Sequence[str], outcome: str, cases: DataFrame, penalty: float
+) -> DataFrame:
+    """Fit a logistic regression of ``outcome`` to the examples, and add its ``chance`` to the cases.
 
     If the examples do not show both outcomes, every case gets their smoothed rate.
     """
     positives, total = examples.agg(F.count_if(outcome), F.count("*")).first()
     if positives in (0, total):
-        return cases.withColumn(name, F.lit((positives + 1) / (total + 2)))
-    vector = array_to_vector("features").alias("vector")
-    model = LogisticRegression(featuresCol="vector", regParam=penalty, maxIter=30, tol=1e-4).fit(
-        examples.select(vector, F.col(outcome).cast("double").alias("label"))
-    )
-    return model.transform(cases.select("*", vector)).select(
-        *cases.columns, vector_to_array("probability")[1].alias(name)
-    )
+        return cases.withColumn("chance", F.lit((positives + 1) / (total + 2)))
+    training = _with_vector(_in_fixed_order(examples, key, total)).withColumn("label", F.col(outcome).cast("double"))
+    model = LogisticRegression(featuresCol="vector", regParam=penalty, maxIter=30, tol=1e-4).fit(training)
+    chance = vector_to_array("probability")[1].alias("chance")
+    return model.transform(_with_vector(cases)).select(*cases.columns, chance)

@@ -23,13 +23,15 @@ def forecast_daily_plays(
     offset = (floor_divide("ts", DAY_MS) - midnight_millis(cutoff) // DAY_MS).alias("offset")
     daily = materialize(filter_plays(events, "location").groupBy("location", offset).agg(F.count("*").alias("plays")))
     decay = 0.5 ** (1 / half_life_days)
-    history = daily.where("offset < 0").withColumn("weighted", F.col("plays") * F.pow(decay, -F.col("offset")))
+    history = daily.where("offset < 0")
+    # Sums of decimals, unlike sums of doubles, do not depend on the order of the rows.
+    weighted = F.sum((F.col("plays") * F.pow(decay, -F.col("offset"))).cast("decimal(28,12)")).cast("double")
 
-    weekdays = history.groupBy(F.pmod("offset", 7)).agg(F.sum("weighted"), -F.min("offset")).collect()
+    weekdays = history.groupBy(F.pmod("offset", 7)).agg(weighted, -F.min("offset")).collect()
     history_days = max((age for _, _, age in weekdays), default=0)
     rates = _weekday_rates({slot: plays for slot, plays, _ in weekdays}, history_days, decay)
 
-    areas = history.groupBy("location").agg(F.sum("weighted").alias("weighted"))
+    areas = history.groupBy("location").agg(weighted.alias("weighted"))
     each_day = F.posexplode(F.lit([rates[day % 7] for day in range(days)])).alias("offset", "rate")
     forecasts = areas.select("*", each_day).join(daily, ["location", "offset"], "left")
     return forecasts.select(

@@ -51,5 +51,5 @@ def snapshots(events: DataFrame, cutoff: datetime.date) -> DataFrame:
 def predict_lapse(events: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Each active user's ``risk``, from events before the cutoff alone, and whether they ``lapsed``."""
     users = materialize(snapshots(events, cutoff))
-    scored = predict_chance(users.where("age > 0"), users.where("age = 0"), "lapsed", "risk", penalty=0.02)
-    return scored.select("user_id", "risk", "lapsed")
+    scored = predict_chance(users.where("age > 0"), ["user_id", "age"], "lapsed", users.where("age = 0"), penalty=0.02)
+    return scored.selectExpr("user_id", "chance AS risk", "lapsed")

@@ -44,7 +44,8 @@ def link_plays(events: DataFrame, songs: DataFrame, min_confidence: float = 0.5)
     described = candidates.join(_context(candidates, successions), ["probe_id", "song_id", "listing"], "left")
     features = f"array({', '.join(_FEATURES)}) AS features"
     pairs = materialize(described.selectExpr("probe_id", "song_id", "is_matched", "is_true", features))
-    scored = predict_chance(pairs.where("is_matched"), pairs.where("NOT is_matched"), "is_true", "chance", 0.001)
+    examples, cases = pairs.where("is_matched"), pairs.where("NOT is_matched")
+    scored = predict_chance(examples, ["probe_id", "song_id"], "is_true", cases, penalty=0.001)
 
     best = scored.groupBy("probe_id").agg(
         F.expr("max(chance) AS confidence"), F.expr("min(struct(-chance, song_id)).song_id AS song_id")

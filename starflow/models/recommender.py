@@ -57,9 +57,9 @@ def _taste_groups(habits: DataFrame, tastes: int, landmarks: int) -> DataFrame:
         F.expr("map_from_entries(collect_list(struct(axis, listens)) FILTER (WHERE axis IS NOT NULL)) AS per_axis"),
     )
     # Square roots of shares give vectors of length one, so heavy and light users compare alike.
-    direction = f"transform(sequence(1, {landmarks}), axis -> zeroifnull(sqrt(per_axis[axis] / on_axes))) AS direction"
+    direction = f"transform(sequence(1, {landmarks}), axis -> zeroifnull(sqrt(per_axis[axis] / on_axes))) AS features"
     points = materialize(users.selectExpr("user_id", "heard", direction))
-    return assign_clusters(points, "direction", tastes, "taste", max_steps=15).drop("direction")
+    return assign_clusters(points, ["user_id"], tastes, "taste", max_steps=15).drop("features")
 
 
 def _song_scores(credited: DataFrame, habits: DataFrame, users: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def segment_listeners(events: DataFrame, segments: int = 4) -> DataFrame:
     profiles = materialize(daily_profiles(events))
     if profiles.isEmpty():
         return profiles.selectExpr("user_id", "plays", "0 AS segment", "0D AS distance")
-    users = materialize(assign_clusters(profiles, "profile", segments, "segment", restarts=4))
+    points = profiles.withColumn("features", F.col("profile"))
+    users = materialize(assign_clusters(points, ["user_id"], segments, "segment", restarts=4).drop("features"))
     used = {segment for (segment,) in users.select("segment").distinct().collect()}
     for empty in sorted(set(range(segments)) - used):
         outlier = _with_distance(users).orderBy(F.desc("distance"), "user_id").first()

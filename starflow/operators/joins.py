@@ -32,7 +32,9 @@ def join_replicated(
 
     A lookup within the broadcast limit is copied to every executor, and the rows do not move.
     Beyond that limit only the lookup rows of hot keys are copied, once per salt, and the rows with
-    such a key are spread over the salts.
+    such a key are spread over the salts. Exact copies get the same salt, so a large group of them
+    is left to adaptive execution, which can always split this join because both sides are shuffled
+    for it alone.
 
     Args:
         on: Columns of both sides that must be equal. Nulls never match.

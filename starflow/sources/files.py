@@ -10,14 +10,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starflow.functions.text import folder_of
 from starflow.functions.time import exact_time
 from starflow.operators.relational import summary_rows, union_all
-from starflow.storage.filesystem import FileSystem, escape_glob
+from starflow.storage.filesystem import FileSystem
 from starflow.storage.scratch import materialize
 
 
@@ -58,15 +57,12 @@ def scan_prefix(spark: SparkSession, prefix: str, *, whole: bool = False) -> Dat
 
     Like every Spark file source, it passes over names that start with ``_`` or ``.``.
     """
-    try:
-        texts = spark.read.text(escape_glob(prefix) + "*", wholetext=whole, lineSep="\n", recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        texts = None
-    if texts is None or len(texts._jdf.inputFiles()) == 0:
-        raise FileNotFoundError(f"no files under {prefix}")
-    return texts
+    if pattern := FileSystem(spark, prefix).pattern_for(prefix):
+        texts = spark.read.text(pattern, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
+        # The list stays in the JVM; ``texts.inputFiles()`` would copy it name by name.
+        if len(texts._jdf.inputFiles()) > 0:
+            return texts
+    raise FileNotFoundError(f"no files under {prefix}")
 
 
 def read_files(spark: SparkSession, prefix: str) -> DataFrame:

@@ -38,10 +38,21 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def pattern_for(self, prefix: str) -> str | None:
+        """A glob for the paths that start with ``prefix``; None if there are none."""
+        pattern = escape_glob(prefix) + "*"
+        matches = self._fs.globStatus(self._path(pattern))
+        if not matches:
+            return None
+        # Spark logs a stack trace for every real glob, so the usual single folder is named outright.
+        return escape_glob(matches[0].getPath().toString()) if len(matches) == 1 else pattern
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
     def read_text(self, path: str) -> str:
+        if not self.exists(path):
+            raise FileNotFoundError(f"no file {path}")
         stream = self._fs.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

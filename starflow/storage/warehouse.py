@@ -171,6 +171,11 @@ class Warehouse:
         """The number that ``writer`` published with its latest write to the table."""
         return self._existing(table.name).marks.get(writer)
 
+    def has_mark(self, table: Table, mark: Mark) -> bool:
+        """Whether this is the latest mark that its writer published to the table."""
+        writer, number = mark
+        return self.mark(table, writer) == number
+
     def next_id(self, table: Table) -> int:
         """An id above all that the table has given out."""
         return self._existing(table.name).next_id

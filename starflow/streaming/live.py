@@ -20,7 +20,7 @@ from starflow.plans.dimensions import latest_users
 from starflow.plans.star import SONG_NAME, filter_plays
 from starflow.storage.merge import merge, overlay, upsert
 from starflow.storage.scratch import cached
-from starflow.storage.warehouse import Warehouse, partitions_of
+from starflow.storage.warehouse import Mark, Warehouse, partitions_of
 from starflow.streaming.runner import Runner
 from starflow.tables import USERS, Table, weekly
 
@@ -115,15 +115,15 @@ def listening_spells(
     """
     warehouse.create(LISTENING_SPELLS)
 
-    def write_batch(plays: DataFrame, batch_id: int) -> None:
+    def write_batch(plays: DataFrame, mark: Mark) -> None:
         with cached(plays):
             earliest = plays.agg(F.min("ts")).first()[0]
-            if earliest is None or warehouse.mark(LISTENING_SPELLS, runner.checkpoint) == batch_id:
+            if earliest is None or warehouse.has_mark(LISTENING_SPELLS, mark):
                 return
             within_reach = F.col("ended_at") >= exact_time(F.lit(earliest - IDLE_MS))
             touched = partitions_of(LISTENING_SPELLS, warehouse.read(LISTENING_SPELLS).where(within_reach))
             spells = extend_spells(warehouse.read(LISTENING_SPELLS, touched), plays)
-            warehouse.replace(LISTENING_SPELLS, spells, touched, mark=(runner.checkpoint, batch_id))
+            warehouse.replace(LISTENING_SPELLS, spells, touched, mark=mark)
 
     return runner.start(first_arrivals(filter_plays(events, "userid"), ("userid", "ts"), forget_after), write_batch)
 

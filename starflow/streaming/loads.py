@@ -14,7 +14,7 @@ from starflow.plans.etl import WritePolicy, append_in_order
 from starflow.plans.incremental import append_new_facts, extend_star
 from starflow.sources.records import check_records, load_json_auto, mapped_keys, skip_blank
 from starflow.storage.scratch import cached
-from starflow.storage.warehouse import Warehouse
+from starflow.storage.warehouse import Mark, Warehouse
 from starflow.streaming.runner import Runner
 from starflow.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, Table
 
@@ -26,12 +26,11 @@ LOG_LEDGER = Table(
 """One entry per log file and batch. ``read_ledger`` sums them per file."""
 
 
-def _append_once(warehouse: Warehouse, runner: Runner, batch_id: int, *writes: tuple[Table, DataFrame]) -> None:
+def _append_once(warehouse: Warehouse, mark: Mark, *writes: tuple[Table, DataFrame]) -> None:
     """Append a batch's rows to each table, unless an interrupted run of the batch has done so."""
     tables = [table for table, _ in writes]
     rows = {table.name: table_rows for table, table_rows in writes}
-    completed = [table for table in tables if warehouse.mark(table, runner.checkpoint) == batch_id]
-    policy = WritePolicy(mark=(runner.checkpoint, batch_id), completed=completed)
+    policy = WritePolicy(mark=mark, completed=[table for table in tables if warehouse.has_mark(table, mark)])
     append_in_order(warehouse, tables, lambda table: rows[table.name], policy)
 
 
@@ -40,11 +39,11 @@ def load_logs(warehouse: Warehouse, json_paths: Sequence[str], lines: DataFrame,
     keys = mapped_keys(json_paths, STAGING_EVENTS)
     warehouse.create(STAGING_EVENTS, LOG_LEDGER)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, mark: Mark) -> None:
         checked = check_records(batch, STAGING_EVENTS, keys)
         with cached(checked.withColumn("blank", is_blank("raw_text")).drop("raw_text")) as rows:
             writes = (STAGING_EVENTS, rows.where("NOT blank")), (LOG_LEDGER, _ledger_entries(rows))
-            _append_once(warehouse, runner, batch_id, *writes)
+            _append_once(warehouse, mark, *writes)
 
     return runner.start(lines, write_batch)
 
@@ -91,11 +90,11 @@ def load_star(
     keys = mapped_keys(json_paths, STAGING_EVENTS)
     warehouse.create(*STAGING_TABLES, *tables)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, mark: Mark) -> None:
         events = check_records(skip_blank(batch.where("is_log")), STAGING_EVENTS, keys).drop("raw_text")
         songs = load_json_auto(batch.where("NOT is_log"), STAGING_SONGS).drop("raw_text")
         with cached(events), cached(songs):
-            _append_once(warehouse, runner, batch_id, (STAGING_EVENTS, events), (STAGING_SONGS, songs))
+            _append_once(warehouse, mark, (STAGING_EVENTS, events), (STAGING_SONGS, songs))
             extend_star(warehouse, sound_rows(events), sound_rows(songs), tables)
 
     record = ("file_path", "line_no", "raw_text")

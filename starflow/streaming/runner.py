@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,6 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starflow.storage.filesystem import FileSystem
+from starflow.storage.warehouse import Mark
+
 _STORE = "spark.sql.streaming.stateStore"
 _STARTING = threading.Lock()
 
@@ -51,9 +55,15 @@ class Runner:
     interval: str | None = None
 
     def start(
-        self, rows: DataFrame, write_batch: Callable[[DataFrame, int], None], mode: str = "append"
+        self, rows: DataFrame, write_batch: Callable[[DataFrame, Mark], None], mode: str = "append"
     ) -> StreamingQuery:
+        """Call ``write_batch`` with each batch and its mark. A batch that is run again has the same mark."""
+
+        def with_mark(batch: DataFrame, batch_id: int) -> None:
+            metadata = FileSystem(batch.sparkSession, self.checkpoint).read_text(f"{self.checkpoint}/metadata")
+            write_batch(batch, (json.loads(metadata)["id"], batch_id))
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(with_mark).trigger(**trigger)
         with _state_defaults(rows.sparkSession):
             return writer.start(checkpointLocation=self.checkpoint)

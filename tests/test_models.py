@@ -13,7 +13,19 @@ from pyspark.sql import functions as F
 from starflow.models import embeddings, forecast, jobs, lapse, matcher, recommender, release_year, segments
 from starflow.plans.star import play_facts
 from starflow.sources.staged import staged, staged_events
-from tests.support import at, bag, duckdb_over, event, events_frame, frame, millis, song, songs_frame
+from tests.support import (
+    LARGE_DATA_PLANS,
+    at,
+    bag,
+    duckdb_over,
+    event,
+    events_frame,
+    frame,
+    millis,
+    settings,
+    song,
+    songs_frame,
+)
 
 CUTOFF = str(jobs.DEFAULT_CUTOFF)
 
@@ -46,6 +58,13 @@ def test_recommendations_are_unheard_and_beat_popularity(spark, data_dir):
     assert len(advised & later) > 1.3 * len(popular & later)
 
 
+def test_recommendations_depend_on_the_earlier_facts_alone(spark, data_dir, earlier_events):
+    usual = bag(jobs.recommend_songs(spark, data_dir))
+    with settings(spark, LARGE_DATA_PLANS):
+        facts = play_facts(earlier_events.repartition(3), staged(spark, data_dir)[1])
+        assert bag(recommender.recommend_songs(facts)) == usual
+
+
 def test_a_user_who_has_heard_nearly_everything_gets_the_rest(spark):
     rows = [(1, f"SO{number}", "AR1") for number in range(30)] + [(2, "SO0", "AR2"), (2, "rare", "AR2")]
     advised = recommender.recommend_songs(

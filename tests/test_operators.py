@@ -17,7 +17,7 @@ from starflow.operators.joins import join_replicated
 from starflow.operators.ordering import assign_identity, number_rows, running_total, with_neighbour
 from starflow.operators.overlap import nearest_sets, similar_sets
 from starflow.operators.pagerank import pagerank
-from tests.support import bag, frame, plan_of
+from tests.support import bag, frame, plan_of, settings
 
 
 def skewed(spark, count):
@@ -38,6 +38,23 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(spark, large_data_plans):
     assert sum(per_task.values()) == 30_000 and max(per_task.values()) < 10_000
 
 
+def test_a_large_group_of_copies_is_split_even_between_two_aggregates(spark, large_data_plans):
+    copies = skewed(spark, 300_000).where("key IS NOT NULL").selectExpr("IF(id % 50 = 1, key, 0) AS key")
+    counts = (
+        join_replicated(copies, spark.range(1000).selectExpr("id % 500 AS key").distinct(), ["key"])
+        .groupBy("key")
+        .count()
+    )
+    sizes = {
+        "skewJoin.skewedPartitionThresholdInBytes": 1,
+        "skewJoin.skewedPartitionFactor": 2,
+        "advisoryPartitionSizeInBytes": 1000,
+    }
+    with settings(spark, {f"spark.sql.adaptive.{name}": value for name, value in sizes.items()}):
+        assert len(counts.collect()) == 5
+    assert "skew=true" in plan_of(counts)
+
+
 def test_only_a_small_lookup_is_broadcast(spark):
     rows = skewed(spark, 10**7)
     assert "BroadcastHashJoin" in plan_of(join_replicated(rows, spark.range(10).toDF("key"), ["key"]))
