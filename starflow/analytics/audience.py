@@ -115,7 +115,7 @@ def active_listeners(events: DataFrame) -> DataFrame:
 def cohort_retention(events: DataFrame) -> DataFrame:
     """For the users who first played in each week, the share that plays in each later week."""
     weeks = filter_plays(events, "userid").select("userid", week_start(utc_day("ts")).alias("week")).distinct()
-    cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("userid")))
+    cohorts = weeks.dropna().withColumn("cohort_week", F.min("week").over(Window.partitionBy("userid")))
     returns = cohorts.groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) AS weeks_since")).count()
     curves = returns.groupBy("cohort_week").agg(
         F.map_from_entries(F.collect_list(F.struct("weeks_since", "count"))).alias("users"),

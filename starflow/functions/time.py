@@ -1,6 +1,6 @@
 """Epoch arithmetic and calendar parts.
 
-Every timestamp here is a UTC time without a zone (``timestamp_ntz``). Spark's own epoch functions
+Every stored timestamp is a UTC time without a zone (``timestamp_ntz``). Spark's own epoch functions
 give zoned timestamps, whose hour and day would follow the session's time zone.
 """
 
@@ -37,13 +37,13 @@ def floor_divide(value: Column | str, divisor: int) -> Column:
     return int_divide(value, divisor) - (value % divisor < 0).cast("int")
 
 
-def _after_epoch(unit: str, amount: Column, limit: int) -> Column:
-    return F.timestamp_add(unit, F.when(amount.between(-limit, limit), amount), F.expr(_EPOCH))
+def _within(amount: Column | str, limit: int) -> Column:
+    return F.when(_column(amount).between(-limit, limit), _column(amount))
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:
     """The time that lies ``seconds`` after 1970-01-01; null if no timestamp can hold it."""
-    return _after_epoch("SECOND", _column(seconds), MAX_EPOCH_SECONDS)
+    return F.timestamp_add("SECOND", _within(seconds, MAX_EPOCH_SECONDS), F.expr(_EPOCH))
 
 
 def from_epoch_millis(millis: Column | str) -> Column:
@@ -53,7 +53,12 @@ def from_epoch_millis(millis: Column | str) -> Column:
 
 def exact_time(millis: Column | str) -> Column:
     """Epoch milliseconds as a time that keeps the milliseconds."""
-    return _after_epoch("MILLISECOND", _column(millis), MAX_EPOCH_SECONDS * SECOND_MS)
+    return F.timestamp_add("MILLISECOND", _within(millis, MAX_EPOCH_SECONDS * SECOND_MS), F.expr(_EPOCH))
+
+
+def instant(millis: Column | str) -> Column:
+    """Epoch milliseconds as a zoned timestamp, which Spark's watermarks require. Never stored."""
+    return F.timestamp_millis(_within(millis, MAX_EPOCH_SECONDS * SECOND_MS))
 
 
 def to_epoch_millis(time: Column | str) -> Column:

@@ -26,7 +26,7 @@ from starflow.plans.star import (
 )
 from starflow.sources.delivery import Delivery
 from starflow.storage.merge import append_missing
-from starflow.storage.scratch import materialize
+from starflow.storage.scratch import cached, materialize
 from starflow.storage.warehouse import Warehouse
 from starflow.tables import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, Table
 
@@ -59,23 +59,31 @@ def load_increment(warehouse: Warehouse, delivery: Delivery, load_id: str) -> No
 def extend_star(
     warehouse: Warehouse, new_events: DataFrame, new_songs: DataFrame, tables: Sequence[Table] = STAR_TABLES
 ) -> None:
-    """Bring star tables up to date with rows that were just staged, as if they were rebuilt.
-
-    New plays meet the whole catalog, and new songs meet all staged plays.
-    """
+    """Bring star tables up to date with rows that were just staged, as if they were rebuilt."""
 
     def extend(table: Table) -> None:
-        if table is not SONGPLAYS:
-            rows = offered_rows(table, new_events, new_songs)
+        if table == SONGPLAYS:
+            _extend_facts(warehouse, new_events, new_songs)
         else:
-            rows = build_songplays(new_events, warehouse.read(STAGING_SONGS))
-            if not new_songs.isEmpty():
-                rows = rows.union(build_songplays(warehouse.read(STAGING_EVENTS), new_songs)).distinct()
-        append_missing(warehouse, table, rows, table.supplied)
+            append_missing(warehouse, table, offered_rows(table, new_events, new_songs), table.supplied)
 
     concurrently(warehouse.spark, extend, tables)
 
 
+def _extend_facts(warehouse: Warehouse, new_events: DataFrame, new_songs: DataFrame) -> None:
+    """New plays meet the whole catalog. Earlier plays are read only for songs that it did not list."""
+    listing = ("artist_name", "title", "song_id", "artist_id")
+    catalog, delivered = warehouse.read(STAGING_SONGS).select(*listing), new_songs.select(*listing)
+    # The catalog includes the delivery, so a listing is new if the delivery accounts for all its rows.
+    balance = catalog.withColumn("rows", F.lit(1)).union(delivered.withColumn("rows", F.lit(-1)))
+    first_listed = balance.groupBy(*listing).agg(F.sum("rows").alias("earlier")).where("earlier = 0")
+    with cached(first_listed):
+        facts = build_songplays(new_events, catalog)
+        if first_listed.count() > 0:
+            facts = facts.union(build_songplays(warehouse.read(STAGING_EVENTS), first_listed)).distinct()
+        append_missing(warehouse, SONGPLAYS, facts, SONGPLAYS.supplied)
+
+
 def append_new_facts(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load_no: int | None = None) -> None:
     """Store the facts of ``events`` that the fact table lacks. Only the weeks they lie in are read.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starflow.functions.text import normalize_name
@@ -12,6 +12,8 @@ from starflow.operators.joins import join_replicated
 from starflow.plans.star import SONG_NAME, catalog_names, filter_plays, miss_catalog
 from starflow.storage.scratch import materialize
 
+_SPELLING = ("spelled_song", "spelled_artist", "match_kind")
+
 
 def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The played names that miss the catalog, with the likely reason and their demand."""
@@ -49,10 +51,10 @@ def ambiguous_song_names(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def _under_both_spellings(rows: DataFrame) -> DataFrame:
-    """Each row twice, with a ``spelling`` of its names: once exact and once normalized."""
+    """Each row twice, with a ``_SPELLING`` of its names: once exact and once normalized."""
     normalized = rows.withColumns({f"plain_{name}": normalize_name(F.col(name)) for name in SONG_NAME})
-    spellings = "stack(2, 'exact', array(artist, song), 'normalized', array(plain_artist, plain_song))"
-    return normalized.selectExpr(*rows.columns, f"{spellings} AS (match_kind, spelling)")
+    spellings = "stack(2, song, artist, 'exact', plain_song, plain_artist, 'normalized')"
+    return normalized.selectExpr(*rows.columns, f"{spellings} AS ({', '.join(_SPELLING)})")
 
 
 def _gap_to(listing: str) -> Column:
@@ -71,12 +73,12 @@ def match_songs_normalized(events: DataFrame, songs: DataFrame) -> DataFrame:
     played = filter_plays(events).groupBy(*SONG_NAME, "length").agg(F.count("*").alias("plays"))
     listed = (
         _under_both_spellings(catalog_names(songs, "duration AS length", "song_id"))
-        .groupBy("match_kind", "spelling", "length")
+        .groupBy(*_SPELLING, "length")
         .agg(F.min("song_id").alias("song_id"))
     )
     points = _under_both_spellings(played).unionByName(listed, allowMissingColumns=True)
 
-    name = Window.partitionBy("match_kind", "spelling")
+    name = Window.partitionBy(*_SPELLING)
     timed = F.when(F.isnotnull("song_id") & F.isnotnull("length"), F.struct("length", "song_id"))
     shorter = F.max(timed).over(name.orderBy("length"))
     longer = F.min(timed).over(name.orderBy(F.desc("length")))

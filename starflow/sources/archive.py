@@ -1,6 +1,7 @@
 """Archives: many small source files kept as the rows of a few large Parquet files.
 
-Opening a file per song is the main cost of loading the catalog. An archive pays it once.
+Opening a file per song is the main cost of loading the catalog. An archive pays it once. Its JSON
+compresses so well that a small one would be parsed by a task or two, so those are dealt out first.
 """
 
 from __future__ import annotations
@@ -33,13 +34,13 @@ def read_archive(spark: SparkSession, location: str, archive: Table) -> DataFram
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
-    """The rows of a log archive as raw records. They compress so well that few tasks would parse them all."""
+    """The rows of a log archive as raw records."""
     return spread(archive.selectExpr("file_path", "line_no", "line_text AS raw_text"), "file_path", "line_no")
 
 
 def archived_files(archive: DataFrame) -> DataFrame:
     """The rows of a song archive as raw records."""
-    return archive.selectExpr("file_path", "1L AS line_no", "file_text AS raw_text", "modified_at")
+    return spread(archive.selectExpr("file_path", "1L AS line_no", "file_text AS raw_text", "modified_at"), "file_path")
 
 
 def pack_song_files(warehouse: Warehouse, raw_songs: DataFrame) -> None:

@@ -7,14 +7,15 @@ later than that are then dropped.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starflow.functions.text import fingerprint
-from starflow.functions.time import HOUR_MS, MINUTE_MS, exact_time, floor_divide, to_epoch_millis
+from starflow.functions.time import MINUTE_MS, exact_time, floor_divide, instant, to_epoch_millis
 from starflow.operators.ordering import top_per_group
 from starflow.plans.dimensions import latest_users
 from starflow.plans.star import SONG_NAME, filter_plays
@@ -24,8 +25,6 @@ from starflow.storage.warehouse import Mark, Warehouse, partitions_of
 from starflow.streaming.runner import Runner
 from starflow.tables import USERS, Table, weekly
 
-TREND_PERIOD_MS = 24 * HOUR_MS
-TREND_STEP_MS = 6 * HOUR_MS
 IDLE_MS = 30 * MINUTE_MS
 
 LIVE_USERS = Table("live_users", {**USERS.columns, "first_ts": "bigint", "last_ts": "bigint"}, key="user_id")
@@ -49,13 +48,30 @@ LISTENING_SPELLS = Table(
 )
 
 
-def first_arrivals(events: DataFrame, columns: Sequence[str], forget_after: str | None) -> DataFrame:
-    """Pass on each distinct combination of ``columns``, which include ``ts``, only once."""
-    keyed = events.select(*columns, fingerprint(*columns).alias("_rest"))
-    if forget_after is None:
-        return keyed.dropDuplicates(["ts", "_rest"]).select(*columns)
-    timed = keyed.withColumn("_time", F.timestamp_millis("ts")).withWatermark("_time", forget_after)
-    return timed.dropDuplicates(["_time", "_rest"]).select(*columns)
+def first_arrivals(
+    events: DataFrame, identity: Sequence[str], keep: Sequence[str], forget_after: str | None
+) -> DataFrame:
+    """``ts``, ``event_time`` and the ``keep`` columns, once for each distinct time and ``identity``."""
+    keyed = _without_nearby_copies(events.select("ts", *keep, fingerprint(*identity).alias("_identity")))
+    timed = keyed.withColumn("event_time", instant("ts"))
+    if forget_after is not None:
+        timed = timed.withWatermark("event_time", forget_after)
+    return timed.dropDuplicates(["event_time", "_identity"]).drop("_identity")
+
+
+def _window_start(totals: DataFrame, name: str) -> DataFrame:
+    """Replace Spark's ``window`` column by its start in UTC, without a zone."""
+    return totals.withColumn(name, exact_time(F.unix_millis("window.start"))).drop("window")
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies before the shuffle. On a stream Spark would send all copies of a row to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def current_users(warehouse: Warehouse, events: DataFrame, runner: Runner) -> StreamingQuery:
@@ -72,12 +88,11 @@ def hourly_plays(
     """Keep the plays and song seconds of each UTC hour and subscription level."""
     warehouse.create(HOURLY_PLAYS)
     key = ["hour_start", "level"]
-    totals = (
-        first_arrivals(filter_plays(events), events.columns, forget_after)
-        .withColumn("hour_start", exact_time(floor_divide("ts", HOUR_MS) * HOUR_MS))
-        .groupBy(*key)
-        .agg(F.count("*").alias("plays"), F.zeroifnull(F.sum("length")).cast("bigint").alias("seconds"))
+    plays = first_arrivals(filter_plays(events), events.columns, ("level", "length"), forget_after)
+    windows = plays.groupBy(F.window("event_time", "1 hour"), "level").agg(
+        F.count("*").alias("plays"), F.zeroifnull(F.sum("length")).cast("bigint").alias("seconds")
     )
+    totals = _window_start(windows, "hour_start")
     return runner.start(totals, lambda changes, _: upsert(warehouse, HOURLY_PLAYS, changes, key), "update")
 
 
@@ -90,13 +105,9 @@ def trending_songs(
     """
     warehouse.create(TRENDING_SONGS)
     key = ["period_start", *SONG_NAME]
-    counts = (
-        first_arrivals(filter_plays(events, *SONG_NAME), ("sessionid", "ts", *SONG_NAME), forget_after)
-        .withColumn("earlier_by", F.explode(F.lit(list(range(0, TREND_PERIOD_MS, TREND_STEP_MS)))))
-        .withColumn("period_start", exact_time(floor_divide("ts", TREND_STEP_MS) * TREND_STEP_MS - F.col("earlier_by")))
-        .groupBy(*key)
-        .agg(F.count("*").alias("listens"))
-    )
+    listens = first_arrivals(filter_plays(events, *SONG_NAME), ("sessionid", *SONG_NAME), SONG_NAME, forget_after)
+    periods = listens.groupBy(F.window("event_time", "24 hours", "6 hours"), *SONG_NAME)
+    counts = _window_start(periods.agg(F.count("*").alias("listens")), "period_start")
 
     def rank_again(chart: DataFrame, changes: DataFrame) -> DataFrame:
         contenders = overlay(chart.drop("rank"), changes, key)
@@ -125,7 +136,8 @@ def listening_spells(
             spells = extend_spells(warehouse.read(LISTENING_SPELLS, touched), plays)
             warehouse.replace(LISTENING_SPELLS, spells, touched, mark=mark)
 
-    return runner.start(first_arrivals(filter_plays(events, "userid"), ("userid", "ts"), forget_after), write_batch)
+    new_plays = first_arrivals(filter_plays(events, "userid"), ["userid"], ["userid"], forget_after)
+    return runner.start(new_plays, write_batch)
 
 
 def extend_spells(spells: DataFrame, plays: DataFrame) -> DataFrame:

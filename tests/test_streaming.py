@@ -62,7 +62,7 @@ def feed(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name", ["load_logs", "etl", "songplays", "current_users", "trending_songs", "listening_spells"]
+    "name", ["load_logs", "etl", "songplays", "current_users", "hourly_plays", "trending_songs", "listening_spells"]
 )
 def test_a_batch_that_is_run_again_is_not_stored_twice(spark, tmp_path, name):
     data_dir = write_awkward_data(tmp_path, seed=1)
@@ -74,6 +74,7 @@ def test_a_batch_that_is_run_again_is_not_stored_twice(spark, tmp_path, name):
         "etl": (loads.load_star, [JSON_PATHS], [delivery.raw_logs, delivery.raw_songs], SONGPLAYS),
         "songplays": (loads.load_facts, [songs], [events], SONGPLAYS),
         "current_users": (live.current_users, [], [events], live.LIVE_USERS),
+        "hourly_plays": (live.hourly_plays, [], [events], live.HOURLY_PLAYS),
         "trending_songs": (live.trending_songs, [], [events], live.TRENDING_SONGS),
         "listening_spells": (live.listening_spells, [], [events], live.LISTENING_SPELLS),
     }[name]
