@@ -15,6 +15,7 @@ from starflow.storage.scratch import RollingCopy, cached, materialize
 
 _POOL = -1
 _STEPS_PER_COPY = 7
+_MIN_FLOWS_PER_TASK = 40_000
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float, shard_size: int = 4096) -> DataFrame:
@@ -26,15 +27,18 @@ def pagerank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float, sha
         shard_size: A node's edges are packed into lists of about this many, which spreads a hub.
     """
     keep = RollingCopy()
-    with cached(_successor_lists(materialize(_flows(nodes, edges, damping)), shard_size)) as successors:
+    flows = materialize(_flows(nodes, edges, damping))
+    most_tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # At least two, since Spark would shuffle a single partition anew for every join.
+    tasks = min(2 + flows.count() // _MIN_FLOWS_PER_TASK, most_tasks)
+    with cached(_successor_lists(flows, shard_size, tasks)) as successors:
         # Spark relies on the partitioning of a cached table only once the cache is filled.
         successors.count()
         # All score starts in the pool, so one extra step gives the even start.
         scores = successors.selectExpr("node", "shard", f"double(node = {_POOL}) AS score")
         for steps_left in range(steps, -1, -1):
-            sent = successors.join(scores.hint("shuffle_hash"), ["node", "shard"]).selectExpr(
-                "score", "inline(targets)"
-            )
+            placed = scores.repartition(tasks, "node", "shard").hint("shuffle_hash")
+            sent = successors.join(placed, ["node", "shard"]).selectExpr("score", "inline(targets)")
             totals = sent.groupBy("target").agg(F.expr("sum(score * share) AS score"), F.expr("max(shards) AS shards"))
             scores = totals.selectExpr("target AS node", "explode(sequence(0, shards - 1)) AS shard", "score")
             if steps_left % _STEPS_PER_COPY == 0:
@@ -59,7 +63,7 @@ def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return to_nodes.union(to_pool)
 
 
-def _successor_lists(flows: DataFrame, shard_size: int) -> DataFrame:
+def _successor_lists(flows: DataFrame, shard_size: int, tasks: int) -> DataFrame:
     """The flows by source ``node`` and ``shard``, partitioned so that no step moves them again.
 
     Each list also sends nothing to its own node, which tells that node how many shards to supply.
@@ -70,6 +74,7 @@ def _successor_lists(flows: DataFrame, shard_size: int) -> DataFrame:
     return (
         join_replicated(flows, sources, ["source"])
         .selectExpr("*", "source AS node", "pmod(hash(target), shards) AS shard")
+        .repartition(tasks, "node", "shard")
         .groupBy("node", "shard")
         .agg(F.expr(f"array_append({to_others}, {to_itself}) AS targets"))
     )

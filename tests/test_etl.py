@@ -186,3 +186,20 @@ def test_the_command_line_runs_a_load_from_reset_to_query(spark, locations, tmp_
     query = "SELECT title, weekday FROM songplays JOIN songs USING (song_id) JOIN time USING (start_time)"
     assert main(["sql", folder, query, f"--output={tmp_path}/result"]) == 0
     assert bag(spark.read.parquet(f"{tmp_path}/result")) == Counter([("First", 5), ("First", 5), ("Second", 1)])
+
+
+def test_the_command_line_loads_from_a_packed_archive(spark, locations, tmp_path):
+    folder, (logs, mapping, songs) = str(tmp_path / "warehouse"), locations
+    delivery = [f"--logs={logs}", f"--mapping={mapping}", f"--songs={folder}/song_archive"]
+    for command in (
+        ["pack", folder, songs],
+        ["refresh", folder, *delivery],
+        ["update", folder, *delivery, "--load-id=2"],
+    ):
+        assert main(command) == 0
+    assert sizes(Warehouse(spark, folder)) == SIZES | {"staging_events": 14, "staging_songs": 10}
+
+
+def test_the_command_line_runs_a_job_by_name(spark, data_dir, tmp_path):
+    assert main(["run", "top_songs", data_dir, f"--output={tmp_path}/chart"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/chart").count() == 100
