@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,19 +52,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
-class RollingCopy:
-    """Materializes the successive states of an iteration and keeps only the latest two."""
+class WorkingCopies:
+    """Materializes the intermediate results of a ``with`` block, and removes them when it ends.
+
+    Whatever leaves the block must not read them any more: pass it through ``materialize``.
+    """
 
     def __init__(self) -> None:
-        self._folders: list[FreshFolder] = []
+        self._copies: list[tuple[DataFrame, FreshFolder]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*(copy for copy, _ in self._copies))
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        self._folders.append(_fresh_folder(rows.sparkSession, "state"))
-        copy = _write_and_read(rows, self._folders[-1].path)
-        if len(self._folders) > 2:
-            self._folders.pop(0).remove()
+        folder = _fresh_folder(rows.sparkSession, "state")
+        copy = _write_and_read(rows, folder.path)
+        self._copies.append((copy, folder))
         return copy
 
+    def release(self, *copies: DataFrame) -> None:
+        """Remove copies that are superseded before the block ends."""
+        done = set(map(id, copies))
+        for copy, folder in self._copies:
+            if id(copy) in done:
+                folder.remove()
+        self._copies = [(copy, folder) for copy, folder in self._copies if id(copy) not in done]
+
+
+class RollingCopy(WorkingCopies):
+    """Materializes the successive states of an iteration and keeps only the latest two."""
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        latest = super().__call__(rows)
+        self.release(*(copy for copy, _ in self._copies[:-2]))
+        return latest
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
