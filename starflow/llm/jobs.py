@@ -10,15 +10,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.llm.decontamination import find_benchmark_overlap
+from starflow.llm.html_text import extract_main_text
 from starflow.llm.jaccard import jaccard_join
+from starflow.llm.language import fit_language_model
+from starflow.llm.licenses import find_licenses
 from starflow.llm.mixing import mix_sources
+from starflow.llm.neighbours import nearest_neighbours
+from starflow.llm.secret_scan import find_secrets
 from starflow.llm.substrings import remove_repeated_passages
+from starflow.llm.toxicity import fit_toxicity_model
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document belongs to one of several parts that its id decides."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
 def _digest(parts: Column) -> Column:
     return F.sha2(F.array_join(parts, ","), 256)
 
@@ -50,3 +61,51 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and number of links, at a similarity of 0.85 over shingles of four words."""
     return jaccard_join(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85).drop("n_rows")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, from a model that has not seen the third of them that is held out."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, 3))
+    model = fit_language_model(docs.where("NOT held_out"))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the passages that state them."""
+    found = find_licenses(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "license", "similarity", "licenses", "findings")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has secrets. The counts and the digest cover the kinds that have a fixed shape."""
+
+    def labels(*kinds: str) -> Column:
+        chosen = F.filter("secrets", lambda span: span.kind.isin(*kinds))
+        return F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    shaped = ("assign", "access", "hex")
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(labels(kind)).cast("long").alias(f"n_{kind}") for kind in shaped),
+        _digest(labels(*shaped)).alias("base_sha256"),
+        F.array_join(labels(*shaped, "novel"), ",").alias("spans"),
+    )
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, from a model that has not seen the labels of the fifth that is held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, 5)
+    model = fit_toxicity_model(docs, labels.where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
