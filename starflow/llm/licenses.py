@@ -29,7 +29,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] | None =
     ``templates`` (licence, text) whose size allows a Dice coefficient of ``threshold``, and states the
     licence of the most similar one that reaches it. Ties go to the first licence by name.
 
-    - ``findings``: each such ``passage`` with its ``license`` and ``similarity``, most shared bigrams first.
+    - ``findings``: each such ``passage`` with its ``license`` and ``similarity``, the longest and closest first.
     - ``license``, ``similarity``: those of the first finding, or null.
     - ``licenses``: all licences found, sorted.
 
@@ -105,7 +105,7 @@ def _best_match(passage: Column, own: Column, templates: Column, ratio: float) -
         )
 
     def describe(best: Column) -> Column:
-        fields = {"order": -best.shared, "license": best.license, "similarity": -best.order, "passage": passage}
+        fields = {"order": best.order * best.shared, "license": best.license, "similarity": -best.order, "passage": passage}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     return _once(F.array_min(F.transform(F.filter(templates, within_bounds), compare)), describe)

@@ -27,7 +27,6 @@ _SHAPES = {
     "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
 }
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_HEXADECIMAL = re.compile(r"[0-9a-f-]+|[0-9A-F-]+")
 _ONE_WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+|[0-9]+")
 # A context is sensitive after a telling name or a URL's user, for a vendor's key prefix, and inside a private key.
 _SENSITIVE_LEAD = re.compile(
@@ -37,6 +36,10 @@ _SENSITIVE_LEAD = re.compile(
 _VENDOR_PREFIX = re.compile(r"AIza|eyJ|gh[oprsu]_|glpat-|[rs]k[-_]|xox[abprs]-")
 _PRIVATE_KEY = re.compile(r"PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END")
 _LEAD_CHARACTERS, _CONTEXT_CHARACTERS = 48, 1000
+# Every measurement ends in this known text, which pays for the frame. No match is sought near the end of one.
+_CLOSING = "<the string before this one is being measured>"
+# Pieces this short get no entropy coding, so only matches shorten them, whatever their alphabet.
+_PIECE_CHARACTERS = 48
 
 # Words that identifiers in source code and settings are commonly made of.
 _IDENTIFIER_WORDS = """
@@ -58,38 +61,45 @@ _IDENTIFIER_WORDS = """
 Span = tuple[str, int, int]
 
 
+class _Primed:
+    """A compressor whose dictionary is the given text."""
+
+    def __init__(self, known: str):
+        dictionary = zstandard.ZstdCompressionDict(f"{known} {_CLOSING}".encode(), zstandard.DICT_TYPE_RAWCONTENT)
+        self._compressor = zstandard.ZstdCompressor(level=7, dict_data=dictionary)
+        self._overhead = len(self._compressor.compress(_CLOSING.encode()))
+
+    def marginal_bytes(self, value: str) -> int:
+        pieces = (value[start : start + _PIECE_CHARACTERS] for start in range(0, len(value), _PIECE_CHARACTERS))
+        return sum(len(self._compressor.compress((piece + _CLOSING).encode())) - self._overhead for piece in pieces)
+
+
 @dataclass
 class SecretScanner:
     """Finds the secrets of one text at a time.
 
     Attributes:
-        identifiers: More words to prime the compressor with, such as those of ``identifier_words``.
-        min_bits: The marginal bits per character from which a string counts as incompressible.
-            Hexadecimal strings carry less, and need two thirds of it.
+        identifiers: More words for the identifier dictionary, such as those of ``identifier_words``.
+        min_novelty: The marginal bytes per character from which a string counts as incompressible.
     """
 
     identifiers: Sequence[str] = ()
-    min_bits: float = 6.5
+    min_novelty: float = 0.9
 
-    @cached_property
-    def _compressor(self) -> zstandard.ZstdCompressor:
-        words = [*self.identifiers, *map(str.upper, (*self.identifiers, *_IDENTIFIER_WORDS))]
-        dictionary = zstandard.ZstdCompressionDict("_".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level=15)
-        return zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
+    def __reduce__(self) -> tuple:
+        """A compressor cannot be sent to executors, so each of them primes its own."""
+        return SecretScanner, (self.identifiers, self.min_novelty)
 
     @cached_property
-    def _primer(self) -> str:
-        """Compressed ahead of every context, because a raw dictionary does not teach letter frequencies."""
-        return "".join(word.title() + "_" * (place % 3 == 0) for place, word in enumerate(_IDENTIFIER_WORDS))
+    def _by_identifiers(self) -> _Primed:
+        words = dict.fromkeys(map(str.lower, (*reversed(self.identifiers), *_IDENTIFIER_WORDS)))
+        return _Primed("".join(f"_{word}_{word.upper()}_{word.title()}" for word in words))
 
-    def marginal_bits(self, text: str, start: int, end: int) -> float:
-        """The bits per character that a stretch adds to its context. Its own repeats are no context."""
+    def novelty(self, text: str, start: int, end: int) -> float:
+        """The bytes per character that a stretch costs, given the identifiers or its context without its repeats."""
         value = text[start:end]
-        before = self._primer + text[max(start - _CONTEXT_CHARACTERS, 0) : start].replace(value, "")
-        after = text[end : end + _CONTEXT_CHARACTERS].replace(value, "")
-        with_it, without = (len(self._compressor.compress(f"{before}{part}{after}".encode())) for part in (value, ""))
-        return 8 * (with_it - without) / len(value)
+        context = text[max(start - _CONTEXT_CHARACTERS, 0) : end + _CONTEXT_CHARACTERS].replace(value, " ")
+        return min(primed.marginal_bytes(value) for primed in (self._by_identifiers, _Primed(context))) / len(value)
 
     def spans(self, text: str | None) -> list[Span]:
         """Each secret's kind, start and end in code points, by start and then in the order of ``KINDS``."""
@@ -121,10 +131,9 @@ class SecretScanner:
             if _ONE_WORD.fullmatch(match[0]) or all(known[start:end]):
                 continue
             lead = text[max(start - _LEAD_CHARACTERS, 0) : start]
-            if in_key[start] or _VENDOR_PREFIX.match(match[0]) or _SENSITIVE_LEAD.search(lead):
-                needed = self.min_bits * (2 / 3 if _HEXADECIMAL.fullmatch(match[0]) else 1)
-                if self.marginal_bits(text, start, end) >= needed:
-                    yield "novel", start, end
+            sensitive = in_key[start] or _VENDOR_PREFIX.match(match[0]) or _SENSITIVE_LEAD.search(lead)
+            if sensitive and self.novelty(text, start, end) >= self.min_novelty:
+                yield "novel", start, end
 
 
 def _mask(length: int, stretches: list[tuple[int, int]]) -> bytearray:
@@ -158,16 +167,11 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataF
     default the scanner is primed with the ``identifier_words`` of ``docs``.
     """
     scanner = scanner or SecretScanner(identifier_words(docs))
-    find = per_row(_unused(scanner).spans, "array<struct<kind: string, start: long, end: long>>")
+    find = per_row(scanner.spans, "array<struct<kind: string, start: long, end: long>>")
     return docs.withColumn("secrets", find("text"))
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner | None = None, placeholder: str = "<SECRET>") -> DataFrame:
     """Replace what ``find_secrets`` finds in ``text``. Every row stays, and a null text stays null."""
-    scanner = _unused(scanner or SecretScanner(identifier_words(docs)))
+    scanner = scanner or SecretScanner(identifier_words(docs))
     return docs.withColumn("text", per_row(lambda text: scanner.redact(text, placeholder), "string")("text"))
-
-
-def _unused(scanner: SecretScanner) -> SecretScanner:
-    """A copy that has made no compressor yet, since one cannot be sent to executors."""
-    return SecretScanner(scanner.identifiers, scanner.min_bits)

@@ -4,7 +4,7 @@
 2. Spark counts the patterns of votes over the whole corpus. From these counts a generative label model
    estimates how accurate the voters are and which of them err together.
 3. A logistic regression is trained on the label model's posterior labels. It weighs single terms,
-   their density and the length of the text, which the votes cannot, and gives the score.
+   their number and their density, which the votes cannot, and gives the score.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from starflow.llm.label_model import LabelModel, fit_label_model
 from starflow.llm.lexicon_mining import EXPLAINED, mine_lexicon
 from starflow.llm.voters import LEARNED, LEXICONS, PATTERNS, Voters
 
-# The length in characters at which the length feature is 0.
-_USUAL_LENGTH = 2000
+# Densities are hits per this many characters. A short text counts as a little longer than it is.
+_DENSITY_LENGTH, _EXTRA_LENGTH = 2000, 100
 
 
 class _Features:
@@ -42,14 +42,15 @@ class _Features:
         self._sums = np.zeros((pools + groups, signals))
         for row, members in zip(self._sums, (*voters.pools.values(), *voters.groups.values())):
             row[list(members)] = 1
-        self.prior = np.concatenate([[-3, 0], np.zeros(pools), np.full(pools, 6), np.zeros(groups + signals)])
-        self.stiffness = np.concatenate([np.full(2 + 2 * pools, 0.1), np.full(groups, 0.3), np.full(signals, 3)])
+        self.prior = np.concatenate([[-3], np.zeros(pools), np.full(pools, 6), np.zeros(groups + signals)])
+        self.stiffness = np.concatenate([np.full(1 + 2 * pools, 0.1), np.full(groups, 0.3), np.full(signals, 3)])
 
     def __call__(self, counts: Mapping[int, int], length: float) -> np.ndarray:
         signals = np.zeros(self._sums.shape[1])
         signals[list(counts)] = list(counts.values())
-        sums, size = self._sums @ signals, (length + 100) / _USUAL_LENGTH
-        return np.concatenate([[1, math.log(size)], np.log1p(np.concatenate([sums[: self._pools] / size, sums, signals]))])
+        sums = self._sums @ signals
+        densities = sums[: self._pools] * _DENSITY_LENGTH / (length + _EXTRA_LENGTH)
+        return np.append(1, np.log1p(np.concatenate([densities, sums, signals])))
 
 
 @dataclass(frozen=True)
