@@ -33,7 +33,8 @@ def song_flow_rank(events: DataFrame, steps: int = 20, damping: float = 0.85) ->
 def artist_links(events: DataFrame) -> DataFrame:
     """How often two different artists, ``a`` before ``b`` in name, are neighbours in a session."""
     plays = filter_plays(events, "artist").select("sessionid", "ts", "artist").distinct()
-    steps = with_neighbour(plays, "sessionid", ("ts", "artist"), "next").where("artist != next.artist")
+    linked = with_neighbour(plays, "sessionid", ("ts", "artist"), "next", keys_from=events)
+    steps = linked.where("artist != next.artist")
     pairs = steps.selectExpr("least(artist, next.artist) AS a", "greatest(artist, next.artist) AS b")
     return pairs.groupBy("a", "b").agg(F.count("*").alias("weight"))
 

@@ -34,7 +34,7 @@ def listens_in_order(events: DataFrame) -> DataFrame:
     """The distinct plays of named songs, each with the ``next`` one in its session."""
     order = ("ts", *SONG_NAME)
     listens = filter_plays(events, *SONG_NAME).select("sessionid", *order).distinct()
-    return with_neighbour(listens, "sessionid", order, "next")
+    return with_neighbour(listens, "sessionid", order, "next", keys_from=events)
 
 
 def song_transitions(events: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def song_skip_rates(events: DataFrame) -> DataFrame:
     Only listens with a positive length and a later play in their session can be judged.
     """
     listens = filter_plays(events).select("sessionid", "ts", *SONG_NAME, "length").distinct()
-    timed = with_neighbour(listens, "sessionid", ["ts"], "next").dropna(subset=SONG_NAME)
+    timed = with_neighbour(listens, "sessionid", ["ts"], "next", keys_from=events).dropna(subset=SONG_NAME)
     is_skipped = F.expr(f"IF(length > 0, next.ts - ts < length * {SECOND_MS // 2}, NULL)")
     rates = timed.groupBy(*SONG_NAME).agg(
         F.count("*").alias("listens"), F.count(is_skipped).alias("judged"), F.count_if(is_skipped).alias("skipped")

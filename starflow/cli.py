@@ -10,12 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starflow.operators.constraints import ConstraintError
-from starflow.plans import etl, incremental, inspection
+from starflow.plans import erasure, etl, incremental, inspection
 from starflow.quality.deliveries import rejected_records
 from starflow.registry import all_jobs
 from starflow.sources.archive import pack_song_files
 from starflow.sources.delivery import Delivery, read_json_paths
 from starflow.sources.files import list_source_files, read_files
+from starflow.storage import upkeep
 from starflow.storage.warehouse import MissingTableError, Warehouse
 from starflow.streaming.loads import load_star
 from starflow.streaming.runner import Runner
@@ -28,9 +29,33 @@ def _delivery(spark: SparkSession, args: argparse.Namespace) -> Delivery:
     return Delivery(spark, args.logs, args.mapping, args.songs)
 
 
+def _report_leftovers(warehouse: Warehouse) -> None:
+    """Say which files of earlier runs have left their tables but are still on disk."""
+    if leftovers := inspection.retired_storage(warehouse):
+        total = sum(size for _, size in leftovers)
+        print(f"starflow: old rows stay on disk until you delete these folders ({total} bytes):", file=sys.stderr)
+        print(*(f"{size:>15} {folder}" for folder, size in leftovers), sep="\n", file=sys.stderr)
+
+
 def reset(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Drop the staging and star tables and create them empty."""
-    etl.reset_warehouse(Warehouse(spark, args.warehouse))
+    warehouse = Warehouse(spark, args.warehouse)
+    etl.reset_warehouse(warehouse)
+    _report_leftovers(warehouse)
+    return status(spark, args)
+
+
+def drop(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Drop the named tables, and list the folders that are then left to delete."""
+    Warehouse(spark, args.warehouse).drop(*args.tables)
+    return retired(spark, args)
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Erase the users who closed their account from all tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    erasure.erase_closed_accounts(warehouse)
+    _report_leftovers(warehouse)
     return status(spark, args)
 
 
@@ -42,7 +67,9 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Reset the warehouse and load a delivery."""
-    etl.full_refresh(Warehouse(spark, args.warehouse), _delivery(spark, args), strict=args.strict)
+    warehouse = Warehouse(spark, args.warehouse)
+    etl.full_refresh(warehouse, _delivery(spark, args), strict=args.strict)
+    _report_leftovers(warehouse)
     return status(spark, args)
 
 
@@ -81,7 +108,8 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge the small files that many appends leave behind."""
     warehouse = Warehouse(spark, args.warehouse)
     for table in warehouse.tables():
-        warehouse.compact(table)
+        upkeep.compact(warehouse, table, args.target_mib << 20)
+    _report_leftovers(warehouse)
     return status(spark, args)
 
 
@@ -95,9 +123,8 @@ def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def retired(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the folders that no table uses any more, so that their space can be reclaimed."""
-    warehouse = Warehouse(spark, args.warehouse)
-    folders = [(table.name, folder) for table in warehouse.tables() for folder in warehouse.retired_folders(table.name)]
-    return spark.createDataFrame(folders, "table_name string, folder string")
+    folders = inspection.retired_storage(Warehouse(spark, args.warehouse))
+    return spark.createDataFrame(folders, "folder string, bytes bigint")
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -145,7 +172,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(check, delivery)
     add(files).add_argument("prefix")
     add(pack, warehouse).add_argument("prefix")
-    add(compact, warehouse)
+    add(compact, warehouse).add_argument("--target-mib", type=int, default=128, help="file size (default: 128)")
+    add(drop, warehouse).add_argument("tables", nargs="+")
+    add(erase, warehouse)
     add(status, warehouse)
     add(retired, warehouse)
     add(sql, warehouse).add_argument("query")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starflow.functions.numbers import parse_integer, truncate_decimal
-from starflow.tables import MAX_TEXT_BYTES, Table
+from starflow.tables import Table
 
 FAULT = "fault"
 FAULT_TYPE = "struct<reason:string,column_name:string,file_path:string,line_no:bigint,raw_text:string>"
@@ -47,8 +47,8 @@ def not_null_checks(table: Table) -> list[Check]:
 
 def text_limit_checks(table: Table) -> list[Check]:
     """The limit counts UTF-8 bytes. Spark's ``VARCHAR(n)`` would count characters."""
-    texts = [name for name, data_type in table.columns.items() if data_type == "string"]
-    return [(f"octet_length(`{name}`) > {MAX_TEXT_BYTES}", "too_long", name) for name in texts]
+    texts = [name for name, data_type in table.columns.items() if data_type == "string" and table.max_text_bytes]
+    return [(f"octet_length(`{name}`) > {table.max_text_bytes}", "too_long", name) for name in texts]
 
 
 def first_fault(checks: list[Check], origin: str = "NULL, NULL, NULL") -> Column:
@@ -67,15 +67,16 @@ def first_fault(checks: list[Check], origin: str = "NULL, NULL, NULL") -> Column
 
 
 def coerce_to_schema(rows: DataFrame, table: Table) -> DataFrame:
-    """The table's columns in its order and types, and a ``fault`` for a null in a required one.
+    """The table's columns in its order and types, and a ``fault`` for a missing value or an over-long text.
 
-    A fault that the rows already carry is kept.
+    A fault that the rows already carry is kept, and so is their identity column if they have it.
     """
+    names = [name for name in table.columns if name != table.identity or name in rows.columns]
     earlier = FAULT if FAULT in rows.columns else f"CAST(NULL AS {FAULT_TYPE}) AS {FAULT}"
-    typed = rows.selectExpr(
-        *(f"CAST(`{name}` AS {table.columns[name]}) AS `{name}`" for name in table.supplied), earlier
-    )
-    return typed.withColumn(FAULT, F.coalesce(FAULT, first_fault(not_null_checks(table))))
+    typed = rows.selectExpr(*(f"CAST(`{name}` AS {table.columns[name]}) AS `{name}`" for name in names), earlier)
+    given_id = [(f"`{table.identity}` IS NULL", "missing_required", table.identity)] if table.identity in names else []
+    fault = first_fault([*given_id, *not_null_checks(table), *text_limit_checks(table)])
+    return typed.withColumn(FAULT, F.coalesce(FAULT, fault))
 
 
 def complete_rows(rows: DataFrame, table: Table) -> DataFrame:

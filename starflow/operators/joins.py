@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # Hot keys are cut into about this many pieces per shuffle task, judged from this share of the rows.
 _PIECES_PER_TASK = 4
 _PROBED_SHARE = 0.02
+# The most key hashes, of eight bytes each, that ``narrow_to`` copies to every executor.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -56,6 +58,19 @@ def join_replicated(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def join_lopsided(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side. Each side is salted, and copied for the other's salts."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(on))
+    salts = {"_left_salt": _salts_per_key(left, on), "_right_salt": _salts_per_key(right, on)}
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        salted = rows.withColumn(own, F.pmod(F.hash(*rows.columns), salts[own]))
+        return salted.withColumn(other, F.explode(F.sequence(F.lit(0), salts[other] - 1)))
+
+    return tiled(left, *salts).join(tiled(right, *reversed(salts)), [*on, *salts]).drop(*salts)
+
+
 def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
     """Into how many pieces to cut each key. The estimate affects the balance, never the result."""
     pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -71,6 +86,17 @@ def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
     return F.expr(f"IF({key} IN ({listed}), map({entries})[{key}], 1)")
 
 
+def narrow_to(rows: DataFrame, batch: DataFrame, on: Sequence[str], batch_size: int) -> DataFrame:
+    """Drop, where they lie, nearly all ``rows`` whose key is not in a ``batch`` of at most ``batch_size`` rows.
+
+    Every row with such a key stays, nulls being equal. If the batch is too large to broadcast, all rows do.
+    """
+    if batch_size > MAX_BROADCAST_KEYS:
+        return rows
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    return rows.join(F.broadcast(batch.select(key.alias("_key"))), key == F.col("_key"), "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on equal columns, taking two nulls as equal. Keeps the left side's copy of them."""
     renamed = {name: f"_right_{name}" for name in on}

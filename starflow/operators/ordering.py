@@ -7,6 +7,7 @@ pieces in parallel, and then connect them through one summary row per piece.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from starflow.storage.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_SAMPLED_PER_BURST, _LARGEST_BURSTS = 100, 1000
+
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, limit: int, name: str = "rank") -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1.
@@ -58,6 +61,21 @@ def assign_identity(rows: DataFrame, name: str, order: Order, seed: int = 0, ste
     return numbered.select(((F.col(name) - 1) * step + seed).alias(name), *rows.columns)
 
 
+def number_as_they_lie(rows: DataFrame, name: str, first: int) -> tuple[DataFrame, int]:
+    """Number the rows from ``first`` without gaps and without moving them, and return the next free number.
+
+    Each task's rows are counted, and it then numbers them from the sum of the counts before it. Both
+    passes run the same tasks over the same shuffle files, since the plan is fixed before the first.
+    """
+    spark = rows.sparkSession
+    tasks = rows._jdf.queryExecution().toRdd()
+    fixed = DataFrame(spark._jsparkSession.internalCreateDataFrame(tasks, rows._jdf.schema(), False), spark)
+    counts = dict(fixed.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect())
+    starts = list(accumulate((counts.get(task, 0) for task in range(tasks.getNumPartitions())), initial=first))
+    start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.spark_partition_id()]
+    return fixed.withColumn(name, start + F.monotonically_increasing_id() % 2**33), starts[-1]
+
+
 def running_total(rows: DataFrame, groups: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over each row and those before it in its group."""
     ranged = _in_ranges(rows, groups, order)
@@ -76,6 +94,8 @@ def with_neighbour(
     *,
     previous: bool = False,
     slice_ms: int = HOUR_MS,
+    burst_rows: int = 1_000_000,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add a struct with the ``order`` columns of the group's next row, like ``lead``.
 
@@ -84,13 +104,18 @@ def with_neighbour(
             tie and the neighbour is the next different instant. With more, rows must be distinct.
         previous: Look back instead, like ``lag``.
         slice_ms: A task sorts only this much of a group's time.
+        burst_rows: A slice with about this many rows or more is cut into its single milliseconds.
+        keys_from: Finding such slices takes a pass over ``rows``. Name a table with the same groups
+            and times here if it is cheaper to read.
     """
     opposite = F.asc if previous else F.desc
     row = F.struct(*order)
-    sliced = rows.withColumn("_slice", floor_divide(order[0], slice_ms))
+    period = floor_divide(order[0], slice_ms)
+    in_burst = _is_frequent(F.xxhash64(group, period), rows if keys_from is None else keys_from, burst_rows)
+    sliced = rows.withColumns({"_slice": period, "_moment": F.when(in_burst, F.col(order[0]))})
 
     # Sorted against the direction, the neighbour is the last row before this one, which is cheap to track.
-    inside = Window.partitionBy(group, "_slice").orderBy(*map(opposite, order))
+    inside = Window.partitionBy(group, "_slice", "_moment").orderBy(*map(opposite, order))
     if len(order) == 1:
         nearest = F.last(row).over(inside.rangeBetween(Window.unboundedPreceding, -1))
     else:
@@ -98,6 +123,13 @@ def with_neighbour(
     opening = F.last(row).over(inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     linked = sliced.withColumns({name: nearest, "_opening": opening})
 
-    across = Window.partitionBy(group).orderBy(opposite("_slice")).rangeBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(group).orderBy(opposite(order[0])).rangeBetween(Window.unboundedPreceding, -1)
     closing = linked.where(F.isnull(name)).withColumn(name, F.last("_opening").over(across))
-    return linked.where(F.isnotnull(name)).unionByName(closing).drop("_slice", "_opening")
+    return linked.where(F.isnotnull(name)).unionByName(closing).drop("_slice", "_moment", "_opening")
+
+
+def _is_frequent(key: Column, rows: DataFrame, least: int) -> Column:
+    """Whether a key has about ``least`` rows or more. The estimate affects the balance, never the result."""
+    share = min(_SAMPLED_PER_BURST / least, 1.0)
+    counts = rows.sample(share, seed=0).groupBy(key).count().where(F.col("count") >= least * share)
+    return key.isin([value for value, _ in counts.orderBy(F.desc("count")).take(_LARGEST_BURSTS)])

@@ -80,9 +80,10 @@ def _merge_versions(
 def user_level_history(events: DataFrame) -> DataFrame:
     """One row per unbroken run of a user's plays at one level, valid until the next run starts."""
     levels = filter_plays(events, "userid", "level").groupBy("userid", "ts").agg(F.max("level").alias("level"))
-    linked = with_neighbour(levels, "userid", ("ts", "level"), "before", previous=True)
+    linked = with_neighbour(levels, "userid", ("ts", "level"), "before", previous=True, keys_from=events)
     changes = linked.where("NOT (level <=> before.level)").drop("before")
-    versions = with_neighbour(number_rows(changes, ["userid"], ["ts"], "version"), "userid", ["ts"], "next")
+    numbered = number_rows(changes, ["userid"], ["ts"], "version")
+    versions = with_neighbour(numbered, "userid", ["ts"], "next", keys_from=events)
     return versions.select(
         F.col("userid").alias("user_id"),
         F.col("version").cast("int"),

@@ -22,7 +22,7 @@ from starflow.sources.delivery import Delivery
 from starflow.sources.records import check_records, mapped_keys
 from starflow.storage.scratch import materialize
 from starflow.storage.warehouse import Draft, Mark, Warehouse
-from starflow.tables import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, Table
+from starflow.tables import ALL_TABLES, PLAYS_BY_SONG, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, Table
 
 
 class LoadStopped(Exception):
@@ -81,8 +81,8 @@ def append_in_order(
 
 
 def reset_warehouse(warehouse: Warehouse) -> None:
-    """Drop the two staging tables and the five star tables, and create them empty."""
-    warehouse.drop(*ALL_TABLES)
+    """Drop the two staging tables with their index and the five star tables, and create the seven empty."""
+    warehouse.drop(*ALL_TABLES, PLAYS_BY_SONG)
     warehouse.create(*ALL_TABLES)
 
 

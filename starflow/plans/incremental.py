@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from starflow.functions.time import DAY_MS, floor_divide, utc_day
 from starflow.operators.concurrency import concurrently
 from starflow.operators.constraints import FAULT, sound_rows
+from starflow.operators.joins import narrow_to
 from starflow.plans.etl import WritePolicy, append_in_order
 from starflow.plans.star import (
-    PLAY_COLUMNS,
+    SONG_NAME,
     build_songplays,
+    catalog_names,
     distinct_events,
     facts_of_plays,
     filter_plays,
@@ -27,8 +29,21 @@ from starflow.plans.star import (
 from starflow.sources.delivery import Delivery
 from starflow.storage.merge import append_missing
 from starflow.storage.scratch import cached, materialize
-from starflow.storage.warehouse import Warehouse
-from starflow.tables import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, STAR_TABLES, Table
+from starflow.storage.warehouse import Warehouse, partitions_of
+from starflow.tables import (
+    ALL_TABLES,
+    PLAY_COLUMNS,
+    PLAYS_BY_SONG,
+    SONGPLAYS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAGING_TABLES,
+    STAR_TABLES,
+    Table,
+)
+
+_LISTING = ("artist_name", "title", "song_id", "artist_id")
+_MAX_PUSHED_TITLES = 200
 
 NUMBERED_SONGPLAYS = dataclasses.replace(SONGPLAYS, columns={**SONGPLAYS.columns, "load_no": "int"})
 """A fact table that also tells which load stored each row."""
@@ -46,11 +61,8 @@ DAILY_TOTALS = Table(
 def load_increment(warehouse: Warehouse, delivery: Delivery, load_id: str) -> None:
     """Stage a delivery, once per ``load_id``, and add to the star only the rows that it lacks."""
     warehouse.create(*ALL_TABLES)
-    events, songs = concurrently(
-        warehouse.spark, lambda table: materialize(
-            delivery.checked(table).select(*table.columns, FAULT)
-        ), STAGING_TABLES
-    )
+    checked = [delivery.checked(table).select(*table.columns, FAULT) for table in STAGING_TABLES]
+    events, songs = concurrently(warehouse.spark, materialize, checked)
     policy = WritePolicy().resuming(warehouse, load_id)
     append_in_order(warehouse, STAGING_TABLES, lambda table: events if table is STAGING_EVENTS else songs, policy)
     extend_star(warehouse, sound_rows(events), sound_rows(songs))
@@ -71,21 +83,44 @@ def extend_star(
 
 
 def _extend_facts(warehouse: Warehouse, new_events: DataFrame, new_songs: DataFrame) -> None:
-    """New plays meet the whole catalog. Earlier plays are read only for songs that it did not list."""
-    listing = ("artist_name", "title", "song_id", "artist_id")
-    catalog, delivered = warehouse.read(STAGING_SONGS).select(*listing), new_songs.select(*listing)
-    # The catalog includes the delivery, so a listing is new if the delivery accounts for all its rows.
-    balance = catalog.withColumn("rows", F.lit(1)).union(delivered.withColumn("rows", F.lit(-1)))
-    first_listed = balance.groupBy(*listing).agg(F.sum("rows").alias("earlier")).where("earlier = 0")
-    with cached(first_listed):
-        facts = build_songplays(new_events, catalog)
-        if first_listed.count() > 0:
-            facts = facts.union(build_songplays(warehouse.read(STAGING_EVENTS), first_listed)).distinct()
+    """New plays meet the songs that they name. Earlier plays are read only for songs that were not listed."""
+    catalog = warehouse.read(STAGING_SONGS).select(*_LISTING)
+    named = filter_plays(new_events).selectExpr("artist AS artist_name", "song AS title")
+    facts = build_songplays(new_events, narrow_to(catalog, named, named.columns, named.count()))
+    with cached(_first_listings(catalog, new_songs.select(*_LISTING))) as first_listed:
+        if buckets := partitions_of(PLAYS_BY_SONG, catalog_names(first_listed)):
+            index_staged_plays(warehouse)
+            plays = _with_titles_of(warehouse.read(PLAYS_BY_SONG, buckets), first_listed)
+            facts = facts.union(facts_of_plays(plays, first_listed)).distinct()
         append_missing(warehouse, SONGPLAYS, facts, SONGPLAYS.supplied)
 
 
+def _first_listings(catalog: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The catalog includes the delivery, so a listing is new if the delivery accounts for all its rows."""
+    namesakes = narrow_to(catalog, delivered, _LISTING, delivered.count())
+    balance = namesakes.withColumn("rows", F.lit(1)).union(delivered.withColumn("rows", F.lit(-1)))
+    return balance.groupBy(*_LISTING).agg(F.sum("rows").alias("earlier")).where("earlier = 0")
+
+
+def _with_titles_of(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Hand a short list of titles to the scan, which then skips most pages of the sorted files."""
+    titles = [title for (title,) in songs.select("title").dropna().take(_MAX_PUSHED_TITLES + 1)]
+    return plays.where(F.col("song").isin(titles)) if len(titles) <= _MAX_PUSHED_TITLES else plays
+
+
+def index_staged_plays(warehouse: Warehouse) -> None:
+    """Add to ``plays_by_song`` what was staged since it was last updated, or rebuild it if staging was rewritten."""
+    warehouse.create(PLAYS_BY_SONG)
+    indexed, staged = warehouse.mark(PLAYS_BY_SONG, STAGING_EVENTS.name), warehouse.version(STAGING_EVENTS)
+    if indexed == staged:
+        return
+    added = None if indexed is None else warehouse.appended_since(STAGING_EVENTS, indexed)
+    write, events = (warehouse.replace, warehouse.read(STAGING_EVENTS)) if added is None else (warehouse.append, added)
+    write(PLAYS_BY_SONG, filter_plays(events, *SONG_NAME), mark=(STAGING_EVENTS.name, staged))
+
+
 def append_new_facts(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load_no: int | None = None) -> None:
-    """Store the facts of ``events`` that the fact table lacks. Only the weeks they lie in are read.
+    """Store the facts of ``events`` that the fact table lacks. Only the days they lie in are read.
 
     The facts carry ``load_no`` if the table was created as ``NUMBERED_SONGPLAYS``.
     """

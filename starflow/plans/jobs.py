@@ -6,6 +6,7 @@ Each works on a warehouse of its own in scratch space and returns what that ware
 from __future__ import annotations
 
 import contextlib
+import dataclasses
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from starflow.functions.time import from_epoch_millis
 from starflow.operators import ordering
 from starflow.operators.concurrency import concurrently, together
-from starflow.operators.constraints import ConstraintError
+from starflow.operators.constraints import FAULT, ConstraintError, sound_rows
 from starflow.operators.relational import preview, summary_rows, union_all
-from starflow.plans import dimensions, etl, incremental, inspection, sampling, star
+from starflow.plans import dimensions, erasure, etl, incremental, inspection, sampling, star
 from starflow.sources.delivery import Delivery
+from starflow.sources.records import load_json_auto, load_json_paths
 from starflow.sources.staged import staged, staged_events, staged_songs
+from starflow.storage import upkeep
 from starflow.storage.scratch import materialize
 from starflow.storage.warehouse import Warehouse, store_and_read
 from starflow.tables import (
@@ -104,21 +107,50 @@ def populate_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.table_sizes(warehouse, STAR_TABLES)
 
 
+_INSERT_OUTCOME = "offered_rows bigint, violating_rows bigint, status string, stored_rows bigint"
+
+
+def _try_insert(table: Table, rows: DataFrame, strict: bool) -> tuple[int, int, str, int]:
+    """Insert rows into an empty table and tell the outcome."""
+    warehouse = Warehouse.temporary(rows.sparkSession, table)
+    try:
+        warehouse.append(table, rows, strict=strict)
+    except ConstraintError as error:
+        return error.offered_rows, error.violating_rows, "refused", warehouse.read(table).count()
+    stored, set_aside = warehouse.read(table).count(), warehouse.quarantined(table).count()
+    return stored + set_aside, set_aside, "stored", stored
+
+
 def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a strict insert into each star table, and report which ones a null refuses."""
-    warehouse = Warehouse.temporary(spark, *STAR_TABLES)
     events, songs = staged(spark, data_dir)
 
     def attempt(table: Table) -> tuple:
-        try:
-            warehouse.append(table, star.offered_rows(table, events, songs), strict=True)
-        except ConstraintError as error:
-            return table.name, error.offered_rows, error.violating_rows, "refused", warehouse.read(table).count()
-        stored = warehouse.read(table).count()
-        return table.name, stored, 0, "stored", stored
+        return table.name, *_try_insert(table, star.offered_rows(table, events, songs), strict=True)
+
+    return summary_rows(spark, concurrently(spark, attempt, STAR_TABLES), f"table_name string, {_INSERT_OUTCOME}")
+
 
-    columns = "table_name string, offered_rows bigint, violating_rows bigint, status string, stored_rows bigint"
-    return summary_rows(spark, concurrently(spark, attempt, STAR_TABLES), columns)
+def enforce_varchar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer every table all rows, over-long ones included, and report what a strict and a lenient insert store."""
+    delivery, (events, songs) = Delivery.archived_in(spark, data_dir), staged(spark, data_dir)
+    any_events, any_songs = (dataclasses.replace(table, max_text_bytes=None) for table in STAGING_TABLES)
+
+    def with_loadable(given: DataFrame, checked: DataFrame) -> DataFrame:
+        return given.union(materialize(sound_rows(checked).select(*given.columns)))
+
+    events = with_loadable(events, load_json_paths(delivery.raw_logs, any_events, delivery.json_paths))
+    songs = with_loadable(songs, load_json_auto(delivery.raw_songs, any_songs))
+    offered = {STAGING_EVENTS.name: events, STAGING_SONGS.name: songs}
+    offered |= {table.name: star.accepted_rows(table, events, songs) for table in STAR_TABLES}
+
+    def attempt(trial: tuple[Table, str]) -> tuple:
+        table, mode = trial
+        return table.name, mode, *_try_insert(table, offered[table.name], strict=mode == "strict")
+
+    trials = [(table, mode) for table in ALL_TABLES for mode in ("strict", "quarantine")]
+    outcomes = concurrently(spark, attempt, trials)
+    return summary_rows(spark, outcomes, f"table_name string, mode string, {_INSERT_OUTCOME}")
 
 
 def cluster_by_sortkey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +183,7 @@ def _per_table(values: dict[str, int]) -> Column:
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds the staging tables, and describe its seven empty tables."""
-    warehouse = _with_staging_copies(spark, data_dir)
+    warehouse = Warehouse(spark, _with_staging_copies(spark, data_dir).location)
     etl.reset_warehouse(warehouse)
     return inspection.describe_columns(warehouse)
 
@@ -170,7 +202,7 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a filled warehouse from the delivery, counting rows before, between and after."""
-    warehouse = _filled_warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, _filled_warehouse(spark, data_dir).location)
     before, between = inspection.row_counts(warehouse, ALL_TABLES), {}
     etl.full_refresh(
         warehouse,
@@ -225,6 +257,63 @@ def load_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def query_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset, load twice and reset again, while plain SQL counts the seven tables by name after each step."""
+    warehouse, delivery = Warehouse.temporary(spark), Delivery.archived_in(spark, data_dir)
+    warehouse.register_views()
+    reset, load = partial(etl.reset_warehouse, warehouse), partial(etl.run_etl, warehouse, delivery)
+    answers = []
+    for moment, step in (("created", reset), ("loaded", load), ("appended", load), ("cleared", reset)):
+        step()
+        answers += [(moment, *row) for row in inspection.sizes_by_sql(spark, ALL_TABLES).collect()]
+    return summary_rows(spark, answers, "moment string, table_name string, row_count bigint, distinct_keys bigint")
+
+
+def drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop staging once the star is filled, and measure on disk what each table held and still holds."""
+    warehouse = Warehouse(spark, _filled_warehouse(spark, data_dir).location)
+    doomed = (STAGING_EVENTS.name, STAGING_SONGS.name, "no_such_table")
+    names = [*doomed, *(table.name for table in STAR_TABLES)]
+
+    def on_disk() -> list[tuple[int, int]]:
+        return concurrently(spark, lambda name: inspection.disk_usage(spark, f"{warehouse.location}/{name}"), names)
+
+    stored, before = inspection.row_counts(warehouse, ALL_TABLES), on_disk()
+    warehouse.drop(*doomed)
+    status = {name: "kept" if warehouse.exists(name) else "dropped" for name in stored}
+    rows = [
+        (name, status.get(name, "absent"), stored.get(name, 0), rows_left, bytes_before, bytes_left)
+        for name, (_, bytes_before), (rows_left, bytes_left) in zip(names, before, on_disk())
+    ]
+    counts = "rows_before bigint, rows_on_disk bigint, bytes_before bigint, bytes_after bigint"
+    return summary_rows(spark, rows, f"table_name string, status string, {counts}")
+
+
+def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who closed their account from staging and the star, counting rows before and after."""
+    warehouse = _filled_warehouse(spark, data_dir)
+    before = _per_table(inspection.row_counts(warehouse, ALL_TABLES))
+    erasure.erase_closed_accounts(warehouse)
+    return inspection.table_sizes(warehouse, ALL_TABLES).select(
+        "table_name", before.alias("rows_before"), F.col("row_count").alias("rows_after"), "distinct_keys"
+    )
+
+
+def compact_table(spark: SparkSession, data_dir: str, appends: int = 12) -> DataFrame:
+    """Store the numbered facts by many appends, merge their files, and show each fact's file before and after."""
+    warehouse, facts = Warehouse.temporary(spark, SONGPLAYS), materialize(assign_identity(spark, data_dir))
+    for remainder in range(appends):
+        warehouse.append(SONGPLAYS, facts.where(F.col(SONGPLAYS.identity) % appends == remainder))
+
+    def stored() -> DataFrame:
+        return upkeep.with_files(warehouse, SONGPLAYS).where(F.isnull(FAULT))
+
+    before = materialize(stored().selectExpr(SONGPLAYS.identity, "file.path AS file_before"))
+    upkeep.compact(warehouse, SONGPLAYS)
+    files = "file.partition AS partition_name", "file_before", "file.path AS file_after", "file.bytes AS file_bytes"
+    return stored().join(before, SONGPLAYS.identity).selectExpr(*SONGPLAYS.columns, *files)
+
+
 def _stage_while(warehouse: Warehouse, data_dir: str, tables: Sequence[Table], first_fill: Callable[[], None]) -> None:
     """Stage the delivery in ``tables`` while another table is filled for the first time."""
     delivery = Delivery.archived_in(warehouse.spark, data_dir)

@@ -1,8 +1,3 @@
--- uses: populate_star, delivered_sizes
-WITH earlier AS (
-    SELECT table_name, row_count AS rows_before FROM populate_star
-    UNION ALL SELECT 'staging_events', count(*) FROM staging_events
-    UNION ALL SELECT 'staging_songs', count(*) FROM staging_songs
-)
+-- uses: filled_sizes, delivered_sizes
 SELECT table_name, rows_before, 0::BIGINT AS rows_after_reset, row_count AS rows_after, distinct_keys
-FROM earlier JOIN delivered_sizes USING (table_name)
+FROM filled_sizes JOIN delivered_sizes USING (table_name)

@@ -15,16 +15,13 @@ from starflow.functions.time import MAX_EPOCH_SECONDS, calendar_parts, from_epoc
 from starflow.operators.constraints import complete_rows
 from starflow.operators.joins import fits_broadcast, join_replicated
 from starflow.operators.relational import distinct_rows
-from starflow.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
+from starflow.tables import ARTISTS, PLAY_COLUMNS, SONGPLAYS, SONGS, TIME, USERS, Table
 
 PLAY_PAGE = "NextSong"
 
 SONG_NAME = ("artist", "song")
 """The columns by which an event names a song."""
 
-PLAY_COLUMNS = (*SONG_NAME, "ts", "userid", "level", "sessionid", "location", "useragent")
-"""All that the fact needs to know of a play."""
-
 
 def filter_plays(events: DataFrame, *required: str) -> DataFrame:
     """The events that are song plays and have a value in each of the ``required`` columns."""

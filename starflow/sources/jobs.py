@@ -42,7 +42,8 @@ def load_songs_with_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the song files with three decimals in durations and coordinates."""
     scaled = records.with_scale(STAGING_SONGS, 3)
     checked = records.load_json_auto(Delivery.archived_in(spark, data_dir).raw_songs, scaled)
-    stored = store_and_read(dataclasses.replace(scaled, columns={"file_path": "string", **scaled.columns}), checked)
+    with_paths = dataclasses.replace(scaled, columns={"file_path": "string", **scaled.columns}, max_text_bytes=None)
+    stored = store_and_read(with_paths, checked)
     return stored.select("file_path", "song_id", "artist_id", "duration", "artist_latitude", "artist_longitude")
 
 

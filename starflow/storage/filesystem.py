@@ -38,6 +38,10 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def pattern_for(self, prefix: str) -> str | None:
         """A glob for the paths that start with ``prefix``; None if there are none."""
         pattern = escape_glob(prefix) + "*"
@@ -87,8 +91,9 @@ class FreshFolder:
         self._fs, self._handle = files._fs, files._path(self.path)
         self._fs.mkdirs(self._handle)
 
-    def remove(self) -> None:
-        self._fs.delete(self._handle, True)
+    def remove(self, inner: str = "") -> None:
+        """Delete the folder, or only a folder inside it, given like ``/a/b``."""
+        self._fs.delete(self._handle.suffix(inner) if inner else self._handle, True)
 
     def remove_at_exit(self) -> None:
         """Like ``remove``, once the Spark application ends."""

@@ -6,31 +6,38 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from starflow.operators.joins import join_null_safe
+from starflow.operators.joins import join_null_safe, narrow_to
 from starflow.storage.scratch import cached
-from starflow.storage.warehouse import Warehouse, partitions_of
+from starflow.storage.warehouse import Mark, Warehouse, partition_name, partitions_of
 from starflow.tables import Table
 
 
 def append_missing(warehouse: Warehouse, table: Table, rows: DataFrame, on: Sequence[str]) -> None:
-    """Append the rows that are neither stored nor in quarantine yet. Repeating it adds nothing."""
+    """Append the rows that are neither stored nor in quarantine yet. Repeating it adds nothing.
+
+    Only the partitions of the new rows are read, and of those only the likely repeats are shuffled.
+    """
     if warehouse.is_empty(table):
         warehouse.append(table, rows)
         return
     with cached(rows):
-        touched = partitions_of(table, rows)
+        touched = dict(rows.groupBy(partition_name(table)).count().collect())
         known = warehouse.read(table, touched).select(*on).union(warehouse.quarantined(table, touched).select(*on))
-        warehouse.append(table, join_null_safe(rows, known, on, "left_anti"))
+        repeats = narrow_to(known, rows, on, sum(touched.values()))
+        warehouse.append(table, join_null_safe(rows, repeats, on, "left_anti"))
 
 
 def merge(
-    warehouse: Warehouse, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    warehouse: Warehouse,
+    table: Table,
+    changes: DataFrame,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    mark: Mark | None = None,
 ) -> None:
     """Replace the partitions that ``changes`` touch with ``combine(their rows, changes)``."""
     with cached(changes):
-        touched = partitions_of(table, changes)
-        if touched or not changes.isEmpty():
-            warehouse.replace(table, combine(warehouse.read(table, touched), changes), touched)
+        if touched := partitions_of(table, changes):
+            warehouse.replace(table, combine(warehouse.read(table, touched), changes), touched, mark=mark)
 
 
 def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -16,12 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from starflow.storage.filesystem import FileSystem, FreshFolder, escape_glob
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one Spark process."""
+    return spark.sparkContext.master == "local" or spark.sparkContext.master.startswith("local[")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starflow-"))
     return context.getCheckpointDir()
@@ -65,7 +70,7 @@ class WorkingCopies:
         return self
 
     def __exit__(self, *error) -> None:
-        self.release(*(copy for copy, _ in self._copies))
+        self.release_all_but()
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         folder = _fresh_folder(rows.sparkSession, "state")
@@ -81,6 +86,10 @@ class WorkingCopies:
                 folder.remove()
         self._copies = [(copy, folder) for copy, folder in self._copies if id(copy) not in done]
 
+    def release_all_but(self, *needed: DataFrame) -> None:
+        kept = set(map(id, needed))
+        self.release(*(copy for copy, _ in self._copies if id(copy) not in kept))
+
 
 class RollingCopy(WorkingCopies):
     """Materializes the successive states of an iteration and keeps only the latest two."""

@@ -3,33 +3,44 @@
 A write follows the write-audit-publish pattern. Spark writes the rows to a new folder, the result
 is checked, and only then a small manifest is published that lists the table's folders::
 
-    <warehouse>/users/manifests/000000000002.json
-    <warehouse>/users/write-<id>/sound=true/...     rows of the table
-    <warehouse>/users/write-<id>/sound=false/...    rows in quarantine
+    <warehouse>/songplays/manifests/000000000002.json
+    <warehouse>/songplays/write=<id>/sound=true/play_date=2021-01-04/...     rows of the table
+    <warehouse>/songplays/write=<id>/sound=false/play_date=2021-01-04/...    rows in quarantine
 
 Readers follow the latest manifest, so they never see half a write. A manifest also carries the
 marks by which a restarted load or stream recognizes the writes it has completed. Each table may
 have one writer at a time.
+
+Folders that a table no longer uses are deleted if this process wrote them. Those of earlier runs are
+known only from stored names, which are never trusted with a deletion: they become ``retired_folders``.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.operators.constraints import FAULT, FAULT_TYPE, ConstraintError, coerce_to_schema
+from starflow.operators.ordering import number_as_they_lie
 from starflow.storage.filesystem import FileSystem, FreshFolder, escape_glob
+from starflow.storage.manifests import Manifest, Manifests
 from starflow.storage.scratch import scratch_folder
 from starflow.tables import Table
 
 _SOUND = "sound"
-_PART = "part"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Per table location, the data folders that this process has written, each with the write that made it.
+_OWN_FOLDERS: dict[str, dict[str, FreshFolder]] = defaultdict(dict)
+# The location of the warehouse whose tables a session knows by name.
+_REGISTERED: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 
 Mark = tuple[str, int]
 """A writer's name and a number of its own, such as an attempt or a batch, published with a write."""
@@ -51,50 +62,34 @@ class Draft:
     next_id: int
 
 
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
-    declaration: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    quarantine: list[str] = field(default_factory=list)
-    marks: dict[str, int] = field(default_factory=dict)
-    next_id: int = 0
+def _partition_of(folder: str) -> str:
+    _, _, *partition = folder.split("/")
+    return unquote(partition[0].partition("=")[2]) if partition else ""
 
-    @property
-    def write_ids(self) -> set[str]:
-        return {_write_id_of(folder) for folder in self.folders + self.quarantine}
 
+def _within(folders: list[str], partitions: Collection[str] | None) -> list[str]:
+    return [folder for folder in folders if partitions is None or _partition_of(folder) in partitions]
 
-def _write_id_of(folder: str) -> str:
-    return folder.partition("/")[0]
 
+def _outside(folders: list[str], partitions: Collection[str]) -> list[str]:
+    return [folder for folder in folders if _partition_of(folder) not in partitions]
 
-def _partition_of(folder: str) -> str:
-    return folder.partition(f"/{_PART}=")[2]
 
-
-def _within(folders: list[str], partitions: Collection[str] | None) -> list[str]:
-    return [folder for folder in folders if partitions is None or _partition_of(folder) in partitions]
+def partition_name(table: Table) -> Column:
+    """The name of a row's partition; empty if the table has none."""
+    return F.coalesce(F.expr(table.partition_by or "''").cast("string"), F.lit(_NULL_PARTITION))
 
 
-def _partition_name(table: Table) -> Column:
-    return F.coalesce(F.expr(table.partition_by).cast("string"), F.lit("unknown"))
+def partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    """The partitions of ``table`` in which ``rows`` belong."""
+    return [name for (name,) in rows.select(partition_name(table)).distinct().collect()]
 
 
 def _arranged(rows: DataFrame, table: Table) -> DataFrame:
     """Spread the rows over tasks as the table's files should hold them. A large partition is split."""
     if table.partition_by:
-        return rows.withColumn(_PART, _partition_name(table)).hint("rebalance", _PART)
-    if table.sort_key:
-        return rows.repartitionByRange(table.sort_key).sortWithinPartitions(_SOUND, table.sort_key)
-    return rows
-
-
-def partitions_of(table: Table, rows: DataFrame) -> list[str] | None:
-    """The partitions of ``table`` in which ``rows`` belong; None if it is not partitioned."""
-    if table.partition_by is None:
-        return None
-    return [name for (name,) in rows.select(_partition_name(table)).distinct().collect()]
+        return rows.withColumn(table.partition_column, partition_name(table)).hint("rebalance", table.partition_column)
+    return rows.repartitionByRange(table.sort_key) if table.sort_key else rows
 
 
 class Warehouse:
@@ -104,8 +99,7 @@ class Warehouse:
         self.spark = spark
         self._files = FileSystem(spark, location)
         self.location = self._files.qualify(location)
-        self._manifests: dict[str, _Manifest] = {}
-        self._own_writes: dict[str, list[FreshFolder]] = {}
+        self._manifests = Manifests(self._files, self.location)
 
     @classmethod
     def temporary(cls, spark: SparkSession, *tables: Table) -> Warehouse:
@@ -115,7 +109,7 @@ class Warehouse:
         return warehouse
 
     def exists(self, name: str) -> bool:
-        return self._latest(name).declaration is not None
+        return self._manifests.latest(name).declaration is not None
 
     def tables(self) -> list[Table]:
         """The declarations of all tables, as stored."""
@@ -129,31 +123,59 @@ class Warehouse:
     def create(self, *tables: Table) -> None:
         """Create empty tables. One that exists keeps its declaration and its rows."""
         for table in tables:
-            latest = self._latest(table.name)
-            if latest.declaration is None:
-                self._commit(table.name, _Manifest(latest.version + 1, dataclasses.asdict(table)))
-
-    def drop(self, *tables: Table) -> None:
-        """Drop tables with their rows, quarantine and marks. An absent table is no error.
-
-        Files that this object wrote are deleted. Older ones become ``retired_folders``.
-        """
-        for table in tables:
-            latest = self._latest(table.name)
-            if latest.declaration is not None:
-                self._commit(table.name, _Manifest(latest.version + 1))
-                self._remove_own_writes(table.name, keep=set())
-
-    def retired_folders(self, name: str) -> list[str]:
-        """Folders that are not part of the table. They may be deleted while nothing uses it."""
-        unused = set(self._files.children(f"{self.location}/{name}")) - self._latest(name).write_ids
-        return [f"{self.location}/{name}/{folder}" for folder in sorted(unused - {"manifests"})]
+            if not self.exists(table.name):
+                self._commit(table, Manifest(self.version(table) + 1, dataclasses.asdict(table)))
+
+    def drop(self, *tables: Table | str) -> None:
+        """Drop tables with their rows, quarantine and marks. An absent table is no error."""
+        for name in (table if isinstance(table, str) else table.name for table in tables):
+            if self.exists(name):
+                dropped = self.describe(name)
+                self._commit(dropped, Manifest(self.version(dropped) + 1))
+                self.purge(dropped)
+
+    def purge(self, table: Table) -> None:
+        """Delete at once the folders that this process wrote and the table no longer uses."""
+        self._remove_own_folders(table, keep=self._manifests.latest(table.name).in_use)
+
+    def retired_folders(self, *names: str) -> list[str]:
+        """The data folders that the named tables, or all that ever existed, do not use. They may be deleted."""
+
+        def unused(root: str, folder: str, in_use: set[str]) -> list[str]:
+            if folder in in_use:
+                return []
+            if not any(used.startswith(f"{folder}/") for used in in_use):
+                return [f"{root}/{folder}"]
+            inner = (f"{folder}/{child}" for child in self._files.children(f"{root}/{folder}") if "=" in child)
+            return [found for child in inner for found in unused(root, child, in_use)]
+
+        return [
+            found
+            for name in names or self._files.children(self.location)
+            for write in self._files.children(f"{self.location}/{name}")
+            if write.startswith("write=")
+            for found in unused(f"{self.location}/{name}", write, self._manifests.latest(name).in_use)
+        ]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a table as of now, or only those in the named partitions."""
         folders = _within(self._existing(table.name).folders, partitions)
         return self._scan(table.name, folders, self.describe(table.name).ddl)
 
+    def read_partitioned(self, table: Table) -> DataFrame:
+        """The rows with the table's partition column. Spark reads only the folders that a filter on it allows."""
+        table, folders = self.describe(table.name), self._existing(table.name).folders
+        ddl = f"{table.ddl}, {table.partition_column} {table.partition_type}"
+        rows = self._scan(table.name, folders, ddl, discover_partitions=True)
+        return rows.select(*table.columns, table.partition_column)
+
+    def appended_since(self, table: Table, version: int) -> DataFrame | None:
+        """The rows added after an earlier version; None if rows of that version were rewritten or dropped."""
+        earlier, folders = set(self._manifests.at(table.name, version).folders), self._existing(table.name).folders
+        if not earlier.issubset(folders):
+            return None
+        return self._scan(table.name, [folder for folder in folders if folder not in earlier], table.ddl)
+
     def quarantined(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows that were set aside, each with the ``fault`` that says why."""
         folders = _within(self._existing(table.name).quarantine, partitions)
@@ -161,12 +183,16 @@ class Warehouse:
 
     def is_empty(self, table: Table) -> bool:
         """Whether the table has no rows, not even in quarantine."""
-        return not self._existing(table.name).write_ids
+        return not self._existing(table.name).in_use
 
     def partitions(self, table: Table) -> list[str]:
         """The names of the partitions that hold rows, sorted."""
         return sorted({_partition_of(folder) for folder in self._existing(table.name).folders})
 
+    def version(self, table: Table) -> int:
+        """A number that rises with every change to the table."""
+        return self._manifests.latest(table.name).version
+
     def mark(self, table: Table, writer: str) -> int | None:
         """The number that ``writer`` published with its latest write to the table."""
         return self._existing(table.name).marks.get(writer)
@@ -181,12 +207,16 @@ class Warehouse:
         return self._existing(table.name).next_id
 
     def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name, as of now."""
+        """Let the session's SQL find all tables by name, and see every later change that this process makes.
+
+        A partitioned table also appears with its partition column, as in ``songplays_by_play_date``.
+        """
+        _REGISTERED[self.spark] = self.location
         for table in self.tables():
-            self.read(table).createOrReplaceTempView(table.name)
+            self._refresh_views(table)
 
     def append(self, table: Table, rows: DataFrame, *, strict: bool = False, mark: Mark | None = None) -> None:
-        """Add rows, matching columns by name and filling the identity column.
+        """Add rows, matching columns by name. Rows that bring no identity column get the next free ids.
 
         Rows that break a constraint go to the table's quarantine. With ``strict``, one such row
         raises ``ConstraintError`` and nothing is stored.
@@ -205,65 +235,80 @@ class Warehouse:
         draft = self.draft(table, rows)
         self.publish(draft, superseded={_partition_of(folder) for folder in draft.folders})
 
-    def compact(self, table: Table) -> None:
-        """Rewrite as few files the partitions that several writes have added to. Ids stay the same."""
+    def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[str], quarantine: Collection[str]) -> None:
+        """Put stored rows, with their ids and ``fault``, in place of partitions of the table and of its quarantine.
+
+        Nothing is checked or shuffled: each task writes the rows that it has.
+        """
         base = self._declared(table)
-        counts = Counter(_partition_of(folder) for folder in base.folders)
-        scattered = [partition for partition, folders in counts.items() if folders > 1]
-        rows = self.read(table, scattered).withColumn(_SOUND, F.lit(True)).hint("rebalance")
-        self.publish(self._write(table, base, _arranged(rows, table)), superseded=scattered)
+        self.publish(self._write(table, base, rows, base.next_id), superseded=partitions, released=quarantine)
 
     def draft(self, table: Table, rows: DataFrame) -> Draft:
         """Write sound and faulty rows in one pass, without publishing them."""
         base = self._declared(table)
-        rows = _arranged(coerce_to_schema(rows, table).withColumn(_SOUND, F.isnull(FAULT)), table)
-        if table.identity:
-            rows = rows.withColumn(table.identity, F.monotonically_increasing_id() + base.next_id)
-        return self._write(table, base, rows)
+        checked = _arranged(coerce_to_schema(rows, table), table)
+        if table.identity and table.identity not in checked.columns:
+            return self._write(table, base, *number_as_they_lie(checked, table.identity, base.next_id))
+        draft = self._write(table, base, checked, base.next_id)
+        if not (table.identity and draft.folders):
+            return draft
+        highest = self._scan(table.name, draft.folders, table.ddl).agg(F.max(table.identity)).first()[0]
+        return dataclasses.replace(draft, next_id=max(base.next_id, highest + 1))
 
     def publish(
-        self, draft: Draft, *, strict: bool = False, superseded: Collection[str] = (), mark: Mark | None = None
+        self,
+        draft: Draft,
+        *,
+        strict: bool = False,
+        superseded: Collection[str] = (),
+        released: Collection[str] = (),
+        mark: Mark | None = None,
     ) -> None:
-        """Make a draft part of its table in one step, in place of the ``superseded`` partitions."""
-        name = draft.table.name
+        """Make a draft part of its table in one step.
+
+        It takes the place of the ``superseded`` partitions, and of the quarantine of the ``released`` ones.
+        """
         if strict and draft.quarantine:
             error = self._refusal(draft)
             self.discard(draft)
             raise error
-        before = self._existing(name)
+        before = self._existing(draft.table.name)
         if before.version != draft.version:
             self.discard(draft)
-            raise RuntimeError(f"table {name} was changed by another writer")
-        after = _Manifest(
+            raise RuntimeError(f"table {draft.table.name} was changed by another writer")
+        after = Manifest(
             before.version + 1,
             before.declaration,
-            [folder for folder in before.folders if _partition_of(folder) not in superseded] + draft.folders,
-            before.quarantine + draft.quarantine,
+            _outside(before.folders, set(superseded)) + draft.folders,
+            _outside(before.quarantine, set(released)) + draft.quarantine,
             before.marks | dict([mark] if mark else []),
             draft.next_id,
         )
-        self._commit(name, after)
-        self._own_writes.setdefault(name, []).append(draft.written)
+        self._commit(draft.table, after)
+        self.discard(draft)
+        self._own_folders(draft.table).update(dict.fromkeys(draft.folders + draft.quarantine, draft.written))
         # The version before stays readable, so that a caller can still compare the two.
-        self._remove_own_writes(name, keep=before.write_ids | after.write_ids)
+        self._remove_own_folders(draft.table, keep=before.in_use | after.in_use)
 
     def discard(self, draft: Draft) -> None:
-        """Delete the files of a draft, unless it has been published."""
-        if draft.written.name not in self._latest(draft.table.name).write_ids:
+        """Delete the folder of a draft, unless its table uses rows of it."""
+        if self._manifests.latest(draft.table.name).in_use.isdisjoint(draft.folders + draft.quarantine):
             draft.written.remove()
 
-    def _write(self, table: Table, base: _Manifest, rows: DataFrame) -> Draft:
-        written = FreshFolder(self._files, f"{self.location}/{table.name}", "write")
-        levels = [_SOUND, _PART] if table.partition_by else [_SOUND]
+    def _write(self, table: Table, base: Manifest, rows: DataFrame, next_id: int) -> Draft:
+        levels = {_SOUND: F.isnull(FAULT)}
+        if table.partition_by:
+            levels[table.partition_column] = partition_name(table)
+        rows = rows.withColumns(levels)
+        if table.sort_key:
+            rows = rows.sortWithinPartitions(*levels, table.sort_key)
+        written = FreshFolder(self._files, f"{self.location}/{table.name}", "write=id")
         try:
             rows.write.partitionBy(*levels).parquet(written.path, mode="append")
         except Exception:
             written.remove()
             raise
         sound, faulty = (self._leaves(table, f"{written.name}/{_SOUND}={value}") for value in ("true", "false"))
-        next_id = base.next_id
-        if table.identity and sound:
-            next_id = max(next_id, self._scan(table.name, sound, table.ddl).agg(F.max(table.identity)).first()[0] + 1)
         return Draft(table, base.version, written, sound, faulty, next_id)
 
     def _leaves(self, table: Table, folder: str) -> list[str]:
@@ -281,48 +326,49 @@ class Warehouse:
     def _scan_faults(self, table: Table, folders: list[str]) -> DataFrame:
         return self._scan(table.name, folders, f"{table.ddl}, {FAULT} {FAULT_TYPE}")
 
-    def _scan(self, name: str, folders: list[str], ddl: str) -> DataFrame:
+    def _scan(self, name: str, folders: list[str], ddl: str, discover_partitions: bool = False) -> DataFrame:
+        root = f"{self.location}/{name}"
+        layout = {"basePath": root} if discover_partitions and folders else {"recursiveFileLookup": True}
         # An empty table is read from the one folder that it is sure to have, where no file matches.
-        paths = [escape_glob(f"{self.location}/{name}/{folder}") for folder in folders or ["manifests"]]
-        return self.spark.read.schema(ddl).parquet(*paths, recursiveFileLookup=True, pathGlobFilter="*.parquet")
-
-    def _manifest_path(self, name: str, version: int) -> str:
-        return f"{self.location}/{name}/manifests/{version:012d}.json"
-
-    def _latest(self, name: str) -> _Manifest:
-        manifest = self._manifests.get(name, _Manifest())
-        version = manifest.version
-        if name not in self._manifests:
-            listed = self._files.children(f"{self.location}/{name}/manifests")
-            version = max((int(file.removesuffix(".json")) for file in listed if file.endswith(".json")), default=0)
-        while self._files.exists(self._manifest_path(name, version + 1)):
-            version += 1
-        if version != manifest.version:
-            manifest = _Manifest(**json.loads(self._files.read_text(self._manifest_path(name, version))))
-        self._manifests[name] = manifest
-        return manifest
+        paths = [escape_glob(f"{root}/{folder}") for folder in folders or [Manifests.FOLDER]]
+        return self.spark.read.schema(ddl).options(**layout, pathGlobFilter="*.parquet").parquet(*paths)
 
-    def _existing(self, name: str) -> _Manifest:
-        manifest = self._latest(name)
+    def _existing(self, name: str) -> Manifest:
+        manifest = self._manifests.latest(name)
         if manifest.declaration is None:
             raise MissingTableError(f"no table {name} in {self.location}")
         return manifest
 
-    def _declared(self, table: Table) -> _Manifest:
+    def _declared(self, table: Table) -> Manifest:
         if self.describe(table.name) != table:
             raise ValueError(f"table {table.name} is stored with another declaration; drop it first")
         return self._existing(table.name)
 
-    def _commit(self, name: str, manifest: _Manifest) -> None:
-        self._files.publish_text(self._manifest_path(name, manifest.version), json.dumps(dataclasses.asdict(manifest)))
-        self._manifests[name] = manifest
+    def _commit(self, table: Table, manifest: Manifest) -> None:
+        self._manifests.publish(table.name, manifest)
+        for session, location in list(_REGISTERED.items()):
+            if location == self.location and session.sparkContext is self.spark.sparkContext:
+                Warehouse(session, location)._refresh_views(table)
 
-    def _remove_own_writes(self, name: str, keep: set[str]) -> None:
-        own = self._own_writes.get(name, [])
-        for folder in own:
-            if folder.name not in keep:
-                folder.remove()
-        self._own_writes[name] = [folder for folder in own if folder.name in keep]
+    def _refresh_views(self, table: Table) -> None:
+        readers = {table.name: self.read}
+        if table.partition_by:
+            readers[f"{table.name}_by_{table.partition_column}"] = self.read_partitioned
+        for view, read in readers.items():
+            if self.exists(table.name):
+                read(table).createOrReplaceTempView(view)
+            else:
+                self.spark.catalog.dropTempView(view)
+
+    def _own_folders(self, table: Table) -> dict[str, FreshFolder]:
+        return _OWN_FOLDERS[f"{self.location}/{table.name}"]
+
+    def _remove_own_folders(self, table: Table, keep: set[str]) -> None:
+        own = self._own_folders(table)
+        still_used = {own[folder] for folder in keep & own.keys()}
+        for folder in own.keys() - keep:
+            written = own.pop(folder)
+            written.remove(folder.removeprefix(written.name) if written in still_used else "")
 
 
 def store_and_read(table: Table, rows: DataFrame) -> DataFrame:

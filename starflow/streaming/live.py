@@ -1,8 +1,7 @@
 """Live tables over a stream of staged events.
 
 To count a redelivered event once however late it comes, a query keeps the time and a fingerprint of
-every event in its state. Pass ``forget_after``, such as ``"10 days"``, to bound that state; events
-later than that are then dropped.
+every event in its state, which lies on disk. No event is ever dropped for being late.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starflow.functions.text import fingerprint
-from starflow.functions.time import MINUTE_MS, exact_time, floor_divide, instant, to_epoch_millis
+from starflow.functions.time import DAY_MS, MINUTE_MS, exact_time, floor_divide, instant, to_epoch_millis
+from starflow.operators.joins import join_null_safe, narrow_to
 from starflow.operators.ordering import top_per_group
 from starflow.plans.dimensions import latest_users
 from starflow.plans.star import SONG_NAME, filter_plays
@@ -26,6 +26,7 @@ from starflow.streaming.runner import Runner
 from starflow.tables import USERS, Table, weekly
 
 IDLE_MS = 30 * MINUTE_MS
+_LONG_SPELLS = "long"
 
 LIVE_USERS = Table("live_users", {**USERS.columns, "first_ts": "bigint", "last_ts": "bigint"}, key="user_id")
 
@@ -44,19 +45,15 @@ TRENDING_SONGS = Table(
 LISTENING_SPELLS = Table(
     "listening_spells",
     {"user_id": "bigint", "started_at": "timestamp_ntz", "ended_at": "timestamp_ntz", "plays": "bigint"},
-    partition_by=weekly("ended_at"),
+    partition_by=f"IF(ended_at > started_at + INTERVAL 1 DAY, '{_LONG_SPELLS}', string({weekly('ended_at')}))",
 )
+"""Spells lie in the week of their end. The few of over a day lie apart, so all others are near their plays."""
 
 
-def first_arrivals(
-    events: DataFrame, identity: Sequence[str], keep: Sequence[str], forget_after: str | None
-) -> DataFrame:
+def first_arrivals(events: DataFrame, identity: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """``ts``, ``event_time`` and the ``keep`` columns, once for each distinct time and ``identity``."""
     keyed = _without_nearby_copies(events.select("ts", *keep, fingerprint(*identity).alias("_identity")))
-    timed = keyed.withColumn("event_time", instant("ts"))
-    if forget_after is not None:
-        timed = timed.withWatermark("event_time", forget_after)
-    return timed.dropDuplicates(["event_time", "_identity"]).drop("_identity")
+    return keyed.withColumn("event_time", instant("ts")).dropDuplicates(["event_time", "_identity"]).drop("_identity")
 
 
 def _window_start(totals: DataFrame, name: str) -> DataFrame:
@@ -82,13 +79,11 @@ def current_users(warehouse: Warehouse, events: DataFrame, runner: Runner) -> St
     )
 
 
-def hourly_plays(
-    warehouse: Warehouse, events: DataFrame, runner: Runner, forget_after: str | None = None
-) -> StreamingQuery:
+def hourly_plays(warehouse: Warehouse, events: DataFrame, runner: Runner) -> StreamingQuery:
     """Keep the plays and song seconds of each UTC hour and subscription level."""
     warehouse.create(HOURLY_PLAYS)
     key = ["hour_start", "level"]
-    plays = first_arrivals(filter_plays(events), events.columns, ("level", "length"), forget_after)
+    plays = first_arrivals(filter_plays(events), events.columns, ("level", "length"))
     windows = plays.groupBy(F.window("event_time", "1 hour"), "level").agg(
         F.count("*").alias("plays"), F.zeroifnull(F.sum("length")).cast("bigint").alias("seconds")
     )
@@ -96,16 +91,14 @@ def hourly_plays(
     return runner.start(totals, lambda changes, _: upsert(warehouse, HOURLY_PLAYS, changes, key), "update")
 
 
-def trending_songs(
-    warehouse: Warehouse, events: DataFrame, runner: Runner, size: int = 10, forget_after: str | None = None
-) -> StreamingQuery:
+def trending_songs(warehouse: Warehouse, events: DataFrame, runner: Runner, size: int = 10) -> StreamingQuery:
     """Keep the top songs of each 24 hours, for periods that start every 6 hours.
 
     Counts only grow, so a period's new chart is found among its old one and the changed counts.
     """
     warehouse.create(TRENDING_SONGS)
     key = ["period_start", *SONG_NAME]
-    listens = first_arrivals(filter_plays(events, *SONG_NAME), ("sessionid", *SONG_NAME), SONG_NAME, forget_after)
+    listens = first_arrivals(filter_plays(events, *SONG_NAME), ("sessionid", *SONG_NAME), SONG_NAME)
     periods = listens.groupBy(F.window("event_time", "24 hours", "6 hours"), *SONG_NAME)
     counts = _window_start(periods.agg(F.count("*").alias("listens")), "period_start")
 
@@ -116,28 +109,33 @@ def trending_songs(
     return runner.start(counts, lambda changes, _: merge(warehouse, TRENDING_SONGS, changes, rank_again), "update")
 
 
-def listening_spells(
-    warehouse: Warehouse, events: DataFrame, runner: Runner, forget_after: str | None = None
-) -> StreamingQuery:
+def listening_spells(warehouse: Warehouse, events: DataFrame, runner: Runner) -> StreamingQuery:
     """Keep each user's spells of listening, which end after 30 minutes without a play.
 
-    A late play can lengthen a spell or join two. Weeks whose spells all ended too early for that
-    are not rewritten.
+    A late play can lengthen a spell or join two. A batch reads only the weeks within reach of its
+    plays, recomputes only its own users, and rewrites only the weeks in which a spell changes.
     """
     warehouse.create(LISTENING_SPELLS)
+    columns = list(LISTENING_SPELLS.columns)
+
+    def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        unchanged = join_null_safe(stored, changes, columns, "left_anti")
+        return unchanged.union(changes.where("balance > 0").select(*columns))
 
     def write_batch(plays: DataFrame, mark: Mark) -> None:
         with cached(plays):
-            earliest = plays.agg(F.min("ts")).first()[0]
-            if earliest is None or warehouse.has_mark(LISTENING_SPELLS, mark):
+            size = plays.count()
+            if not size or warehouse.has_mark(LISTENING_SPELLS, mark):
                 return
-            within_reach = F.col("ended_at") >= exact_time(F.lit(earliest - IDLE_MS))
-            touched = partitions_of(LISTENING_SPELLS, warehouse.read(LISTENING_SPELLS).where(within_reach))
-            spells = extend_spells(warehouse.read(LISTENING_SPELLS, touched), plays)
-            warehouse.replace(LISTENING_SPELLS, spells, touched, mark=mark)
-
-    new_plays = first_arrivals(filter_plays(events, "userid"), ["userid"], ["userid"], forget_after)
-    return runner.start(new_plays, write_batch)
+            ends = F.array(*(exact_time(F.try_add("ts", F.lit(reach))) for reach in (-IDLE_MS, IDLE_MS + DAY_MS)))
+            extremes = plays.select(F.explode(ends).alias("ended_at")).selectExpr("*", "ended_at AS started_at")
+            nearby = warehouse.read(LISTENING_SPELLS, [*partitions_of(LISTENING_SPELLS, extremes), _LONG_SPELLS])
+            before = narrow_to(nearby, plays.selectExpr("userid AS user_id"), ["user_id"], size)
+            both = extend_spells(before, plays).selectExpr("*", "1 AS sign").union(before.selectExpr("*", "-1"))
+            changes = both.groupBy(*columns).agg(F.sum("sign").alias("balance")).where("balance != 0")
+            merge(warehouse, LISTENING_SPELLS, changes, apply, mark)
+
+    return runner.start(first_arrivals(filter_plays(events, "userid"), ["userid"], ["userid"]), write_batch)
 
 
 def extend_spells(spells: DataFrame, plays: DataFrame) -> DataFrame:

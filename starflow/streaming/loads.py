@@ -84,8 +84,8 @@ def load_star(
 ) -> StreamingQuery:
     """Fill star tables from raw logs and raw song files, whichever of a play and its song comes first.
 
-    Plays wait for their songs in staging. A join of the two streams would instead keep all plays of
-    a hit song in one task's state.
+    Plays wait for their songs in a table, bucketed by name. A join of the two streams would instead
+    keep all plays of a hit song in one task's state.
     """
     keys = mapped_keys(json_paths, STAGING_EVENTS)
     warehouse.create(*STAGING_TABLES, *tables)

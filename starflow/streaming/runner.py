@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starflow.storage.filesystem import FileSystem
+from starflow.storage.scratch import is_local
 from starflow.storage.warehouse import Mark
 
 _STORE = "spark.sql.streaming.stateStore"
+_CLUSTER_PARTITIONS = 200
 _STARTING = threading.Lock()
 
 
@@ -22,14 +24,16 @@ _STARTING = threading.Lock()
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, just while a query starts and copies them.
 
-    State is kept on disk, since it can outgrow memory, and in one partition per core, since every
-    partition is committed in every batch.
+    State is kept on disk, since it can outgrow memory. It keeps the partitions of its first start for
+    ever, so a cluster, which may grow, gets at least Spark's usual number. A single machine gets one
+    per core, since every partition is committed in every batch.
     """
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
         f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STORE}.rocksdb.changelogCheckpointing.enabled": True,
         f"{_STORE}.rocksdb.trackTotalNumberOfRows": False,
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.shuffle.partitions": cores if is_local(spark) else max(cores, _CLUSTER_PARTITIONS),
     }
     with _STARTING:
         unset = [key for key in defaults if spark.conf.get(key, None) is None]

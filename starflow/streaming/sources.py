@@ -1,4 +1,9 @@
-"""Streams of the files that arrive in a folder or under a prefix."""
+"""Streams of the files that arrive in a folder or under a prefix.
+
+As always in Spark, a file has not arrived while its name or folder starts with ``_`` or ``.``: upload it
+under such a name and rename it when it is complete. Spark lists the whole prefix for every batch, so give
+each period its own prefix, or use incremental loads, once there are millions of files.
+"""
 
 from __future__ import annotations
 

@@ -19,7 +19,9 @@ class Table:
         identity: Column that the warehouse fills with unique ids when it writes.
         sort_key: Column by which each write is laid out as sorted files with disjoint ranges.
         partition_by: SQL expression that divides the table into folders which can be read or
-            replaced on their own.
+            replaced on their own. With both, each file is sorted but their ranges overlap.
+        partition_column, partition_type: How readers see the value of that expression.
+        max_text_bytes: The most UTF-8 bytes in a text value. Rows that break this are not stored.
     """
 
     name: str
@@ -29,10 +31,9 @@ class Table:
     identity: str | None = None
     sort_key: str | None = None
     partition_by: str | None = None
-
-    def __post_init__(self) -> None:
-        if self.sort_key and self.partition_by:
-            raise ValueError(f"table {self.name} can have a sort key or partitions, not both")
+    partition_column: str = "part"
+    partition_type: str = "string"
+    max_text_bytes: int | None = None
 
     @property
     def ddl(self) -> str:
@@ -74,6 +75,7 @@ STAGING_EVENTS = Table(
     },
     key="sessionid",
     required=("sessionid", "ts"),
+    max_text_bytes=MAX_TEXT_BYTES,
 )
 
 STAGING_SONGS = Table(
@@ -92,6 +94,7 @@ STAGING_SONGS = Table(
     },
     key="song_id",
     required=("song_id",),
+    max_text_bytes=MAX_TEXT_BYTES,
 )
 
 SONGPLAYS = Table(
@@ -110,7 +113,10 @@ SONGPLAYS = Table(
     key="songplay_id",
     required=("songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id"),
     identity="songplay_id",
-    partition_by=weekly("start_time"),
+    partition_by="CAST(start_time AS date)",
+    partition_column="play_date",
+    partition_type="date",
+    max_text_bytes=MAX_TEXT_BYTES,
 )
 
 USERS = Table(
@@ -119,6 +125,7 @@ USERS = Table(
     key="user_id",
     required=("user_id",),
     sort_key="user_id",
+    max_text_bytes=MAX_TEXT_BYTES,
 )
 
 SONGS = Table(
@@ -126,6 +133,7 @@ SONGS = Table(
     {"song_id": "string", "title": "string", "artist_id": "string", "year": "int", "duration": "decimal(18,0)"},
     key="song_id",
     required=("song_id",),
+    max_text_bytes=MAX_TEXT_BYTES,
 )
 
 ARTISTS = Table(
@@ -140,6 +148,7 @@ ARTISTS = Table(
     key="artist_id",
     required=("artist_id",),
     sort_key="artist_id",
+    max_text_bytes=MAX_TEXT_BYTES,
 )
 
 TIME = Table(
@@ -162,3 +171,16 @@ STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 DIMENSIONS = (USERS, SONGS, ARTISTS, TIME)
 STAR_TABLES = (SONGPLAYS, *DIMENSIONS)
 ALL_TABLES = (*STAGING_TABLES, *STAR_TABLES)
+
+PLAY_COLUMNS = ("artist", "song", "ts", "userid", "level", "sessionid", "location", "useragent")
+"""All that the fact needs to know of a play."""
+
+PLAYS_BY_SONG = Table(
+    "plays_by_song",
+    {name: STAGING_EVENTS.columns[name] for name in PLAY_COLUMNS},
+    sort_key="song",
+    partition_by="pmod(xxhash64(artist, song), 32)",
+    partition_column="bucket",
+    partition_type="int",
+)
+"""An index of the staged plays, which lets an incremental load find the earlier plays of a new song."""

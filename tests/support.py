@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from starflow.storage.warehouse import Warehouse
 from starflow.tables import STAGING_EVENTS, STAGING_SONGS
 
 INPUT_TABLES = {
@@ -115,6 +116,22 @@ def write_delivery(folder: Path, logs: dict[str, list[str]], songs: dict[str, di
     return f"{folder}/log_data", f"{folder}/mapping.json", f"{folder}/song_data"
 
 
+def folder_of(warehouse: Warehouse) -> Path:
+    return Path(warehouse.location.removeprefix("file:"))
+
+
+def data_files(warehouse: Warehouse, table_name: str = "") -> set[Path]:
+    return set((folder_of(warehouse) / table_name).rglob("*.parquet"))
+
+
+def spoil_files(warehouse: Warehouse, sparing: str, table_name: str = "") -> int:
+    """Corrupt the data files without ``sparing`` in their path, so that reading one fails, and count them."""
+    files = [file for file in data_files(warehouse, table_name) if sparing not in str(file)]
+    for file in files:
+        file.write_bytes(b"unreadable")
+    return len(files)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starflow.plans import dimensions, incremental
 from starflow.plans.sampling import sample_listeners
-from starflow.tables import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES
-from tests.support import bag, event, events_frame, millis, song, songs_frame
+from starflow.storage.warehouse import partitions_of
+from starflow.tables import PLAYS_BY_SONG, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES
+from tests.support import bag, data_files, event, events_frame, millis, song, songs_frame, spoil_files
 
 
 def test_only_new_facts_are_appended(spark, warehouse):
@@ -25,6 +26,34 @@ def test_only_new_facts_are_appended(spark, warehouse):
         assert list(bag(warehouse.read(SONGPLAYS), "songplay_id").values()) == [1, 1, 1]
 
 
+def test_a_small_batch_reads_only_its_days_and_the_buckets_of_its_new_songs(spark, warehouse):
+    def arrive(events, songs) -> None:
+        events, songs = events_frame(spark, events), songs_frame(spark, songs)
+        warehouse.append(STAGING_EVENTS, events)
+        warehouse.append(STAGING_SONGS, songs)
+        incremental.extend_star(warehouse, events, songs, [SONGPLAYS])
+
+    warehouse.create(*STAGING_TABLES, SONGPLAYS)
+    arrive([event(song=f"Song {day}", ts=millis(f"2021-01-0{day}")) for day in range(1, 10)], [song(title="Song 1")])
+    (bucket,) = partitions_of(PLAYS_BY_SONG, events_frame(spark, [event(song="Song 2")]))
+    assert spoil_files(warehouse, f"bucket={bucket}/", PLAYS_BY_SONG.name) > 4
+    assert spoil_files(warehouse, "no file", STAGING_EVENTS.name) and spoil_files(warehouse, "no file", SONGPLAYS.name)
+    earlier = data_files(warehouse)
+
+    arrive([event(song="Song 1", ts=millis("2021-01-09"))], [song(song_id="SO2", title="Song 2"), song(title="Song 1")])
+    assert bag(warehouse.read(SONGPLAYS, ["2021-01-02", "2021-01-09"]), "song_id") == Counter([("SO1",), ("SO2",)])
+    assert earlier <= data_files(warehouse) and not warehouse.retired_folders()
+
+
+def test_the_play_index_is_rebuilt_after_staging_was_rewritten(spark, warehouse):
+    warehouse.create(STAGING_EVENTS)
+    steps = (warehouse.append, "A", "A"), (warehouse.append, "B", "AB"), (warehouse.replace, "C", "C")
+    for write, title, expected in steps:
+        write(STAGING_EVENTS, events_frame(spark, [event(song=title), event(page="Like"), event(song=None)]))
+        incremental.index_staged_plays(warehouse)
+        assert bag(warehouse.read(PLAYS_BY_SONG), "song") == Counter(zip(expected))
+
+
 def test_plays_wait_until_their_song_arrives(spark, warehouse):
     warehouse.create(SONGPLAYS, incremental.WAITING_PLAYS)
     plays = events_frame(spark, [event(), event(song="Late"), event(song="Never"), event(song="Late", page="Like")])

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import dataclasses
+import shutil
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,12 +9,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starflow.cli import main
 from starflow.operators.constraints import ConstraintError
+from starflow.plans.inspection import retired_storage
 from starflow.storage.merge import append_missing, upsert
-from starflow.storage.scratch import RollingCopy, materialize, scratch_folder
+from starflow.storage.scratch import RollingCopy, WorkingCopies, materialize, scratch_folder
+from starflow.storage.upkeep import compact
 from starflow.storage.warehouse import MissingTableError, Warehouse
-from starflow.tables import Table
-from tests.support import bag, frame
+from starflow.tables import ALL_TABLES, SONGS, TIME, Table
+from tests.support import bag, data_files, folder_of, frame, song, songs_frame
 
 NOTES = Table("notes", {"n": "bigint", "text": "string"}, key="n", required=("n",))
 SHELVED = dataclasses.replace(NOTES, partition_by="n div 10")
@@ -24,10 +28,6 @@ def notes(spark, *rows):
     return frame(spark, "n bigint, text string", list(rows))
 
 
-def data_files(warehouse) -> set[Path]:
-    return set(Path(warehouse.location.removeprefix("file:")).rglob("*.parquet"))
-
-
 def test_creating_keeps_rows_and_a_later_run_finds_them(spark, warehouse):
     warehouse.create(NOTES)
     warehouse.append(NOTES, notes(spark, (1, "a")).select("text", "n", F.lit(0).alias("extra")))
@@ -79,33 +79,71 @@ def test_a_write_must_match_the_stored_declaration(spark, warehouse):
         warehouse.append(SHELVED, notes(spark, (1, "a")))
 
 
-def test_ids_stay_unique_across_appends_and_rewrites(spark, warehouse):
+def test_ids_stay_unique_and_dense_across_appends_and_rewrites(spark, warehouse):
     warehouse.create(NUMBERED)
     rows = spark.range(0, 50, 1, 3).selectExpr("id AS n", "'x' AS text")
     warehouse.append(NUMBERED, rows)
     first = bag(warehouse.read(NUMBERED))
     warehouse.append(NUMBERED, rows.limit(0))
     Warehouse(spark, warehouse.location).append(NUMBERED, rows)
-    warehouse.compact(NUMBERED)
+    compact(warehouse, NUMBERED)
     assert len(warehouse.read(NUMBERED).inputFiles()) == 1
     warehouse.append(NUMBERED, rows)
     assert first <= bag(warehouse.read(NUMBERED))
-    assert len(bag(warehouse.read(NUMBERED), "id")) == 150
+    assert bag(warehouse.read(NUMBERED), "id") == Counter((number,) for number in range(150))
 
 
-def test_dropping_deletes_only_the_files_of_this_run(spark, warehouse):
-    warehouse.create(NOTES)
-    warehouse.append(NOTES, notes(spark, (1, "earlier run")))
-    earlier_files = data_files(warehouse)
+def test_given_ids_are_kept_and_later_ones_follow_them(spark, warehouse):
+    warehouse.create(NUMBERED)
+    warehouse.append(NUMBERED, notes(spark, (40, "a"), (7, "b")).selectExpr("*", "n AS id"))
+    warehouse.append(NUMBERED, notes(spark, (1, "c")))
+    assert bag(warehouse.read(NUMBERED), "id", "text") == Counter([(40, "a"), (7, "b"), (41, "c")])
+
+
+def test_dropping_frees_all_that_this_run_wrote_for_the_table_and_nothing_else(spark, warehouse):
+    other = dataclasses.replace(NOTES, name="other")
+    warehouse.create(NOTES, other)
+    warehouse.append(other, notes(spark, (1, "stays")))
+    (folder_of(warehouse) / "notes" / "foreign.parquet").write_text("not written by the warehouse")
+    staying = data_files(warehouse)
+    warehouse.append(NOTES, notes(spark, (2, "goes"), (None, "faulty")), mark=("writer", 1))
+
     later = Warehouse(spark, warehouse.location)
-    later.append(NOTES, notes(spark, (2, "this run"), (None, "faulty")), mark=("writer", 1))
-    later.drop(NOTES, NOTES)
+    later.drop("notes", NOTES, "absent")
     with pytest.raises(MissingTableError):
         later.read(NOTES)
     later.create(NOTES)
     assert later.read(NOTES).isEmpty() and later.quarantined(NOTES).isEmpty() and later.mark(NOTES, "writer") is None
-    assert data_files(later) == earlier_files
-    assert len(later.retired_folders("notes")) == 1
+    assert data_files(later) == staying and later.retired_folders() == []
+
+
+def test_files_of_an_earlier_run_are_reported_but_not_deleted(spark, warehouse, tmp_path, capsys):
+    warehouse.create(SHELVED, SONGS)
+    warehouse.append(SHELVED, notes(spark, (1, "a"), (11, "b")))
+    warehouse.append(SONGS, songs_frame(spark, [song()]))
+    # This run has written nothing at the copy's location.
+    inherited = Warehouse(spark, str(shutil.copytree(folder_of(warehouse), tmp_path / "inherited")))
+    files = data_files(inherited)
+
+    upsert(inherited, SHELVED, notes(spark, (1, "c")), ["n"])
+    assert main(["reset", inherited.location]) == 0
+    (replaced, _), (dropped, size) = retired_storage(inherited)
+    assert files <= data_files(inherited) and inherited.read(SONGS).isEmpty()
+    assert replaced.endswith("/part=0") and "/songs/write=" in dropped and size > 0
+    assert f"{size} {dropped}" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("table", [table for table in ALL_TABLES if table != TIME], ids=lambda table: table.name)
+def test_a_text_of_257_bytes_is_quarantined_whole_or_refused(spark, warehouse, table):
+    column = [name for name, data_type in table.columns.items() if data_type == "string"][-1]
+    values = (f"CAST('2021' AS {table.columns[name]}) AS {name}" for name in table.supplied if name != column)
+    rows = spark.range(2).selectExpr(*values, f"repeat('é', 128) || repeat(' ', id) AS {column}")
+    warehouse.create(table)
+    with pytest.raises(ConstraintError, match="1 of 2 rows .*too_long"):
+        warehouse.append(table, rows, strict=True)
+    warehouse.append(table, rows)
+    assert bag(warehouse.read(table), column) == Counter([("é" * 128,)])
+    assert bag(warehouse.quarantined(table), column, "fault.column_name") == Counter([("é" * 128 + " ", column)])
 
 
 def test_an_upsert_leaves_the_files_of_other_partitions_alone(spark, warehouse):
@@ -141,6 +179,13 @@ def test_an_iteration_keeps_its_latest_two_states(spark):
     assert [file.exists() for file in files] == [False, False, True, True]
 
 
+def test_working_copies_go_when_their_block_ends(spark):
+    with WorkingCopies() as keep:
+        step = keep(spark.range(3))
+        result = materialize(step)
+    assert result.count() == 3 and not Path(step.inputFiles()[0].removeprefix("file://")).exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -25,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     at,
     bag,
+    data_files,
     duckdb_over,
     event,
     events_frame,
@@ -130,10 +131,23 @@ def test_a_late_play_joins_two_spells_across_a_week_border(warehouse, feed):
     assert warehouse.read(live.LISTENING_SPELLS, ["2020-11-30"]).inputFiles() == old_files
 
 
-@pytest.mark.parametrize(("forget_after", "plays"), [(None, 2), ("1 day", 1)])
-def test_a_very_late_event_counts_unless_the_state_is_bounded(warehouse, feed, forget_after, plays):
-    start = partial(live.hourly_plays, warehouse, forget_after=forget_after)
+def test_a_very_late_play_neither_reads_nor_rewrites_the_weeks_out_of_its_reach(warehouse, feed):
+    start = partial(live.listening_spells, warehouse)
+    around_the_clock = [event(userid=2, ts=millis("2020-12-01 12:00") + step * live.IDLE_MS) for step in range(1000)]
+    feed(start, *around_the_clock, *(event(ts=millis(day)) for day in ("2020-12-01 12:00", "2021-01-05", "2021-02-02")))
+    later = {file for file in data_files(warehouse) if "part=2021" in str(file)}
+    for file in later:
+        file.write_bytes(b"unreadable")
+
+    feed(start, *(event(userid=user, ts=millis("2020-12-01 11:45")) for user in (1, 2)))
+    spells = warehouse.read(live.LISTENING_SPELLS, ["2020-11-30", "long"])
+    assert bag(spells, "user_id", "plays") == Counter([(1, 2), (2, 1001)])
+    assert len(later) == 2 and later == {file for file in data_files(warehouse) if "part=2021" in str(file)}
+
+
+def test_a_very_late_event_still_counts_once(warehouse, feed):
+    start = partial(live.hourly_plays, warehouse)
     feed(start, event(), event(ts=millis("2021-03-01")))
     feed(start, event(), event(userid=2), event(ts=millis("2021-03-01")))
     totals = dict(bag(warehouse.read(live.HOURLY_PLAYS), "hour_start", "plays").keys())
-    assert totals == {at("2021-01-04"): plays, at("2021-03-01"): 1}
+    assert totals == {at("2021-01-04"): 2, at("2021-03-01"): 1}
