@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
 # A key's closing quote and the number after it. The look-behind rules out escaped and opening quotes.
-_KEYED_NUMBER = r'"(?<![\\:,\[{\s]")[ \t\r\n]*+:[ \t\r\n]*+(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
+_KEYED_NUMBER = r'"(?<![\\:,\[{\s]")[ \t\r\n]*+:[ \t\r\n]*+' + _NUMBER
 _STRING = r'"((?:[^"\\]++|\\.)*+)("?)'
+# Rewritings between JSON and a form without numbers, in which 1.10 reads "1.10|" and "text" reads "|text".
+_HIDE_NUMBERS = r'"((?:[^"\\]++|\\.)*+)"|' + _NUMBER, '"$2|$1"'
+_SHOW_NUMBERS = r'"(?:([^|"]++)\|"|\|((?:[^"\\]++|\\.)*+)("))', "$1$3$2$3"
 
 
 def _with_members(rows: DataFrame, column: str, text: Column) -> DataFrame:
@@ -69,11 +73,14 @@ def member_values(members: Column, text: Column, keys: Sequence[str]) -> Column:
     """An array with the value of each key, null where it is missing.
 
     ``with_json_members`` quotes the numbers inside nested values too, so those rare values are read
-    again from the untouched ``text``.
+    again from ``text``, with their numbers hidden from the parser so that they stay as written.
     """
 
     def value(key: Column) -> Column:
-        nested = F.call_function("get_json_object", text, F.concat(F.lit("$['"), key, F.lit("']")))
+        hidden = F.regexp_replace(text, *_HIDE_NUMBERS)
+        found = F.call_function("get_json_object", hidden, F.concat(F.lit("$['|"), key, F.lit("']")))
+        # A string that merely starts with a bracket comes back with its bar, and is no nested value.
+        nested = F.when(~found.startswith("|"), F.regexp_replace(found, *_SHOW_NUMBERS))
         return F.coalesce(F.when(F.substring(members[key], 1, 1).isin("{", "["), nested), members[key])
 
     return F.transform(F.lit(list(keys)), value)

@@ -3,13 +3,18 @@
 A prefix works as in an object store: ``/data/log_data`` covers every file whose path starts with
 that text, at any depth, and ``/data/log_data/`` covers that folder alone. Paths are reported from
 the prefix's last name on, as in ``log_data/2021/02/events.json``.
+
+Every file counts, whatever its name and size, except the checksums that Hadoop keeps beside local files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import io
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +24,12 @@ from starflow.operators.relational import summary_rows, union_all
 from starflow.storage.filesystem import FileSystem
 from starflow.storage.scratch import materialize
 
+_CHECKSUM = r"(^|/)\.[^/]*\.crc$"
+# A task reads about this many bytes of small files, and opening one costs as much as reading this many.
+_TASK_BYTES, _OPEN_BYTES = 128 << 20, 32 << 10
+# Files that a task has open at once, to hide the latency of an object store, and files in one batch.
+_OPEN_FILES, _BATCH_FILES = 8, 256
+
 
 def _split_prefix(spark: SparkSession, prefix: str) -> tuple[str, str]:
     """The absolute folder in which a prefix lies, and the rest of the prefix."""
@@ -52,32 +63,90 @@ def files_as_records(texts: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def scan_prefix(spark: SparkSession, prefix: str, *, whole: bool = False) -> DataFrame:
-    """The lines of all files under a prefix, or their ``whole`` texts. Fails if there are none.
+def read_files(spark: SparkSession, prefix: str) -> DataFrame:
+    """One raw record per file: ``file_path``, ``line_no`` (1), ``raw_text`` and ``modified_at``.
 
-    Like every Spark file source, it passes over names that start with ``_`` or ``.``.
+    Executors find and open the files, so there may be any number. Fails if there are none.
     """
-    if pattern := FileSystem(spark, prefix).pattern_for(prefix):
-        texts = spark.read.text(pattern, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
-        # The list stays in the JVM; ``texts.inputFiles()`` would copy it name by name.
-        if len(texts._jdf.inputFiles()) > 0:
-            return texts
-    raise FileNotFoundError(f"no files under {prefix}")
+    connect, listed = _connector(spark, prefix), _files_to_read(spark, prefix)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = connect()
 
-def read_files(spark: SparkSession, prefix: str) -> DataFrame:
-    """One raw record per file: ``file_path``, ``line_no`` (1), ``raw_text`` and ``modified_at``."""
-    return files_as_records(scan_prefix(spark, prefix, whole=True), prefix)
+        def content(path: str) -> bytes:
+            with store.open_input_stream(top + path) as stream:
+                return stream.read()
+
+        with ThreadPoolExecutor(_OPEN_FILES) as pool:
+            for batch in batches:
+                for files in pa.table(batch).to_batches(_BATCH_FILES):
+                    contents = pa.array(pool.map(content, files["file_path"].to_pylist()), pa.binary())
+                    yield files.append_column("content", contents)
+
+    fetched = _dealt_out(listed).mapInArrow(read, "file_path string, size_bytes long, modified_ms long, content binary")
+    return fetched.select(
+        "file_path",
+        F.lit(1).cast("bigint").alias("line_no"),
+        F.col("content").cast("string").alias("raw_text"),
+        exact_time("modified_ms").alias("modified_at"),
+    )
 
 
 def read_lines(spark: SparkSession, prefix: str, *, numbered: bool = False) -> DataFrame:
-    """One raw record per line: ``file_path``, ``line_no`` and ``raw_text``.
+    """One raw record per line: ``file_path``, ``line_no`` and ``raw_text``. Fails if there are no files.
 
     A large file is read in blocks by many tasks, none of which knows how many lines come before
-    its own. So ``line_no`` is null unless ``numbered``, which costs a copy of the lines.
+    its own. So ``line_no`` may be null unless ``numbered``, which costs a copy of the lines.
     """
-    lines = scan_prefix(spark, prefix)
-    return _numbered_lines(lines, prefix) if numbered else lines_as_records(lines, prefix)
+    listed, pattern = _files_to_read(spark, prefix), FileSystem(spark, prefix).pattern_for(prefix)
+    lines = spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)
+    records = _numbered_lines(lines, prefix) if numbered else lines_as_records(lines, prefix)
+
+    # Spark's file sources pass over names that start with "_" or ".", so those files are read apart.
+    seen = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True).select(_relative_path(spark, prefix))
+    missed = materialize(listed.where("size_bytes > 0").join(seen.toDF("file_path"), "file_path", "left_anti"))
+    return records if missed.isEmpty() else records.union(_stream_lines(missed, prefix))
+
+
+def _stream_lines(listed: DataFrame, prefix: str) -> DataFrame:
+    connect = _connector(listed.sparkSession, prefix)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = connect()
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            with io.BufferedReader(store.open_input_stream(top + path)) as stream:
+                done = 0
+                while lines := [line.removesuffix(b"\n") for line in stream.readlines(4 << 20)]:
+                    numbers = range(done + 1, (done := done + len(lines)) + 1)
+                    yield pa.record_batch({"file_path": [path] * len(lines), "line_no": numbers, "line": lines})
+
+    lines = _dealt_out(listed).mapInArrow(read, "file_path string, line_no long, line binary")
+    return lines.selectExpr("file_path", "line_no", "string(line) AS raw_text")
+
+
+def _files_to_read(spark: SparkSession, prefix: str) -> DataFrame:
+    listed = _walk(spark, prefix).where(~F.col("file_path").rlike(_CHECKSUM))
+    if listed.isEmpty():
+        raise FileNotFoundError(f"no files under {prefix}")
+    return listed
+
+
+def _dealt_out(listed: DataFrame) -> DataFrame:
+    cost = listed.agg(F.sum(F.col("size_bytes") + _OPEN_BYTES)).first()[0]
+    tasks = max(cost // _TASK_BYTES, listed.sparkSession.sparkContext.defaultParallelism)
+    return listed.repartition(tasks, "file_path")
+
+
+def _connector(spark: SparkSession, prefix: str) -> Callable[[], tuple[fs.FileSystem, str]]:
+    """A function by which a task opens the prefix's file system, and learns what goes before a reported path."""
+    parent, _ = _split_prefix(spark, prefix)
+    store_uri, base = FileSystem(spark, prefix).arrow_location(f"{parent}/")
+
+    def connect() -> tuple[fs.FileSystem, str]:
+        store, root = fs.FileSystem.from_uri(store_uri)
+        return store, f"{root.rstrip('/')}{base}/"
+
+    return connect
 
 
 def _numbered_lines(lines: DataFrame, prefix: str) -> DataFrame:
@@ -99,33 +168,31 @@ def _numbered_lines(lines: DataFrame, prefix: str) -> DataFrame:
 
 
 def list_source_files(spark: SparkSession, prefix: str) -> DataFrame:
-    """Every file under a prefix with its size, empty ones included. No file is opened.
+    """Every file under a prefix with its size, empty ones included. No file is opened."""
+    return describe_listing(_walk(spark, prefix), _split_prefix(spark, prefix)[1])
 
-    Executors list one level of folders at a time, so the listing is never held in one place.
-    """
-    parent, name = _split_prefix(spark, prefix)
-    store_uri, base = FileSystem(spark, prefix).arrow_location(f"{parent}/")
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
+def _walk(spark: SparkSession, prefix: str) -> DataFrame:
+    """Executors list one level of folders at a time, so the listing is never held in one place."""
+    connect, (_, name) = _connector(spark, prefix), _split_prefix(spark, prefix)
 
-        store, root = fs.FileSystem.from_uri(store_uri)
-        top = f"{root.rstrip('/')}{base}/"
-        for batch in batches:
-            for folder in batch["file_path"].to_pylist():
-                found = store.get_file_info(fs.FileSelector(top + folder, allow_not_found=True))
-                paths = pa.array([f"{folder}/{entry.base_name}".lstrip("/") for entry in found], pa.string())
-                sizes = pa.array([entry.size for entry in found], pa.int64())
-                yield pa.record_batch({"file_path": paths, "size_bytes": sizes})
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = connect()
+        for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
+            found = store.get_file_info(fs.FileSelector(top + folder, allow_not_found=True))
+            paths = pa.array([f"{folder}/{entry.base_name}".lstrip("/") for entry in found], pa.string())
+            sizes = pa.array([entry.size for entry in found], pa.int64())
+            times = pa.array([(entry.mtime_ns or 0) // 10**6 for entry in found], pa.int64())
+            yield pa.record_batch({"file_path": paths, "size_bytes": sizes, "modified_ms": times})
 
     levels = []
     folders = summary_rows(spark, [("",)], "file_path string")
     while not folders.isEmpty():
         spread = folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
-        entries = spread.mapInArrow(list_folders, "file_path string, size_bytes bigint")
+        entries = spread.mapInArrow(list_folders, "file_path string, size_bytes long, modified_ms long")
         levels.append(materialize(entries.where(F.concat("file_path", F.lit("/")).startswith(name))))
         folders = levels[-1].where(F.isnull("size_bytes")).select("file_path")
-    return describe_listing(union_all(levels).where(F.isnotnull("size_bytes")), name)
+    return union_all(levels).where(F.isnotnull("size_bytes"))
 
 
 def describe_listing(sizes: DataFrame, prefix: str) -> DataFrame:

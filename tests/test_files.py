@@ -16,13 +16,16 @@ SONG_FILES = {
     "songs/B/c.json": "{}",
     "songs_old/d.json": "é",
     "songs.json": "x",
+    "songs/B/empty.json": "",
+    "songs/A/_b.json": "b",
+    "songs/_X/.c.json": "c",
 }
 
 
 @pytest.fixture
 def root(tmp_path):
     folder = tmp_path / "in [box]"
-    write_files(folder, {**SONG_FILES, "songs/B/empty.json": "", "Songs/other.json": "{}"})
+    write_files(folder, {**SONG_FILES, "Songs/other.json": "{}"})
     return folder
 
 
@@ -36,12 +39,11 @@ def test_a_prefix_covers_every_path_that_starts_with_it(spark, root):
 def test_a_final_slash_narrows_a_prefix_to_its_folder(spark, root):
     inside = {(path,) for path in SONG_FILES if path.startswith("songs/")}
     assert set(bag(read_files(spark, f"{root}/songs/"), "file_path")) == inside
-    assert set(bag(list_source_files(spark, f"{root}/songs/"), "file_path")) == inside | {("songs/B/empty.json",)}
+    assert set(bag(list_source_files(spark, f"{root}/songs/"), "file_path")) == inside
 
 
 def test_listing_gives_sizes_in_bytes_and_includes_empty_files(spark, root):
-    texts = {**SONG_FILES, "songs/B/empty.json": ""}
-    expected = [("songs", path, path.rpartition("/")[0], len(text.encode())) for path, text in texts.items()]
+    expected = [("songs", path, path.rpartition("/")[0], len(text.encode())) for path, text in SONG_FILES.items()]
     assert bag(list_source_files(spark, f"{root}/songs")) == Counter(expected)
 
 
@@ -65,12 +67,22 @@ def test_lines_are_numbered_across_the_tasks_that_share_a_file(spark, tmp_path,
     assert found == Counter([("logs/big.json", *line) for line in enumerate(lines, start=1)] + others)
 
 
+@pytest.mark.parametrize("visible", [{}, {"logs/a.json": "a\n"}])
+def test_lines_of_hidden_files_are_read_but_checksums_are_not(spark, tmp_path, visible):
+    hidden = {"logs/_b.json": "b\r\n\nbb", "logs/.c/c.json": "c\n", "logs/_SUCCESS": "", "logs/.gone.json.crc": "crc"}
+    write_files(tmp_path, visible | hidden)
+    expected = [("logs/_b.json", 1, "b\r"), ("logs/_b.json", 2, ""), ("logs/_b.json", 3, "bb")]
+    expected += [("logs/.c/c.json", 1, "c"), *((path, 1, "a") for path in visible)]
+    assert bag(read_lines(spark, f"{tmp_path}/logs", numbered=True)) == Counter(expected)
+
+
 def test_an_archive_stands_in_for_its_files_and_packing_again_replaces_it(spark, root, warehouse):
     files = read_files(spark, f"{root}/songs")
     for _ in range(2):
         pack_song_files(warehouse, files)
-    assert warehouse.partitions(SONG_ARCHIVE) == ["A", "B", "other"]
-    assert len(warehouse.read(SONG_ARCHIVE).inputFiles()) == 3
+    assert warehouse.partitions(SONG_ARCHIVE) == ["A", "B", "_X", "other"]
+    assert len(warehouse.read(SONG_ARCHIVE).inputFiles()) == 4
+    assert bag(warehouse.read(SONG_ARCHIVE), "file_path", "file_text") == Counter(SONG_FILES.items())
     assert bag(Delivery(spark, "", "", f"{warehouse.location}/song_archive").raw_songs) == bag(files)
 
 

@@ -59,6 +59,9 @@ def test_text_columns_keep_what_was_written(spark):
         "1E3": "1E3",
         "false": "false",
         '{"n":[1,{"m":2}]}': '{"n":[1,{"m":2}]}',
+        "[1.10,12345678901234567890.5,1e2]": "[1.10,12345678901234567890.5,1e2]",
+        '{"x": -1e400, "y|": ["1|", "|", "", "\\"2", null]}': '{"x":-1e400,"y|":["1|","|","","\\"2",null]}',
+        '"[\\"|a\\"]"': '["|a"]',
         "null": None,
     }
     rows = load_songs(spark, [f'{{"song_id": "",\n "title" : {value}}}\n' for value in expected])
