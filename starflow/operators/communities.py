@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starflow.operators.joins import join_replicated
-from starflow.storage.scratch import materialize
+from starflow.storage.scratch import WorkingCopies, materialize
 
 # The share of the nodes that may move in a step, by the number of setbacks before it.
 _MOVER_SHARES = (0.8, 0.4, 0.1, 0.0)
@@ -42,15 +42,22 @@ def modularity_communities(links: DataFrame, tolerance: float = 0.02) -> DataFra
         links: One row per linked pair of different nodes: ``a``, ``b`` and an integer ``weight``.
         tolerance: Moves stop once they add less than this share to the modularity reached.
     """
-    both_ways = materialize(links).selectExpr("stack(2, a, b, b, a) AS (name, other)", "weight")
+    with WorkingCopies() as keep:
+        return materialize(_communities(keep(links), tolerance, keep))
+
+
+def _communities(links: DataFrame, tolerance: float, keep: WorkingCopies) -> DataFrame:
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (name, other)", "weight")
     members = both_ways.groupBy("name").agg(F.sum("weight").alias("strength")).withColumn("node", F.xxhash64("name"))
     edges = both_ways.selectExpr("xxhash64(name) AS node", "xxhash64(other) AS neighbour", "weight")
     total = edges.agg(F.sum("weight")).first()[0]
 
-    while total and (labels := _move_nodes(edges, total, tolerance)) is not None:
-        members = materialize(_relabel(members, labels, "node"))
+    while total and (labels := _move_nodes(edges, total, tolerance, keep)) is not None:
+        superseded = members, edges, labels
+        members = keep(_relabel(members, labels, "node"))
         merged = _relabel(_relabel(edges, labels, "node"), labels, "neighbour", keys_from=edges)
-        edges = materialize(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        edges = keep(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        keep.release(*superseded)
 
     names = members.groupBy("node").agg(F.min("name").alias("community"))
     return join_replicated(members, names, ["node"]).selectExpr("name AS node", "strength", "community")
@@ -66,26 +73,28 @@ def _relabel(rows: DataFrame, labels: DataFrame, column: str, keys_from: DataFra
     )
 
 
-def _move_nodes(edges: DataFrame, total: int, tolerance: float) -> DataFrame | None:
+def _move_nodes(edges: DataFrame, total: int, tolerance: float, keep: WorkingCopies) -> DataFrame | None:
     """Each node's community after moving from communities of one; None if no move was worthwhile."""
     nodes = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
     # A loop without weight makes every node's own community one of its options.
     loops = nodes.selectExpr("node", "node AS neighbour", "0L AS weight", "strength")
-    edges = materialize(join_replicated(edges, nodes, ["node"]).unionByName(loops))
-    start = division = _assess(edges, nodes.withColumn("community", F.col("node")), total)
+    edges = keep(join_replicated(edges, nodes, ["node"]).unionByName(loops))
+    start = division = _assess(edges, nodes.withColumn("community", F.col("node")), total, keep)
     setbacks = 0
     for step in itertools.count():
         worthwhile = tolerance * max(division.modularity, 0)
         if division.promise <= worthwhile or setbacks == len(_MOVER_SHARES):
             break
-        trial = _assess(edges, _step(division, step, _MOVER_SHARES[setbacks]), total)
+        trial = _assess(edges, _step(division, step, _MOVER_SHARES[setbacks]), total, keep)
         gain = trial.modularity - division.modularity
+        keep.release((trial if gain <= 0 else division).nodes)
         if gain <= 0:
             setbacks += 1
             continue
         division, setbacks = trial, max(setbacks - 1, 0)
         if gain <= worthwhile:
             break
+    keep.release(edges)
     return None if division is start else division.nodes
 
 
@@ -97,7 +106,7 @@ def _step(division: _Division, step: int, mover_share: float) -> DataFrame:
     return division.nodes.select("node", "strength", community.alias("community"))
 
 
-def _assess(edges: DataFrame, labels: DataFrame, total: int) -> _Division:
+def _assess(edges: DataFrame, labels: DataFrame, total: int, keep: WorkingCopies) -> _Division:
     """Measure the division that ``labels`` describe, and find each node's best move."""
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
     neighbours = join_replicated(labels, volumes, ["community"]).selectExpr("node AS neighbour", "community", "volume")
@@ -119,7 +128,7 @@ def _assess(edges: DataFrame, labels: DataFrame, total: int) -> _Division:
         F.expr("max(struct(pull, loop, community)) FILTER (WHERE is_own) AS own"),
     )
     # Sums of decimals, unlike sums of doubles, do not depend on the order of the rows.
-    state = materialize(
+    state = keep(
         choices.selectExpr(
             "node",
             "strength",

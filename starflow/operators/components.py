@@ -20,6 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = keep(_ordered(links.toDF("a", "b"), "a", "b"))
     while not _are_stars(edges):
         edges = keep(_attach_smaller(keep(_attach_larger(edges))))
+    keep.release_all_but(edges)
     return edges.toDF("node", "component")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.operators.joins import join_replicated
+from starflow.operators.joins import join_lopsided, join_replicated
 from starflow.storage.scratch import materialize
 
 
@@ -49,7 +49,9 @@ def near_matches(
         by_deletion = _deletion_keys(in_crowd, group, text, max_distance)
         return join_replicated(keys, crowded, ["_key"], "left_anti").unionByName(by_deletion)
 
-    candidates = final_keys(probe_keys, probe).join(final_keys(target_keys, target), [group, "_key"]).drop("_key")
+    # A key that is not crowded has few texts on one side, but that can be either side.
+    probe_side, target_side = materialize(final_keys(probe_keys, probe)), materialize(final_keys(target_keys, target))
+    candidates = join_lopsided(probe_side, target_side, [group, "_key"]).drop("_key")
     measured = candidates.withColumn("distance", F.levenshtein(probe, target))
     return measured.where(F.col("distance") <= max_distance).distinct()
 

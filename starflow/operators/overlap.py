@@ -6,13 +6,11 @@ Similarity is the Jaccard index: the members that both sets have over those that
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.operators.joins import join_replicated
-from starflow.operators.ordering import top_per_group
+from starflow.operators.joins import join_lopsided, join_replicated
+from starflow.operators.ordering import number_rows, top_per_group
 from starflow.storage.scratch import materialize
 
 _PAIR = ("owner", "size", "other_owner", "other_size")
@@ -63,7 +61,7 @@ def _add_crowds(overlaps: DataFrame, crowds: DataFrame, limit: int) -> DataFrame
     known = join_replicated(overlaps, own, ["owner"], "left")
     known = materialize(join_replicated(known, other, ["other_owner"], "left", keys_from=overlaps))
 
-    between = materialize(_circle_overlaps(crowds, circles, known))
+    between = materialize(_circle_overlaps(crowds, circles, known, _demands(circles, overlaps, limit)))
     completed = join_replicated(known, between, ["circle", "other_circle"], "left")
     return (
         completed.selectExpr(*_PAIR, "shared + zeroifnull(in_crowds) AS shared")
@@ -73,16 +71,37 @@ def _add_crowds(overlaps: DataFrame, crowds: DataFrame, limit: int) -> DataFrame
     )
 
 
-def _circle_overlaps(crowds: DataFrame, circles: DataFrame, known: DataFrame) -> DataFrame:
-    """The overlap ``in_crowds`` of the circles that share two members or have a ``known`` pair."""
+def _demands(circles: DataFrame, overlaps: DataFrame, limit: int) -> DataFrame:
+    """What a partner that shares only crowded members needs to get among the nearest of anyone in a circle.
+
+    It must reach the ``bar`` of the last of the partners known so far, those of the own circle
+    included. That takes a ``least_shared`` number of members, and a set of at most the ``largest`` size.
+    """
+    own_circles = circles.selectExpr("circle", "circle AS other_circle", "width AS in_crowds").distinct()
+    partners = overlaps.union(_best_in_crowds(circles, own_circles, limit))
+    so_far = partners.groupBy(*_PAIR).agg(F.max("shared").alias("shared")).where("shared >= 2")
+    ranked = top_per_group(so_far.selectExpr("owner", _SIMILARITY), ["owner"], [F.desc("similarity")], limit)
+    bars = ranked.where(F.col("rank") == limit).selectExpr("owner", "similarity * (1 - 1e-9) AS bar")
+    return circles.join(bars, "owner", "left").groupBy(F.col("circle").alias("owner")).agg(
+        F.expr("min(greatest(ceil(bar * size), 2)) AS least_shared"),
+        F.expr("max(coalesce(width / bar + width - size, double('inf'))) AS largest"),
+        F.expr("min(size) AS smallest"),
+    )
+
+
+def _circle_overlaps(crowds: DataFrame, circles: DataFrame, known: DataFrame, demands: DataFrame) -> DataFrame:
+    """The overlap ``in_crowds`` of each circle with those that have a ``known`` pair or may meet its demands."""
     members = join_replicated(crowds.select("owner", "member"), circles, ["owner"])
     circle_sets = materialize(members.selectExpr("circle AS owner", "width AS size", "member").distinct())
-    # Circles that share two members also share one that is the most crowded of neither.
-    held = _repeated(circle_sets, "member", "holders")
-    most_crowded = held.groupBy("owner").agg(F.expr("max(struct(holders, member)).member AS member"))
-    close = _meetings(held.join(most_crowded, ["owner", "member"], "left_anti"))
+    ranked = number_rows(_repeated(circle_sets, "member", "holders"), ["owner"], [F.desc("holders"), "member"], "rest")
+    ranked = materialize(join_replicated(ranked, materialize(demands), ["owner"], keys_from=circle_sets))
+    # Circles that share n members share one that is not among the n - 1 most crowded of either.
+    as_other = (f"{name} AS other_{name}" for name in ("owner", "size", "rest", "smallest"))
+    others = ranked.where("rest >= 2").selectExpr("member", *as_other)
+    close = join_lopsided(ranked.where("rest >= least_shared"), others, ["member"])
+    close = close.where("other_rest >= least_shared AND other_smallest <= largest").select(*_PAIR)
     wanted = close.union(known.select("circle", "width", "other_circle", "other_width").dropna()).distinct()
-    counted = _count_shared(wanted, circle_sets)
+    counted = _count_shared(materialize(wanted), circle_sets)
     return counted.selectExpr("owner AS circle", "other_owner AS other_circle", "shared AS in_crowds")
 
 
@@ -100,15 +119,10 @@ def _best_in_crowds(circles: DataFrame, between: DataFrame, limit: int) -> DataF
     return join_replicated(circles, best, ["circle"]).where("owner != other_owner").select(*_PAIR, "in_crowds")
 
 
-def similar_sets(
-    sets: DataFrame, threshold: float, min_size: int = 1, *, band_width: int = 4, miss_rate: float = 0.01
-) -> DataFrame:
-    """Pairs of owners whose similarity reaches ``threshold``, found by MinHash and measured exactly.
-
-    A pair right at the threshold is missed with chance ``miss_rate``, and a more similar one far
-    less often. A greater ``band_width`` yields fewer false candidates for more hashing. Equal sets
-    are compared only once, through the ``delegate`` among their owners.
+def similar_sets(sets: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
+    """All pairs of owners whose similarity reaches ``threshold``.
 
+    Equal sets are compared only once, through the ``delegate`` among their owners.
     Returns ``owner`` (the smaller), ``other_owner``, ``shared`` and ``similarity``.
     """
     sets = materialize(sets)
@@ -117,10 +131,7 @@ def similar_sets(
     kinds = contents.groupBy("content", "size").agg(F.min("owner").alias("delegate"))
     sized = materialize(join_replicated(sets, kinds.selectExpr("delegate AS owner", "size"), ["owner"]))
 
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-(min(threshold, 0.99) ** band_width)))
-    buckets = materialize(_repeated(materialize(_band_keys(sized, bands, band_width)), "member", "holders"))
-    sizes_allow_it = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
-    candidates = _meetings(buckets).where("owner < other_owner").where(sizes_allow_it).distinct()
+    candidates = materialize(likely_pairs(sized, threshold))
     measured = _count_shared(candidates, sized).selectExpr("owner", "other_owner", "shared", _SIMILARITY)
     matches = measured.where(F.col("similarity") >= threshold).union(
         kinds.selectExpr("delegate", "delegate", "size", "1D")
@@ -128,6 +139,28 @@ def similar_sets(
     return _for_all_owners(matches, join_replicated(contents, kinds, ["content"]).select("delegate", "owner"))
 
 
+def likely_pairs(sized: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets, given with their ``size``, among which are all that reach ``threshold``.
+
+    Members are ranked from rare to common. Two similar sets must share one of their first few, so only
+    those are joined and the hits that everyone has make no pairs. What the sets can share beyond their
+    last match bounds the rest (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    """
+    held = materialize(_repeated(sized, "member", "holders"))
+    # ``rest`` counts a member and all that are more common in its set.
+    ranked = number_rows(held, ["owner"], [F.desc("holders"), "member"], "rest")
+    least = threshold - 1e-9
+    prefixes = materialize(ranked.where(F.col("rest") >= F.col("size") * least))
+    # Toward a set that is no smaller, a set needs more in common and so a shorter prefix.
+    smaller = prefixes.where(F.col("rest") >= F.col("size") * 2 * least / (1 + least))
+    larger = prefixes.selectExpr("member", "owner AS other_owner", "size AS other_size", "rest AS other_rest")
+    meetings = join_lopsided(larger, smaller.drop("holders"), ["member"]).where(
+        f"(size < other_size OR size = other_size AND owner < other_owner) AND size >= other_size * {least!r}D"
+    )
+    bounded = meetings.groupBy(*_PAIR).agg(F.expr("count(*) + min(least(rest, other_rest)) - 1 AS at_most"))
+    return bounded.where(F.col("at_most") >= F.expr("size + other_size") * least / (1 + least)).select(*_PAIR)
+
+
 def _for_all_owners(matches: DataFrame, delegates: DataFrame) -> DataFrame:
     """Turn the matches between delegates into matches between the owners for whom they stand."""
     delegates = materialize(delegates)
@@ -142,21 +175,6 @@ def _for_all_owners(matches: DataFrame, delegates: DataFrame) -> DataFrame:
     )
 
 
-def _band_keys(sized: DataFrame, bands: int, band_width: int, piece_size: int = 1024) -> DataFrame:
-    """One key per owner and band, as ``member``. Similar sets are likely to share some key."""
-    piece = F.expr(f"pmod(hash(member), int(ceil(size / {piece_size})))")
-    # With a set's rows together, in pieces if it is large, the minima are taken before the bands are shuffled.
-    together = sized.repartition("owner", piece).sortWithinPartitions("owner")
-    hashed = together.selectExpr("owner", "size", "xxhash64(member) AS code")
-    minima = ", ".join(f"min(xxhash64(code, band * {band_width} + {row}))" for row in range(band_width))
-    return (
-        hashed.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .groupBy("owner", "size", "band")
-        .agg(F.expr(f"xxhash64({minima}) AS member"))
-        .drop("band")
-    )
-
-
 def _repeated(rows: DataFrame, key: str, name: str) -> DataFrame:
     """The rows whose ``key`` occurs more than once, with the number of times as ``name``."""
     counts = rows.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
@@ -182,6 +200,6 @@ def _count_shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         "IF(size <= other_size, owner, other_owner) AS smaller",
         "IF(size <= other_size, other_owner, owner) AS larger",
     )
-    walked = oriented.join(sets.selectExpr("owner AS smaller", "member"), "smaller")
+    walked = join_lopsided(oriented, sets.selectExpr("owner AS smaller", "member"), ["smaller"])
     found = walked.join(sets.selectExpr("owner AS larger", "member"), ["larger", "member"], "left_semi")
     return found.groupBy(*_PAIR).agg(F.count("*").alias("shared"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflow.operators.joins import join_replicated
-from starflow.storage.scratch import RollingCopy, cached, materialize
+from starflow.storage.scratch import RollingCopy, WorkingCopies, cached
 
 _POOL = -1
 _STEPS_PER_COPY = 7
@@ -27,11 +27,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float, sha
         shard_size: A node's edges are packed into lists of about this many, which spreads a hub.
     """
     keep = RollingCopy()
-    flows = materialize(_flows(nodes, edges, damping))
+    inputs = WorkingCopies()
+    flows = inputs(_flows(nodes, edges, damping))
     most_tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # At least two, since Spark would shuffle a single partition anew for every join.
     tasks = min(2 + flows.count() // _MIN_FLOWS_PER_TASK, most_tasks)
-    with cached(_successor_lists(flows, shard_size, tasks)) as successors:
+    with inputs, cached(_successor_lists(flows, shard_size, tasks)) as successors:
         # Spark relies on the partitioning of a cached table only once the cache is filled.
         successors.count()
         # All score starts in the pool, so one extra step gives the even start.
@@ -43,6 +44,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float, sha
             scores = totals.selectExpr("target AS node", "explode(sequence(0, shards - 1)) AS shard", "score")
             if steps_left % _STEPS_PER_COPY == 0:
                 scores = keep(scores)
+    keep.release_all_but(scores)
     return nodes.join(scores.where("shard = 0"), "node").select(*nodes.columns, "score")
 
 

@@ -40,11 +40,16 @@ def _plays_per_name(events: DataFrame) -> DataFrame:
 
 def ambiguous_song_names(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The names listed under several song ids. Each of their plays becomes several facts."""
-    listings = catalog_names(songs, "song_id", "artist_id").groupBy(*SONG_NAME).agg(
-        F.sort_array(F.collect_set("song_id")).alias("song_ids"),
-        F.size(F.collect_set("artist_id")).cast("bigint").alias("artist_ids"),
+    listings = catalog_names(songs, "song_id", "artist_id").distinct()
+    names = listings.groupBy(*SONG_NAME).agg(
+        F.expr("min(song_id) != max(song_id) AS is_ambiguous"), F.count_distinct("artist_id").alias("artist_ids")
+    )
+    ambiguous = (
+        join_replicated(listings, names.where("is_ambiguous"), SONG_NAME, keys_from=catalog_names(songs))
+        .groupBy(*SONG_NAME, "artist_ids")
+        .agg(F.sort_array(F.collect_set("song_id")).alias("song_ids"))
+        .join(_plays_per_name(events), list(SONG_NAME), "left")
     )
-    ambiguous = listings.where(F.size("song_ids") > 1).join(_plays_per_name(events), list(SONG_NAME), "left")
     return ambiguous.selectExpr(
         "artist AS artist_name", "song AS title", "song_ids", "artist_ids", "zeroifnull(plays) AS plays"
     )

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from starflow.operators.communities import modularity_communities
 from starflow.operators.components import connected_components
 from starflow.operators.edit_distance import near_matches
-from starflow.operators.joins import join_replicated
+from starflow.operators.joins import join_lopsided, join_replicated
 from starflow.operators.ordering import assign_identity, number_rows, running_total, with_neighbour
-from starflow.operators.overlap import nearest_sets, similar_sets
+from starflow.operators.overlap import likely_pairs, nearest_sets, similar_sets
 from starflow.operators.pagerank import pagerank
 from tests.support import bag, frame, plan_of, settings
 
@@ -55,6 +55,14 @@ def test_a_large_group_of_copies_is_split_even_between_two_aggregates(spark, lar
     assert "skew=true" in plan_of(counts)
 
 
+def test_a_key_may_be_hot_on_either_side_of_a_lopsided_join(spark, large_data_plans):
+    left = spark.range(9000).selectExpr("IF(id < 8000, 0, id % 100) AS key", "id AS a").where("key != 1 OR a = 8001")
+    right = spark.range(9000).selectExpr("IF(id < 8000, 1, id % 100) AS key", "id AS b").where("key != 0 OR b = 8000")
+    joined = join_lopsided(left, right, ["key"]).selectExpr("*", "spark_partition_id() AS task")
+    assert bag(joined.drop("task")) == bag(left.join(right, "key"))
+    assert len(bag(joined.where("key < 2"), "key", "task")) == 8
+
+
 def test_only_a_small_lookup_is_broadcast(spark):
     rows = skewed(spark, 10**7)
     assert "BroadcastHashJoin" in plan_of(join_replicated(rows, spark.range(10).toDF("key"), ["key"]))
@@ -81,9 +89,9 @@ def test_numbers_and_totals_run_across_ranges(spark, large_data_plans):
     )
 
 
-@pytest.mark.parametrize("previous", [False, True])
+@pytest.mark.parametrize(("previous", "burst_rows"), [(False, 5), (True, 5), (False, 10**6)])
 @pytest.mark.parametrize("order", [["ts"], ["ts", "name"]])
-def test_neighbours_are_found_across_slices(spark, large_data_plans, order, previous):
+def test_neighbours_are_found_across_slices(spark, large_data_plans, order, previous, burst_rows):
     dice = random.Random(1)
     rows = list({(dice.choice([0, 0, 1, 2, 3, None]), dice.randint(-60, 60), dice.choice("abc")) for _ in range(300)})
 
@@ -95,7 +103,7 @@ def test_neighbours_are_found_across_slices(spark, large_data_plans, order, prev
         return min((other for other in places if other > own), default=None)
 
     table = frame(spark, "g bigint, ts bigint, name string", rows)
-    linked = with_neighbour(table, "g", order, "other", previous=previous, slice_ms=5)
+    linked = with_neighbour(table, "g", order, "other", previous=previous, slice_ms=5, burst_rows=burst_rows)
     assert bag(linked) == Counter((*row, neighbour(*row)) for row in rows)
 
 
@@ -184,7 +192,7 @@ def test_nearest_sets_are_exact_however_many_members_are_crowded(spark, crowd):
     assert bag(nearest_sets(frame(spark, "owner bigint, member bigint", pairs), 4, crowd)) == Counter(expected)
 
 
-def test_similar_sets_are_exact_and_nearly_complete(spark):
+def test_similar_sets_are_exact_and_complete(spark, large_data_plans):
     dice = random.Random(5)
     pairs = {
         (owner, member)
@@ -196,4 +204,13 @@ def test_similar_sets_are_exact_and_nearly_complete(spark):
     thin = {(owner, 9000) for owner in (-3, -4)}
     expected = Counter(row for row in overlaps(pairs) if row[0] < row[1] and row[3] >= 0.5)
     found = bag(similar_sets(frame(spark, "owner bigint, member bigint", list(pairs | thin)), 0.5, min_size=10))
-    assert found <= expected and len(found) >= 0.95 * len(expected) > 500
+    assert found == expected and len(found) > 500
+
+
+@pytest.mark.parametrize("owners", [2000, 8000])
+def test_hits_that_everyone_shares_make_no_candidates(spark, owners):
+    # Each set has three hits and seven members of its own, and every hundredth has a twin.
+    own = "IF(id % 100 = 1, id - 1, id) * 10"
+    members = f"explode(array(-1, -2, -3) || sequence({own}, {own} + 6)) AS member"
+    sized = spark.range(owners).selectExpr("id AS owner", "10L AS size", members)
+    assert likely_pairs(sized, 0.5).count() == owners // 100
