@@ -38,6 +38,8 @@ def large_data_plans(spark) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A sample of the app's data that is large enough for the models to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
