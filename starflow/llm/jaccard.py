@@ -21,7 +21,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +30,8 @@ from starflow.llm.fingerprints import repeated_hashes, rolling_hashes, word_hash
 from starflow.llm.frames import look_up, spare_name, workspace
 from starflow.operators.components import connected_components
 from starflow.operators.joins import join_replicated
-from starflow.storage.scratch import materialize
+from starflow.operators.ordering import running_total
+from starflow.storage.scratch import WorkingCopies, materialize
 
 # The most prefix matches that a document may ask for.
 _MAX_MATCHES = 8
@@ -39,7 +39,7 @@ _MAX_MATCHES = 8
 _BLOCK_SHINGLES = 1 << 18
 # Two halves of a 128-bit digest of a set.
 _DIGEST = ["digest_high", "digest_low"]
-_PLACED = "doc_id long, size long, copies long, block long, prefix int, shingles array<long>"
+_ORDERED = "doc_id long, size long, copies long, anchor long, length int, prefix int, shingles array<long>"
 
 
 def jaccard_join(
@@ -66,16 +66,11 @@ def jaccard_join(
         classes = keep(members.groupBy(*_DIGEST, "size").agg(F.min("doc_id").alias("doc_id"), F.expr("count(*) copies")))
 
         repeats = keep(repeated_hashes(docs, partial(_fingerprints, width=shingle_words)).drop("place", "later"))
-        linkable = keep(_shared_shingles(repeats, classes, ratio))
+        ordered = keep(_shared_shingles(repeats, classes, ratio).mapInArrow(partial(_order, ratio=ratio), _ORDERED))
         keep.release(repeats)
-        placed = keep(
-            linkable.repartitionByRange("anchor", "doc_id")
-            .sortWithinPartitions("anchor", "doc_id")
-            .mapInArrow(partial(_place, ratio=ratio, block_classes=block_classes), _PLACED)
-        )
-        keep.release(linkable)
+        blocks = keep(_blocks(ordered, block_classes))
 
-        tiles = _visits(placed).groupBy("low_block", "high_block")
+        tiles = _visits(ordered, blocks, keep).groupBy("low_block", "high_block")
         linked = keep(tiles.applyInArrow(lambda tile: _join_tile(tile, ratio), "doc_id long, root long, links long"))
         outcomes = keep(_class_outcomes(classes, linked))
         return materialize(
@@ -167,47 +162,49 @@ def choose_prefix(frequencies: np.ndarray, size: int, ratio: Fraction) -> int:
     return int(lengths[np.argmin(probes + size * (probes // matches))])
 
 
-def _place(batches: Iterator[pa.RecordBatch], ratio: Fraction, block_classes: int) -> Iterator[pa.RecordBatch]:
-    """Order each class's shingles, choose its prefix, and fill blocks named after their first class."""
-    block, room = 0, 0.0
+def _order(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.RecordBatch]:
+    """Order each class's shared shingles from rare to frequent, and choose its prefix."""
     for batch in batches:
-        blocks, prefixes, ordered = [], [], []
-        for doc_id, size, shared in zip(batch["doc_id"].to_pylist(), batch["size"].to_pylist(), batch["shared"]):
+        prefixes, ordered = [], []
+        for size, shared in zip(batch["size"].to_pylist(), batch["shared"]):
             hashes, frequencies = (field.to_numpy() for field in shared.values.flatten())
             order = np.lexsort((hashes, frequencies))
             order = order[runs(hashes[order])[0]]
-            if room <= 0:
-                block, room = doc_id, 1.0
-            room -= max(len(order) / _BLOCK_SHINGLES, 1 / block_classes)
-            blocks.append(block)
             prefixes.append(choose_prefix(frequencies[order], size, ratio))
             ordered.append(hashes[order])
         yield pa.record_batch(
             {
-                **{name: batch[name] for name in ("doc_id", "size", "copies")},
-                "block": pa.array(blocks, pa.int64()),
+                **{name: batch[name] for name in ("doc_id", "size", "copies", "anchor")},
+                "length": pa.array(map(len, ordered), pa.int32()),
                 "prefix": pa.array(prefixes, pa.int32()),
                 "shingles": pa.array(ordered, pa.list_(pa.int64())),
             }
         )
 
 
-def _visits(placed: DataFrame) -> DataFrame:
+def _blocks(ordered: DataFrame, block_classes: int) -> DataFrame:
+    """Each class's ``block``. Blocks are filled in the order of the anchors, across the borders of tasks."""
+    weight = F.greatest("length", F.lit(_BLOCK_SHINGLES // block_classes))
+    weights = ordered.select("doc_id", "anchor", weight.alias("weight"))
+    totals = running_total(weights, [], ["anchor", "doc_id"], "weight", "total")
+    return totals.selectExpr("doc_id", f"(total - weight) div {_BLOCK_SHINGLES} AS block")
+
+
+def _visits(ordered: DataFrame, blocks: DataFrame, keep: WorkingCopies) -> DataFrame:
     """Copy each class to the tiles in which another class has one of its prefix shingles."""
-    prefixes = placed.select("doc_id", "block", F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("hash"))
+    heads = ordered.select("doc_id", F.slice("shingles", 1, F.col("prefix")).alias("head"))
+    prefixes = keep(heads.join(blocks, "doc_id").select("doc_id", "block", F.explode("head").alias("hash")))
     holders = prefixes.groupBy("hash", F.col("block").alias("other")).count()
     visits = join_replicated(prefixes, holders, ["hash"]).where("other != block OR count > 1")
-    return placed.join(visits.select("doc_id", "other").distinct(), "doc_id").select(
-        *placed.columns, F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")
-    )
+    tiles = visits.selectExpr("doc_id", "block", "least(block, other) low_block", "greatest(block, other) high_block")
+    return ordered.drop("anchor").join(tiles.distinct(), "doc_id")
 
 
 def _join_tile(tile: pa.Table, ratio: Fraction) -> pa.Table:
     """Link the classes of one block with each other, or those of two blocks across them."""
-    ids, sizes, copies, blocks, prefixes = (
-        tile[name].to_numpy() for name in ("doc_id", "size", "copies", "block", "prefix")
+    ids, sizes, copies, blocks, lengths, prefixes = (
+        tile[name].to_numpy() for name in ("doc_id", "size", "copies", "block", "length", "prefix")
     )
-    lengths = pc.list_value_length(tile["shingles"]).to_numpy()
     starts, suffixes = np.cumsum(lengths) - lengths, lengths - prefixes
     vocabulary, shingles = np.unique(flat_values(tile["shingles"]), return_inverse=True)
 
