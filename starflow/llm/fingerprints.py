@@ -58,9 +58,12 @@ def repeated_hashes(docs: DataFrame, fingerprinter: Fingerprinter) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).dropna()
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pack = partial(_pack, fingerprinter=fingerprinter, buckets=max(size // CHUNK_BYTES, 4 * tasks))
-    return texts.mapInArrow(pack, _PACKET).groupBy("bucket").applyInArrow(_find_repeats, _REPEAT)
+    # Hashes take several times the room of their text, so they get up to that many more tasks than usual.
+    usual, chunks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // CHUNK_BYTES
+    tasks = min(max(chunks, usual), 5 * usual)
+    pack = partial(_pack, fingerprinter=fingerprinter, buckets=tasks * max(round(chunks / tasks), 1))
+    packets = texts.mapInArrow(pack, _PACKET).withColumn("task", (F.col("bucket") % tasks).cast("int"))
+    return packets.repartitionById(tasks, "task").groupBy("task", "bucket").applyInArrow(_find_repeats, _REPEAT)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes]]]:
