@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starflow.llm.frames import look_up, merge_intervals, workspace
+from starflow.llm.frames import drop_listed, merge_intervals, workspace
 from starflow.operators.joins import join_replicated
 from starflow.storage.scratch import materialize
 
@@ -61,7 +61,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """The rows in which ``find_benchmark_overlap`` finds nothing, unchanged and with their repeats."""
     overlap = find_benchmark_overlap(docs, benchmark, **options)
     contaminated = materialize(overlap.where("contaminated").select("doc_id", "text_hash"))
-    return look_up(docs, contaminated, {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}, "left_anti")[0]
+    return drop_listed(docs, contaminated, text_hash=F.xxhash64("text"))
 
 
 def _words(text: str) -> Column:
@@ -153,7 +153,8 @@ def _verify(candidates: DataFrame, found: DataFrame, shingle_words: int, contain
 
 
 def _summarize(scanned: DataFrame, occurrences: DataFrame, windows: DataFrame) -> DataFrame:
-    items = join_replicated(occurrences, windows, ["window"]).groupBy("doc").agg(F.collect_set("item_id").alias("items"))
+    credited = join_replicated(occurrences, windows, ["window"])
+    items = credited.groupBy("doc").agg(F.collect_set("item_id").alias("items"))
     spans = F.coalesce("spans", F.array())
     return (
         scanned.groupBy("doc")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from starflow.storage.scratch import WorkingCopies
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The most rows, of 64 bits each, in the Bloom filter of ``sift``.
+_FILTER_WORDS = 1 << 20
 
 
 @contextmanager
@@ -60,6 +62,31 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column], how:
     return rows.join(lookup.select(F.struct("*").alias(name)), condition, how), name
 
 
+def sift(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split documents into those whose ``doc_id`` may be ``listed`` and those whose id surely is not.
+
+    Only the first need to be joined with the list, so most text is never shuffled. The test is a Bloom
+    filter of fixed greatest size. A list too long for it merely sends more documents to the join.
+    """
+    code = F.xxhash64(F.col("doc_id").cast("long"))
+    word = F.pmod(code, F.lit(_FILTER_WORDS))
+    shifts = (F.shiftright(code, by).cast("int") for by in (40, 50))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
+    bits = one.bitwiseOR(other)
+
+    word_name, bits_name = spare_name(docs, "word"), spare_name(docs, "bits")
+    words = listed.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name))
+    tested = docs.join(F.broadcast(words), word == F.col(word_name), "left")
+    passes = F.col(bits_name).bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(passes).drop(word_name, bits_name), tested.where(~passes).drop(word_name, bits_name)
+
+
+def drop_listed(docs: DataFrame, listed: DataFrame, **more_keys: Column) -> DataFrame:
+    """The documents that no ``listed`` row matches in ``doc_id`` and the further keys."""
+    suspects, others = sift(docs, listed)
+    return others.union(look_up(suspects, listed, {"doc_id": F.col("doc_id"), **more_keys}, "left_anti")[0])
+
+
 def merge_intervals(intervals: DataFrame, owner: Sequence[str]) -> DataFrame:
     """Merge each owner's touching ``start``, ``end`` intervals into a sorted array of maximal ``spans``."""
     in_order = Window.partitionBy(*owner).orderBy("start")

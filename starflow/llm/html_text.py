@@ -119,12 +119,12 @@ def _furniture(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
             if path in wrappers:
                 wrappers.add(path.parent)
 
-    in_article, found = _below(paths, ("article", "main")), set()
+    in_article, in_main, found = _below(paths, ("article",)), _below(paths, ("main",)), set()
     for path in paths[1:]:
         names = {name for before, name in zip(("", *path.names), path.names) if before not in _DESCRIBING}
         marks = (names & _FURNITURE_NAMES) | ({path.tag} & _FURNITURE_TAGS)
-        if path in in_article and path in around["h1"]:
-            marks -= _HEADER
+        if path in in_article or (path in in_main and path in around["h1"]):
+            marks.discard("header")
         if path.tag in ("html", "body") or path in around["main"]:
             marks = set()
         elif path in around["h1"] and 2 * text[path] > text[paths[0]]:

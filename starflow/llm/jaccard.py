@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starflow.llm.batches import flat_values, per_row, ranges, runs
 from starflow.llm.fingerprints import repeated_hashes, rolling_hashes, word_hashes
-from starflow.llm.frames import look_up, spare_name, workspace
+from starflow.llm.frames import drop_listed, look_up, sift, spare_name, workspace
 from starflow.operators.components import connected_components
 from starflow.operators.joins import join_replicated
 from starflow.operators.ordering import running_total
@@ -62,8 +62,8 @@ def jaccard_join(
     ratio = Fraction(threshold).limit_denominator(10**6)
     with workspace(docs.sparkSession) as keep:
         sets = keep(_describe_sets(docs, shingle_words))
-        members = sets.where("comparable")
-        classes = keep(members.groupBy(*_DIGEST, "size").agg(F.min("doc_id").alias("doc_id"), F.expr("count(*) copies")))
+        members = sets.where("comparable").groupBy(*_DIGEST, "size")
+        classes = keep(members.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
         repeats = keep(repeated_hashes(docs, partial(_fingerprints, width=shingle_words)).drop("place", "later"))
         ordered = keep(_shared_shingles(repeats, classes, ratio).mapInArrow(partial(_order, ratio=ratio), _ORDERED))
@@ -90,14 +90,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     Of rows that repeat both id and text, one stays. Rows without id or words are no duplicates and stay.
     """
     verdicts = jaccard_join(docs, shingle_words, threshold)
-    by_id = {"doc_id": F.col("doc_id")}
     touched = materialize(verdicts.where("component_id != doc_id OR n_rows > 1").select("doc_id"))
-    untouched, _ = look_up(docs, touched, by_id, "left_anti")
+    untouched = drop_listed(docs, touched)
 
     repeated_ids = verdicts.where("component_id = doc_id AND n_rows > 1").select("doc_id")
     if repeated_ids.isEmpty():
         return untouched
-    repeated, _ = look_up(docs, repeated_ids, by_id, "left_semi")
+    repeated, _ = look_up(sift(docs, repeated_ids)[0], repeated_ids, {"doc_id": F.col("doc_id")}, "left_semi")
     # Spark applies this limit in every task before the shuffle, so many repeats are never gathered.
     copy = spare_name(docs, "copy")
     number = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(F.to_json(F.struct("*"))))

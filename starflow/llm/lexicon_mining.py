@@ -100,4 +100,8 @@ def _evidence(in_toxic: np.ndarray, in_clean: np.ndarray, toxic: float, clean: i
 
 def _overlap(one: str, other: str) -> bool:
     """Whether some word matches both terms."""
-    return one == other or any(a.endswith("*") and b != a[:-1] and b.startswith(a[:-1]) for a, b in ((one, other), (other, one)))
+    return one == other or _covers(one, other) or _covers(other, one)
+
+
+def _covers(stem: str, term: str) -> bool:
+    return stem.endswith("*") and term.startswith(stem[:-1]) and term != stem[:-1]

@@ -30,7 +30,7 @@ _COMMONS = {
     "BY-SA": "Attribution-ShareAlike",
 }
 # The usual wordings of a one-line notice.
-_WORDINGS = ("Licensed under {}", "Released under {}", "This work is licensed under {}", "Distributed under the terms of {}")
+_WORDINGS = ("Licensed under", "Released under", "This work is licensed under", "Distributed under the terms of")
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -91,8 +91,9 @@ def standard_templates() -> list[tuple[str, str]]:
         for short, spelled in _COMMONS.items()
     }
     named = _NAMES | commons
+    mentions = [(licence, name) for licence, names in named.items() for name in names]
     return [
         *((licence, text) for licence, texts in _TEXTS.items() for text in texts),
         *((licence, f"SPDX-License-Identifier: {licence}") for licence in named),
-        *((licence, wording.format(name)) for licence, names in named.items() for name in names for wording in _WORDINGS),
+        *((licence, f"{wording} {name}") for licence, name in mentions for wording in _WORDINGS),
     ]

@@ -21,7 +21,9 @@ from starflow.llm.license_templates import standard_templates
 _BREAKS = (r"\n\s*\n", r"\n", r"(?<=[.!?])\s")
 
 
-def find_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.8) -> DataFrame:
+def find_licenses(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.8
+) -> DataFrame:
     """Add to every row the licences that its ``text`` states.
 
     The whole text and each of its paragraphs, lines and sentences is normalised to a set of word
@@ -99,23 +101,24 @@ def _best_match(passage: Column, own: Column, templates: Column, ratio: float) -
 
     def compare(template: Column) -> Column:
         sizes = F.size(own) + F.size(template.bigrams)
-        return _once(
-            F.size(F.array_intersect(own, template.bigrams)),
-            lambda shared: F.struct((-2 * shared / sizes).alias("order"), template.license.alias("license"), shared.alias("shared")),
-        )
+        common = F.size(F.array_intersect(own, template.bigrams))
+        return _once(common, lambda shared: _struct(order=-2 * shared / sizes, license=template.license, shared=shared))
 
     def describe(best: Column) -> Column:
-        fields = {"order": best.order * best.shared, "license": best.license, "similarity": -best.order, "passage": passage}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        return _struct(order=best.order * best.shared, license=best.license, similarity=-best.order, passage=passage)
 
     return _once(F.array_min(F.transform(F.filter(templates, within_bounds), compare)), describe)
 
 
 def _report(matches: Column) -> Column:
     first = F.array_min(matches)
-    return F.struct(
-        first.license.alias("license"),
-        first.similarity.alias("similarity"),
-        F.sort_array(F.array_distinct(matches.license)).alias("licenses"),
-        F.transform(F.sort_array(matches), lambda match: match.dropFields("order")).alias("findings"),
+    return _struct(
+        license=first.license,
+        similarity=first.similarity,
+        licenses=F.sort_array(F.array_distinct(matches.license)),
+        findings=F.transform(F.sort_array(matches), lambda match: match.dropFields("order")),
     )
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

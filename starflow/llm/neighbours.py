@@ -146,7 +146,8 @@ class _Best:
         order = order[np.lexsort((self._row_ids[row[order]], -score[order], query[order]))]
         starts, sizes = runs(query[order])
         best = order[np.arange(len(order)) - np.repeat(starts, sizes) < self._leading.shape[1]]
-        return {"query_id": self._query_ids[query[best]], "vec_id": self._row_ids[row[best]], "score": score[best]}, row[best]
+        query, row = query[best], row[best]
+        return {"query_id": self._query_ids[query], "vec_id": self._row_ids[row], "score": score[best]}, row
 
 
 def _probes_for_recall(trial: pa.Table, filed: DataFrame, forest: Forest, width: int, k: int, recall: float) -> int:
@@ -189,11 +190,12 @@ class _Layout:
         return range(start // self._cell_rows, (start + size - 1) // self._cell_rows + 1) if size else range(0)
 
     def cells_of_rows(self, filed: DataFrame) -> DataFrame:
-        table = pa.table({"leaf": np.arange(len(self.sizes), dtype=np.int32), "start": self._starts, "size": self.sizes})
+        table = pa.table({"leaf": np.arange(len(self.sizes), dtype="i4"), "start": self._starts, "size": self.sizes})
         # There are no more leaves than trees times sampled vectors.
         leaves = F.broadcast(filed.sparkSession.createDataFrame(table))
         placed = filed.select("id", "vector", F.explode("leaves").alias("leaf")).join(leaves, "leaf")
-        return placed.selectExpr(f"(start + pmod(xxhash64(id), size)) div {self._cell_rows} AS cell", "leaf", "id", "vector")
+        cell = f"(start + pmod(xxhash64(id), size)) div {self._cell_rows} AS cell"
+        return placed.selectExpr(cell, "leaf", "id", "vector")
 
 
 def _visits(asked: DataFrame, forest: Forest, layout: _Layout, width: int, probes: int, k: int) -> DataFrame:
@@ -210,10 +212,13 @@ def _visits(asked: DataFrame, forest: Forest, layout: _Layout, width: int, probe
                 break
         return list(cells.items())
 
-    return asked.select("id", "vector", F.inline(per_row(route, "array<struct<cell: long, leaves: array<int>>>")("vector")))
+    routes = per_row(route, "array<struct<cell: long, leaves: array<int>>>")
+    return asked.select("id", "vector", F.inline(routes("vector")))
 
 
-def _score_cells(visits: DataFrame, cells: DataFrame, width: int, k: int, capacity: int, keep: WorkingCopies) -> DataFrame:
+def _score_cells(
+    visits: DataFrame, cells: DataFrame, width: int, k: int, capacity: int, keep: WorkingCopies
+) -> DataFrame:
     """Each query's best rows in each cell. A cell with many visitors is copied, and they are dealt over the copies."""
 
     def rerank(queries: pa.Table, rows: pa.Table) -> pa.Table:
@@ -224,7 +229,7 @@ def _score_cells(visits: DataFrame, cells: DataFrame, width: int, k: int, capaci
             order = np.argsort(wanted)
             visitors = np.repeat(np.arange(len(queries)), np.asarray(pc.list_value_length(queries["leaves"])))[order]
             starts, sizes = runs(wanted[order])
-            bounds = (np.searchsorted(np.asarray(rows["leaf"]), wanted[order[starts]], side) for side in ("left", "right"))
+            bounds = (np.searchsorted(rows["leaf"], wanted[order[starts]], side) for side in ("left", "right"))
             for start, size, first, end in zip(starts, sizes, *bounds):
                 best.compare(visitors[start : start + size], np.arange(first, end))
         return pa.table(best.result()[0])
@@ -238,4 +243,5 @@ def _score_cells(visits: DataFrame, cells: DataFrame, width: int, k: int, capaci
 
 def _rank(scored: DataFrame, k: int) -> DataFrame:
     pairs = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return top_per_group(pairs, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    ranked = top_per_group(pairs, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return ranked.select("query_id", "rank", "vec_id", "score")

@@ -20,9 +20,10 @@ from starflow.llm.batches import per_row
 
 KINDS = ("assign", "access", "hex", "novel")
 
+_ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 # For each kind that has a fixed shape: its pattern, the group that is the secret, and that group's least length.
 _SHAPES = {
-    "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 2, 8),
+    "assign": (re.compile(_ASSIGNMENT), 2, 8),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
 }
@@ -151,7 +152,8 @@ def identifier_words(docs: DataFrame, size: int = 4096) -> list[str]:
     names = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"\w{16,}+"), 0)).alias("name")).distinct()
     parts = F.array_distinct(F.regexp_extract_all("name", F.lit(r"\p{Alpha}\p{Lower}{3,}"), 0))
     counts = names.select(F.explode(parts).alias("word")).groupBy("word").count()
-    return [row.word for row in counts.where("count >= 3 AND length(word) < 16").orderBy(F.desc("count"), "word").take(size)]
+    common = counts.where("count >= 3 AND length(word) < 16").orderBy(F.desc("count"), "word")
+    return [row.word for row in common.take(size)]
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:
@@ -174,4 +176,10 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataF
 def redact_secrets(docs: DataFrame, scanner: SecretScanner | None = None, placeholder: str = "<SECRET>") -> DataFrame:
     """Replace what ``find_secrets`` finds in ``text``. Every row stays, and a null text stays null."""
     scanner = scanner or SecretScanner(identifier_words(docs))
-    return docs.withColumn("text", per_row(lambda text: scanner.redact(text, placeholder), "string")("text"))
+
+    def changed(text: str | None) -> str | None:
+        """Most texts have no secret and need not be sent back."""
+        redacted = scanner.redact(text, placeholder)
+        return None if redacted == text else redacted
+
+    return docs.withColumn("text", F.coalesce(per_row(changed, "string")("text"), "text"))

@@ -2,8 +2,10 @@
 -- open: spans
 WITH pieces AS (
     SELECT doc_id, 1 AS kind_no, 'assign' AS kind, 8 AS least,
-        regexp_split_to_array(text, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)') AS gaps,
-        regexp_extract_all(text, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)') AS matches,
+        regexp_split_to_array(text, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)')
+            AS gaps,
+        regexp_extract_all(text, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)')
+            AS matches,
         [regexp_extract(match, '[:=] *["'']?(.*)', 1) FOR match IN matches] AS secrets
     FROM documents
     UNION ALL

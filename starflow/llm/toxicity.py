@@ -98,8 +98,7 @@ def fit_toxicity_model(
     Without any data, a text is toxic if a voter fires on it.
     """
     with workspace(docs.sparkSession) as keep:
-        known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(toxic != 0)) label"))
-        known = keep(sample_about(keep(known), max_examples, F.col("doc_id")).orderBy(F.hash("doc_id"), "doc_id").limit(max_examples))
+        known = keep(_label_sample(labels, max_examples))
         texts = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(known), "doc_id", "left")
 
         examples = keep(_weigh(texts.where("label IS NOT NULL"), Voters(lexicons, patterns)))
@@ -111,13 +110,20 @@ def fit_toxicity_model(
         tallies = sorted(observed.groupBy("votes", "label").count().collect(), key=str)
         label_model = fit_label_model(*_columns(tallies, voters))
         sample = sample_about(observed, max_examples, F.col("lot")).groupBy("votes", "label", "signals", "length")
-        return ToxicityModel(voters, label_model, _train(sorted(sample.count().collect(), key=str), voters, label_model))
+        weights = _train(sorted(sample.count().collect(), key=str), voters, label_model)
+        return ToxicityModel(voters, label_model, weights)
+
+
+def _label_sample(labels: DataFrame, size: int) -> DataFrame:
+    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("int(max(toxic != 0)) AS label"))
+    return sample_about(known, size, F.col("doc_id")).orderBy(F.hash("doc_id"), "doc_id").limit(size)
 
 
 def _weigh(labelled: DataFrame, voters: Voters) -> DataFrame:
     """The different labelled texts. A toxic one weighs the less, the better the given voters explain it."""
     weight = per_row(lambda text, label: EXPLAINED ** len(voters.count(text)) if label else 0.0, "double")
-    return labelled.groupBy("text").agg(F.max("label").alias("label")).select("text", weight("text", "label").alias("weight"))
+    texts = labelled.groupBy("text").agg(F.max("label").alias("label"))
+    return texts.select("text", weight("text", "label").alias("weight"))
 
 
 def _observe(texts: DataFrame, voters: Voters) -> DataFrame:
@@ -127,8 +133,8 @@ def _observe(texts: DataFrame, voters: Voters) -> DataFrame:
         return voters.vote(counts, len(text)), sorted(counts.items()), 2 ** round(math.log2(len(text)), 1)
 
     fields = "votes array<boolean>, signals array<struct<signal: int, count: int>>, length double"
-    seen = texts.select("label", F.xxhash64("doc_id", "text").alias("lot"), per_row(observe, fields)("text").alias("seen"))
-    return seen.select("label", "lot", "seen.*")
+    seen = texts.withColumn("seen", per_row(observe, fields)("text"))
+    return seen.select("label", F.xxhash64("doc_id", "text").alias("lot"), "seen.*")
 
 
 def _columns(rows: list[Row], voters: Voters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,13 +152,15 @@ def _train(examples: list[Row], voters: Voters, label_model: LabelModel) -> np.n
 
     def loss(weights: np.ndarray) -> float:
         margins = inputs @ weights
-        return counts @ (np.logaddexp(0, margins) - targets * margins) + features.stiffness @ (weights - features.prior) ** 2 / 2
+        penalty = features.stiffness @ (weights - features.prior) ** 2 / 2
+        return counts @ (np.logaddexp(0, margins) - targets * margins) + penalty
 
     weights = features.prior
     for _ in range(50):
         scores = _sigmoid(inputs @ weights)
         slope = inputs.T @ (counts * (scores - targets)) + features.stiffness * (weights - features.prior)
-        step = np.linalg.solve(inputs.T * (counts * scores * (1 - scores)) @ inputs + np.diag(features.stiffness), slope)
+        curvature = inputs.T * (counts * scores * (1 - scores)) @ inputs + np.diag(features.stiffness)
+        step = np.linalg.solve(curvature, slope)
         if slope @ step < 1e-9:
             break
         while loss(weights - step) > loss(weights):

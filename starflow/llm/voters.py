@@ -13,15 +13,17 @@ import ahocorasick
 
 # Common English terms of abuse. The label model finds out how far each list can be trusted in a corpus.
 LEXICONS = {
-    "insults": """cretin cretins dimwit dumbass idiot idiotic idiots imbecile imbeciles jackass loser losers moron moronic
-        morons nitwit scumbag scumbags""".split(),
+    "insults": """cretin cretins dimwit dumbass idiot idiotic idiots imbecile imbeciles jackass loser losers moron
+        moronic morons nitwit scumbag scumbags""".split(),
     "contempt": "brainless despicable disgusting dumb pathetic repulsive stupid vile worthless".split(),
     "name_calling": "clown clowns filth freak lowlife scum subhuman trash vermin".split(),
-    "profanity": "asshole assholes bastard bastards bitch bitch* bullshit dickhead fuck fuck* motherfuck* shit shitty".split(),
+    "profanity": """asshole assholes bastard bastards bitch bitch* bullshit dickhead fuck fuck* motherfuck* shit
+        shitty""".split(),
 }
 # Abusive phrases. Each starts with fixed letters, which the matcher can skip ahead to.
 PATTERNS = {
-    "personal_attack": r"you(?:'re| are)? (?:such |so |an? ){1,2}(?:disgrace|failure|fool|idiot|joke|loser|moron|waste of)\b",
+    "personal_attack": r"you(?:'re| are)? (?:such |so |an? ){1,2}"
+    r"(?:disgrace|failure|fool|idiot|joke|loser|moron|waste of)\b",
     "threat": r"ll (?:beat|destroy|hunt|hurt|kill|shoot|stab) (?:you|your)\b",
     "death_wish": r"you(?: should| deserve to) (?:die|burn|rot)\b|yourself(?<=kill yourself)|you(?<=hope you) die\b",
     "silencing": r"shut (?:up|your (?:face|mouth)|the \w+ up)\b",
@@ -43,7 +45,9 @@ class Voters:
         groups: The numbers of the signals of each lexicon and pattern.
     """
 
-    def __init__(self, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str], extra_terms: Sequence[str] = ()):
+    def __init__(
+        self, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str], extra_terms: Sequence[str] = ()
+    ):
         terms = sorted({term for lexicon in (*lexicons.values(), extra_terms) for term in lexicon})
         numbers = {term: number for number, term in enumerate(terms)}
         self.signals = [*terms, *patterns]

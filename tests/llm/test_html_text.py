@@ -25,19 +25,20 @@ STORY = (
 LINKS = "<ul>" + "".join(f"<li><a href='/{number}'>{prose(number, 3)}</a>" for number in range(30)) + "</ul>"
 TALK = "".join(f"<div><b>reader</b><p>{paragraph(('comment', number))}</p></div>" for number in range(12))
 
+FRAGMENTS = "< > </ <! <![ & ; x <p> </p> <li> <td> <tr> </table> <a> <b> <svg> <h1> <nav> \x00".split()
+
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{paragraph(4)}</header><nav>{LINKS}</nav><main><article>{STORY}</article>"
-    f"<section id='comments'>{TALK}</section></main><aside><p>{paragraph(5, 20)}</aside><footer>{paragraph(6)}</footer>",
+    f"<section id='comments'>{TALK}</section></main><aside><p>{paragraph(5, 20)}</aside>"
+    f"<footer>{paragraph(6)}</footer>",
     "classes": f"<div class='cookieNotice'><p>{paragraph(4)}</div><div class='page has-sidebar'><div>{STORY}</div>"
     f"<div class='sidebar-2'>{paragraph(5, 20)}</div><div class='comment-list'>{TALK}</div></div>",
     "unmarked": f"<div class='k'>{LINKS}</div><div class='q'><p>{paragraph(4, 1)}</div><div class='z'>{STORY}</div>"
     f"<div class='w'><h3>More</h3>{LINKS}<p>{paragraph(5, 1)}</div>",
     "table": f"<table><tr><td id='l'>{LINKS}<td id='m'>{STORY}<td id='r'>{prose(1, 12)}</table>",
     "wrapped in a form": f"<form><div class='menu'>{LINKS}</div><div class='post'>{STORY}</div></form>",
-    "interrupted": f"<article>{STORY}<div class='ad'>{paragraph(4)}</div><form><p>{paragraph(5)}</form>{LINKS}"
-    f"<p hidden>{paragraph(6)}<script>if (a < b) write('</p>x')</script><!-- <p>note --></article>".replace(
-        LINKS, f"<div>{LINKS}</div>"
-    ),
+    "interrupted": f"<article>{STORY}<div class='ad'>{paragraph(4)}</div><form><p>{paragraph(5)}</form>"
+    f"<div>{LINKS}</div><p hidden>{paragraph(6)}<script>if (a < b) write('</p>x')</script><!-- <p>note --></article>",
 }
 
 
@@ -52,7 +53,7 @@ def test_the_whole_article_and_nothing_else_is_extracted(layout):
     [
         ("<p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600; <b>bo</b>ld<br>next&nbsp;one </p>", "a&b <i> é😀 bold next one"),
         ("<article><p><b>open<br><p>next</i></div> one</article><footer>long, long, long.", "open next one"),
-        (f"<div class='x'>{paragraph(1, 2)}</div><article><h1>Hi</h1><p>Just a few words.</article>", "Hi Just a few words."),
+        (f"<div class='x'>{paragraph(1, 2)}</div><article><h1>Hi</h1><p>A few words.</article>", "Hi A few words."),
         ("<article><header><h1><a href='/'>Title</a></h1></header><p>Text.</article>", "Title Text."),
         ("<p>a<![if x]>b<![bogus[ c ]]></p>", "ab"),
         ("no markup at all", "no markup at all"),
@@ -63,7 +64,7 @@ def test_markup_is_read_as_a_browser_shows_it(html, text):
     assert main_text(html) == text
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ & ; x <p> </p> <li> <td> <tr> </table> <a> <b> <svg> <h1> <nav> \x00".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_a_trimmed_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

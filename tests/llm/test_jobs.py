@@ -24,7 +24,9 @@ def sample(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-@pytest.mark.parametrize("job", [jobs.deduplicate_substrings, jobs.benchmark_overlap, jobs.near_duplicate_groups, jobs.scan_secrets])
+@pytest.mark.parametrize(
+    "job", [jobs.deduplicate_substrings, jobs.benchmark_overlap, jobs.near_duplicate_groups, jobs.scan_secrets]
+)
 def test_job_agrees_with_sql(spark, data_dir, sample, job):
     check = crosschecks()[job.__name__]
     assert_same_rows(job(spark, data_dir).drop(*check.open_columns).toArrow(), sample.sql(check.sql).to_arrow_table())
@@ -45,7 +47,8 @@ def test_held_out_toxicity_is_right_and_its_labels_are_never_read(spark, data_di
 
     jobs.read_table(spark, data_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     labels = jobs.read_table(spark, data_dir, "labels").join(scores, "doc_id")
-    labels.select("doc_id", F.expr("IF(held_out, 1 - toxic, toxic) AS toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = labels.select("doc_id", F.expr("IF(held_out, 1 - toxic, toxic) AS toxic"))
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
     assert bag(jobs.score_toxicity(spark, str(tmp_path))) == bag(scores)
 
 
@@ -53,19 +56,21 @@ def test_pages_give_the_text_of_their_article_element(spark, data_dir, sample):
     def article(page: str) -> str:
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
 
-    expected = Counter((page_id, article(page)) for page_id, page in sample.sql("SELECT page_id, html FROM pages").fetchall())
+    pages = sample.sql("SELECT page_id, html FROM pages").fetchall()
+    expected = Counter((page_id, article(page)) for page_id, page in pages)
     assert bag(jobs.extract_page_texts(spark, data_dir), "page_id", "text") == expected
 
 
 def test_licences_are_found_in_exactly_the_documents_that_speak_of_one(spark, data_dir, sample):
     expected = sample.sql("SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)license|rights reserved')")
-    assert bag(jobs.scan_licenses(spark, data_dir).where("license IS NOT NULL"), "doc_id") == Counter(expected.fetchall())
+    found = jobs.scan_licenses(spark, data_dir).where("license IS NOT NULL")
+    assert bag(found, "doc_id") == Counter(expected.fetchall())
 
 
 def test_nine_in_ten_true_neighbours_are_found(spark, data_dir, sample):
     truth = sample.sql(
         """SELECT q.vec_id, v.vec_id FROM embeddings q JOIN embeddings v ON q.vec_id != v.vec_id WHERE q.vec_id % 20 = 0
-        QUALIFY row_number() OVER (PARTITION BY q.vec_id ORDER BY list_dot_product(q.embedding, v.embedding) DESC) <= 20"""
+        QUALIFY rank() OVER (PARTITION BY q.vec_id ORDER BY list_dot_product(q.embedding, v.embedding) DESC) <= 20"""
     ).fetchall()
     found = bag(jobs.nearest_vectors(spark, data_dir), "query_id", "vec_id")
     assert len(found) == len(truth) and len(found.keys() & truth) >= 0.9 * len(truth)

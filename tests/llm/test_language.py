@@ -40,9 +40,10 @@ def test_codewords_lie_far_apart_and_every_bit_splits_the_languages(languages):
 
 def test_unseen_texts_get_their_language_even_if_it_was_rare(spark, model):
     truth = list(ALPHABETS) * 10
-    rows = model.identify(documents(spark, [(n, sentence(language, -n - 5000).upper()) for n, language in enumerate(truth)]))
+    texts = [sentence(language, 5000 + number).upper() for number, language in enumerate(truth)]
+    rows = model.identify(documents(spark, enumerate(texts))).collect()
     assert model.languages == sorted(ALPHABETS)
-    assert all(row.lang_pred == truth[row.doc_id] and 0.9 < row.score <= 1 and not row.ambiguous for row in rows.collect())
+    assert all(row.lang_pred == truth[row.doc_id] and 0.9 < row.score <= 1 and not row.ambiguous for row in rows)
 
 
 def test_decoding_corrects_wrong_bits_and_breaks_a_tie_by_name(model):
@@ -52,7 +53,7 @@ def test_decoding_corrects_wrong_bits_and_breaks_a_tie_by_name(model):
 
 
 def test_a_mixed_text_is_ambiguous_and_a_long_one_is_read_to_its_end(spark, model):
-    texts = [f"{sentence('l1', 1, 300)} {sentence('l2', 2, 300)}", f"{sentence('l1', 1, 3000)} {sentence('l2', 2, 90_000)}"]
+    texts = [f"{sentence('l1', 1, one)} {sentence('l2', 2, two)}" for one, two in ((300, 300), (3000, 90_000))]
     mixed, long = model.identify(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert mixed.ambiguous and mixed.lang_pred in ("l1", "l2")
     assert (long.lang_pred, long.ambiguous) == ("l2", False)

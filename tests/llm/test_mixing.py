@@ -40,7 +40,7 @@ def test_a_corpus_that_is_even_enough_keeps_its_shares(spark):
 
 def test_quotas_are_filled_epoch_by_epoch_and_interleaved_whatever_the_layout(spark):
     sources = [source for source, tokens in SIZES.items() for _ in range(tokens // 20)]
-    docs = corpus(spark, [(number, prose(number, 10 + number % 2 * 20), source) for number, source in enumerate(sources)])
+    docs = corpus(spark, [(n, prose(n, 10 + n % 2 * 20), source) for n, source in enumerate(sources)])
     target = MixTarget(entropy=0.8, max_repeats=3.5, budget=50_000)
     mixed = mix_sources(docs, target, block_tokens=1000)
     draws = mixed.collect()

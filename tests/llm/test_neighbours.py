@@ -29,7 +29,8 @@ def search(spark, rows, k, condition="true", **options) -> dict[int, list]:
 
 def clustered(count: int) -> np.ndarray:
     random = np.random.default_rng(0)
-    return (random.normal(size=(40, 24))[random.integers(40, size=count)] + random.normal(0, 0.3, (count, 24))).astype("f")
+    centres = random.normal(size=(40, 24))
+    return (centres[random.integers(40, size=count)] + random.normal(0, 0.3, (count, 24))).astype("f")
 
 
 def test_a_query_meets_its_own_leaves_first_and_every_leaf_once():
@@ -45,7 +46,8 @@ def test_a_query_meets_its_own_leaves_first_and_every_leaf_once():
 @pytest.mark.parametrize("shape", ["clustered", "uneven norms"])
 def test_recall_against_brute_force(spark, large_data_plans, shape):
     random = np.random.default_rng(1)
-    points = clustered(4000) if shape == "clustered" else random.normal(size=(4000, 24)) * random.lognormal(0, 0.5, (4000, 1))
+    uneven = random.normal(size=(4000, 24)) * random.lognormal(0, 0.5, (4000, 1))
+    points = clustered(4000) if shape == "clustered" else uneven
     points = points.astype("f").astype(float)
     options = {"sample_rows": 1000, "trial_queries": 60, "cell_values": 24 * 150, "trees": 4}
     found = search(spark, list(enumerate(points.tolist())), 10, "vec_id % 20 = 0", **options)

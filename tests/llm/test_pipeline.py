@@ -20,7 +20,8 @@ TABLES = {
 
 def write_tables(folder, **rows) -> str:
     for name, columns in TABLES.items():
-        pq.write_table(arrow_table(columns, [dict(zip(columns, row)) for row in rows.get(name, [])]), folder / f"{name}.parquet")
+        table = arrow_table(columns, [dict(zip(columns, row)) for row in rows.get(name, [])])
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -46,7 +47,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
         assert docs.dtypes == columns
         before, docs = docs, materialize(stage(spark, docs, folder))
         dropped[name] = sorted(doc_id for (doc_id,) in (bag(before, "doc_id") - bag(docs, "doc_id")).elements())
-    assert dropped == {"toxicity": [1, 1], "near_duplicates": [2, 3], "decontamination": [4], "secrets": [], "mixing": [6, 7]}
+    assert list(dropped.values()) == [[1, 1], [2, 3], [4], [], [6, 7]]
 
     texts[5] = f"{prose(5, 50)} token = '<SECRET>'"
     expected = Counter((doc_id, texts[doc_id], len(texts[doc_id])) for doc_id in (2, 5, 8, None))

@@ -64,7 +64,8 @@ def test_names_paths_and_placeholders_compress(value):
 def test_the_words_of_the_corpus_and_of_the_surrounding_code_are_not_novel(spark):
     parts = [word.title() for word in words("jargon", 40, "bcfjkqvwxz") if len(word) > 6][:4]
     name = "".join(parts)
-    corpus = documents(spark, [(n, f"{part}Number{n}OfTheseThings") for part in parts for n in range(3)] + [(9, HEX)] * 5)
+    rows = [(n, f"{part}Number{n}OfTheseThings") for part in parts for n in range(3)]
+    corpus = documents(spark, rows + [(9, HEX)] * 5)
     learned = identifier_words(corpus)
     assert set(learned) == {*parts, "Number", "These", "Things"}
     assert SCANNER.spans(f"key = {name}") and not SecretScanner(learned).spans(f"key = {name}")

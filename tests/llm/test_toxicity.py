@@ -35,7 +35,8 @@ def model(spark):
     rows = [(number, text_of(number)) for number in range(900)] + [(None, text) for text in ODD_TEXTS]
     rows += [(number, "Take out the trash. " + text_of(5, number % 90)) for number in range(900, 940)]
     labels = [(number, int(number % 10 < 2)) for number in range(300)] + [(number, 0) for number in range(900, 920)]
-    return fit_toxicity_model(documents(spark, rows + rows[:9]), labels_frame(spark, labels + [(None, 1), (2, None), (0, 0)]))
+    labels += [(None, 1), (2, None), (0, 0)]
+    return fit_toxicity_model(documents(spark, rows + rows[:9]), labels_frame(spark, labels))
 
 
 def test_the_label_model_finds_accuracies_and_copies_without_any_label():
