@@ -62,8 +62,10 @@ def repeated_hashes(docs: DataFrame, fingerprinter: Fingerprinter) -> DataFrame:
     usual, chunks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // CHUNK_BYTES
     tasks = min(max(chunks, usual), 5 * usual)
     pack = partial(_pack, fingerprinter=fingerprinter, buckets=tasks * max(round(chunks / tasks), 1))
-    packets = texts.mapInArrow(pack, _PACKET).withColumn("task", (F.col("bucket") % tasks).cast("int"))
-    return packets.repartitionById(tasks, "task").groupBy("task", "bucket").applyInArrow(_find_repeats, _REPEAT)
+    # In a fixed order, a task that is run again cuts the same chunks and so sends the same packets.
+    packets = texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PACKET)
+    dealt = packets.withColumn("task", (F.col("bucket") % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "bucket").applyInArrow(_find_repeats, _REPEAT)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes]]]:

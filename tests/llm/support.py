@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 
-ODD_TEXTS = [None, "", " \t\n", "one", "?!", "\x00", "😀 ÉCOLE naïve x"]
+ODD_TEXTS = [None, "", " \t\n", "one", "?!", "\x00", "😀 ÉCOLE\xa0naïve\u2028x"]
 
 # Names that the operators use for results or for their own work, and one that needs quoting.
 CLASHING = """_fields _match _copy _salt block count doc epoch hash label lang_pred license lot n_words place score
