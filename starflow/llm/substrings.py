@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starflow.llm.batches import per_row
 from starflow.llm.fingerprints import BASES, repeated_hashes, rolling_hashes, word_hashes
-from starflow.llm.frames import look_up, merge_intervals, with_fields, workspace
+from starflow.llm.frames import look_up, merge_intervals, sift, with_fields, workspace
 from starflow.storage.scratch import materialize
 
 _RESULT = "n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept_text string"
@@ -44,9 +44,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     without id lose nothing. Rows that share an id count as one document: they take nothing from each
     other, and lose the same word positions. Texts of any length are read whole, and no rows give none.
     """
-    joined, match = look_up(docs, repeated_passages(docs, window), {"doc_id": F.col("doc_id")}, "left")
+    passages = repeated_passages(docs, window)
+    suspects, untouched = sift(docs, passages)
+    joined, match = look_up(suspects, passages, {"doc_id": F.col("doc_id")}, "left")
     cut = per_row(_cut, _RESULT)(F.col("text").cast("binary"), F.col(match)["spans"])
-    return with_fields(joined, cut).drop(match)
+    return with_fields(joined.union(untouched.withColumn(match, F.lit(None))), cut).drop(match)
 
 
 def _windows(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
