@@ -15,8 +15,6 @@ from starflow.operators.joins import join_replicated
 from starflow.operators.ordering import assign_identity, with_neighbour
 from starflow.storage.scratch import materialize
 
-_CELLS_PER_BLOCK = 100_000
-
 
 def song_contexts(facts: DataFrame) -> DataFrame:
     """How often each song meets each ``context``: a neighbouring song, that song's artist or its own.
@@ -25,7 +23,7 @@ def song_contexts(facts: DataFrame) -> DataFrame:
     them; two that collide only blur each other.
     """
     plays = facts.select("session_id", to_epoch_millis("start_time").alias("ts"), "song_id", "artist_id").distinct()
-    steps = with_neighbour(plays, "session_id", ("ts", "song_id", "artist_id"), "next")
+    steps = with_neighbour(materialize(plays), "session_id", ("ts", "song_id", "artist_id"), "next")
     meetings = steps.selectExpr(
         """stack(5,
             song_id, artist_id,
@@ -38,14 +36,16 @@ def song_contexts(facts: DataFrame) -> DataFrame:
     return meetings.dropna().groupBy("song_id", F.hash("context").alias("context")).agg(F.count("*").alias("times"))
 
 
-def song_embeddings(facts: DataFrame, dimensions: int = 12, steps: int = 5) -> DataFrame:
-    """An ``embedding`` of length one for every played song, so that dot products are cosines."""
+def song_embeddings(facts: DataFrame, dimensions: int = 12, steps: int = 5, blocks: int = 8) -> DataFrame:
+    """An ``embedding`` of length one for every played song, so that dot products are cosines.
+
+    ALS works in ``blocks`` tasks and seeds each on its own, so the same number gives the same vectors
+    on any cluster. Raise it to about one per ten million pairs of song and context.
+    """
     contexts = materialize(song_contexts(facts))
-    cells = contexts.count()
-    if cells == 0:
+    if contexts.isEmpty():
         return contexts.selectExpr("song_id", "array(0F) AS embedding")
     songs = materialize(assign_identity(contexts.select("song_id").distinct(), "id", ["song_id"]))
-    blocks = min(1 + cells // _CELLS_PER_BLOCK, facts.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=dimensions, maxIter=steps, implicitPrefs=True, alpha=40, regParam=1, seed=0)
     ratings = join_replicated(contexts, songs, ["song_id"]).selectExpr(
         "id AS user", "context AS item", "log1p(times) AS rating"

@@ -1,8 +1,9 @@
 """Link the plays that miss the catalog to songs, with a model learned from the plays that match.
 
 A matched play shows what a true link looks like in length and session context, but its names are
-perfect. So each one is given a slip of the pen first, and the model learns to tell its real song
-from the other songs that then look alike.
+perfect. So the plays of a quarter of the sessions have a name spoiled first, by a typo, a suffix or
+its loss, and the model learns to tell their real song from the others that then look alike. What is
+known of a song always comes from the other sessions, so examples and real misses are described alike.
 """
 
 from __future__ import annotations
@@ -10,38 +11,57 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starflow.functions.text import normalize_name
+from starflow.functions.text import fingerprint, normalize_name
 from starflow.models.fitting import predict_chance
 from starflow.operators.edit_distance import near_matches
 from starflow.operators.joins import join_replicated
 from starflow.operators.ordering import with_neighbour
+from starflow.operators.relational import union_all
 from starflow.plans.star import SONG_NAME, catalog_names, filter_plays
 from starflow.storage.scratch import materialize
 
-MAX_EDITS = 2
+# A typo is this many edits at most. Names that differ more meet through their words or their length.
+_TYPO_EDITS = 2
+# Seconds by which the app and the catalog may round one song's length differently.
+_LENGTH_SLACK = 1
+
+# Each row twice: one of its names must be ``agreed`` on, and the ``other`` may differ.
+_EITHER_NAME = """stack(2,
+    IF(plain_artist IS NULL, NULL, xxhash64(0, plain_artist)), plain_song,
+    IF(plain_song IS NULL, NULL, xxhash64(1, plain_song)), plain_artist
+) AS (agreed, other)"""
 
 # What the model knows of a played name, the probe, and a candidate from the catalog.
+_WRAPS = "contains(' ' || {0} || ' ', ' ' || {1} || ' ') OR contains(' ' || {1} || ' ', ' ' || {0} || ' ')"
+_DISTANCE = "levenshtein({0}, {1}) / greatest(length({0}), length({1}), 1)"
+_NAME_FEATURES = (f"zeroifnull(IF({_WRAPS}, 0, {_DISTANCE}))", f"zeroifnull(IF({_WRAPS}, {_DISTANCE}, 0))")
+_EDITS = "levenshtein(plain_artist, listed_artist) + levenshtein(plain_song, listed_song)"
+_NAMELESS = "double(plain_artist IS NULL OR plain_song IS NULL)"
+_EVIDENCE = ("zeroifnull(log1p(abs(length - duration)))", "double(length + duration IS NULL)", "zeroifnull(context)")
 _FEATURES = (
-    "levenshtein(plain_song, listed_song) / greatest(length(plain_song), length(listed_song), 1)",
-    "levenshtein(plain_artist, listed_artist) / greatest(length(plain_artist), length(listed_artist), 1)",
-    "zeroifnull(log1p(abs(length - duration)))",
-    "double(length + duration IS NULL)",
-    "zeroifnull(context)",
+    *(feature.format(f"plain_{name}", f"listed_{name}") for feature in _NAME_FEATURES for name in SONG_NAME),
+    f"zeroifnull(double({_EDITS} <= {_TYPO_EDITS}))",
+    *_EVIDENCE,
+    # Without one of the names, it counts for more how a candidate stands among its rivals.
+    *(f"{_NAMELESS} * {feature}" for feature in ("1", _EVIDENCE[0], "ln(renown / all_renown)")),
 )
 
 
 def link_plays(events: DataFrame, songs: DataFrame, min_confidence: float = 0.5) -> DataFrame:
-    """One row per unmatched name and length, with its distinct ``plays`` and the likeliest song.
+    """One row per unmatched artist, title and length, with its distinct ``plays`` and the likeliest song.
 
-    ``confidence`` is the modelled chance of the best candidate, null without any. ``song_id`` is
-    null unless it reaches ``min_confidence``.
+    Any of the three may be null. ``confidence`` is the modelled chance of the best candidate, null
+    without any. ``song_id`` is null unless it reaches ``min_confidence``.
     """
     successions = materialize(_successions(events))
-    catalog = materialize(_catalog(songs))
-    probes = materialize(_probes(successions, catalog))
+    catalog = materialize(_catalog(songs, successions))
+    probe_plays = materialize(_probe_plays(successions, catalog))
+    probes = materialize(_probes(probe_plays))
     candidates = materialize(_candidates(probes, catalog))
 
-    described = candidates.join(_context(candidates, successions), ["probe_id", "song_id", "listing"], "left")
+    rivals = candidates.groupBy("probe_id").agg(F.sum("renown").alias("all_renown"))
+    context = _context(candidates, probe_plays, successions)
+    described = join_replicated(candidates, rivals, ["probe_id"]).join(context, ["probe_id", "name_id"], "left")
     features = f"array({', '.join(_FEATURES)}) AS features"
     pairs = materialize(described.selectExpr("probe_id", "song_id", "is_matched", "is_true", features))
     examples, cases = pairs.where("is_matched"), pairs.where("NOT is_matched")
@@ -56,39 +76,48 @@ def link_plays(events: DataFrame, songs: DataFrame, min_confidence: float = 0.5)
 
 
 def _successions(events: DataFrame) -> DataFrame:
-    """The distinct plays of each name and length, counted by the artist who is played next."""
+    """The distinct plays of each name and length, by the artist played next and whether they are examples."""
     order = ("ts", *SONG_NAME, "length")
-    listens = filter_plays(events, *SONG_NAME).select("sessionid", *order).distinct()
+    listens = filter_plays(events).select("sessionid", *order).distinct()
+    is_example = (F.pmod(F.hash("sessionid"), F.lit(4)) == 0).alias("is_example")
     return (
-        with_neighbour(listens, "sessionid", order, "next")
-        .groupBy(*SONG_NAME, "length", F.col("next.artist").alias("next_artist"))
-        .agg(F.count("*").alias("plays"), F.max("ts").alias("last_ts"))
+        with_neighbour(listens, "sessionid", order, "next", keys_from=events)
+        .groupBy(*SONG_NAME, "length", F.col("next.artist").alias("next_artist"), is_example)
+        .agg(F.count("*").alias("plays"))
+        .withColumns({"name_id": fingerprint(*SONG_NAME), "probe_id": fingerprint(*SONG_NAME, "length")})
     )
 
 
 def _with_plain_names(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({f"plain_{name}": normalize_name(F.col(name)) for name in SONG_NAME})
+    return rows.withColumns({f"plain_{name}": F.nullif(normalize_name(F.col(name)), F.lit("")) for name in SONG_NAME})
 
 
-def _catalog(songs: DataFrame) -> DataFrame:
-    """One song for each listed name and duration."""
-    listings = catalog_names(songs, "duration", "song_id").groupBy(*SONG_NAME, "duration")
-    return _with_plain_names(listings.agg(F.min("song_id").alias("song_id")))
+def _catalog(songs: DataFrame, successions: DataFrame) -> DataFrame:
+    """One song for each listed name and duration. Its ``renown`` is one more than the plays of its name."""
+    named = catalog_names(songs, "duration", "song_id")
+    listings = named.groupBy(*SONG_NAME, "duration").agg(F.min("song_id").alias("song_id"))
+    played = successions.where("NOT is_example").groupBy("name_id").agg(F.sum("plays").alias("plays"))
+    ids = {"name_id": fingerprint(*SONG_NAME), "listing_id": fingerprint(*SONG_NAME, "duration")}
+    known = listings.withColumns(ids).join(played, "name_id", "left").withColumn("renown", F.zeroifnull("plays") + 1)
+    return _with_plain_names(known).drop("plays", *SONG_NAME)
 
 
-def _probes(successions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each played name and length once. The matched ones are mistyped, one in four in the artist."""
-    played = successions.groupBy(*SONG_NAME, "length").agg(
-        F.expr("sum(plays) AS plays"), F.expr("max(struct(last_ts, next_artist)).next_artist AS last_next_artist")
-    )
-    listed = catalog.selectExpr(*SONG_NAME, "true AS is_matched").distinct()
-    probes = _with_plain_names(played.join(listed, list(SONG_NAME), "left").fillna(False, "is_matched"))
+def _probe_plays(successions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All plays that miss the catalog, and the matched plays that serve as examples."""
+    listed = catalog.selectExpr("name_id", "true AS is_matched").distinct()
+    plays = join_replicated(successions, listed, ["name_id"], "left").fillna(False, "is_matched")
+    return plays.where("is_example OR NOT is_matched")
+
+
+def _probes(probe_plays: DataFrame) -> DataFrame:
+    """Each played name and length once. The matched ones are spoiled, one in four in the artist."""
+    key = ("probe_id", F.col("name_id").alias("played_name_id"), *SONG_NAME, "length", "is_matched")
+    probes = _with_plain_names(probe_plays.groupBy(*key).agg(F.sum("plays").alias("plays")))
     in_artist = _roll("which name", F.lit(4)) == 0
-    slips = {
-        "plain_artist": _mistype("plain_artist", F.col("is_matched") & in_artist),
-        "plain_song": _mistype("plain_song", F.col("is_matched") & ~in_artist),
-    }
-    return probes.withColumns({**slips, "probe_id": F.monotonically_increasing_id()})
+    spoiled = {"plain_artist": F.col("is_matched") & in_artist, "plain_song": F.col("is_matched") & ~in_artist}
+    return probes.withColumns(
+        {name: F.when(chosen, _spoil(name)).otherwise(F.col(name)) for name, chosen in spoiled.items()}
+    )
 
 
 def _roll(purpose: str, sides: Column) -> Column:
@@ -96,44 +125,59 @@ def _roll(purpose: str, sides: Column) -> Column:
     return F.pmod(F.hash(F.lit(purpose), *SONG_NAME), sides)
 
 
-def _mistype(name: str, condition: Column) -> Column:
-    """Replace up to ``MAX_EDITS`` characters somewhere in the name by one letter or none."""
+def _spoil(name: str) -> Column:
+    """The name with a typo three times in five, and otherwise with another word or not at all."""
     letters = F.repeat(F.lit("q"), _roll("inserted", F.lit(2)))
-    mistyped = F.overlay(name, letters, _roll("place", F.length(name) + 1) + 1, _roll("removed", F.lit(MAX_EDITS + 1)))
-    return F.when(condition, mistyped).otherwise(F.col(name))
+    place, removed = _roll("place", F.length(name) + 1) + 1, _roll("removed", F.lit(_TYPO_EDITS + 1))
+    mistyped = F.overlay(name, letters, place, removed)
+    extended = F.concat(name, F.lit(" "), F.repeat(F.lit("q"), _roll("suffix", F.lit(20)) + 1))
+    way = _roll("way", F.lit(5))
+    return F.when(way < 3, mistyped).when(way == 3, extended)
 
 
 def _candidates(probes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The catalog songs that agree with a probe in one plain name and nearly in the other."""
-    listings = catalog.selectExpr(
-        "song_id",
-        "duration",
-        "array(artist, song) AS listing",
-        "plain_artist AS listed_artist",
-        "plain_song AS listed_song",
+    """The songs that agree with a probe in one name, and are close in the other or in length."""
+    typed = probes.selectExpr("probe_id", "length", _EITHER_NAME).dropna(subset="agreed")
+    listed = catalog.selectExpr("listing_id", "duration", _EITHER_NAME).dropna(subset="agreed")
+    named, titled = typed.drop("length").dropna(), listed.drop("duration").dropna()
+    found = (
+        near_matches(named, titled.withColumnRenamed("other", "listed"), "agreed", "other", "listed", _TYPO_EDITS),
+        join_replicated(_without_outer_words(named), titled, ["agreed", "other"]),
+        join_replicated(_without_outer_words(titled), named, ["agreed", "other"]),
+        _by_length(typed, listed),
     )
-    either_name = "stack(2, xxhash64(0, plain_artist), plain_song, xxhash64(1, plain_song), plain_artist)"
-    typed = probes.selectExpr("probe_id", f"{either_name} AS (agreed, typed)")
-    listed = catalog.selectExpr("xxhash64(plain_artist, plain_song) AS name_id", f"{either_name} AS (agreed, listed)")
-    near = near_matches(typed, listed, "agreed", "typed", "listed", MAX_EDITS).select("probe_id", "name_id").distinct()
-    return (
-        near.join(probes, "probe_id")
-        .join(listings.withColumn("name_id", F.xxhash64("listed_artist", "listed_song")), "name_id")
-        .withColumn("is_true", F.col("listing") == F.array(*SONG_NAME))
-    )
-
-
-def _context(candidates: DataFrame, successions: DataFrame) -> DataFrame:
-    """The share of a probe's plays that lead on to an artist to whom the candidate's plays lead too.
-
-    A matched probe is judged by its latest play alone, which is left out of its song's own plays.
-    """
-    known = successions.groupBy(F.array(*SONG_NAME).alias("listing"), "next_artist").agg(F.sum("plays").alias("seen"))
-    own_plays = successions.selectExpr(*SONG_NAME, "length AS played_length", "next_artist", "plays AS weight")
+    pairs = union_all(links.select("probe_id", "listing_id") for links in found).distinct()
+    songs = catalog.withColumnsRenamed({f"plain_{name}": f"listed_{name}" for name in SONG_NAME})
+    described = pairs.join(probes, "probe_id").join(songs, "listing_id")
+    return described.withColumn("is_true", F.col("name_id") == F.col("played_name_id"))
+
+
+def _without_outer_words(names: DataFrame) -> DataFrame:
+    """Each ``other`` name once for every number of words that can be cut from its start or from its end."""
+    words = F.split("other", " ")
+    cuts = names.where(F.size(words) > 1).withColumn("kept", F.explode(F.sequence(F.lit(1), F.size(words) - 1)))
+    parts = (F.array_join(F.slice(words, start, F.col("kept")), " ") for start in (F.lit(1), -F.col("kept")))
+    return cuts.withColumn("other", F.explode(F.array(*parts))).drop("kept")
+
+
+def _by_length(typed: DataFrame, listed: DataFrame) -> DataFrame:
+    """All songs of about its length for a probe that lacks a name, and for any other the song that it singles out."""
+    lengths = f"explode(sequence(bigint(duration) - {_LENGTH_SLACK}, bigint(duration) + {_LENGTH_SLACK})) AS length"
+    songs = listed.selectExpr("listing_id", "agreed", lengths)
+    sole_listing = F.when(F.count("*") == 1, F.max("listing_id")).alias("listing_id")
+    only = songs.groupBy("agreed", "length").agg(sole_listing).dropna()
+    typed = typed.withColumn("length", F.col("length").cast("bigint"))
+    nameless = join_replicated(songs, typed.where("other IS NULL"), ["agreed", "length"])
+    return nameless.unionByName(join_replicated(typed.where("other IS NOT NULL"), only, ["agreed", "length"]))
+
+
+def _context(candidates: DataFrame, probe_plays: DataFrame, successions: DataFrame) -> DataFrame:
+    """The share of a probe's plays that lead on to an artist to whom the candidate's known plays lead too."""
+    known = successions.where("NOT is_example").selectExpr("name_id", "next_artist", "true AS is_usual").distinct()
+    pairs = candidates.select("probe_id", "name_id").distinct()
     return (
-        join_replicated(own_plays, candidates, SONG_NAME)
-        .where("length <=> played_length AND (NOT is_matched OR next_artist <=> last_next_artist)")
-        .join(known, ["listing", "next_artist"], "left")
-        .groupBy("probe_id", "song_id", "listing")
-        .agg(F.expr("sum(IF(seen > int(is_true), weight, 0)) / sum(weight) AS context"))
+        join_replicated(probe_plays.select("probe_id", "next_artist", "plays"), pairs, ["probe_id"])
+        .join(known, ["name_id", "next_artist"], "left")
+        .groupBy("probe_id", "name_id")
+        .agg(F.expr("sum(IF(is_usual, plays, 0)) / sum(plays) AS context"))
     )

@@ -1,13 +1,13 @@
 """Song recommendations from groups of users with similar taste.
 
-Users are clustered by how much they play the best-known artists. Each taste group ranks the whole
+Users are clustered by how much they play each artist. Each taste group ranks the whole
 played catalog, and a user gets the first songs of their group's ranking that they have not heard.
 So the work grows with users plus songs, not with users times songs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflow.models.fitting import assign_clusters
@@ -20,18 +20,18 @@ _PRIOR_LISTENS = 300
 _PAGE_SIZE = 4096
 
 
-def recommend_songs(facts: DataFrame, count: int = 10, tastes: int = 16, landmarks: int = 256) -> DataFrame:
+def recommend_songs(facts: DataFrame, count: int = 10, tastes: int = 16, dimensions: int = 512) -> DataFrame:
     """The ``count`` best unheard songs for each user, or all of them if there are fewer.
 
     Args:
         tastes: The number of taste groups.
-        landmarks: How many of the most heard artists describe a user's taste.
+        dimensions: The length of the vector into which all of a user's artists are hashed.
     """
     credited = materialize(facts.groupBy("user_id", "song_id").agg(F.min("artist_id").alias("artist_id")))
     if credited.isEmpty():
         return credited.selectExpr("user_id", "1 AS rank", "song_id", "0D AS score")
     habits = materialize(credited.groupBy("user_id", "artist_id").agg(F.count("*").alias("listens")))
-    users = materialize(_taste_groups(habits, tastes, landmarks))
+    users = materialize(_taste_groups(habits, tastes, dimensions))
     ranking = number_rows(_song_scores(credited, habits, users), ["taste"], [F.desc("score"), "song_id"], "position")
 
     # Whoever has heard n songs finds enough new ones among the first n + count positions.
@@ -46,19 +46,24 @@ def recommend_songs(facts: DataFrame, count: int = 10, tastes: int = 16, landmar
     return top_per_group(unheard, ["user_id"], ["position"], count).select("user_id", "rank", "song_id", "score")
 
 
-def _taste_groups(habits: DataFrame, tastes: int, landmarks: int) -> DataFrame:
-    """Each user's ``taste`` group and number of songs ``heard``."""
-    order = (F.desc("listens"), "artist_id")
-    best_known = habits.groupBy("artist_id").agg(F.sum("listens").alias("listens")).orderBy(*order).limit(landmarks)
-    axes = best_known.select("artist_id", F.row_number().over(Window.orderBy(*order)).alias("axis"))
-    users = habits.join(F.broadcast(axes), "artist_id", "left").groupBy("user_id").agg(
-        F.expr("sum(listens) AS heard"),
-        F.expr("sum(listens) FILTER (WHERE axis IS NOT NULL) AS on_axes"),
-        F.expr("map_from_entries(collect_list(struct(axis, listens)) FILTER (WHERE axis IS NOT NULL)) AS per_axis"),
+def _taste_groups(habits: DataFrame, tastes: int, dimensions: int) -> DataFrame:
+    """Each user's ``taste`` group and number of songs ``heard``.
+
+    Every artist adds to one axis, with a sign, both chosen by a hash. That keeps the angles between
+    users on average (Weinberger et al., "Feature Hashing for Large Scale Multitask Learning", 2009).
+    """
+    axis, sign = f"pmod(hash(artist_id), {dimensions}) AS axis", "IF(xxhash64(artist_id) < 0, -1, 1)"
+    axes = habits.groupBy("user_id", F.expr(axis)).agg(
+        F.expr("sum(listens) AS listens"),
+        # Sums of decimals, unlike sums of doubles, do not depend on the order of the rows.
+        F.expr(f"double(sum({sign} * CAST(sqrt(listens) AS decimal(16,6)))) AS extent"),
+    )
+    users = axes.groupBy("user_id").agg(
+        F.expr("sum(listens) AS heard"), F.expr("map_from_entries(collect_list(struct(axis, extent))) AS per_axis")
     )
-    # Square roots of shares give vectors of length one, so heavy and light users compare alike.
-    direction = f"transform(sequence(1, {landmarks}), axis -> zeroifnull(sqrt(per_axis[axis] / on_axes))) AS features"
-    points = materialize(users.selectExpr("user_id", "heard", direction))
+    # Square roots of shares give vectors of about length one, so heavy and light users compare alike.
+    direction = f"transform(sequence(0, {dimensions - 1}), axis -> zeroifnull(per_axis[axis]) / sqrt(heard))"
+    points = materialize(users.selectExpr("user_id", "heard", f"{direction} AS features"))
     return assign_clusters(points, ["user_id"], tastes, "taste", max_steps=15).drop("features")
 
 

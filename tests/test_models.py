@@ -74,6 +74,21 @@ def test_a_user_who_has_heard_nearly_everything_gets_the_rest(spark):
     assert len({row.song_id for row in advised if row.user_id == 2} - {"SO0", "rare"}) == 10
 
 
+def test_users_who_play_only_little_known_artists_are_advised_within_their_scene(spark):
+    dice = random.Random(0)
+    scenes = {"pop": (300, 100, 60), "folk": (30, 15, 12), "noise": (30, 15, 12)}
+    rows = [
+        (number * 1000 + user, f"{scene} song {artist}", f"{scene} artist {artist}")
+        for number, (scene, (artists, users, heard)) in enumerate(scenes.items())
+        for user in range(users)
+        for artist in dice.sample(range(artists), heard)
+    ]
+    advised = recommender.recommend_songs(frame(spark, "user_id bigint, song_id string, artist_id string", rows), 5)
+    rows = advised.where("user_id >= 1000").collect()
+    niche = [row.song_id.split()[0] == list(scenes)[row.user_id // 1000] for row in rows]
+    assert len(niche) == 150 and np.mean(niche) >= 0.95
+
+
 def test_lapse_risk_ranks_the_lapsed_higher_without_seeing_the_future(spark, data_dir, earlier_events):
     rows = jobs.predict_lapse(spark, data_dir).collect()
     outcomes = duckdb_over(data_dir).sql(
@@ -211,3 +226,29 @@ def test_the_matcher_links_mistyped_plays_and_leaves_unlisted_ones(spark, data_d
 
     assert np.mean([row.song_id in ids[typos[row[:2]]] for row in links if row[:2] in typos]) >= 0.95
     assert np.mean([row.song_id is None for row in links if row[:2] in held_out[200:]]) >= 0.95
+
+
+def test_the_matcher_reports_every_miss_and_links_plays_with_a_suffix_or_without_a_name(spark, data_dir):
+    events, songs = staged(spark, data_dir)
+    plays = events.where("page = 'NextSong'")
+    names = songs.groupBy("artist_name", "title").agg(F.collect_set("song_id")).toDF("artist", "song", "ids")
+    played = plays.select("artist", "song", "length").dropna().distinct()
+    matched = sorted(played.join(names, ["artist", "song"]).collect())
+
+    # Made up for the test: further plays of listed songs, each spoiled in one of three ways.
+    ways = [
+        lambda row: (row.artist, f"{row.song} (Mono)"),
+        lambda row: (None, row.song),
+        lambda row: (row.artist, None),
+    ]
+    meant = [{(*way(row), int(row.length)): row.ids for row in random.Random(0).sample(matched, 100)} for way in ways]
+    spoiled = [name for names in meant for name in names]
+    added = [event(**dict(zip(played.columns, name)), sessionid=-number) for number, name in enumerate(spoiled)]
+    plays = plays.union(events_frame(spark, added))
+    links = matcher.link_plays(plays, songs).collect()
+
+    misses = plays.join(names, ["artist", "song"], "left_anti").select("artist", "song", "length").distinct()
+    assert Counter(row[:3] for row in links) == bag(misses)
+    for truth, least in zip(meant, (0.95, 0.9, 0.7)):
+        found = [row for row in links if row[:3] in truth]
+        assert np.mean([row.song_id in truth[row[:3]] for row in found]) >= least
