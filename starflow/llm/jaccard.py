@@ -4,13 +4,15 @@ Order all shingles from rare to frequent. Two sets with enough in common must th
 within short prefixes, two if the prefixes are one longer, and so on (Wang, Li and Feng, "Can We Beat
 the Prefix Filtering?", 2012). Each document lengthens its prefix as far as that lowers its estimated cost.
 
-The join takes five steps, and none of them makes a row per pair of documents:
+The join takes six steps, and none of them makes a row per pair of documents:
 
 1. Documents with equal sets collapse into one class.
 2. Shingles are counted over the corpus. A class with too few shared ones can have no link.
-3. The other classes are sorted so that similar ones lie together, and cut into blocks of bounded size.
-4. A class visits just the blocks with which it shares a prefix shingle. Each pair of blocks is one tile.
-5. A tile is filtered and verified in one task, which returns a spanning forest and link counts.
+3. Classes of one size that differ only in shingles that nobody else has, like the pages of a template,
+   overlap all others alike. They form a family, for which its first class stands.
+4. Families are sorted so that similar ones lie together, and cut into blocks of bounded size.
+5. A family visits just the blocks with which it shares a prefix shingle. Each pair of blocks is one tile.
+6. A tile is filtered and verified in one task, which returns a spanning forest and link counts.
 """
 
 from __future__ import annotations
@@ -35,15 +37,16 @@ from starflow.storage.scratch import WorkingCopies, materialize
 
 # The most prefix matches that a document may ask for.
 _MAX_MATCHES = 8
-# A block ends at this many shingles, or at the given number of classes.
+# A block ends at this many shingles, or at the given number of families.
 _BLOCK_SHINGLES = 1 << 18
 # Two halves of a 128-bit digest of a set.
 _DIGEST = ["digest_high", "digest_low"]
+_FAMILY = ["size", "anchor", "length", "shared_digest"]
 _ORDERED = "doc_id long, size long, copies long, anchor long, length int, prefix int, shingles array<long>"
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_classes: int = 1024
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_families: int = 1024
 ) -> DataFrame:
     """One row per ``doc_id`` with its ``n_shingles``, ``component_id``, ``n_links`` and ``n_rows``.
 
@@ -55,7 +58,7 @@ def jaccard_join(
     A null or blank text has an empty set and no links. Rows without id are left out. The ``n_rows``
     rows of one id are one document; if their sets differ, the id names no text, so it has no links and
     reports the largest size. Texts of any length are read whole, and no rows give none.
-    ``block_classes`` bounds the work of a task and never changes the result.
+    ``block_families`` bounds the work of a task and never changes the result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle has at least one word, and the threshold lies in (0, 1]")
@@ -66,13 +69,14 @@ def jaccard_join(
         classes = keep(members.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
         repeats = keep(repeated_hashes(docs, partial(_fingerprints, width=shingle_words)).drop("place", "later"))
-        ordered = keep(_shared_shingles(repeats, classes, ratio).mapInArrow(partial(_order, ratio=ratio), _ORDERED))
+        linkable = _shared_shingles(repeats, classes, ratio).mapInArrow(partial(_order, ratio=ratio), _ORDERED)
+        ordered = keep(linkable.withColumn("shared_digest", F.xxhash64("shingles")))
         keep.release(repeats)
-        blocks = keep(_blocks(ordered, block_classes))
+        families = keep(_families(ordered, block_families))
 
-        tiles = _visits(ordered, blocks, keep).groupBy("low_block", "high_block")
+        tiles = _visits(ordered, families, keep).groupBy("low_block", "high_block")
         linked = keep(tiles.applyInArrow(lambda tile: _join_tile(tile, ratio), "doc_id long, root long, links long"))
-        outcomes = keep(_class_outcomes(classes, linked))
+        outcomes = keep(_class_outcomes(classes, ordered, keep(_family_outcomes(families, linked, ratio))))
         return materialize(
             join_replicated(sets, outcomes, _DIGEST, "left").select(
                 "doc_id",
@@ -89,11 +93,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     Of rows that repeat both id and text, one stays. Rows without id or words are no duplicates and stay.
     """
-    verdicts = jaccard_join(docs, shingle_words, threshold)
-    touched = materialize(verdicts.where("component_id != doc_id OR n_rows > 1").select("doc_id"))
+    groups = jaccard_join(docs, shingle_words, threshold)
+    touched = materialize(groups.where("component_id != doc_id OR n_rows > 1").select("doc_id"))
     untouched = drop_listed(docs, touched)
 
-    repeated_ids = verdicts.where("component_id = doc_id AND n_rows > 1").select("doc_id")
+    repeated_ids = groups.where("component_id = doc_id AND n_rows > 1").select("doc_id")
     if repeated_ids.isEmpty():
         return untouched
     repeated, _ = look_up(sift(docs, repeated_ids)[0], repeated_ids, {"doc_id": F.col("doc_id")}, "left_semi")
@@ -181,28 +185,32 @@ def _order(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.Re
         )
 
 
-def _blocks(ordered: DataFrame, block_classes: int) -> DataFrame:
-    """Each class's ``block``. Blocks are filled in the order of the anchors, across the borders of tasks."""
-    weight = F.greatest("length", F.lit(_BLOCK_SHINGLES // block_classes))
-    weights = ordered.select("doc_id", "anchor", weight.alias("weight"))
-    totals = running_total(weights, [], ["anchor", "doc_id"], "weight", "total")
-    return totals.selectExpr("doc_id", f"(total - weight) div {_BLOCK_SHINGLES} AS block")
+def _families(ordered: DataFrame, block_families: int) -> DataFrame:
+    """Each family's first ``doc_id``, its number of ``documents`` and its ``block``.
+
+    Blocks are filled in the order of the anchors, across the borders of tasks.
+    """
+    families = ordered.groupBy(*_FAMILY).agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("documents"))
+    weighed = families.withColumn("weight", F.greatest("length", F.lit(_BLOCK_SHINGLES // block_families)))
+    totals = running_total(weighed, [], ["anchor", "doc_id"], "weight", "total")
+    return totals.selectExpr(*families.columns, f"(total - weight) div {_BLOCK_SHINGLES} AS block")
 
 
-def _visits(ordered: DataFrame, blocks: DataFrame, keep: WorkingCopies) -> DataFrame:
-    """Copy each class to the tiles in which another class has one of its prefix shingles."""
-    heads = ordered.select("doc_id", F.slice("shingles", 1, F.col("prefix")).alias("head"))
-    prefixes = keep(heads.join(blocks, "doc_id").select("doc_id", "block", F.explode("head").alias("hash")))
+def _visits(ordered: DataFrame, families: DataFrame, keep: WorkingCopies) -> DataFrame:
+    """Copy each family to the tiles in which another family has one of its prefix shingles."""
+    heads = ordered.select("doc_id", F.slice("shingles", 1, F.col("prefix")).alias("head")).join(families, "doc_id")
+    prefixes = keep(heads.select("doc_id", "documents", "block", F.explode("head").alias("hash")))
     holders = prefixes.groupBy("hash", F.col("block").alias("other")).count()
     visits = join_replicated(prefixes, holders, ["hash"]).where("other != block OR count > 1")
-    tiles = visits.selectExpr("doc_id", "block", "least(block, other) low_block", "greatest(block, other) high_block")
-    return ordered.drop("anchor").join(tiles.distinct(), "doc_id")
+    tile = F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")
+    sets = ordered.select("doc_id", "size", "length", "prefix", "shingles")
+    return sets.join(visits.select("doc_id", "documents", "block", *tile).distinct(), "doc_id")
 
 
 def _join_tile(tile: pa.Table, ratio: Fraction) -> pa.Table:
-    """Link the classes of one block with each other, or those of two blocks across them."""
-    ids, sizes, copies, blocks, lengths, prefixes = (
-        tile[name].to_numpy() for name in ("doc_id", "size", "copies", "block", "length", "prefix")
+    """Link the families of one block with each other, or those of two blocks across them."""
+    ids, sizes, documents, blocks, lengths, prefixes = (
+        tile[name].to_numpy() for name in ("doc_id", "size", "documents", "block", "length", "prefix")
     )
     starts, suffixes = np.cumsum(lengths) - lengths, lengths - prefixes
     vocabulary, shingles = np.unique(flat_values(tile["shingles"]), return_inverse=True)
@@ -230,20 +238,33 @@ def _join_tile(tile: pa.Table, ratio: Fraction) -> pa.Table:
         held[own] = False
         common = np.add.reduceat(hits, np.cumsum(lengths[others]) - lengths[others], dtype=np.int64)
         partners = others[common >= needed[others]]
-        links[one] += copies[partners].sum()
-        links[partners] += copies[one]
+        links[one] += documents[partners].sum()
+        links[partners] += documents[one]
         joined = np.append(roots[partners], roots[one])
         roots[np.isin(roots, joined)] = joined.min()
     return pa.table({"doc_id": ids, "root": roots, "links": links}).filter(links > 0)
 
 
-def _class_outcomes(classes: DataFrame, linked: DataFrame) -> DataFrame:
-    """The component and number of links that the members of a class have, if they have any link."""
+def _family_outcomes(families: DataFrame, linked: DataFrame, ratio: Fraction) -> DataFrame:
+    """The families that hang together: their classes are ``close`` to each other, or have links ``across``."""
     components = connected_components(linked.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
     across = linked.groupBy("doc_id").agg(F.sum("links").alias("across"))
+    close = f"bigint(length) * {ratio.denominator} >= (2 * size - length) * {ratio.numerator} AS close"
     return (
-        classes.join(across, "doc_id", "left")
+        families.join(across, "doc_id", "left")
         .join(components, "doc_id", "left")
-        .selectExpr(*_DIGEST, "coalesce(component, doc_id) AS component", "coalesce(across, 0) + copies - 1 AS links")
+        .selectExpr(*_FAMILY, "documents", "across", close, "coalesce(component, doc_id) AS component")
+        .where("close OR across > 0")
+    )
+
+
+def _class_outcomes(classes: DataFrame, ordered: DataFrame, family_outcomes: DataFrame) -> DataFrame:
+    """The component and number of links that the members of a class have, if they have any link."""
+    near = join_replicated(ordered.drop("prefix", "shingles"), family_outcomes, _FAMILY).selectExpr(
+        "doc_id", "component", "zeroifnull(across) + IF(close, documents - copies, 0) AS near"
+    )
+    return (
+        classes.join(near, "doc_id", "left")
+        .selectExpr(*_DIGEST, "coalesce(component, doc_id) AS component", "zeroifnull(near) + copies - 1 AS links")
         .where("links > 0")
     )

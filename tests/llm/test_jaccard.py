@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starflow.llm.jaccard import choose_prefix, drop_near_duplicates, jaccard_join
 from tests.llm.support import ODD_TEXTS, documents, prose, words
@@ -56,6 +57,13 @@ def test_a_pair_exactly_at_the_threshold_links_and_long_texts_count_to_their_end
     assert [row.component_id for row in joined.collect()] == [0, 0, 2, 3, 4, 4, 6]
 
 
+def test_the_pages_of_a_template_are_linked_without_comparing_them(spark):
+    # Thirty thousand different texts, all linked: 450 million pairs.
+    text = F.concat_ws(" ", F.lit(prose("head", 20)), F.col("id") % 3, F.lit(prose("tail", 60)), "id")
+    joined = jaccard_join(spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert joined.groupBy("component_id", "n_links").count().collect() == [(0, 29_999, 30_000)]
+
+
 def test_a_prefix_grows_while_its_next_shingles_are_rare():
     ratio = Fraction(4, 5)
     assert choose_prefix(np.array([2] * 21 + [10**6] * 79), 100, ratio) == 21
