@@ -10,6 +10,7 @@ Every file counts, whatever its name and size, except the checksums that Hadoop
 from __future__ import annotations
 
 import io
+from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starflow.functions.text import folder_of
 from starflow.functions.time import exact_time
@@ -29,6 +31,8 @@ _CHECKSUM = r"(^|/)\.[^/]*\.crc$"
 _TASK_BYTES, _OPEN_BYTES = 128 << 20, 32 << 10
 # Files that a task has open at once, to hide the latency of an object store, and files in one batch.
 _OPEN_FILES, _BATCH_FILES = 8, 256
+# Folders that a task lists beyond those that it was given.
+_FURTHER_FOLDERS = 256
 
 
 def _split_prefix(spark: SparkSession, prefix: str) -> tuple[str, str]:
@@ -173,26 +177,39 @@ def list_source_files(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def _walk(spark: SparkSession, prefix: str) -> DataFrame:
-    """Executors list one level of folders at a time, so the listing is never held in one place."""
+    """Executors list the folders, so the listing is never held in one place.
+
+    A task goes on into the folders that it finds, up to a limit. The rest are dealt out to all tasks anew.
+    """
     connect, (_, name) = _connector(spark, prefix), _split_prefix(spark, prefix)
+    columns = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_ms": pa.int64()})
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = connect()
-        for folder in (folder for batch in batches for folder in batch["file_path"].to_pylist()):
-            found = store.get_file_info(fs.FileSelector(top + folder, allow_not_found=True))
-            paths = pa.array([f"{folder}/{entry.base_name}".lstrip("/") for entry in found], pa.string())
-            sizes = pa.array([entry.size for entry in found], pa.int64())
-            times = pa.array([(entry.mtime_ns or 0) // 10**6 for entry in found], pa.int64())
-            yield pa.record_batch({"file_path": paths, "size_bytes": sizes, "modified_ms": times})
-
-    levels = []
+        for batch in batches:
+            waiting = deque(batch["file_path"].to_pylist())
+            allowance = len(waiting) + _FURTHER_FOLDERS
+            while waiting and allowance:
+                folder, files, allowance = waiting.popleft(), [], allowance - 1
+                for entry in store.get_file_info(fs.FileSelector(top + folder, allow_not_found=True)):
+                    path = f"{folder}/{entry.base_name}".lstrip("/")
+                    if not f"{path}/".startswith(name):
+                        continue
+                    if entry.is_file:
+                        files.append(dict(zip(columns.names, (path, entry.size, (entry.mtime_ns or 0) // 10**6))))
+                    else:
+                        waiting.append(path)
+                yield pa.RecordBatch.from_pylist(files, columns)
+            yield pa.RecordBatch.from_pylist([{"file_path": folder} for folder in waiting], columns)
+
+    passes = []
     folders = summary_rows(spark, [("",)], "file_path string")
-    while not folders.isEmpty():
-        spread = folders.repartition(spark.sparkContext.defaultParallelism, "file_path")
-        entries = spread.mapInArrow(list_folders, "file_path string, size_bytes long, modified_ms long")
-        levels.append(materialize(entries.where(F.concat("file_path", F.lit("/")).startswith(name))))
-        folders = levels[-1].where(F.isnull("size_bytes")).select("file_path")
-    return union_all(levels).where(F.isnotnull("size_bytes"))
+    while True:
+        passes.append(materialize(folders.mapInArrow(list_folders, from_arrow_schema(columns))))
+        left_over = passes[-1].where(F.isnull("size_bytes")).select("file_path")
+        if left_over.isEmpty():
+            return union_all(passes).where(F.isnotnull("size_bytes"))
+        folders = left_over.repartition(spark.sparkContext.defaultParallelism, "file_path")
 
 
 def describe_listing(sizes: DataFrame, prefix: str) -> DataFrame:

@@ -47,6 +47,12 @@ def test_listing_gives_sizes_in_bytes_and_includes_empty_files(spark, root):
     assert bag(list_source_files(spark, f"{root}/songs")) == Counter(expected)
 
 
+def test_a_tree_too_wide_for_one_task_is_listed_whole(spark, tmp_path):
+    texts = {f"songs/{number % 30}/{number}/{number}.json": "x" for number in range(700)}
+    write_files(tmp_path, texts)
+    assert bag(read_files(spark, f"{tmp_path}/songs"), "file_path", "raw_text") == Counter(texts.items())
+
+
 @pytest.mark.parametrize("prefix", ["absent", "hollow"])
 def test_a_prefix_without_files_fails_a_read_but_not_a_listing(spark, tmp_path, prefix):
     (tmp_path / "hollow" / "2021").mkdir(parents=True)
