@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Lower the session's batch size unless it names one. A task holds several copies of a batch outside the heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 << 20)
+
+
+def per_batch(rows: DataFrame, function: Callable[[Batches], Batches], returns: str) -> DataFrame:
+    """Pass each task's rows through a function of Arrow batches."""
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(function, returns)
+
 
 def per_row(function: Callable, returns: str) -> Callable[..., Column]:
     """Apply a function of plain values to Arrow batches, turning one row at a time into Python objects."""
+    _keep_batches_small(SparkSession.active())
     result = DataType.fromDDL(returns)
     arrow_result = to_arrow_type(result)
 

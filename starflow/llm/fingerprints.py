@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.llm.batches import flat_values, runs
+from starflow.llm.batches import flat_values, per_batch, runs
 
 # Odd multipliers for two independent polynomial hashes modulo 2^64.
 BASES = (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03)
@@ -63,7 +63,7 @@ def repeated_hashes(docs: DataFrame, fingerprinter: Fingerprinter) -> DataFrame:
     tasks = min(max(chunks, usual), 5 * usual)
     pack = partial(_pack, fingerprinter=fingerprinter, buckets=tasks * max(round(chunks / tasks), 1))
     # In a fixed order, a task that is run again cuts the same chunks and so sends the same packets.
-    packets = texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _PACKET)
+    packets = per_batch(texts.sortWithinPartitions("doc_id", "text"), pack, _PACKET)
     dealt = packets.withColumn("task", (F.col("bucket") % tasks).cast("int")).repartitionById(tasks, "task")
     return dealt.groupBy("task", "bucket").applyInArrow(_find_repeats, _REPEAT)
 
@@ -114,7 +114,7 @@ def _weigh(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _find_repeats(packets: pa.Table) -> pa.Table:
-    order = np.argsort(flat_values(packets["hash"]))
+    order = _not_alone(flat_values(packets["hash"]), flat_values(packets["weight"]))
     hashes, ids, places, weights = (flat_values(packets[name])[order] for name in ("hash", "doc_id", "place", "weight"))
     starts, sizes = runs(hashes)
 
@@ -128,3 +128,10 @@ def _find_repeats(packets: pa.Table) -> pa.Table:
     occurrences = pa.array(per_hash(np.add, weights.astype(np.int64)), mask=settled)
     columns = {"doc_id": ids, "place": places, "hash": hashes, "later": later, "occurrences": occurrences}
     return pa.table({**columns, "crowded": crowded}).filter(shared)
+
+
+def _not_alone(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The positions of all but the hashes that occur just once, in the order of the hashes."""
+    order = np.argsort(hashes)
+    _, sizes = runs(hashes[order])
+    return order[np.repeat(sizes > 1, sizes) | (weights[order] != 1)]

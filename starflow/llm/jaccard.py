@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starflow.llm.batches import flat_values, per_row, ranges, runs
+from starflow.llm.batches import flat_values, per_batch, per_row, ranges, runs
 from starflow.llm.fingerprints import repeated_hashes, rolling_hashes, word_hashes
 from starflow.llm.frames import drop_listed, look_up, sift, spare_name, workspace
 from starflow.operators.components import connected_components
@@ -69,7 +69,7 @@ def jaccard_join(
         classes = keep(members.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
         repeats = keep(repeated_hashes(docs, partial(_fingerprints, width=shingle_words)).drop("place", "later"))
-        linkable = _shared_shingles(repeats, classes, ratio).mapInArrow(partial(_order, ratio=ratio), _ORDERED)
+        linkable = per_batch(_shared_shingles(repeats, classes, ratio), partial(_order, ratio=ratio), _ORDERED)
         ordered = keep(linkable.withColumn("shared_digest", F.xxhash64("shingles")))
         keep.release(repeats)
         families = keep(_families(ordered, block_families))

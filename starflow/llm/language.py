@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.llm.batches import per_row
+from starflow.llm.batches import per_batch, per_row
 from starflow.llm.frames import with_fields
 
 UNDETERMINED = "und"
@@ -134,7 +134,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fit_bits(examples: DataFrame, code: np.ndarray) -> np.ndarray:
     """Each n-gram's log odds for each bit. The languages on one side of a bit count equally."""
-    partial_counts = examples.mapInArrow(_count_grams, "language long, gram long, count long")
+    partial_counts = per_batch(examples, _count_grams, "language long, gram long, count long")
     language, gram, count = map(np.asarray, partial_counts.groupBy("language", "gram").sum("count").toArrow().columns)
     shares = np.zeros((len(code), 1 << _HASH_BITS))
     shares[language, gram] = count

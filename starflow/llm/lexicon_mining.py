@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.llm.batches import per_row
+from starflow.llm.batches import per_batch, per_row
 
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LENGTHS = range(3, 9)
+_TERMS_IN_MEMORY = 200_000
 # Every term that a toxic text is known to have multiplies its weight by this.
 EXPLAINED = 0.5
 # At least this share of the texts with a term must be toxic, which rules out the marks of a language or topic.
@@ -37,7 +38,7 @@ def mine_lexicon(examples: DataFrame, given: Sequence[str], max_terms: int) -> t
     toxic, clean = examples.agg(F.sum("weight"), F.count_if(F.col("weight") == 0)).first()
     if not toxic or not clean:
         return [], []
-    counts = examples.mapInArrow(_count_terms, "term string, weight double, toxic long, clean long")
+    counts = per_batch(examples, _count_terms, "term string, weight double, toxic long, clean long")
     totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("weight", "toxic", "clean")))
     telling = totals.where(f"toxic > 1 AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
     best = telling.orderBy(F.desc(F.expr("weight * toxic / (toxic + clean)")), "term").take(8 * max_terms)
@@ -61,14 +62,20 @@ def _terms(text: str) -> list[str]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    by_weight = defaultdict(Counter)
+
+    def flush(weight: float) -> pa.RecordBatch:
+        counts = by_weight.pop(weight)
+        texts = np.fromiter(counts.values(), np.int64)
+        columns = {"weight": texts * weight, "toxic": texts * (weight > 0), "clean": texts * (weight == 0)}
+        return pa.record_batch({"term": pa.array(counts.keys(), pa.string()), **columns})
+
     for batch in batches:
-        by_weight = defaultdict(Counter)
         for text, weight in zip(batch["text"], batch["weight"].to_pylist()):
             by_weight[weight].update(set(_terms(text.as_py())))
-        for weight, counts in by_weight.items():
-            texts = np.fromiter(counts.values(), np.int64)
-            columns = {"weight": texts * weight, "toxic": texts * (weight > 0), "clean": texts * (weight == 0)}
-            yield pa.record_batch({"term": pa.array(counts.keys(), pa.string()), **columns})
+            if len(by_weight[weight]) > _TERMS_IN_MEMORY:
+                yield flush(weight)
+    yield from map(flush, list(by_weight))
 
 
 def _cover(terms: list[str], texts: pa.Table, in_clean: np.ndarray, clean: int, max_terms: int) -> list[str]:
