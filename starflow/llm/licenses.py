@@ -19,6 +19,8 @@ from starflow.llm.license_templates import standard_templates
 
 # What parts a text into paragraphs, into lines and into sentences.
 _BREAKS = (r"\n\s*\n", r"\n", r"(?<=[.!?])\s")
+# Words too common to hint at a licence.
+_FUNCTION_WORDS = frozenset("a all an and are as at be by for from in is it of on or that the this to with".split())
 
 
 def find_licenses(
@@ -71,18 +73,22 @@ def _template_words(text: str) -> list[str]:
 def _cue_words(templates: list[set[tuple[str, str]]], ratio: float) -> list[str]:
     """Words of which every matching passage has one, so that other text needs no bigrams.
 
-    A match shares at least ``ratio`` of a template's bigrams. Words are added, long and thus rare
-    ones first, until fewer bigrams than that are free of them.
+    A match shares at least ``ratio`` of a template's bigrams. Words are added, rare ones first,
+    until fewer bigrams than that are free of them.
     """
     cues: set[str] = set()
     for pairs in sorted(filter(None, templates), key=len):
-        for word in sorted({word for pair in pairs for word in pair}, key=lambda word: (-len(word), word)):
+        for word in sorted({word for pair in pairs for word in pair}, key=_rare_first):
             if sum(cues.isdisjoint(pair) for pair in pairs) < math.ceil(ratio * len(pairs)):
                 break
             cues.add(word)
     return sorted(cues)
 
 
+def _rare_first(word: str) -> tuple:
+    return word in _FUNCTION_WORDS, -len(word), word
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing the value once however often it is referred to."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
