@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,23 @@ def _keep_batches_small(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, 2 << 20)
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Hand what a block frees back to the system. Workers outlive their tasks, and would keep it for ever."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
+    pa.default_memory_pool().release_unused()
+
+
 def per_batch(rows: DataFrame, function: Callable[[Batches], Batches], returns: str) -> DataFrame:
     """Pass each task's rows through a function of Arrow batches."""
+
+    def apply(batches: Batches) -> Batches:
+        with returning_memory():
+            yield from function(batches)
+
     _keep_batches_small(rows.sparkSession)
-    return rows.mapInArrow(function, returns)
+    return rows.mapInArrow(apply, returns)
 
 
 def per_row(function: Callable, returns: str) -> Callable[..., Column]:

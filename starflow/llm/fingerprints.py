@@ -16,12 +16,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.llm.batches import flat_values, per_batch, runs
+from starflow.llm.batches import flat_values, per_batch, returning_memory, runs
 
 # Odd multipliers for two independent polynomial hashes modulo 2^64.
 BASES = (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03)
-# Bytes of text whose hashes are held in memory at once, on either side of the shuffle.
-CHUNK_BYTES = 4 << 20
+# Bytes of text whose hashes are held in memory at once: in a chunk before the shuffle, and in a bucket after it.
+_CHUNK_BYTES, _BUCKET_BYTES = 2 << 20, 4 << 20
 # A hash that occurs more often than this in one chunk is counted there instead of in its bucket.
 _CROWD = 8
 
@@ -59,9 +59,9 @@ def repeated_hashes(docs: DataFrame, fingerprinter: Fingerprinter) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).dropna()
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Hashes take several times the room of their text, so they get up to that many more tasks than usual.
-    usual, chunks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // CHUNK_BYTES
-    tasks = min(max(chunks, usual), 5 * usual)
-    pack = partial(_pack, fingerprinter=fingerprinter, buckets=tasks * max(round(chunks / tasks), 1))
+    usual, wanted = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // _BUCKET_BYTES
+    tasks = min(max(wanted, usual), 5 * usual)
+    pack = partial(_pack, fingerprinter=fingerprinter, buckets=tasks * max(round(wanted / tasks), 1))
     # In a fixed order, a task that is run again cuts the same chunks and so sends the same packets.
     packets = per_batch(texts.sortWithinPartitions("doc_id", "text"), pack, _PACKET)
     dealt = packets.withColumn("task", (F.col("bucket") % tasks).cast("int")).repartitionById(tasks, "task")
@@ -74,7 +74,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes
         for doc_id, text in zip(*batch.columns):
             chunk.append((doc_id.as_py(), text.as_py()))
             size += len(chunk[-1][1]) + 64
-            if size >= CHUNK_BYTES:
+            if size >= _CHUNK_BYTES:
                 yield chunk
                 chunk, size = [], 0
     if chunk:
@@ -114,6 +114,11 @@ def _weigh(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _find_repeats(packets: pa.Table) -> pa.Table:
+    with returning_memory():
+        return _repeats_in_bucket(packets)
+
+
+def _repeats_in_bucket(packets: pa.Table) -> pa.Table:
     order = _not_alone(flat_values(packets["hash"]), flat_values(packets["weight"]))
     hashes, ids, places, weights = (flat_values(packets[name])[order] for name in ("hash", "doc_id", "place", "weight"))
     starts, sizes = runs(hashes)
