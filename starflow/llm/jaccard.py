@@ -17,7 +17,6 @@ The join takes six steps, and none of them makes a row per pair of documents:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -27,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starflow.llm.batches import flat_values, per_batch, per_row, ranges, runs
+from starflow.llm.batches import Batches, flat_values, per_batch, per_row, ranges, runs
 from starflow.llm.fingerprints import repeated_hashes, rolling_hashes, word_hashes
 from starflow.llm.frames import drop_listed, look_up, sift, spare_name, workspace
 from starflow.operators.components import connected_components
@@ -39,6 +38,8 @@ from starflow.storage.scratch import WorkingCopies, materialize
 _MAX_MATCHES = 8
 # A block ends at this many shingles, or at the given number of families.
 _BLOCK_SHINGLES = 1 << 18
+# The crowded shingles whose frequency every task is told.
+_LISTED_SHINGLES = 100_000
 # Two halves of a 128-bit digest of a set.
 _DIGEST = ["digest_high", "digest_low"]
 _FAMILY = ["size", "anchor", "length", "shared_digest"]
@@ -69,7 +70,8 @@ def jaccard_join(
         classes = keep(members.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
         repeats = keep(repeated_hashes(docs, partial(_fingerprints, width=shingle_words)).drop("place", "later"))
-        linkable = per_batch(_shared_shingles(repeats, classes, ratio), partial(_order, ratio=ratio), _ORDERED)
+        order = partial(_order, ratio=ratio, hottest=_hottest(repeats))
+        linkable = per_batch(_shared_shingles(repeats, classes, ratio), order, _ORDERED)
         ordered = keep(linkable.withColumn("shared_digest", F.xxhash64("shingles")))
         keep.release(repeats)
         families = keep(_families(ordered, block_families))
@@ -132,16 +134,20 @@ def _describe_sets(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _hottest(repeats: DataFrame) -> dict[int, int]:
+    """The frequencies of the most frequent crowded shingles, whose occurrences do not all carry them."""
+    crowded = repeats.where("crowded AND occurrences IS NOT NULL").select("hash", "occurrences").distinct()
+    return dict(crowded.orderBy(F.desc("occurrences"), "hash").take(_LISTED_SHINGLES))
+
+
 def _shared_shingles(repeats: DataFrame, classes: DataFrame, ratio: Fraction) -> DataFrame:
     """The classes that share enough shingles to have a link, with those shingles and their frequencies.
 
-    The ``anchor`` is a min-hash, so most classes of a group of near copies have the same one.
+    A crowded shingle has frequency 0 here. The ``anchor`` is a min-hash, so most classes of a group of
+    near copies have the same one.
     """
-    counted = repeats.where("occurrences IS NOT NULL")
-    crowded = counted.where("crowded").select("hash", "occurrences").distinct()
-    settled = join_replicated(repeats.where("occurrences IS NULL").select("doc_id", "hash"), crowded, ["hash"])
     return (
-        settled.unionByName(counted.drop("crowded"))
+        repeats.selectExpr("doc_id", "hash", "IF(crowded, 0, occurrences) AS occurrences")
         .repartition("doc_id")
         .join(classes, "doc_id")
         .groupBy("doc_id", "size", "copies")
@@ -165,12 +171,18 @@ def choose_prefix(frequencies: np.ndarray, size: int, ratio: Fraction) -> int:
     return int(lengths[np.argmin(probes + size * (probes // matches))])
 
 
-def _order(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.RecordBatch]:
-    """Order each class's shared shingles from rare to frequent, and choose its prefix."""
+def _order(batches: Batches, ratio: Fraction, hottest: dict[int, int]) -> Batches:
+    """Order each class's shared shingles from rare to frequent, and choose its prefix.
+
+    Crowded shingles beyond the hottest rank with the last of those. Any order that all classes share is exact.
+    """
+    unlisted = min(hottest.values(), default=0)
     for batch in batches:
         prefixes, ordered = [], []
         for size, shared in zip(batch["size"].to_pylist(), batch["shared"]):
-            hashes, frequencies = (field.to_numpy() for field in shared.values.flatten())
+            hashes, frequencies = map(np.array, shared.values.flatten())
+            crowded = frequencies == 0
+            frequencies[crowded] = [hottest.get(shingle, unlisted) for shingle in hashes[crowded].tolist()]
             order = np.lexsort((hashes, frequencies))
             order = order[runs(hashes[order])[0]]
             prefixes.append(choose_prefix(frequencies[order], size, ratio))
