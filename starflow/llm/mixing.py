@@ -20,6 +20,10 @@ from starflow.storage.scratch import materialize
 
 # One job evaluates all midpoints of this many halvings, and this many jobs run.
 _HALVINGS, _JOBS = 6, 4
+# The sources whose number of blocks is written into the plan.
+_LISTED_SOURCES = 256
+# Even a small source has this many blocks, so that it is spread over the whole mix.
+_MIN_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,8 @@ def source_weights(sizes: DataFrame, target: MixTarget = MixTarget()) -> DataFra
         raise ValueError(f"{total} tokens cannot fill a budget of {budget} in {target.max_repeats} repeats")
     exponent, norm = _bisect(sizes, sources, budget, target) if sources else (1.0, 1.0)
     weight = F.pow("tokens", F.lit(exponent)) / norm
-    return sizes.withColumns({"exponent": F.lit(exponent), "weight": weight, "quota": F.round(weight * budget).cast("long")})
+    quota = F.round(weight * budget).cast("long")
+    return sizes.withColumns({"exponent": F.lit(exponent), "weight": weight, "quota": quota})
 
 
 def _bisect(sizes: DataFrame, sources: int, budget: int, target: MixTarget) -> tuple[float, float]:
@@ -79,7 +84,9 @@ def _bisect(sizes: DataFrame, sources: int, budget: int, target: MixTarget) -> t
     return high, total
 
 
-def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), block_tokens: int = 1 << 20, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, target: MixTarget = MixTarget(), block_tokens: int = 1 << 18, seed: int = 0
+) -> DataFrame:
     """Draw documents so that each ``source`` supplies its quota of tokens, which here are words.
 
     Every draw is a row with the document's columns and
@@ -89,8 +96,8 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), block_tokens:
     - ``weight``: the share of the mix that its source is to have.
 
     Documents stay whole and no quota is exceeded, so a source falls short by less than a document.
-    A hash deals the corpus into slices of about ``block_tokens``, and a source's part of a slice is a
-    block. Only blocks are sorted, by ranges, so a source of any size is spread over all tasks.
+    A hash deals each source into blocks of up to about ``block_tokens``. Only blocks are sorted, by
+    ranges, so a source of any size is spread over all tasks.
 
     A null source is a source of its own, and a null id is an id like any other. Texts without words
     are never drawn. Rows that agree in source, id and text each count, and are drawn together. Sources
@@ -99,17 +106,25 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), block_tokens:
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")
     with workspace(docs.sparkSession) as keep:
         lots = keep(docs.select("source", lot.alias("lot"), count_words().alias("tokens"))).where("tokens > 0")
-        slices = F.lit((lots.agg(F.sum("tokens")).first()[0] or 0) // block_tokens + 1)
-        lots = lots.withColumn("block", F.pmod("lot", slices))
+        sizes = keep(lots.groupBy("source").agg(F.sum("tokens").alias("tokens")))
+        block_count = _block_count(sizes, block_tokens)
+        lots = lots.withColumn("block", F.pmod("lot", block_count))
         blocks = keep(lots.groupBy("source", "block").agg(F.sum("tokens").alias("size")))
-        weights = source_weights(keep(blocks.groupBy("source").agg(F.sum("size").alias("tokens"))), target)
-        plan = materialize(_cut_last_blocks(keep(_permute(blocks, weights, seed)), lots))
+        plan = materialize(_cut_last_blocks(keep(_permute(blocks, source_weights(sizes, target), seed)), lots))
 
-    drawn, match = look_up(docs, plan, {"source": F.col("source"), "block": F.pmod(lot, slices)}, "inner")
+    drawn, match = look_up(docs, plan, {"source": F.col("source"), "block": F.pmod(lot, block_count)}, "inner")
     drawn = drawn.where(F.col("text").rlike(r"\S") & (F.col(match)["whole"] | (lot <= F.col(match)["last_lot"])))
     return drawn.withColumns({name: F.col(match)[name] for name in ("epoch", "position", "weight")}).drop(match)
 
 
+def _block_count(sizes: DataFrame, block_tokens: int) -> Column:
+    """Into how many blocks a row's source is dealt. Sources beyond the largest get as many as the last of those."""
+    counts = sizes.select(F.xxhash64("source").alias("key"), F.ceil(F.col("tokens") / block_tokens).alias("count"))
+    largest = counts.orderBy(F.desc("count"), "key").take(_LISTED_SOURCES) or [(0, 1)]
+    by_key = F.expr("map(" + ", ".join(f"{key}L, {count}L" for key, count in dict(largest).items()) + ")")
+    return F.greatest(F.coalesce(by_key[F.xxhash64("source")], F.lit(largest[-1][1])), F.lit(_MIN_BLOCKS))
+
+
 def _permute(blocks: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
     """Line up each source's blocks, epoch after epoch, for as long as its quota has ``room``."""
     epochs = F.explode(F.sequence(F.lit(0), F.expr("int((quota - 1) div tokens)")))
