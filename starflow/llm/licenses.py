@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import string
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
@@ -19,6 +20,15 @@ from starflow.llm.license_templates import standard_templates
 
 # What parts a text into paragraphs, into lines and into sentences.
 _BREAKS = (r"\n\s*\n", r"\n", r"(?<=[.!?])\s")
+# Where a line or a sentence ends. A cut here loses no character, so the pieces can be joined again.
+_PIECE_END = r"(?<=\n|[.!?]\s)"
+_NO_RUNS = """named_struct(
+    'word', '',
+    'open', CAST(array() AS array<struct<first: int, bigrams: array<string>, known: array<string>, before: int>>),
+    'found', CAST(array() AS array<struct<
+        order: double, license: string, similarity: double, passage: struct<pieces: int, first: int, last: int>
+    >>)
+)"""
 # Words too common to hint at a licence.
 _FUNCTION_WORDS = frozenset("a all an and are as at be by for from in is it of on or that the this to with".split())
 
@@ -33,6 +43,10 @@ def find_licenses(
     ``templates`` (licence, text) whose size allows a Dice coefficient of ``threshold``, and states the
     licence of the most similar one that reaches it. Ties go to the first licence by name.
 
+    So is every run of consecutive lines and sentences, across paragraphs too, whose first and last one each
+    add a bigram of some template. Matching runs are taken best first, leaving out those that overlap one
+    already taken, and those within a single passage that matches as well.
+
     - ``findings``: each such ``passage`` with its ``license`` and ``similarity``, the longest and closest first.
     - ``license``, ``similarity``: those of the first finding, or null.
     - ``licenses``: all licences found, sorted.
@@ -49,16 +63,28 @@ def find_licenses(
     ratio = threshold / (2 - threshold) - 1e-9
     cues = F.lit(_cue_words([pairs for _, pairs in sets], ratio)).cast("array<string>")
 
+    all_bigrams = sorted({bigram for entry in entries for bigram in entry["bigrams"]})
+    most = max((len(pairs) for _, pairs in sets), default=0) / ratio
+
     def has_cue(text: Column) -> Column:
         return F.arrays_overlap(_words(text), cues)
 
     def finding(passage: Column) -> Column:
         return _once(_once(_words(passage), _bigrams), lambda own: _best_match(passage, own, known, ratio))
 
+    def runs(pieces: Column) -> Column:
+        return _best_runs(pieces, _matching_runs(pieces, known, all_bigrams, most, ratio, threshold))
+
+    def with_runs(singles: Column) -> Column:
+        def is_new(run: Column) -> Column:
+            return ~F.exists(singles, lambda single: (single.order <= run.order) & single.passage.contains(run.passage))
+
+        return F.array_union(singles, F.filter(_once(F.split(text, _PIECE_END), runs), is_new))
+
     text = F.col("text")
     passages = F.filter(F.array_distinct(F.concat(F.array(text), *(F.split(text, mark) for mark in _BREAKS))), has_cue)
     found = F.filter(F.transform(passages, finding), lambda match: match.similarity >= threshold)
-    return with_fields(docs, _once(F.when(has_cue(text), found).otherwise(F.array()), _report))
+    return with_fields(docs, _once(F.when(has_cue(text), _once(found, with_runs)).otherwise(F.array()), _report))
 
 
 def _words(text: Column) -> Column:
@@ -116,6 +142,76 @@ def _best_match(passage: Column, own: Column, templates: Column, ratio: float) -
     return _once(F.array_min(F.transform(F.filter(templates, within_bounds), compare)), describe)
 
 
+def _matching_runs(
+    pieces: Column, templates: Column, all_bigrams: list[str], most: float, ratio: float, threshold: float
+) -> Column:
+    """The matches among the runs of pieces, each with its place as the ``passage``.
+
+    One pass extends all open runs by each piece. A run closes when it has more than the ``most`` bigrams that
+    any template allows, or no more ``known`` ones, those of the templates, than the run that starts next. So
+    the number of open runs depends on the templates, however long or repetitive the text is.
+    """
+
+    def extend(runs: Column, place: Column, own: Column, link: Column) -> Column:
+        added = F.array_append(own, link)
+
+        def with_known(known: Column) -> Column:
+            def longer(run: Column) -> Column:
+                sets = {"bigrams": F.array_union(run.bigrams, added), "known": F.array_union(run.known, known)}
+                return _struct(first=run.first, **sets, before=F.size(run.known))
+
+            fresh = _struct(first=place, bigrams=own, known=F.array_intersect(own, known), before=F.lit(0))
+            return F.concat(F.transform(runs, longer), F.array(fresh))
+
+        return _once(F.filter(added, lambda bigram: bigram.isin(all_bigrams)), with_known)
+
+    def still_open(runs: Column) -> Column:
+        def may_match(run: Column, place: Column) -> Column:
+            known_to_next = F.coalesce(F.size(F.get(runs, place + 1).known), F.lit(-1))
+            return (F.size(run.bigrams) <= most) & (F.size(run.known) > known_to_next)
+
+        return F.filter(runs, may_match)
+
+    def is_promising(run: Column) -> Column:
+        return (F.size(run.known) > run.before) & (F.size(run.known) >= F.size(run.bigrams) * ratio)
+
+    def step(state: Column, piece: Column) -> Column:
+        def compare(run: Column) -> Column:
+            place = _struct(pieces=piece.place - run.first + 1, first=run.first, last=piece.place)
+            return _best_match(place, run.bigrams, templates, ratio)
+
+        def next_state(runs: Column) -> Column:
+            compared = F.transform(F.filter(runs, is_promising), compare)
+            found = _once(
+                F.filter(compared, lambda match: match.similarity >= threshold),
+                lambda new: F.when(F.size(new) > 0, F.concat(state.found, new)).otherwise(state.found),
+            )
+            return _struct(word=F.element_at(piece.words, -1), open=runs, found=found)
+
+        link = F.concat_ws(" ", state.word, piece.words[0])
+        extended = _once(_bigrams(piece.words), lambda own: extend(state.open, piece.place, own, link))
+        return _once(_once(extended, still_open), next_state)
+
+    worded = F.transform(pieces, lambda piece, place: _struct(place=place, words=_words(piece)))
+    return F.aggregate(F.filter(worded, lambda piece: F.size(piece.words) > 0), F.expr(_NO_RUNS), step).found
+
+
+def _best_runs(pieces: Column, matches: Column) -> Column:
+    """The matches that overlap no better one that is taken, each with its text as the ``passage``."""
+
+    def take(taken: Column, match: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other.passage.first <= match.passage.last) & (match.passage.first <= other.passage.last)
+
+        return F.when(F.exists(taken, overlaps), taken).otherwise(F.concat(taken, F.array(match)))
+
+    def spell_out(match: Column) -> Column:
+        passage = F.array_join(F.slice(pieces, match.passage.first + 1, match.passage.pieces), "")
+        return match.withField("passage", F.btrim(passage, F.lit(string.whitespace)))
+
+    return F.transform(F.aggregate(F.sort_array(matches), F.expr(_NO_RUNS).found, take), spell_out)
+
+
 def _report(matches: Column) -> Column:
     first = F.array_min(matches)
     return _struct(

@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -21,15 +21,39 @@ def brute_force(text: str, templates: list[tuple[str, str]], threshold: float) -
     def bigrams(passage: str) -> set:
         return set(pairwise(re.findall(r"\w+", passage.lower())))
 
-    found = set()
-    for passage in {text, *text.split("\n\n"), *text.split("\n"), *re.split(r"(?<=\.)\s", text)}:
+    def match(passage: str) -> tuple:
         own = bigrams(passage)
-        dice, name = min((-2 * len(own & bigrams(t)) / (len(own) + len(bigrams(t))), name) for name, t in templates)
-        if -dice >= threshold:
-            found.add((name, -dice, passage))
+        dice, name, shared = min((-2 * len(own & t) / (len(own) + len(t)), name, len(own & t)) for name, t in sets)
+        return dice * shared, name, -dice
+
+    def known(first: int, end: int) -> set:
+        return bigrams("".join(pieces[first:end])) & set().union(*(pairs for _, pairs in sets))
+
+    sets = [(name, bigrams(template)) for name, template in templates]
+    passages = {text, *text.split("\n\n"), *text.split("\n"), *re.split(r"(?<=\.)\s", text)}
+    singles = [(*match(passage), passage) for passage in passages if match(passage)[2] >= threshold]
+    pieces = re.split(r"(?<=\n)|(?<=\.\s)", text)
+    runs = [
+        (*match("".join(pieces[first:end])), end - first, first, end)
+        for first, end in combinations(range(len(pieces) + 1), 2)
+        if known(first + 1, end) != known(first, end) != known(first, end - 1)
+    ]
+    found, taken = {single[1:] for single in singles}, set()
+    for order, name, dice, _, first, end in sorted(runs):
+        if dice >= threshold and taken.isdisjoint(range(first, end)):
+            taken.update(range(first, end))
+            passage = "".join(pieces[first:end]).strip()
+            if not any(single[0] <= order and passage in single[3] for single in singles):
+                found.add((name, dice, passage))
     return found
 
 
+def laid_out(licence: str, between: str = "\n\n") -> str:
+    """A licence's whole text, wrapped, with each clause starting anew."""
+    text = next(text for name, text in standard_templates() if name == licence)
+    return between.join(map(textwrap.fill, re.split(r"\s(?=\d\. |THIS SOFTWARE IS)", text)))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_finding(spark, threshold):
     draw = random.Random(0)
@@ -50,6 +74,23 @@ def test_every_template_is_recognised_as_a_wrapped_comment_above_code(spark):
     assert [(row.license, row.similarity) for row in scan(spark, files)] == [(name, 1.0) for name in names]
 
 
+@pytest.mark.parametrize("between", ["\n\n", "\n"])
+def test_a_licence_of_several_clauses_is_found_inside_a_long_document(spark, between):
+    names = ["BSD-2-Clause", "BSD-3-Clause"]
+    texts = [between.join([prose(1, 300), laid_out(name, between), prose(2, 300)]) for name in names]
+    found = [list(map(tuple, row.findings)) for row in scan(spark, texts)]
+    assert found == [[(name, 1.0, laid_out(name, between))] for name in names]
+
+
+def test_each_licence_of_a_bundle_is_found_even_with_repeated_lines_between_its_clauses(spark):
+    names = ["BSD-2-Clause", "BSD-3-Clause", "MIT"]
+    bundle = "\n\n".join(map(laid_out, names * 2))
+    padded = f"{prose(1, 300)}\n\n" + laid_out("BSD-3-Clause", "\n\nblank" * 1000 + "\n\n")
+    rows = scan(spark, [bundle, padded])
+    assert [row.licenses for row in rows] == [names, ["BSD-3-Clause"]]
+    assert {finding.passage for finding in rows[0].findings} >= set(map(laid_out, names))
+
+
 def test_notices_are_found_anywhere_but_mere_mentions_are_not(spark):
     texts = [
         f"{prose('long', 100_000)}\nThis work is licensed under the GNU General Public Licence, version 3.",
