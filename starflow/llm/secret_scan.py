@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -27,13 +28,22 @@ _SHAPES = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
 }
+_LEAST_CHARACTERS = 16
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_ONE_WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+|[0-9]+")
+_TELLING = "(?:auth|bearer|cookie|credential|key|pass|private|pwd|salt|secret|session|signature|token)"
 # A context is sensitive after a telling name or a URL's user, for a vendor's key prefix, and inside a private key.
-_SENSITIVE_LEAD = re.compile(
-    r"(?ai)(?:auth|bearer|cookie|credential|key|pass|private|pwd|salt|secret|session|signature|token)"
-    r"\w*\W{1,8}(?:\w{1,12}\W{1,4})?\Z|://[^\s/:]*:\Z"
-)
+_SENSITIVE_LEAD = re.compile(rf"(?ai){_TELLING}\w*\W{{1,8}}(?:\w{{1,12}}\W{{1,4}})?\Z|://[^\s/:]*:\Z")
+# A value follows a telling name at once or after one more word, as in "Authorization: Basic".
+_SEPARATOR = r"""["'`*\]]*(?:\s*(?:=>|:=|[:=])\s*|[(,>]\s*|\s+(?:-\s+)?)"""
+_NAME = re.compile(rf"(?ai){_TELLING}\w{{0,48}}{_SEPARATOR}")
+_FURTHER_WORD = re.compile(rf"(?a)\w{{1,12}}{_SEPARATOR}")
+_QUOTED = re.compile(r"""(["'`])((?:\\.|(?!\1).)*+)\1(?!\w)""")
+_UNQUOTED = re.compile(r"\S+")
+_UNSPACED_SCRIPT = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u3000-\u9fff]")
+_CLOSING_MARKS = ".,;\"'`)]}"
+_URL_PASSWORD = re.compile(r"://[^\s/:]*:((?:(?!://)\S){16,})@")
+# Quoted words are one value if they are assigned to such a name. After "author" or "passage" they are prose.
+_PHRASE_NAME = re.compile(rf"(?ai)\w*{_TELLING}(?:word|wd|phrase|s)?(?:_\w*)?\W*[:=]")
 _VENDOR_PREFIX = re.compile(r"AIza|eyJ|gh[oprsu]_|glpat-|[rs]k[-_]|xox[abprs]-")
 _PRIVATE_KEY = re.compile(r"PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END")
 _LEAD_CHARACTERS, _CONTEXT_CHARACTERS = 48, 1000
@@ -81,7 +91,7 @@ class SecretScanner:
 
     Attributes:
         identifiers: More words for the identifier dictionary, such as those of ``identifier_words``.
-        min_novelty: The marginal bytes per character from which a string counts as incompressible.
+        min_novelty: The marginal bytes per byte from which a string counts as incompressible.
     """
 
     identifiers: Sequence[str] = ()
@@ -97,10 +107,11 @@ class SecretScanner:
         return _Primed("".join(f"_{word}_{word.upper()}_{word.title()}" for word in words))
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The bytes per character that a stretch costs, given the identifiers or its context without its repeats."""
+        """The share of its bytes that a stretch costs, given the identifiers or its context without its repeats."""
         value = text[start:end]
         context = text[max(start - _CONTEXT_CHARACTERS, 0) : end + _CONTEXT_CHARACTERS].replace(value, " ")
-        return min(primed.marginal_bytes(value) for primed in (self._by_identifiers, _Primed(context))) / len(value)
+        cost = min(primed.marginal_bytes(value) for primed in (self._by_identifiers, _Primed(context)))
+        return cost / len(value.encode())
 
     def spans(self, text: str | None) -> list[Span]:
         """Each secret's kind, start and end in code points, by start and then in the order of ``KINDS``."""
@@ -127,9 +138,14 @@ class SecretScanner:
     def _novel(self, text: str, shaped: list[Span]) -> Iterator[Span]:
         known = _mask(len(text), [span[1:] for span in shaped])
         in_key = _mask(len(text), [match.span(1) for match in _PRIVATE_KEY.finditer(text)])
+        for start, end in sorted(set(_sensitive_values(text)), key=lambda span: (span[0], -span[1])):
+            if not all(known[start:end]) and self.novelty(text, start, end) >= self.min_novelty:
+                known[start:end] = b"\1" * (end - start)
+                yield "novel", start, end
+        # A key may also be one part of a value that compresses as a whole.
         for match in _CANDIDATE.finditer(text):
             start, end = match.span()
-            if _ONE_WORD.fullmatch(match[0]) or all(known[start:end]):
+            if all(known[start:end]):
                 continue
             lead = text[max(start - _LEAD_CHARACTERS, 0) : start]
             sensitive = in_key[start] or _VENDOR_PREFIX.match(match[0]) or _SENSITIVE_LEAD.search(lead)
@@ -137,6 +153,25 @@ class SecretScanner:
                 yield "novel", start, end
 
 
+def _sensitive_values(text: str) -> Iterator[tuple[int, int]]:
+    """The whole quoted or space-delimited values after telling names and URL users, whatever their characters."""
+    yield from (match.span(1) for match in _URL_PASSWORD.finditer(text))
+    for name, following in pairwise([*_NAME.finditer(text), None]):
+        word = _FURTHER_WORD.match(text, name.end())
+        for start in (lead.end() for lead in (name, word) if lead):
+            quoted = _QUOTED.match(text, start)
+            if quoted and (" " not in quoted[2] or _PHRASE_NAME.match(name[0])):
+                if len(quoted[2]) >= _LEAST_CHARACTERS:
+                    yield quoted.span(2)
+            elif value := _UNQUOTED.match(text, start + bool(quoted), following.end() if following else len(text)):
+                # Where no space parts two settings, a value ends at the next telling name.
+                end = following.start() if following and value.end() == following.end() else value.end()
+                # In a script without spaces, what is not assigned is the rest of a sentence.
+                is_prose = _UNSPACED_SCRIPT.search(value[0]) and {":", "="}.isdisjoint(text[name.start() : start])
+                if not is_prose and end - value.start() >= _LEAST_CHARACTERS:
+                    yield value.start(), value.start() + len(text[value.start() : end].rstrip(_CLOSING_MARKS))
+
+
 def _mask(length: int, stretches: list[tuple[int, int]]) -> bytearray:
     mask = bytearray(length)
     for start, end in stretches:
@@ -162,7 +197,8 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataF
     - ``assign``: the value, of 8 or more characters, given to a password, secret, token or API key.
     - ``access``: an access key id of 16 or more characters.
     - ``hex``: 32 or more hexadecimal digits in lower case.
-    - ``novel``: any other string of 16 or more characters that is incompressible in a sensitive context.
+    - ``novel``: any other string of 16 or more characters that is incompressible in a sensitive context:
+      a whole quoted or space-delimited value, or else a run of letters, digits and ``+/_-`` in it.
 
     Spans of different kinds may overlap; those that start together come in the order above. A null or
     empty text has none. Each row is scanned whole and on its own, so ids and repeats do not matter. By

@@ -46,6 +46,33 @@ def test_random_strings_are_reported_only_in_a_sensitive_context(surroundings):
         assert SCANNER.spans(text) == [("novel", text.index(key), text.index(key) + len(key))]
 
 
+@pytest.mark.parametrize("context", CONTEXTS)
+def test_a_random_value_is_redacted_whole_whatever_its_alphabet(context):
+    alphabets = [string.ascii_lowercase, string.ascii_uppercase, string.digits, string.ascii_letters + "äßé§"]
+    keys = [random_key(seed, 24, alphabet) for alphabet in alphabets for seed in range(10)]
+    keys += ["".join(random_key((seed, mark), 3) + mark for mark in "#$@!%") for seed in range(20)]
+    assert [SCANNER.redact(context.format(key), "?") for key in keys] == [context.format("?")] * len(keys)
+
+
+@pytest.mark.parametrize(
+    ("context", "value"),
+    [
+        ("password={} next", "hT4kWq9z#Lp2$vX7!mRb"),
+        ('token = "{}"###', HEX),
+        ('passphrase = "{}"', "qzv wkj7 xhm# pfgt bnr"),
+        ("key=default_configuration;pwd={};", "hT4#kWq$9zL!p2v%X7mR"),
+    ],
+)
+def test_no_part_of_a_value_is_left_behind(context, value):
+    assert SCANNER.redact(context.format(value), "?") == context.format("?")
+
+
+def test_prose_and_code_after_a_telling_word_stay():
+    texts = ["Key responsibilities: none", 'The author said "nobody knew why it fell"', "key = request.headers.get(x)"]
+    texts.append("token 是一个用于身份验证的字符串请妥善保管不要泄露给他人")
+    assert [SCANNER.spans(text) for text in texts] == [[]] * len(texts)
+
+
 @pytest.mark.parametrize(
     "value",
     [
