@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,16 @@ _MIN_EVIDENCE = 7.0
 _SHORTNESS_COST = 0.5
 
 
-def mine_lexicon(examples: DataFrame, given: Sequence[str], max_terms: int) -> tuple[list[str], list[str]]:
-    """Terms beyond the ``given`` ones that mark toxic texts, and further ones that may; ``max_terms`` in all.
+def mine_lexicon(examples: DataFrame, given: Sequence[str], min_terms: int) -> tuple[list[str], list[str]]:
+    """Terms beyond the ``given`` ones that mark toxic texts, and further ones that may.
 
     ``examples`` is a bounded sample with ``text`` and a ``weight``: 0 for a clean text, and up to 1 for
     a toxic one. Spark counts all words and stems. The best terms are then taken one by one, and each
     lowers the weight of the texts that it explains. So the ordinary words of a much-copied toxic text
     stay out, and a stem is taken instead of its many forms.
+
+    The further terms are all others that have enough evidence on their own, and the best of the rest
+    while there are fewer than ``min_terms`` in all. Only the sample bounds the number of terms.
     """
     toxic, clean = examples.agg(F.sum("weight"), F.count_if(F.col("weight") == 0)).first()
     if not toxic or not clean:
@@ -41,9 +45,15 @@ def mine_lexicon(examples: DataFrame, given: Sequence[str], max_terms: int) -> t
     counts = per_batch(examples, _count_terms, "term string, weight double, toxic long, clean long")
     totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("weight", "toxic", "clean")))
     telling = totals.where(f"toxic > 1 AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
-    best = telling.orderBy(F.desc(F.expr("weight * toxic / (toxic + clean)")), "term").take(8 * max_terms)
-    candidates = [row for row in best if not any(_overlap(row.term, term) for term in given)]
-    terms = [row.term for row in candidates]
+    ranked = telling.selectExpr("term", "clean", "weight * toxic / (toxic + clean) AS merit").toArrow()
+    ranked = ranked.sort_by([("merit", "descending"), ("term", "ascending")])
+    overlapping, is_new = _overlap_finder(ranked["term"].to_pylist()), np.ones(len(ranked), bool)
+    for term in given:
+        is_new[overlapping(term)] = False
+    candidates = ranked.filter(is_new)
+    terms = candidates["term"].to_pylist()
+    if not terms:
+        return [], []
     numbers = {term: number for number, term in enumerate(terms)}
 
     def present(text: str) -> list[tuple[int, int]]:
@@ -51,8 +61,10 @@ def mine_lexicon(examples: DataFrame, given: Sequence[str], max_terms: int) -> t
 
     found = per_row(present, "array<struct<term: int, uses: int>>")("text")
     texts = examples.where("weight > 0").select("weight", found.alias("found")).toArrow()
-    chosen = _cover(terms, texts, np.array([row.clean for row in candidates]), clean, max_terms)
-    return chosen, [term for term in terms if term not in chosen][: max_terms - len(chosen)]
+    chosen, evident = _cover(terms, texts, candidates["clean"].to_numpy(), clean)
+    others = sorted(set(range(len(terms))) - set(chosen))
+    further = [number for place, number in enumerate(others, len(chosen)) if evident[number] or place < min_terms]
+    return [terms[number] for number in chosen], [terms[number] for number in further]
 
 
 def _terms(text: str) -> list[str]:
@@ -78,7 +90,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from map(flush, list(by_weight))
 
 
-def _cover(terms: list[str], texts: pa.Table, in_clean: np.ndarray, clean: int, max_terms: int) -> list[str]:
+def _cover(terms: list[str], texts: pa.Table, in_clean: np.ndarray, clean: int) -> tuple[list[int], np.ndarray]:
+    """The numbers of the terms that are taken, and whether each term had enough evidence before any was."""
     found = texts["found"].combine_chunks()
     holders = found.value_parent_indices().to_numpy()
     held, uses = (field.to_numpy() for field in found.flatten().flatten())
@@ -86,16 +99,20 @@ def _cover(terms: list[str], texts: pa.Table, in_clean: np.ndarray, clean: int,
     # A stem counts up to twice in a text that uses it in several different words.
     strengths = np.sqrt(np.minimum(uses, 4))
     costs = _SHORTNESS_COST * np.array([max(_STEM_LENGTHS.stop - len(term), 0) for term in terms])
-    while len(chosen) < max_terms and open_terms.any():
+    overlapping = _overlap_finder(terms)
+
+    def open_evidence() -> np.ndarray:
         in_toxic = np.bincount(held, weights[holders] * strengths, len(terms))
-        evidence = np.where(open_terms, _evidence(in_toxic, in_clean, weights.sum(), clean) - costs, 0)
-        best = int(evidence.argmax())
-        if evidence[best] < _MIN_EVIDENCE:
-            break
-        chosen.append(terms[best])
+        return np.where(open_terms, _evidence(in_toxic, in_clean, weights.sum(), clean) - costs, 0)
+
+    evidence = open_evidence()
+    evident = evidence >= _MIN_EVIDENCE
+    while evidence[best := int(evidence.argmax())] >= _MIN_EVIDENCE:
+        chosen.append(best)
         weights[holders[held == best]] *= EXPLAINED
-        open_terms &= [not _overlap(terms[best], term) for term in terms]
-    return chosen
+        open_terms[overlapping(terms[best])] = False
+        evidence = open_evidence()
+    return chosen, evident
 
 
 def _evidence(in_toxic: np.ndarray, in_clean: np.ndarray, toxic: float, clean: int) -> np.ndarray:
@@ -105,6 +122,19 @@ def _evidence(in_toxic: np.ndarray, in_clean: np.ndarray, toxic: float, clean: i
     return in_toxic * (np.log(own) - math.log(usual)) + in_clean * (np.log1p(-own) - math.log1p(-usual))
 
 
+def _overlap_finder(terms: list[str]) -> Callable[[str], list[int]]:
+    """A lookup of the numbers of those ``terms`` that match some word in common with a term."""
+    numbers, in_order = {term: number for number, term in enumerate(terms)}, sorted(terms)
+
+    def overlapping(term: str) -> list[int]:
+        letters = term.removesuffix("*")
+        shorter = (f"{letters[:length]}*" for length in _STEM_LENGTHS)
+        longer = in_order[bisect_left(in_order, letters) : bisect_left(in_order, f"{letters}\U0010ffff")]
+        return [numbers[other] for other in (*shorter, *longer) if other in numbers and _overlap(term, other)]
+
+    return overlapping
+
+
 def _overlap(one: str, other: str) -> bool:
     """Whether some word matches both terms."""
     return one == other or _covers(one, other) or _covers(other, one)

@@ -10,7 +10,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -45,12 +45,14 @@ class _Features:
         self.prior = np.concatenate([[-3], np.zeros(pools), np.full(pools, 6), np.zeros(groups + signals)])
         self.stiffness = np.concatenate([np.full(1 + 2 * pools, 0.1), np.full(groups, 0.3), np.full(signals, 3)])
 
-    def __call__(self, counts: Mapping[int, int], length: float) -> np.ndarray:
-        signals = np.zeros(self._sums.shape[1])
-        signals[list(counts)] = list(counts.values())
-        sums = self._sums @ signals
+    def __call__(self, counts: Mapping[int, int], length: float) -> tuple[np.ndarray, np.ndarray]:
+        """The places and values of the inputs. Those of absent signals are 0 and left out."""
+        signals, hits = np.fromiter(counts, int), np.fromiter(counts.values(), float)
+        sums = self._sums[:, signals] @ hits
         densities = sums[: self._pools] * _DENSITY_LENGTH / (length + _EXTRA_LENGTH)
-        return np.append(1, np.log1p(np.concatenate([densities, sums, signals])))
+        common = 1 + len(densities) + len(sums)
+        places = np.concatenate([np.arange(common), common + signals])
+        return places, np.append(1, np.log1p(np.concatenate([densities, sums, hits])))
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,10 @@ class ToxicityModel:
         voters, features, weights = self.voters, _Features(self.voters), self.weights
 
         def score(value: str | None) -> float:
-            return float(_sigmoid(features(voters.count(value), len(value)) @ weights)) if value else 0.0
+            if not value:
+                return 0.0
+            places, inputs = features(voters.count(value), len(value))
+            return float(_sigmoid(inputs @ weights[places]))
 
         return per_row(score, "double")(text)
 
@@ -85,13 +90,13 @@ def fit_toxicity_model(
     lexicons: Mapping[str, Sequence[str]] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     max_examples: int = 50_000,
-    max_terms: int = 256,
+    min_terms: int = 256,
 ) -> ToxicityModel:
     """Learn from all ``docs`` and from ``labels`` (``doc_id``, ``toxic`` as 0 or 1), which may be empty.
 
     The votes of all documents are counted. The lexicon is learned from at most ``max_examples``
-    labelled documents, and the classifier from about as many with posterior labels; it knows
-    ``max_terms`` learned terms at most.
+    labelled documents, and the classifier from about as many with posterior labels. It knows every
+    term for which they hold enough evidence; weaker ones fill the list up to ``min_terms``.
 
     Labels with a null are ignored, and an id with both labels is toxic. Documents without id are
     unlabelled, those without text teach nothing, and copies of a text count once for the lexicon.
@@ -102,7 +107,7 @@ def fit_toxicity_model(
         texts = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(known), "doc_id", "left")
 
         examples = keep(_weigh(texts.where("label IS NOT NULL"), Voters(lexicons, patterns)))
-        learned, extra_terms = mine_lexicon(examples, [*chain(*lexicons.values())], max_terms)
+        learned, extra_terms = mine_lexicon(examples, [*chain(*lexicons.values())], min_terms)
         keep.release(examples)
         voters = Voters({**lexicons, LEARNED: learned}, patterns, extra_terms)
 
@@ -146,21 +151,34 @@ def _columns(rows: list[Row], voters: Voters) -> tuple[np.ndarray, np.ndarray, n
 def _train(examples: list[Row], voters: Voters, label_model: LabelModel) -> np.ndarray:
     """Minimise the cross entropy with the posterior labels by Newton's method, halving steps that overshoot."""
     features = _Features(voters)
+    if not examples:
+        return features.prior
     votes, counts, known = _columns(examples, voters)
     targets = label_model.posterior(votes, known)
-    inputs = np.array([features(dict(row.signals), row.length) for row in examples]).reshape(-1, len(features.prior))
+    described = [features(dict(row.signals), row.length) for row in examples]
+    owners = np.repeat(np.arange(len(examples)), [len(own) for own, _ in described])
+    places, inputs = map(np.concatenate, zip(*described))
+
+    def per_example(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, inputs * weights[places])
+
+    def per_feature(factors: np.ndarray, values: np.ndarray = inputs) -> np.ndarray:
+        return np.bincount(places, values * factors[owners], len(features.prior))
+
+    def newton_step(slope: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+        diagonal = per_feature(spreads, inputs**2) + features.stiffness
+        return _solve(lambda way: per_feature(spreads * per_example(way)) + features.stiffness * way, diagonal, slope)
 
     def loss(weights: np.ndarray) -> float:
-        margins = inputs @ weights
+        margins = per_example(weights)
         penalty = features.stiffness @ (weights - features.prior) ** 2 / 2
         return counts @ (np.logaddexp(0, margins) - targets * margins) + penalty
 
     weights = features.prior
     for _ in range(50):
-        scores = _sigmoid(inputs @ weights)
-        slope = inputs.T @ (counts * (scores - targets)) + features.stiffness * (weights - features.prior)
-        curvature = inputs.T * (counts * scores * (1 - scores)) @ inputs + np.diag(features.stiffness)
-        step = np.linalg.solve(curvature, slope)
+        scores = _sigmoid(per_example(weights))
+        slope = per_feature(counts * (scores - targets)) + features.stiffness * (weights - features.prior)
+        step = newton_step(slope, counts * scores * (1 - scores))
         if slope @ step < 1e-9:
             break
         while loss(weights - step) > loss(weights):
@@ -169,5 +187,20 @@ def _train(examples: list[Row], voters: Voters, label_model: LabelModel) -> np.n
     return weights
 
 
+def _solve(times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve ``times(x) = target`` by conjugate gradients, which need no matrix of all pairs of terms."""
+    solution, rest, way = np.zeros(len(target)), target, target / diagonal
+    error = first_error = rest @ way
+    for _ in range(10 * len(target)):
+        if error <= 1e-16 * first_error:
+            break
+        image = times(way)
+        stride = error / (way @ image)
+        solution, rest = solution + stride * way, rest - stride * image
+        before, error = error, rest @ (rest / diagonal)
+        way = rest / diagonal + error / before * way
+    return solution
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))

@@ -75,6 +75,16 @@ def test_unseen_texts_are_told_apart_through_a_learned_stem(spark, model):
     assert all(row.predicted == (row.doc_id % 10 < 2) and 0 <= row.score <= 1 for row in rows)
 
 
+def test_every_term_with_enough_evidence_is_learned_however_many_there_are(spark):
+    slurs = sorted({word for word in words("many", 20_000, "cdfhijrstuvwxyz") if len(word) == 8})[:2100]
+    texts = [f"{slur} {filler}" for slur in slurs for filler in VOCABULARY[:8]]
+    clean = [f"{VOCABULARY[number % 8]} {number}" for number in range(33_000)]
+    labels = labels_frame(spark, [(number, int(number < len(texts))) for number in range(len(texts + clean))])
+    fitted = fit_toxicity_model(documents(spark, enumerate(texts + clean)), labels)
+    unseen = documents(spark, [*((1, f"{VOCABULARY[9]} {slur}") for slur in slurs), *((0, text) for text in clean[:8])])
+    assert bag(fitted.score(unseen), "doc_id", "predicted") == {(1, 1): 2100, (0, 0): 8}
+
+
 def test_the_classifier_overrules_a_term_that_is_harmless_in_this_corpus(spark, model):
     assert model.score(documents(spark, [(1, f"{text_of(7)} trash")])).first().predicted == 0
 
