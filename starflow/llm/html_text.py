@@ -4,11 +4,17 @@ The paragraphs of an article lie on few tag paths, and those paths carry long, p
 menus and notices carry scraps (Wu, Li, Hu and Wu, "Web News Extraction via Path Ratios", 2013). So text
 and punctuation are summed per path, fused into a score, smoothed over neighbouring paths so that the
 article's headings and lists share it, and compared with the page's best score.
+
+Areas that a page marks as surroundings, by a tag or by a word in a class, id or role, are left out first.
+Inside the article such a word may as well name a topic, so there it only damps the ratios of its part.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Container
+from itertools import pairwise
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +35,15 @@ _DESCRIBING = frozenset("category has no tag with without".split())
 _HEADER = frozenset(("banner", "header", "masthead", "topbar"))
 # Elements that are parts of a running text rather than areas of a page.
 _TEXT_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PUNCTUATION = ".,;:!?。，、！？।،"
 
 # The share of an area's score that reaches the areas beside it.
 _SPILL = 0.15
 # The factor on scores outside of an article or main element, on pages that have one.
 _OUTSIDE_ARTICLE = 0.02
+# The factor on a part of the article whose name has only furniture words. Other words bring it closer to 1.
+_NAMED_AS_FURNITURE = 0.02
 # A path with more than this share of link text is a list of links.
 _MAX_LINK_SHARE = 0.8
 
@@ -57,7 +66,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.35) -> DataFrame:
 def main_text(html: str, threshold: float = 0.35) -> str:
     """The main text of one page."""
     paths, blocks = read_blocks(html)
-    furniture = _furniture(paths, blocks)
+    furniture = _furniture(paths, blocks, threshold)
     by_path = defaultdict(list)
     for block in blocks:
         if block.path not in furniture:
@@ -100,14 +109,19 @@ def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath,
 
 def _below(paths: list[TagPath], tags: tuple[str, ...]) -> set[TagPath]:
     """The paths that end in or lead through one of the tags."""
+    return _within(paths, {path for path in paths if path.tag in tags})
+
+
+def _within(paths: list[TagPath], roots: Container[TagPath]) -> set[TagPath]:
+    """The roots and the paths that lead through one."""
     found = set()
     for path in paths:
-        if path.tag in tags or path.parent in found:
+        if path in roots or path.parent in found:
             found.add(path)
     return found
 
 
-def _furniture(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
+def _furniture(paths: list[TagPath], blocks: list[Block], threshold: float) -> set[TagPath]:
     """The paths within marked surroundings. A mark on a wrapper around the article itself does not count."""
     text = dict.fromkeys(paths, 0)
     for block in blocks:
@@ -120,6 +134,7 @@ def _furniture(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
                 wrappers.add(path.parent)
 
     in_article, in_main, found = _below(paths, ("article",)), _below(paths, ("main",)), set()
+    article, damping = in_article or in_main, {}
     for path in paths[1:]:
         names = {name for before, name in zip(("", *path.names), path.names) if before not in _DESCRIBING}
         marks = (names & _FURNITURE_NAMES) | ({path.tag} & _FURNITURE_TAGS)
@@ -129,6 +144,35 @@ def _furniture(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
             marks = set()
         elif path in around["h1"] and 2 * text[path] > text[paths[0]]:
             marks &= _HEADER
-        if marks or path.parent in found:
+        if path.parent in found or path.tag in marks or (marks and path.parent not in article):
             found.add(path)
-    return found
+        elif marks:
+            damping[path] = 1 - (1 - _NAMED_AS_FURNITURE) * (len(marks) / len(names)) ** 2
+    if not damping:
+        return found
+    inside = [block for block in blocks if block.path in article and block.path not in found]
+    return found | _weak_parts(paths, inside, damping, threshold)
+
+
+def _weak_parts(
+    paths: list[TagPath], blocks: list[Block], damping: dict[TagPath, float], threshold: float
+) -> set[TagPath]:
+    """The damped parts of an article whose best block stays under the share ``threshold`` of its usual block.
+
+    A heading has too little text to tell by, so it stays if the text after it does.
+    """
+    named, best, usual = _within(paths, damping), dict.fromkeys(paths, 0.0), []
+    for block in blocks:
+        ratio = _fused_ratio([block])
+        best[block.path] = max(best[block.path], ratio)
+        if ratio and block.path not in named:
+            usual.append(ratio)
+    for path in reversed(paths[1:]):
+        best[path] *= damping.get(path, 1)
+        best[path.parent] = max(best[path.parent], best[path])
+
+    bar = threshold * fmean(usual or [0])
+    weak = {path for path in damping if best[path] < bar}
+    dropped = _within(paths, weak)
+    leading = {block.path for block, after in pairwise(blocks) if after.path not in dropped and _fused_ratio([after])}
+    return _within(paths, weak - {path for path in leading if path.tag in _HEADINGS})

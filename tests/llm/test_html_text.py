@@ -48,6 +48,17 @@ def test_the_whole_article_and_nothing_else_is_extracted(layout):
     assert main_text(page) == " ".join(PARTS)
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_inside_the_article_the_text_can_outweigh_a_name(tag):
+    page = (
+        f"<{tag}>{STORY}<section id='related-work'><h2>Related work</h2><p>{paragraph(4, 3)}</section>"
+        f"<h2 id='market-share'>Market share</h2><p>{paragraph(5)}</p><div class='share-buttons'>Share this!</div>"
+        f"<div class='related-posts'><h3>More</h3>{LINKS}</div><h2 id='replies'>Replies</h2>"
+        f"<section id='comments'>{TALK}</section></{tag}>"
+    )
+    assert main_text(page) == " ".join([*PARTS, "Related work", paragraph(4, 3), "Market share", paragraph(5)])
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
