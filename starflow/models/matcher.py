@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starflow.functions.text import fingerprint, normalize_name
 from starflow.models.fitting import predict_chance
 from starflow.operators.edit_distance import near_matches
-from starflow.operators.joins import join_replicated
+from starflow.operators.joins import join_lopsided, join_replicated
 from starflow.operators.ordering import with_neighbour
 from starflow.operators.relational import union_all
 from starflow.plans.star import SONG_NAME, catalog_names, filter_plays
@@ -161,14 +161,11 @@ def _without_outer_words(names: DataFrame) -> DataFrame:
 
 
 def _by_length(typed: DataFrame, listed: DataFrame) -> DataFrame:
-    """All songs of about its length for a probe that lacks a name, and for any other the song that it singles out."""
+    """All songs of about a probe's length that agree with it in one name."""
     lengths = f"explode(sequence(bigint(duration) - {_LENGTH_SLACK}, bigint(duration) + {_LENGTH_SLACK})) AS length"
     songs = listed.selectExpr("listing_id", "agreed", lengths)
-    sole_listing = F.when(F.count("*") == 1, F.max("listing_id")).alias("listing_id")
-    only = songs.groupBy("agreed", "length").agg(sole_listing).dropna()
-    typed = typed.withColumn("length", F.col("length").cast("bigint"))
-    nameless = join_replicated(songs, typed.where("other IS NULL"), ["agreed", "length"])
-    return nameless.unionByName(join_replicated(typed.where("other IS NOT NULL"), only, ["agreed", "length"]))
+    played = typed.select("probe_id", "agreed", F.col("length").cast("bigint"))
+    return join_lopsided(songs, played, ["agreed", "length"])
 
 
 def _context(candidates: DataFrame, probe_plays: DataFrame, successions: DataFrame) -> DataFrame:

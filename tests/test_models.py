@@ -228,6 +228,22 @@ def test_the_matcher_links_mistyped_plays_and_leaves_unlisted_ones(spark, data_d
     assert np.mean([row.song_id is None for row in links if row[:2] in held_out[200:]]) >= 0.95
 
 
+def test_every_song_of_the_artist_with_about_the_played_length_is_a_candidate(spark, large_data_plans):
+    # Made up for the test: a title with a replaced word, by an artist whose songs share their length.
+    listings = [("blue morning", 200), ("red river", 200), ("green hill", 201), ("long night", 300)]
+    catalog = frame(
+        spark,
+        "listing_id bigint, name_id bigint, plain_artist string, plain_song string, duration bigint",
+        [(number, number, "band", *listing) for number, listing in enumerate(listings)],
+    )
+    probes = frame(
+        spark,
+        "probe_id bigint, played_name_id bigint, plain_artist string, plain_song string, length bigint",
+        [(9, 9, "band", "blue daybreak", 200)],
+    )
+    assert bag(matcher._candidates(probes, catalog), "listing_id") == Counter([(0,), (1,), (2,)])
+
+
 def test_the_matcher_reports_every_miss_and_links_plays_with_a_suffix_or_without_a_name(spark, data_dir):
     events, songs = staged(spark, data_dir)
     plays = events.where("page = 'NextSong'")
