@@ -113,23 +113,28 @@ class SecretScanner:
         cost = min(primed.marginal_bytes(value) for primed in (self._by_identifiers, _Primed(context)))
         return cost / len(value.encode())
 
-    def spans(self, text: str | None) -> list[Span]:
-        """Each secret's kind, start and end in code points, by start and then in the order of ``KINDS``."""
+    def spans(self, text: str | None, *, values_only: bool = False) -> list[Span]:
+        """Each secret's kind, start and end in code points, by start and then in the order of ``KINDS``.
+
+        An assignment starts at its name, or with ``values_only`` at its value.
+        """
         text = text or ""
-        shaped = [
-            (kind, *match.span(group))
+        matches = [
+            (kind, match, group)
             for kind, (pattern, group, least) in _SHAPES.items()
             for match in pattern.finditer(text)
             if len(match[group]) >= least
         ]
-        return sorted([*shaped, *self._novel(text, shaped)], key=lambda span: span[1])
+        values = [(kind, *match.span(group)) for kind, match, group in matches]
+        shaped = values if values_only else [(kind, *match.span()) for kind, match, _ in matches]
+        return sorted([*shaped, *self._novel(text, values)], key=lambda span: span[1])
 
     def redact(self, text: str | None, placeholder: str) -> str | None:
-        """The text with one placeholder for each stretch of overlapping secrets."""
+        """The text with one placeholder for each stretch of overlapping secrets. An assignment keeps its name."""
         if text is None:
             return None
         parts, done = [], 0
-        for _, start, end in self.spans(text):
+        for _, start, end in self.spans(text, values_only=True):
             if start >= done:
                 parts += [text[done:start], placeholder]
             done = max(done, end)
@@ -194,7 +199,7 @@ def identifier_words(docs: DataFrame, size: int = 4096) -> list[str]:
 def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:
     """Add to every row its ``secrets``: an array of ``kind``, ``start`` and ``end``, in code points from 0.
 
-    - ``assign``: the value, of 8 or more characters, given to a password, secret, token or API key.
+    - ``assign``: a password, secret, token or API key, from that name to the end of a value of 8 or more characters.
     - ``access``: an access key id of 16 or more characters.
     - ``hex``: 32 or more hexadecimal digits in lower case.
     - ``novel``: any other string of 16 or more characters that is incompressible in a sensitive context:
@@ -210,7 +215,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataF
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner | None = None, placeholder: str = "<SECRET>") -> DataFrame:
-    """Replace what ``find_secrets`` finds in ``text``. Every row stays, and a null text stays null."""
+    """Replace the values that ``find_secrets`` finds in ``text``. Every row stays, and a null text stays null."""
     scanner = scanner or SecretScanner(identifier_words(docs))
 
     def changed(text: str | None) -> str | None:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import string
 from collections import Counter
 
+import duckdb
 import pytest
 
+from starflow.crosscheck import crosschecks
+from starflow.llm.jobs import scan_secrets
 from starflow.llm.secret_scan import SecretScanner, find_secrets, identifier_words, redact_secrets
 from tests.llm.support import ODD_TEXTS, documents, prose, words
 from tests.support import bag
@@ -24,8 +28,8 @@ def random_key(seed: object, length: int, alphabet: str = string.ascii_letters +
 @pytest.mark.parametrize(
     ("text", "spans"),
     [
-        (f'😀 Token" = "{HEX}"', [("assign", 12, 44), ("hex", 12, 44)]),
-        ("API_KEY:12345678 apikey=1234567", [("assign", 8, 16)]),
+        (f'😀 Token" = "{HEX}"', [("assign", 2, 44), ("hex", 12, 44)]),
+        ("API_KEY:12345678 apikey=1234567", [("assign", 0, 16)]),
         ("token: secret = abcdefghij", []),
         ("password\t= abcdefghij ſecret=abcdefghij", []),
         ("xAKIA" + "A" * 12 + " AKIA" + "A" * 11, [("access", 1, 17)]),
@@ -114,3 +118,16 @@ def test_every_row_stays_and_only_its_secrets_change(spark):
     assert sorted(len(row.secrets) for row in find_secrets(docs).collect()) == [0] * len(clean) + [3]
     assert not any(row.secrets for row in find_secrets(redacted).collect())
     assert find_secrets(documents(spark, [])).collect() == []
+
+
+def test_the_job_and_its_sql_report_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f"é my_Passwd: '{HEX}'", "token=AKIA" + "B" * 12, "ſecret=abcdefghij token=short", None]
+    found = [(1, 0, 1, "assign:5:46,hex:14:46"), (1, 1, 0, "assign:0:22,access:6:22"), (0, 0, 0, ""), (0, 0, 0, "")]
+    expected = [(n, *row[:3], hashlib.sha256(row[3].encode()).hexdigest(), row[3]) for n, row in enumerate(found)]
+    docs = documents(spark, list(enumerate(texts))).select("doc_id", "text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(scan_secrets(spark, str(tmp_path))) == Counter(expected)
+
+    connection = duckdb.connect()
+    connection.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+    assert sorted(connection.sql(crosschecks()["scan_secrets"].sql).fetchall()) == [row[:-1] for row in expected]
