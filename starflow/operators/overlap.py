@@ -6,11 +6,11 @@ Similarity is the Jaccard index: the members that both sets have over those that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.operators.joins import join_lopsided, join_replicated
-from starflow.operators.ordering import number_rows, top_per_group
+from starflow.operators.ordering import assign_identity, number_rows, top_per_group
 from starflow.storage.scratch import materialize
 
 _PAIR = ("owner", "size", "other_owner", "other_size")
@@ -29,42 +29,58 @@ def nearest_sets(sets: DataFrame, limit: int, crowd: int = 256) -> DataFrame:
 
     Returns ``owner``, ``rank``, ``other_owner``, ``shared`` and ``similarity``.
     """
-    sized = materialize(_repeated(materialize(sets), "owner", "size"))
+    sets = materialize(sets)
+    # Pairs far outnumber the input rows, so they carry small numbers that sort as the owners do.
+    sizes = sets.groupBy(F.col("owner").alias("name")).agg(F.count("*").alias("size")).where("size > 1")
+    owners = materialize(assign_identity(sizes, "owner", ["name"]))
+    sized = materialize(join_replicated(sets.selectExpr("owner AS name", "member"), owners, ["name"]).drop("name"))
     held = materialize(_repeated(sized, "member", "holders"))
-    meetings = _meetings(held.where(F.col("holders") <= crowd)).where("owner < other_owner")
-    pair, reverse = ", ".join(_PAIR), ", ".join(_PAIR[2:] + _PAIR[:2])
-    overlaps = (
-        meetings.groupBy(*_PAIR)
-        .count()
-        .selectExpr(f"stack(2, {pair}, {reverse}) AS ({pair})", "count AS shared")
-    )
 
-    crowds = held.where(F.col("holders") > crowd)
-    if not crowds.isEmpty():
-        overlaps = _add_crowds(materialize(overlaps), crowds, limit)
-    scored = overlaps.where("shared >= 2").selectExpr("owner", "other_owner", "shared", _SIMILARITY)
-    nearest = top_per_group(scored, ["owner"], [F.desc("similarity"), "other_owner"], limit)
-    return nearest.select("owner", "rank", "other_owner", "shared", "similarity")
+    few, crowds = held.where(F.col("holders") <= crowd), held.where(F.col("holders") > crowd)
+    overlaps = _both_ways(_count_meetings(few)) if crowds.isEmpty() else _add_crowds(few, crowds, limit)
+    nearest, names = materialize(_nearest(overlaps, limit)), owners.select("owner", "name")
+    named = join_replicated(nearest, names.toDF("other_owner", "other_name"), ["other_owner"]).join(names, "owner")
+    return named.selectExpr("name AS owner", "rank", "other_name AS other_owner", "shared", _SIMILARITY)
 
 
-def _add_crowds(overlaps: DataFrame, crowds: DataFrame, limit: int) -> DataFrame:
-    """Complete the overlaps with the crowded members, and add the best pairs that share only those.
+def _nearest(overlaps: DataFrame, limit: int) -> DataFrame:
+    """Each owner's best ``limit`` overlaps of two or more members, with their ``rank``."""
+    scored = overlaps.where("shared >= 2").selectExpr("*", _SIMILARITY)
+    return top_per_group(scored, ["owner"], [F.desc("similarity"), "other_owner"], limit).drop("similarity")
+
+
+def _both_ways(overlaps: DataFrame) -> DataFrame:
+    pair, reverse = ", ".join(_PAIR), ", ".join(_PAIR[2:] + _PAIR[:2])
+    return overlaps.selectExpr(f"stack(2, {pair}, {reverse}) AS ({pair})", "shared")
+
+
+def _add_crowds(few: DataFrame, crowds: DataFrame, limit: int) -> DataFrame:
+    """Complete the overlaps in ``few`` with the crowded members, and add the best pairs that share only those.
 
     Owners who have the same crowded members form a ``circle``, whose ``width`` counts these members.
-    Overlaps are then counted between circles instead of between owners.
+    Overlaps are then counted between circles instead of between owners. Only a pair with both owners
+    in circles can gain from that, so of the other pairs just each owner's nearest are kept.
     """
     circles = materialize(
         crowds.groupBy("owner", "size").agg(F.expr(_CONTENT).alias("circle"), F.count("*").alias("width"))
     )
+    flagged = join_replicated(few, circles.selectExpr("owner", "true AS circled"), ["owner"], "left")
+    can_gain = F.col("circled") & F.col("other_circled")
+    counted = _count_meetings(flagged, F.bool_and(can_gain).alias("can_gain"))
+    counted = materialize(counted.where("shared >= 2 OR can_gain"))
+    leading = materialize(_nearest(_both_ways(counted), limit).drop("rank"))
+    gaining = _both_ways(counted.where("can_gain"))
+
     own = circles.drop("size")
     other = own.toDF("other_owner", "other_circle", "other_width")
-    known = join_replicated(overlaps, own, ["owner"], "left")
-    known = materialize(join_replicated(known, other, ["other_owner"], "left", keys_from=overlaps))
+    known = join_replicated(gaining, own, ["owner"])
+    known = materialize(join_replicated(known, other, ["other_owner"], keys_from=gaining))
 
-    between = materialize(_circle_overlaps(crowds, circles, known, _demands(circles, overlaps, limit)))
+    between = materialize(_circle_overlaps(crowds, circles, known, _demands(circles, leading, limit)))
     completed = join_replicated(known, between, ["circle", "other_circle"], "left")
     return (
         completed.selectExpr(*_PAIR, "shared + zeroifnull(in_crowds) AS shared")
+        .union(leading)
         .union(_best_in_crowds(circles, between, limit))
         .groupBy(*_PAIR)
         .agg(F.max("shared").alias("shared"))
@@ -78,7 +94,7 @@ def _demands(circles: DataFrame, overlaps: DataFrame, limit: int) -> DataFrame:
     included. That takes a ``least_shared`` number of members, and a set of at most the ``largest`` size.
     """
     own_circles = circles.selectExpr("circle", "circle AS other_circle", "width AS in_crowds").distinct()
-    partners = overlaps.union(_best_in_crowds(circles, own_circles, limit))
+    partners = overlaps.join(circles, "owner", "left_semi").union(_best_in_crowds(circles, own_circles, limit))
     so_far = partners.groupBy(*_PAIR).agg(F.max("shared").alias("shared")).where("shared >= 2")
     ranked = top_per_group(so_far.selectExpr("owner", _SIMILARITY), ["owner"], [F.desc("similarity")], limit)
     bars = ranked.where(F.col("rank") == limit).selectExpr("owner", "similarity * (1 - 1e-9) AS bar")
@@ -100,7 +116,7 @@ def _circle_overlaps(crowds: DataFrame, circles: DataFrame, known: DataFrame, de
     others = ranked.where("rest >= 2").selectExpr("member", *as_other)
     close = join_lopsided(ranked.where("rest >= least_shared"), others, ["member"])
     close = close.where("other_rest >= least_shared AND other_smallest <= largest").select(*_PAIR)
-    wanted = close.union(known.select("circle", "width", "other_circle", "other_width").dropna()).distinct()
+    wanted = close.union(known.select("circle", "width", "other_circle", "other_width")).distinct()
     counted = _count_shared(materialize(wanted), circle_sets)
     return counted.selectExpr("owner AS circle", "other_owner AS other_circle", "shared AS in_crowds")
 
@@ -181,16 +197,19 @@ def _repeated(rows: DataFrame, key: str, name: str) -> DataFrame:
     return join_replicated(rows, counts, [key])
 
 
-def _meetings(rows: DataFrame, tile_size: int = 512) -> DataFrame:
-    """Bring together the owners of each ``member``, given how many ``holders`` it has.
+def _count_meetings(rows: DataFrame, *aggregates: Column, tile_size: int = 512) -> DataFrame:
+    """The overlap of each two owners that have any, given how many ``holders`` each member has.
 
     The work for a member is cut into tiles, so no task meets more than ``tile_size`` with as many.
+    Further ``aggregates`` find the second owner's columns under names that start with ``other_``.
     """
     tiles = f"int(ceil(holders / {tile_size}))"
     own_tile, every_tile = f"pmod(hash(owner), {tiles})", f"explode(sequence(0, {tiles} - 1))"
-    left = rows.selectExpr("member", "owner", "size", f"{own_tile} AS tile_row", f"{every_tile} AS tile_column")
-    right = left.toDF("member", "other_owner", "other_size", "tile_column", "tile_row")
-    return left.join(right, ["member", "tile_row", "tile_column"]).select(*_PAIR)
+    own = rows.drop("member", "holders").columns
+    left = rows.selectExpr("member", *own, f"{own_tile} AS tile_row", f"{every_tile} AS tile_column")
+    right = left.toDF("member", *(f"other_{name}" for name in own), "tile_column", "tile_row")
+    meetings = left.join(right, ["member", "tile_row", "tile_column"]).where("owner < other_owner")
+    return meetings.groupBy(*_PAIR).agg(F.count("*").alias("shared"), *aggregates)
 
 
 def _count_shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:

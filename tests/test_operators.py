@@ -17,7 +17,7 @@ from starflow.operators.joins import join_lopsided, join_replicated
 from starflow.operators.ordering import assign_identity, number_rows, running_total, with_neighbour
 from starflow.operators.overlap import likely_pairs, nearest_sets, similar_sets
 from starflow.operators.pagerank import pagerank
-from tests.support import bag, frame, plan_of, settings
+from tests.support import bag, frame, plan_of, settings, shuffled_rows
 
 
 def skewed(spark, count):
@@ -192,6 +192,15 @@ def test_nearest_sets_are_exact_however_many_members_are_crowded(spark, crowd):
     assert bag(nearest_sets(frame(spark, "owner bigint, member bigint", pairs), 4, crowd)) == Counter(expected)
 
 
+def test_one_crowded_member_does_not_move_the_pairs_of_all_other_owners_again(spark, large_data_plans):
+    # The members are the rows and columns of a grid of owners, so no two owners share more than one.
+    grid = spark.range(60 * 60).selectExpr("id AS owner", "explode(array(id div 60, 60 + id % 60)) AS member")
+    sets, found = grid.union(spark.range(70).selectExpr("id", "-1")), Counter()
+    moved = shuffled_rows(spark, lambda: found.update(bag(nearest_sets(sets, 1, crowd=60), "owner", "shared")))
+    assert found == Counter((owner, 2) for owner in range(70))
+    assert moved < 2 * 60 * 60 * 59
+
+
 def test_similar_sets_are_exact_and_complete(spark, large_data_plans):
     dice = random.Random(5)
     pairs = {
