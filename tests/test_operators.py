@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starflow.operators.communities import modularity_communities
 from starflow.operators.components import connected_components
 from starflow.operators.edit_distance import near_matches
-from starflow.operators.joins import join_lopsided, join_replicated
+from starflow.operators.joins import join_lopsided, join_replicated, lookup_by_id
 from starflow.operators.ordering import assign_identity, number_rows, running_total, with_neighbour
 from starflow.operators.overlap import likely_pairs, nearest_sets, similar_sets
 from starflow.operators.pagerank import pagerank
@@ -70,6 +70,13 @@ def test_only_a_small_lookup_is_broadcast(spark):
     assert "Broadcast" not in plan_of(large)
 
 
+@pytest.mark.parametrize("step", [1, 3])
+def test_a_lookup_by_id_equals_a_join_whether_or_not_the_ids_form_ranges(spark, step):
+    value = "CASE WHEN id < 100 THEN id div 40 WHEN id < 200 THEN hash(id) % 2 END AS value"
+    lookup, rows = spark.range(-50, 300).where("id % 71 != 0").selectExpr("id", value), spark.range(-60, 310)
+    assert bag(lookup_by_id(lookup, step, block_size=16)(rows)) == bag(rows.join(lookup, "id"))
+
+
 def test_numbers_and_totals_run_across_ranges(spark, large_data_plans):
     dice = random.Random(0)
     rows = [(dice.choice(["a", "a", "b", "c", None]), position, dice.randint(-5, 9)) for position in range(400)]
