@@ -22,6 +22,7 @@ from starflow.plans.star import (
     catalog_names,
     distinct_events,
     facts_of_plays,
+    facts_with_repeats,
     filter_plays,
     miss_catalog,
     offered_rows,
@@ -86,13 +87,15 @@ def _extend_facts(warehouse: Warehouse, new_events: DataFrame, new_songs: DataFr
     """New plays meet the songs that they name. Earlier plays are read only for songs that were not listed."""
     catalog = warehouse.read(STAGING_SONGS).select(*_LISTING)
     named = filter_plays(new_events).selectExpr("artist AS artist_name", "song AS title")
-    facts = build_songplays(new_events, narrow_to(catalog, named, named.columns, named.count()))
+    facts = facts_with_repeats(filter_plays(new_events), narrow_to(catalog, named, named.columns, named.count()))
     with cached(_first_listings(catalog, new_songs.select(*_LISTING))) as first_listed:
-        if buckets := partitions_of(PLAYS_BY_SONG, catalog_names(first_listed)):
+        new_names = catalog_names(first_listed)
+        if buckets := partitions_of(PLAYS_BY_SONG, new_names):
             index_staged_plays(warehouse)
             plays = _with_titles_of(warehouse.read(PLAYS_BY_SONG, buckets), first_listed)
-            facts = facts.union(facts_of_plays(plays, first_listed)).distinct()
-        append_missing(warehouse, SONGPLAYS, facts, SONGPLAYS.supplied)
+            plays = narrow_to(plays, new_names, SONG_NAME, new_names.count())
+            facts = facts.union(facts_with_repeats(plays, first_listed))
+        append_missing(warehouse, SONGPLAYS, facts.distinct(), SONGPLAYS.supplied)
 
 
 def _first_listings(catalog: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from starflow.plans import etl, jobs
+from starflow.operators import joins
+from starflow.plans import etl, incremental, jobs
 from starflow.sources.staged import staged
-from starflow.tables import SONGPLAYS, STAR_TABLES
-from tests.support import event, shuffled_rows, song, write_data_folder
+from starflow.tables import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
+from tests.support import bag, event, events_frame, shuffled_rows, song, songs_frame, write_data_folder
 
 PLAYS = 3000
 
@@ -32,3 +33,21 @@ def test_facts_move_once_to_be_numbered_and_once_to_be_compacted(spark, folder):
     assert sorted((row.songplay_id, row.session_id) for row in found) == list(enumerate(sessions_by_user))
     assert len({(row.songplay_id % 3, row.file_before) for row in found}) == 3
     assert len({row.file_before for row in found}) == 3 and len({row.file_after for row in found}) == 1
+
+
+def test_a_batch_too_large_to_broadcast_still_narrows_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 200)
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    batch = rows.where("key IS NULL OR key < 1000")
+    kept = bag(joins.narrow_to(rows, batch, ["key"], 1000))
+    assert bag(batch) <= kept and kept.total() < 2000
+
+
+def test_new_songs_move_only_their_own_earlier_plays(spark, large_data_plans, warehouse, folder):
+    events, new_songs = staged(spark, folder)[0], songs_frame(spark, [song(title=f"New {n}") for n in range(250)])
+    warehouse.create(*ALL_TABLES)
+    warehouse.append(STAGING_EVENTS, events.union(events_frame(spark, [event(song="New 7")])))
+    warehouse.append(STAGING_SONGS, new_songs)
+    incremental.index_staged_plays(warehouse)
+    moved = shuffled_rows(spark, lambda: incremental.extend_star(warehouse, events.limit(0), new_songs, [SONGPLAYS]))
+    assert 0 < moved < PLAYS and warehouse.read(SONGPLAYS).count() == 1
