@@ -51,3 +51,9 @@ def test_new_songs_move_only_their_own_earlier_plays(spark, large_data_plans, wa
     incremental.index_staged_plays(warehouse)
     moved = shuffled_rows(spark, lambda: incremental.extend_star(warehouse, events.limit(0), new_songs, [SONGPLAYS]))
     assert 0 < moved < PLAYS and warehouse.read(SONGPLAYS).count() == 1
+
+
+def test_a_strict_and_a_lenient_insert_share_one_build_of_the_facts(spark, folder):
+    found = []
+    assert shuffled_rows(spark, lambda: found.extend(jobs.enforce_varchar(spark, folder).collect())) // PLAYS == 1
+    assert [row.stored_rows for row in found if row.table_name == SONGPLAYS.name] == [PLAYS, PLAYS]
