@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starflow.functions.text import fingerprint, normalize_name
 from starflow.models.fitting import predict_chance
 from starflow.operators.edit_distance import near_matches
-from starflow.operators.joins import join_lopsided, join_replicated
+from starflow.operators.joins import join_lopsided, join_replicated, narrow_to
 from starflow.operators.ordering import with_neighbour
 from starflow.operators.relational import union_all
 from starflow.plans.star import SONG_NAME, catalog_names, filter_plays
@@ -104,8 +104,11 @@ def _catalog(songs: DataFrame, successions: DataFrame) -> DataFrame:
 
 def _probe_plays(successions: DataFrame, catalog: DataFrame) -> DataFrame:
     """All plays that miss the catalog, and the matched plays that serve as examples."""
-    listed = catalog.selectExpr("name_id", "true AS is_matched").distinct()
-    plays = join_replicated(successions, listed, ["name_id"], "left").fillna(False, "is_matched")
+    unlisted = materialize(successions.select("name_id").distinct().join(catalog, "name_id", "left_anti"))
+    likely_misses = narrow_to(successions.where("NOT is_example"), unlisted, ["name_id"], unlisted.count())
+    wanted = successions.where("is_example").union(likely_misses)
+    flags = unlisted.withColumn("is_matched", F.lit(False))
+    plays = join_replicated(wanted, flags, ["name_id"], "left").fillna(True, "is_matched")
     return plays.where("is_example OR NOT is_matched")
 
 
@@ -142,8 +145,8 @@ def _candidates(probes: DataFrame, catalog: DataFrame) -> DataFrame:
     named, titled = typed.drop("length").dropna(), listed.drop("duration").dropna()
     found = (
         near_matches(named, titled.withColumnRenamed("other", "listed"), "agreed", "other", "listed", _TYPO_EDITS),
-        join_replicated(_without_outer_words(named), titled, ["agreed", "other"]),
-        join_replicated(_without_outer_words(titled), named, ["agreed", "other"]),
+        _by_inner_words(named, titled),
+        _by_inner_words(titled, named),
         _by_length(typed, listed),
     )
     pairs = union_all(links.select("probe_id", "listing_id") for links in found).distinct()
@@ -152,6 +155,12 @@ def _candidates(probes: DataFrame, catalog: DataFrame) -> DataFrame:
     return described.withColumn("is_true", F.col("name_id") == F.col("played_name_id"))
 
 
+def _by_inner_words(longer: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Pair names with what is left of longer ones. Few cuts give a name, so the rest are dropped before the join."""
+    on = ["agreed", "other"]
+    return join_replicated(narrow_to(_without_outer_words(longer), shorter, on, shorter.count()), shorter, on)
+
+
 def _without_outer_words(names: DataFrame) -> DataFrame:
     """Each ``other`` name once for every number of words that can be cut from its start or from its end."""
     words = F.split("other", " ")

@@ -4,6 +4,8 @@ If a text is cut into one segment more than there are edits, one segment survive
 its old place (Li et al., "Pass-Join", 2011). So only texts that share such a segment are compared.
 Where very many texts share one, they are matched by what is left of them after deleting characters
 instead (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007).
+
+Those keys copy each text many times, so a group with few texts on either side is compared directly.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ from pyspark.sql import functions as F
 from starflow.operators.joins import join_lopsided, join_replicated
 from starflow.storage.scratch import materialize
 
+# A group is compared directly up to this many pairs for each of its texts.
+_DIRECT_PAIRS_PER_TEXT = 128
+
 
 def near_matches(
     probes: DataFrame, targets: DataFrame, group: str, probe: str, target: str, max_distance: int
@@ -23,6 +28,30 @@ def near_matches(
     ``probe`` and ``target`` name the text columns. The result has the columns of both sides and
     their ``distance``.
     """
+    counts = _pairs_per_text(probes, targets, group)
+    large = materialize(counts.where(F.col("pairs") > _DIRECT_PAIRS_PER_TEXT).select(group))
+
+    def sides(how: str) -> list[DataFrame]:
+        return [join_replicated(rows, large, [group], how) for rows in (probes, targets)]
+
+    candidates = join_lopsided(*sides("left_anti"), [group])
+    if not large.isEmpty():
+        candidates = candidates.unionByName(_sharing_a_key(*sides("left_semi"), group, probe, target, max_distance))
+    measured = candidates.withColumn("distance", F.levenshtein(probe, target))
+    of_like_length = F.abs(F.length(probe) - F.length(target)) <= max_distance
+    return measured.where(of_like_length & (F.col("distance") <= max_distance)).distinct()
+
+
+def _pairs_per_text(probes: DataFrame, targets: DataFrame, *key: str) -> DataFrame:
+    """For each key, the ``pairs`` of a probe and a target that there are for every one of its texts."""
+    sides = probes.selectExpr(*key, "1 AS probes").union(targets.selectExpr(*key, "0"))
+    return sides.groupBy(*key).agg((F.sum("probes") * (1 - F.sum("probes") / F.count("*"))).alias("pairs"))
+
+
+def _sharing_a_key(
+    probes: DataFrame, targets: DataFrame, group: str, probe: str, target: str, max_distance: int
+) -> DataFrame:
+    """The pairs that share a segment or a remainder. Those within the distance are among them, some repeatedly."""
     segments = range(max_distance + 1)
     offsets = range(-max_distance, max_distance + 1)
     places = [
@@ -35,13 +64,9 @@ def near_matches(
     probe_keys = materialize(_segment_keys(probes, group, probe, places))
     target_keys = materialize(_segment_keys(targets, group, target, [(segment, 0, 0) for segment in segments]))
 
-    sides = probe_keys.selectExpr("_key", "_length", "1 AS probes").union(
-        target_keys.selectExpr("_key", "_length", "0")
-    )
-    counts = sides.groupBy("_key", "_length").agg(F.sum("probes").alias("probes"), F.count("*").alias("texts"))
+    counts = _pairs_per_text(probe_keys, target_keys, "_key", "_length")
     deletions_per_text = F.pow(F.col("_length") + 1, max_distance) / F.factorial(F.lit(max_distance))
-    pairs_per_text = F.col("probes") * (1 - F.col("probes") / F.col("texts"))
-    crowded = materialize(counts.where(pairs_per_text > deletions_per_text).select("_key"))
+    crowded = materialize(counts.where(F.col("pairs") > deletions_per_text).select("_key"))
 
     def final_keys(keys: DataFrame, text: str) -> DataFrame:
         keys = keys.drop("_length")
@@ -51,9 +76,7 @@ def near_matches(
 
     # A key that is not crowded has few texts on one side, but that can be either side.
     probe_side, target_side = materialize(final_keys(probe_keys, probe)), materialize(final_keys(target_keys, target))
-    candidates = join_lopsided(probe_side, target_side, [group, "_key"]).drop("_key")
-    measured = candidates.withColumn("distance", F.levenshtein(probe, target))
-    return measured.where(F.col("distance") <= max_distance).distinct()
+    return join_lopsided(probe_side, target_side, [group, "_key"]).drop("_key")
 
 
 def _segment_keys(rows: DataFrame, group: str, text: str, places: list[tuple[int, int, int]]) -> DataFrame:

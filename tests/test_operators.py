@@ -139,6 +139,13 @@ def test_near_matches_are_all_pairs_within_the_distance(spark, max_distance):
     assert bag(found, "g", "a", "b", "distance") == Counter(pair for pair in distances if pair[3] <= max_distance)
 
 
+def test_the_texts_of_small_groups_are_not_copied_for_each_segment(spark, large_data_plans):
+    targets = spark.range(2000).selectExpr("id div 5 AS g", "md5(string(id)) AS b")
+    probes, found = targets.selectExpr("g", "substr(b, 2) AS a"), Counter()
+    moved = shuffled_rows(spark, lambda: found.update(bag(near_matches(probes, targets, "g", "a", "b", 2), "distance")))
+    assert found == {(1,): 2000} and moved < 5 * (2000 + 2000)
+
+
 def test_components_follow_long_chains_cycles_and_hubs(spark):
     nodes = random.Random(2).sample(range(1000), 400)
     chain, hub, cycle = nodes[:250], nodes[250:380], nodes[380:]
