@@ -19,6 +19,10 @@ _SIMILARITY = "shared / (size + other_size - shared) AS similarity"
 # An aggregate of 128 bits that identifies a set of members, in whatever order they come.
 _CONTENT = "concat(bit_xor(xxhash64(1, member)), '/', bit_xor(xxhash64(2, member)))"
 
+# A set's sketch has this many words of 64 bits, and its prefix one spare member for so many of its own.
+_SKETCH_WORDS = 2
+_MEMBERS_PER_SPARE = 24
+
 
 def nearest_sets(sets: DataFrame, limit: int, crowd: int = 256) -> DataFrame:
     """For each owner, exactly the ``limit`` most similar among those sharing two or more members.
@@ -161,20 +165,40 @@ def likely_pairs(sized: DataFrame, threshold: float) -> DataFrame:
     Members are ranked from rare to common. Two similar sets must share one of their first few, so only
     those are joined and the hits that everyone has make no pairs. What the sets can share beyond their
     last match bounds the rest (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+
+    Chance matches grow with the square of the owners, so two more exact bounds weed them out. Small sets
+    differ in at least as many members as their sketches do in bits. Large sets join a few spare members
+    too, and must then match once more for each.
     """
     held = materialize(_repeated(sized, "member", "holders"))
     # ``rest`` counts a member and all that are more common in its set.
-    ranked = number_rows(held, ["owner"], [F.desc("holders"), "member"], "rest")
-    least = threshold - 1e-9
-    prefixes = materialize(ranked.where(F.col("rest") >= F.col("size") * least))
+    ranked = number_rows(held, ["owner"], [F.desc("holders"), "member"], "rest").drop("holders")
+    least, spare = threshold - 1e-9, F.expr(f"size div {_MEMBERS_PER_SPARE}")
+    sketches = materialize(_sketches(sized))
+    prefixes = ranked.where(F.col("rest") + spare >= F.col("size") * least)
+    prefixes = materialize(join_replicated(prefixes, sketches, ["owner"], keys_from=held))
     # Toward a set that is no smaller, a set needs more in common and so a shorter prefix.
-    smaller = prefixes.where(F.col("rest") >= F.col("size") * 2 * least / (1 + least))
-    larger = prefixes.selectExpr("member", "owner AS other_owner", "size AS other_size", "rest AS other_rest")
-    meetings = join_lopsided(larger, smaller.drop("holders"), ["member"]).where(
-        f"(size < other_size OR size = other_size AND owner < other_owner) AND size >= other_size * {least!r}D"
+    smaller = prefixes.where(F.col("rest") + spare >= F.col("size") * 2 * least / (1 + least))
+    larger = prefixes.withColumnsRenamed({name: f"other_{name}" for name in prefixes.columns if name != "member"})
+
+    sizes, rest = F.expr("size + other_size"), F.least("rest", "other_rest")
+    needed = sizes * least / (1 + least)
+    differing = sum(F.expr(f"bit_count({word} ^ other_{word})") for word in sketches.columns[1:])
+    meetings = (
+        join_lopsided(larger, smaller, ["member"])
+        .where(f"(size < other_size OR size = other_size AND owner < other_owner) AND size >= other_size * {least!r}D")
+        .where((rest + spare >= needed) & (sizes - differing >= 2 * needed))
     )
-    bounded = meetings.groupBy(*_PAIR).agg(F.expr("count(*) + min(least(rest, other_rest)) - 1 AS at_most"))
-    return bounded.where(F.col("at_most") >= F.expr("size + other_size") * least / (1 + least)).select(*_PAIR)
+    bounded = meetings.groupBy(*_PAIR).agg(F.count("*").alias("matches"), (F.min(rest) - 1).alias("beyond"))
+    is_likely = (F.col("matches") >= F.least(spare + 1, needed)) & (F.expr("matches + beyond") >= needed)
+    return bounded.where(is_likely).select(*_PAIR)
+
+
+def _sketches(sets: DataFrame) -> DataFrame:
+    """For each owner, a few words in which each of its members has flipped one bit."""
+    bit = f"int(pmod(xxhash64(member), {64 * _SKETCH_WORDS}))"
+    flips = (f"IF({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)" for word in range(_SKETCH_WORDS))
+    return sets.groupBy("owner").agg(*(F.expr(f"bit_xor({flip}) AS sketch_{n}") for n, flip in enumerate(flips)))
 
 
 def _for_all_owners(matches: DataFrame, delegates: DataFrame) -> DataFrame:

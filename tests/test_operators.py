@@ -237,3 +237,23 @@ def test_hits_that_everyone_shares_make_no_candidates(spark, owners):
     members = f"explode(array(-1, -2, -3) || sequence({own}, {own} + 6)) AS member"
     sized = spark.range(owners).selectExpr("id AS owner", "10L AS size", members)
     assert likely_pairs(sized, 0.5).count() == owners // 100
+
+
+@pytest.mark.parametrize("size", [20, 240])
+def test_sets_that_meet_by_chance_make_few_candidates(spark, size):
+    dice = random.Random(6)
+    rows = [(owner, size, member) for owner in range(400) for member in dice.sample(range(size * size), size)]
+    assert likely_pairs(frame(spark, "owner bigint, size bigint, member bigint", rows), 0.5).count() < 40
+
+
+@pytest.mark.parametrize("threshold", [0.01, 0.5])
+def test_large_sets_right_at_the_threshold_are_found_when_they_share_only_their_commonest_members(spark, threshold):
+    pairs = [
+        (2 * third + side, 1000 * third + member)
+        for third in range(4, 120, 3)
+        for side in (0, 1)
+        for member in range(side * third, (3 + side) * third)
+    ]
+    pairs += [(-1 - side, -1 - member) for side in (0, 1) for member in range(99 * side, 99 * side + 101)]
+    expected = Counter(row for row in overlaps(pairs) if row[0] < row[1] and row[3] >= threshold)
+    assert bag(similar_sets(frame(spark, "owner bigint, member bigint", pairs), threshold)) == expected
