@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starflow.operators.concurrency import concurrently
 from starflow.operators.constraints import FAULT
-from starflow.operators.joins import join_replicated
+from starflow.operators.joins import MAX_BROADCAST_KEYS, join_replicated
 from starflow.plans.star import build_time
 from starflow.storage.scratch import WorkingCopies
 from starflow.storage.upkeep import delete_rows
@@ -37,14 +37,17 @@ def erase_users(warehouse: Warehouse, user_ids: DataFrame) -> None:
     """
     with WorkingCopies() as keep:
         erased = keep(user_ids.toDF("userid").dropna().distinct())
-        remaining = join_replicated(warehouse.read(STAGING_EVENTS), erased, ["userid"], "left_anti")
+        few = erased.count() <= MAX_BROADCAST_KEYS
+        flag_events = _doom(F.col("userid"), erased, if_listed=True, broadcast=few)
+        remaining = flag_events(warehouse.read(STAGING_EVENTS)).where("NOT doomed")
 
         def erase(table: Table) -> None:
             if table.name == TIME.name:
                 seconds = keep(build_time(remaining).select(TIME.key))
                 delete_rows(warehouse, table, _doom(F.col(TIME.key), seconds, if_listed=False))
             for column in table.columns.keys() & _USER_COLUMNS:
-                delete_rows(warehouse, table, _doom(_user_of(column), erased, if_listed=True))
+                flag = _doom(_user_of(column), erased, if_listed=True, broadcast=few)
+                delete_rows(warehouse, table, flag, in_place=few)
 
         concurrently(warehouse.spark, erase, [table for table in warehouse.tables() if table != STAGING_EVENTS])
         erase(STAGING_EVENTS)
@@ -55,11 +58,14 @@ def _user_of(column: str) -> Column:
     return F.coalesce(column, F.regexp_extract(F.col(FAULT).raw_text, _USER_IN_RAW_TEXT, 1).try_cast("bigint"))
 
 
-def _doom(value: Column, values: DataFrame, if_listed: bool) -> Callable[[DataFrame], DataFrame]:
+def _doom(
+    value: Column, values: DataFrame, if_listed: bool, broadcast: bool = False
+) -> Callable[[DataFrame], DataFrame]:
     listed = values.toDF("_value").withColumn("_listed", F.lit(True))
 
     def flag(rows: DataFrame) -> DataFrame:
-        joined = join_replicated(rows.withColumn("_value", value), listed, ["_value"], "left")
+        rows, on = rows.withColumn("_value", value), ["_value"]
+        joined = rows.join(F.broadcast(listed), on, "left") if broadcast else join_replicated(rows, listed, on, "left")
         return joined.withColumn("doomed", F.isnotnull("_listed") == if_listed)
 
     return flag

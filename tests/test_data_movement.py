@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starflow.operators import joins
-from starflow.plans import etl, incremental, jobs
+from starflow.plans import erasure, etl, incremental, jobs
 from starflow.sources.staged import staged
 from starflow.tables import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
 from tests.support import bag, event, events_frame, shuffled_rows, song, songs_frame, write_data_folder
@@ -57,3 +57,18 @@ def test_a_strict_and_a_lenient_insert_share_one_build_of_the_facts(spark, folde
     found = []
     assert shuffled_rows(spark, lambda: found.extend(jobs.enforce_varchar(spark, folder).collect())) // PLAYS == 1
     assert [row.stored_rows for row in found if row.table_name == SONGPLAYS.name] == [PLAYS, PLAYS]
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_an_erasure_moves_the_other_rows_only_for_very_many_users(
+    spark, large_data_plans, warehouse, folder, monkeypatch, broadcast
+):
+    if not broadcast:
+        monkeypatch.setattr(erasure, "MAX_BROADCAST_KEYS", 0)
+    events, songs = staged(spark, folder)
+    warehouse.create(STAGING_EVENTS, SONGPLAYS)
+    warehouse.append(STAGING_EVENTS, events)
+    incremental.append_new_facts(warehouse, events, songs)
+    assert (shuffled_rows(spark, lambda: erasure.erase_users(warehouse, spark.range(1))) < 100) == broadcast
+    others = {(1,): PLAYS // 3, (2,): PLAYS // 3}
+    assert bag(warehouse.read(STAGING_EVENTS), "userid") == bag(warehouse.read(SONGPLAYS), "user_id") == others
