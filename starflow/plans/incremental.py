@@ -17,6 +17,7 @@ from starflow.operators.constraints import FAULT, sound_rows
 from starflow.operators.joins import narrow_to
 from starflow.plans.etl import WritePolicy, append_in_order
 from starflow.plans.star import (
+    PLAY_PAGE,
     SONG_NAME,
     build_songplays,
     catalog_names,
@@ -24,12 +25,13 @@ from starflow.plans.star import (
     facts_of_plays,
     facts_with_repeats,
     filter_plays,
+    look_up_songs,
     miss_catalog,
     offered_rows,
 )
 from starflow.sources.delivery import Delivery
 from starflow.storage.merge import append_missing
-from starflow.storage.scratch import cached, materialize
+from starflow.storage.scratch import WorkingCopies, cached, materialize
 from starflow.storage.warehouse import Warehouse, partitions_of
 from starflow.tables import (
     ALL_TABLES,
@@ -132,20 +134,26 @@ def append_new_facts(warehouse: Warehouse, events: DataFrame, catalog: DataFrame
 
 
 def store_facts_and_waiting_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
-    """Append the facts of ``events``, and keep the plays that miss the catalog for a backfill."""
-    rows = {
-        SONGPLAYS.name: build_songplays(events, catalog),
-        WAITING_PLAYS.name: miss_catalog(filter_plays(events).select(*PLAY_COLUMNS), catalog),
-    }
-    append_in_order(warehouse, (SONGPLAYS, WAITING_PLAYS), lambda table: rows[table.name])
+    """Append the facts of ``events``, and keep the plays that miss the catalog for a backfill.
+
+    The plays move once to meet the catalog, and the facts once to be made distinct and laid out by day.
+    """
+    with WorkingCopies() as keep:
+        plays = keep(look_up_songs(filter_plays(events).select(*PLAY_COLUMNS), catalog))
+        rows = {
+            SONGPLAYS.name: build_songplays(plays.withColumn("page", F.lit(PLAY_PAGE)), arranged=True),
+            WAITING_PLAYS.name: miss_catalog(plays),
+        }
+        append_in_order(warehouse, (SONGPLAYS, WAITING_PLAYS), lambda table: rows[table.name], arranged=[SONGPLAYS])
 
 
 def backfill_late_songs(warehouse: Warehouse, new_songs: DataFrame) -> DataFrame:
     """Turn the waiting plays that name one of ``new_songs`` into facts, and return those facts."""
-    waiting = warehouse.read(WAITING_PLAYS)
     first_new_id = warehouse.next_id(SONGPLAYS)
-    append_missing(warehouse, SONGPLAYS, facts_of_plays(waiting, new_songs), SONGPLAYS.supplied)
-    warehouse.replace(WAITING_PLAYS, miss_catalog(waiting, new_songs))
+    with WorkingCopies() as keep:
+        waiting = keep(look_up_songs(warehouse.read(WAITING_PLAYS), new_songs))
+        append_missing(warehouse, SONGPLAYS, facts_of_plays(waiting), SONGPLAYS.supplied)
+        warehouse.replace(WAITING_PLAYS, miss_catalog(waiting))
     return warehouse.read(SONGPLAYS).where(F.col(SONGPLAYS.identity) >= first_new_id)
 
 

@@ -53,6 +53,20 @@ def test_new_songs_move_only_their_own_earlier_plays(spark, large_data_plans, wa
     assert 0 < moved < PLAYS and warehouse.read(SONGPLAYS).count() == 1
 
 
+def test_facts_and_waiting_plays_come_from_one_join(spark, large_data_plans, warehouse, folder):
+    warehouse.create(SONGPLAYS, incremental.WAITING_PLAYS)
+    moved = shuffled_rows(spark, lambda: incremental.store_facts_and_waiting_plays(warehouse, *staged(spark, folder)))
+    assert moved // PLAYS == 2 and warehouse.read(SONGPLAYS).count() == PLAYS
+
+
+def test_plays_that_keep_waiting_move_once_in_a_backfill(spark, large_data_plans, warehouse, folder):
+    warehouse.create(SONGPLAYS, incremental.WAITING_PLAYS)
+    warehouse.append(incremental.WAITING_PLAYS, staged(spark, folder)[0])
+    new_songs = songs_frame(spark, [song(title="Other")])
+    assert shuffled_rows(spark, lambda: incremental.backfill_late_songs(warehouse, new_songs)) // PLAYS == 1
+    assert warehouse.read(incremental.WAITING_PLAYS).count() == PLAYS
+
+
 def test_a_strict_and_a_lenient_insert_share_one_build_of_the_facts(spark, folder):
     found = []
     assert shuffled_rows(spark, lambda: found.extend(jobs.enforce_varchar(spark, folder).collect())) // PLAYS == 1

@@ -65,6 +65,25 @@ def test_plays_wait_until_their_song_arrives(spark, warehouse):
     assert len(bag(warehouse.read(SONGPLAYS), "songplay_id")) == 2
 
 
+def test_a_backfill_keeps_nulls_and_repeats_apart(spark, large_data_plans, warehouse):
+    warehouse.create(SONGPLAYS, incremental.WAITING_PLAYS)
+    plays = [event(song=title) for title in ("First", "No ids", "Late", "Never", None)]
+    plays += [event(artist=None), event(song="Late", userid=None)]
+    catalog = [song(), song(song_id="SO2"), song(title="No ids", song_id=None, artist_id=None), song(title=None)]
+    incremental.store_facts_and_waiting_plays(
+        warehouse, events_frame(spark, plays * 2), songs_frame(spark, catalog * 2)
+    )
+    assert bag(warehouse.read(SONGPLAYS), "song_id") == Counter([("SO1",), ("SO2",)])
+    unlisted = Counter([("Alpha", "Never"), ("Alpha", None), (None, "First")] * 2)
+    assert incremental.backfill_late_songs(warehouse, songs_frame(spark, [])).isEmpty()
+    assert bag(warehouse.read(incremental.WAITING_PLAYS), "artist", "song") == {**unlisted, ("Alpha", "Late"): 4}
+
+    new_songs = songs_frame(spark, [song(song_id="SO3", title="Late"), song(song_id="SO4", title="No ids")] * 2)
+    assert bag(incremental.backfill_late_songs(warehouse, new_songs), "song_id") == Counter([("SO3",)])
+    assert bag(warehouse.read(incremental.WAITING_PLAYS), "artist", "song") == unlisted
+    assert bag(warehouse.quarantined(SONGPLAYS), "song_id", "user_id") == Counter([(None, 1), ("SO3", None)])
+
+
 def test_untouched_days_are_not_rewritten(spark, warehouse):
     totals = incremental.DAILY_TOTALS
     warehouse.create(totals)
