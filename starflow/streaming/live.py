@@ -94,7 +94,8 @@ def hourly_plays(warehouse: Warehouse, events: DataFrame, runner: Runner) -> Str
 def trending_songs(warehouse: Warehouse, events: DataFrame, runner: Runner, size: int = 10) -> StreamingQuery:
     """Keep the top songs of each 24 hours, for periods that start every 6 hours.
 
-    Counts only grow, so a period's new chart is found among its old one and the changed counts.
+    Counts only grow, so a period's new chart is found among its old one and the ``size`` best changed counts.
+    Any other changed song lies behind all of those, with its new count and so also with its stored one.
     """
     warehouse.create(TRENDING_SONGS)
     key = ["period_start", *SONG_NAME]
@@ -102,11 +103,19 @@ def trending_songs(warehouse: Warehouse, events: DataFrame, runner: Runner, size
     periods = listens.groupBy(F.window("event_time", "24 hours", "6 hours"), *SONG_NAME)
     counts = _window_start(periods.agg(F.count("*").alias("listens")), "period_start")
 
-    def rank_again(chart: DataFrame, changes: DataFrame) -> DataFrame:
-        contenders = overlay(chart.drop("rank"), changes, key)
-        return top_per_group(contenders, ["period_start"], [F.desc("listens"), *SONG_NAME], size)
+    def top(songs: DataFrame) -> DataFrame:
+        return top_per_group(songs, ["period_start"], [F.desc("listens"), *SONG_NAME], size)
 
-    return runner.start(counts, lambda changes, _: merge(warehouse, TRENDING_SONGS, changes, rank_again), "update")
+    def rank_again(chart: DataFrame, leaders: DataFrame) -> DataFrame:
+        return top(overlay(chart.drop("rank"), leaders, key))
+
+    def write_batch(changes: DataFrame, _: Mark) -> None:
+        # The count updates the state first, so that no task has to both aggregate and sort.
+        with cached(changes):
+            if changes.count():
+                merge(warehouse, TRENDING_SONGS, top(changes).drop("rank"), rank_again)
+
+    return runner.start(counts, write_batch, "update")
 
 
 def listening_spells(warehouse: Warehouse, events: DataFrame, runner: Runner) -> StreamingQuery:

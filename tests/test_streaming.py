@@ -31,6 +31,7 @@ from tests.support import (
     events_frame,
     log_line,
     millis,
+    shuffled_rows,
     song,
     write_delivery,
 )
@@ -151,3 +152,26 @@ def test_a_very_late_event_still_counts_once(warehouse, feed):
     feed(start, event(), event(userid=2), event(ts=millis("2021-03-01")))
     totals = dict(bag(warehouse.read(live.HOURLY_PLAYS), "hour_start", "plays").keys())
     assert totals == {at("2021-01-04"): 2, at("2021-03-01"): 1}
+
+
+def test_only_the_best_changed_counts_are_moved_to_meet_the_chart(spark, large_data_plans, warehouse, feed):
+    start, listens = partial(live.trending_songs, warehouse), 2000
+    feed(start, event(), event(sessionid=2))
+    moved = shuffled_rows(spark, lambda: feed(start, *(event(song=f"Song {number}") for number in range(listens))))
+    # A listen moves once to be told from its copies, and once for each of its four periods.
+    assert moved // listens == 5
+    assert bag(warehouse.read(live.TRENDING_SONGS), "listens") == {(2,): 4, (1,): 36}
+
+
+def test_a_song_that_is_overtaken_leaves_the_chart_and_returns_with_all_its_listens(warehouse, feed):
+    def chart_after(**sessions: range) -> Counter:
+        plays = [event(song=title, sessionid=number) for title, numbers in sessions.items() for number in numbers]
+        no_listens = event(song=None), event(artist=None), event(ts=None), event(page=None)
+        feed(partial(live.trending_songs, warehouse, size=2), *plays, *plays, *no_listens)
+        return bag(warehouse.read(live.TRENDING_SONGS), "rank", "song", "listens")
+
+    assert not chart_after()
+    assert chart_after(C=range(2), D=range(1)) == {(1, "C", 2): 4, (2, "D", 1): 4}
+    assert chart_after(A=range(3), B=range(3), C=range(3)) == {(1, "A", 3): 4, (2, "B", 3): 4}
+    assert chart_after(C=range(3, 4)) == {(1, "C", 4): 4, (2, "A", 3): 4}
+    assert chart_after(C=range(4, 5)) == {(1, "C", 5): 4, (2, "A", 3): 4}
